@@ -24,8 +24,9 @@ def zero_filled(code: Column | str, width: Column | int) -> Column:
 
 def padded(code: Column | str, width: int) -> Column:
     """Exactly `width` digits from a code that went through a spreadsheet, like `1061900.0`."""
-    whole_part = F.substring_index(or_empty(code), ".", 1)
-    return F.lpad(F.regexp_replace(arabic_digits(whole_part), "[^0-9]+", ""), width, "0")
+    text = or_empty(code)
+    digits = F.regexp_replace(arabic_digits(F.substring_index(text, ".", 1)), "[^0-9]+", "")
+    return F.lpad(F.when(text.rlike("[^0-9]"), digits).otherwise(text), width, "0")
 
 
 def upper_codes(code: Column | str, levels: Iterable[int] = UPPER_LEVELS) -> dict[str, Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quayside.functions.codes import arabic_digits
-from quayside.functions.text import SPACE, trimmed
+from quayside.functions.text import SPACE, captured, trimmed, whole_text
 
 BUDDHIST_ERA_OFFSET = 543
 LAST_COMMON_ERA_YEAR = 2400
@@ -29,14 +29,16 @@ def parse_date(text: Column | str, *layouts: str) -> Column:
 
     Years have four digits, days and months one or two.
     """
-    value = trimmed(text)
 
-    def read(layout: str) -> Column:
-        pattern = r"\A" + "".join(_LAYOUT_PARTS.get(part, part) for part in layout) + r"\z"
-        iso = value if layout == "y-m-d" else F.regexp_replace(value, pattern, "${y}-${m}-${d}")
-        return F.when(value.rlike(pattern), iso)
+    def as_iso(layout: str) -> Column:
+        pattern = "".join(_LAYOUT_PARTS.get(part, part) for part in layout)
+        if layout == "y-m-d":
+            return captured(text, f"({pattern})")
+        # The second branch swallows any other text, and with it leaves only the dashes.
+        reordered = F.regexp_replace(text, rf"(?s){whole_text(pattern)}|\A.*", "${y}-${m}-${d}")
+        return F.nullif(reordered, F.lit("--"))
 
-    return F.coalesce(*map(read, layouts)).try_cast("date")
+    return F.coalesce(*map(as_iso, layouts)).try_cast("date")
 
 
 def parse_loose_date(text: Column | str) -> Column:

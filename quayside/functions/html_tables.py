@@ -13,6 +13,8 @@ _ANY_TAG = rf"</?[A-Za-z]{_ATTRIBUTES}>"
 _COMMENT = r"(?s)<!--.*?-->"
 _ENTITY = r"\A&(#[0-9]{1,7};?|#[xX][0-9a-fA-F]{1,6};?|[A-Za-z0-9]++;?)"
 _LAST_CODE_POINT = 0x10FFFF
+# Spark searches a map from the front, so the entities that pages really use come first.
+_NAMED_ENTITIES = json.dumps(dict.fromkeys(("amp;", "nbsp;", "lt;", "gt;", "quot;")) | html5)
 
 
 def table_rows(page: Column | str) -> Column:
@@ -47,6 +49,6 @@ def _decode_leading_entity(piece: Column) -> Column:
     )
     is_character = code_point.between(1, _LAST_CODE_POINT) & ~code_point.between(0xD800, 0xDFFF)
     numeric = F.decode(F.unhex(F.lpad(F.hex(code_point), 8, "0")), "UTF-32")
-    names = F.from_json(F.lit(json.dumps(html5, ensure_ascii=False)), "map<string,string>")
+    names = F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>")
     character = F.when(is_character, numeric).otherwise(F.try_element_at(names, entity))
     return F.coalesce(F.concat(character, F.substr(piece, F.length(entity) + 2)), piece)

@@ -3,11 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.text import trimmed
+from quayside.functions.text import captured
 
 # Java's decimal parser reads Thai digits by itself; the pattern keeps other scripts out.
 _DIGIT = "[0-9๐-๙]"
-_NUMBER = rf"\A[+-]?(?:{_DIGIT}++(?:\.{_DIGIT}*+)?|\.{_DIGIT}++)(?:[eE][+-]?0*{_DIGIT}{{1,4}})?\z"
+_NUMBER = rf"([+-]?(?:{_DIGIT}++(?:\.{_DIGIT}*+)?|\.{_DIGIT}++)(?:[eE][+-]?0*{_DIGIT}{{1,4}})?)"
 _MAX_PRECISION = 38
 
 
@@ -16,20 +16,22 @@ def to_decimal(text: Column | str, precision: int, scale: int) -> Column:
 
     Anything else is null, including commas, `NaN`, `inf` and values too large for the type.
     """
-    value = trimmed(text)
-    return F.when(value.rlike(_NUMBER), value.try_cast(f"decimal({precision},{scale})"))
+    return captured(text, _NUMBER).try_cast(f"decimal({precision},{scale})")
 
 
 def to_decimal_half_even(text: Column | str, precision: int, scale: int) -> Column:
     """Like `to_decimal`, but halves go to the even neighbour."""
-    finest_scale = _MAX_PRECISION - (precision - scale)
-    exact = to_decimal(text, _MAX_PRECISION, finest_scale)
-    return F.bround(exact, scale).try_cast(f"decimal({precision},{scale})")
+    sql_type = f"decimal({precision},{scale})"
+    exact = to_decimal(text, _MAX_PRECISION, _MAX_PRECISION - (precision - scale))
+    # Wide decimals are slow, and most numbers have no digits to lose.
+    short = captured(text, rf"([0-9]++(?:\.[0-9]{{0,{scale}}})?)")
+    return F.coalesce(short.try_cast(sql_type), F.bround(exact, scale).try_cast(sql_type))
 
 
 def to_integer(text: Column | str) -> Column:
     """A number cut toward zero, so that the `7.0` of a spreadsheet export is 7."""
-    return to_decimal(text, _MAX_PRECISION, 28).try_cast("int")
+    plain = captured(text, r"([0-9]++)(?:\.[0-9]*+)?")
+    return F.coalesce(plain.try_cast("int"), to_decimal(text, _MAX_PRECISION, 28).try_cast("int"))
 
 
 def without_commas(text: Column | str) -> Column:

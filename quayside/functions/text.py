@@ -7,9 +7,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
-    "\u200a\u2028\u2029\u202f\u205f\u3000"
+_ASCII_WHITE_SPACE = "\t\n\x0b\x0c\r "
+WHITE_SPACE = _ASCII_WHITE_SPACE + (
+    "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 SPACE = r"\p{IsWhite_Space}"
 
@@ -20,7 +21,9 @@ MACHINE_NULL_WORDS = ("nan", "none", "null")
 
 def trimmed(text: Column | str) -> Column:
     """Without Unicode white space at either end; Spark's `trim` only knows the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming takes time in proportion to the characters on offer, and most texts are ASCII.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.btrim(text, F.when(is_ascii, _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
 
 
 def blank_to_null(text: Column | str) -> Column:
@@ -28,6 +31,16 @@ def blank_to_null(text: Column | str) -> Column:
     return F.nullif(trimmed(text), F.lit(""))
 
 
+def captured(text: Column | str, pattern: str) -> Column:
+    """The first group of `pattern` if it matches all of the trimmed text, else null."""
+    return F.nullif(F.regexp_extract(text, whole_text(pattern), 1), F.lit(""))
+
+
+def whole_text(pattern: str) -> str:
+    """A regular expression for `pattern` with nothing but white space around it."""
+    return rf"\A{SPACE}*+{pattern}{SPACE}*+\z"
+
+
 def or_empty(text: Column | str) -> Column:
     """The empty text in place of null."""
     return F.coalesce(text, F.lit(""))

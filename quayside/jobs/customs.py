@@ -1,7 +1,5 @@
 """Jobs of the customs mart."""
 
-import logging
-from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +10,7 @@ from quayside.jobs import Report
 from quayside.operators.columns import conform, union_all
 from quayside.operators.merge import absent_from
 from quayside.plans import countries, customs_dimensions, customs_loads, customs_reports, quality
-from quayside.plans.customs_catalog import BREAKDOWNS, FILE, csv_deliveries, with_dataset_kind
+from quayside.plans.customs_catalog import FILE, csv_deliveries, with_dataset_kind
 from quayside.plans.customs_lines import NOT_STATED, is_valid, parse_lines
 from quayside.scratch import materialize
 from quayside.session import run_together
@@ -33,8 +31,6 @@ from quayside.warehouse.schemas import (
 )
 from quayside.warehouse.tables import utc_now
 
-logger = logging.getLogger(__name__)
-
 _DELIVERY = [*customs_loads.CONTENT, "landed_at"]
 
 
@@ -134,25 +130,22 @@ def load_countries(warehouse: Warehouse, sheet: DataFrame) -> None:
     warehouse[CUSTOMS_COUNTRIES].upsert(countries.master_countries(sheet))
 
 
-def rebuild_codes(warehouse: Warehouse, master: DataFrame) -> int:
+def rebuild_codes(warehouse: Warehouse, master: DataFrame) -> DataFrame:
     """Replace the tariff dimension by the master plus all traded codes.
 
-    Returns how many country facts still lack a member, which only a master whose codes contradict
-    their own subheadings can cause.
+    Returns the check that no country fact is left without a member, which only a master whose
+    codes contradict their own subheadings can fail.
     """
     codes = warehouse[CUSTOMS_CODES]
     codes.replace(customs_dimensions.rebuilt_codes(master, stored_facts(warehouse)))
-    check = quality.commodity_check(warehouse[TRADE_BY["country"]].read(), codes.read()).first()
-    if not check.passed:
-        logger.warning("%d country facts have no row in the tariff dimension.", check.bad_rows)
-    return check.bad_rows
+    return materialize(quality.commodity_check(warehouse[TRADE_BY["country"]].read(), codes.read()))
 
 
-def stored_facts(warehouse: Warehouse, breakdowns: Iterable[str] = BREAKDOWNS) -> DataFrame:
+def stored_facts(warehouse: Warehouse) -> DataFrame:
     """The rows of the fact tables together, each with its `breakdown`."""
     return union_all(
-        warehouse[TRADE_BY[breakdown]].read().withColumn("breakdown", F.lit(breakdown))
-        for breakdown in breakdowns
+        warehouse[spec].read().withColumn("breakdown", F.lit(breakdown))
+        for breakdown, spec in TRADE_BY.items()
     )
 
 

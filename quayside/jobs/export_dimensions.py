@@ -7,7 +7,7 @@ from quayside.operators.merge import STAMPS
 from quayside.plans import countries, tariff
 from quayside.scratch import materialize
 from quayside.session import run_together
-from quayside.sources.raw_files import read_master_csv
+from quayside.sources.raw_files import read_typed_csv
 from quayside.warehouse import Warehouse
 from quayside.warehouse.audit import Audit
 from quayside.warehouse.schemas import (
@@ -39,7 +39,7 @@ def build_tariff(warehouse: Warehouse, revisions: DataFrame) -> None:
 def load_tariff_csv(warehouse: Warehouse, path: str) -> None:
     """Upsert the tariff dimension from an existing master CSV instead of building it anew."""
     audit = Audit(warehouse[EXPORT_LOG], "tariff_master")
-    master = tariff.with_full_codes(read_master_csv(warehouse.spark, path, TARIFF_MASTER_CSV.columns))
+    master = tariff.with_full_codes(read_typed_csv(warehouse.spark, path, TARIFF_MASTER_CSV.columns))
     warehouse[TARIFF_CODES].upsert(master)
     audit.record(_row_count(master), file_or_source=path)
 

@@ -3,14 +3,14 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.attempts import has_failed, settle
 from quayside.plans import imports, tariff, trade_answers
 from quayside.plans.trade_answers import REQUEST
 from quayside.scratch import materialize
 from quayside.session import run_together
-from quayside.sources.raw_files import read_master_csv
+from quayside.sources.raw_files import read_typed_csv
 from quayside.warehouse import Warehouse
 from quayside.warehouse.schemas import (
     COMPLETED_IMPORT_REQUESTS,
@@ -48,10 +48,10 @@ def extract(
     completed.append(settled.where(~has_failed()))
 
 
-def extract_with_master_files(
-    output: Warehouse, responses: DataFrame, country_master: str, tariff_master: str, **scope
-) -> None:
-    """`extract` with the descriptions of the export mart's two master CSV files."""
-    partners = read_master_csv(output.spark, country_master, COUNTRY_MASTER_CSV.columns)
-    master = read_master_csv(output.spark, tariff_master, TARIFF_MASTER_CSV.columns)
-    extract(output, responses, partners, tariff.with_full_codes(master), **scope)
+def read_masters(
+    spark: SparkSession, country_master: str, tariff_master: str
+) -> tuple[DataFrame, DataFrame]:
+    """The countries and codes in the two master CSV files that the export mart writes."""
+    partners = read_typed_csv(spark, country_master, COUNTRY_MASTER_CSV.columns)
+    master = read_typed_csv(spark, tariff_master, TARIFF_MASTER_CSV.columns)
+    return partners, tariff.with_full_codes(master)

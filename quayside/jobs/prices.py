@@ -83,7 +83,7 @@ def plan_requests(
 ) -> DataFrame:
     """The stored products still to fetch for `period`, or all of the given `products`."""
     return price_answers.request_plan(
-        warehouse[PRODUCTS].read() if products is None else products,
+        warehouse[PRODUCTS].read() if products is None else products.select("product_id").distinct(),
         warehouse[PORTAL_MAP].read(),
         price_answers.fetch_status(price_answers.judge(_within(responses, period))),
         *period,

@@ -13,8 +13,13 @@ from quayside.scratch import materialize
 from quayside.warehouse import Warehouse
 from quayside.warehouse.schemas import EMPLOYEES, SALARIES
 
+STARTING_SALARY = 50_000
+RAISE = Decimal("1.15")
 
-def hire(warehouse: Warehouse, hires: DataFrame, start: date, salary: int = 50_000) -> DataFrame:
+
+def hire(
+    warehouse: Warehouse, hires: DataFrame, start: date, salary: int = STARTING_SALARY
+) -> DataFrame:
     """Store `hires` (`source_key`, `emp_name`) as employees with a first salary, and return both.
 
     Employee numbers continue the stored ones in the order of `source_key`. Employees are written
@@ -49,7 +54,7 @@ def hired_between(warehouse: Warehouse, first: date, last: date) -> DataFrame:
 
 
 def raise_salaries(
-    warehouse: Warehouse, employees: DataFrame, effective: date, factor: Decimal = Decimal("1.15")
+    warehouse: Warehouse, employees: DataFrame, effective: date, factor: Decimal = RAISE
 ) -> DataFrame:
     """Give `employees` a raise from `effective` on, and return the history with `row_action`.
 

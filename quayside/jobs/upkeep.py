@@ -9,11 +9,12 @@ from quayside.jobs import Report
 from quayside.operators.columns import union_all
 from quayside.plans import quality
 from quayside.plans.export_reports import GROUP_FACTS
+from quayside.plans.product_groups import STANDARD_GROUPS
 from quayside.scratch import materialize
 from quayside.warehouse import TableSpec, Warehouse, schemas
 
 ALL_GROUPS_VIEW = "all_target_groups"
-GROUPS_WITH_A_VIEW = ("tapioca", "coconut_juice")
+GROUPS_WITH_A_VIEW = tuple(key for key, _ in STANDARD_GROUPS)
 
 
 def initialise(warehouse: Warehouse) -> DataFrame:
@@ -67,3 +68,15 @@ def check_quality(warehouse: Warehouse) -> Report:
     """All integrity checks of the stored marts, and one verdict over them."""
     checks = materialize(quality.all_checks(lambda spec: warehouse[spec].read()))
     return {"checks": checks, "verdict": quality.verdict(checks)}
+
+
+def compact(warehouse: Warehouse) -> list[str]:
+    """Merge the batches of the tables that grow by appending, and list what may be expired.
+
+    Run it while no stream is writing: afterwards a replayed batch is no longer recognised.
+    """
+    tables = [warehouse[spec] for spec in schemas.ALL_MARTS]
+    for table in tables:
+        if not table.spec.period and len(table.folders()) > 1:
+            table.replace(table.read().hint("rebalance"))
+    return [folder for table in tables for folder in table.superseded_folders()]

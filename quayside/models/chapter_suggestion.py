@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import ratio
 from quayside.functions.text import or_empty
+from quayside.plans.tariff import REVISIONS
 from quayside.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -19,6 +20,12 @@ _THAI_RUN = 5
 _FULL_VOTE = 1_000_000
 
 
+def check_new_codes(codes: DataFrame) -> DataFrame:
+    """Suggestions for the master codes that are new in the latest revision, learned from the rest."""
+    is_new = F.col("first_seen_revision") >= REVISIONS[-1]
+    return suggest_chapters(codes.where(~is_new), codes.where(is_new))
+
+
 def suggest_chapters(known: DataFrame, new: DataFrame) -> DataFrame:
     """For each `new` master code the likeliest chapter of the `known` ones.
 
@@ -65,10 +72,10 @@ def _learn_votes(known: DataFrame) -> DataFrame:
 def _tokens(codes: DataFrame) -> DataFrame:
     """Each code's distinct tokens. The empty one, which all have, votes for the large chapters."""
     english, thai = (F.lower(or_empty(f"hs_11_description_{part}")) for part in ("en", "th"))
-    words = F.array_append(F.regexp_extract_all(english, F.lit(_WORD), 0), "")
+    words = F.regexp_extract_all(english, F.lit(_WORD), 0)
     runs = F.regexp_extract_all(thai, F.lit(f"(?s)(?=(.{{{_THAI_RUN}}}))"))
     # A Thai character lies in several runs, so a word weighs as much as that many of them.
-    by_weight = F.create_map(F.lit(_THAI_RUN), words, F.lit(1), runs)
-    return codes.select(
-        "hs_11_code", "hs_2_code", F.explode(by_weight).alias("weight", "tokens")
-    ).select("hs_11_code", "hs_2_code", "weight", F.explode(F.array_distinct("tokens")).alias("token"))
+    by_weight = F.create_map(F.lit(_THAI_RUN), words, F.lit(1), F.array_append(runs, ""))
+    code = ["hs_11_code", "hs_2_code"]
+    weighted = codes.select(*code, F.explode(by_weight).alias("weight", "tokens"))
+    return weighted.select(*code, "weight", F.explode(F.array_distinct("tokens")).alias("token"))

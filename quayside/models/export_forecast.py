@@ -49,6 +49,12 @@ def forecast(facts: DataFrame, first_month: date, months: int) -> DataFrame:
     )
 
 
+def forecast_latest_year(facts: DataFrame) -> DataFrame:
+    """`forecast` for the stored months of the latest year, from the years before it."""
+    (latest,) = facts.agg(F.coalesce(F.max("export_date"), F.current_date())).first()
+    return forecast(facts, date(latest.year, 1, 1), latest.month)
+
+
 def _monthly_series(facts: DataFrame, first_month: date, months: int) -> DataFrame:
     """Per code a map of value by month, counted from `first_month`; at most ten years of them."""
     offset = F.months_between(month_of("export_date"), F.lit(first_month)).cast("int")

@@ -65,7 +65,8 @@ def _centres(profiles: DataFrame, segments: int) -> list[list[float]]:
         .sortWithinPartitions("hs_11_code")
         .select(array_to_vector("shares").alias("features"))
     )
-    model = KMeans(k=segments, seed=_SEED).fit(laid_out)
+    # The block solver fails when there are fewer distinct profiles than segments.
+    model = KMeans(k=segments, seed=_SEED, solver="row").fit(laid_out)
     centres = [centre.round(_CENTRE_DECIMALS).tolist() for centre in model.clusterCenters()]
     return sorted(centres, key=lambda centre: (centre.index(max(centre)), centre))
 

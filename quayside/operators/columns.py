@@ -15,9 +15,8 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     so the text would be parsed once per mention. A one-row generator keeps filters on these
     columns above it, stays inside generated code, and lets all other filters reach the scan.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
     others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(values)))
+    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def conform(

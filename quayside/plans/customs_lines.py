@@ -28,31 +28,31 @@ def parse_lines(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     keeps its `line_text`; all its typed columns are null.
     """
     layouts = deliveries.where("header_ok").select(*_ORIGIN[1:], "cell_count", "cell_nos")
-    split = with_parsed(lines.join(layouts, "file_id"), cells=raw_cells(F.col("line_text")))
-    texts = with_parsed(
-        split,
-        is_record=F.size("cells").eqNullSafe(F.col("cell_count")),
-        **{
-            f"{field.name}_text": unquoted(F.try_element_at("cells", F.col("cell_nos")[position]))
-            for position, field in enumerate(FIELDS)
-        },
-    )
-    dated = with_parsed(
-        texts,
-        year=common_era_year(to_integer("year_text")),
-        month=F.when(trimmed("month_text") == "", 1).otherwise(to_integer("month_text")),
-    )
+    cells = F.col("cells")
+    texts = F.transform("cell_nos", lambda cell_no: unquoted(F.try_element_at(cells, cell_no)))
+    month = F.when(trimmed(_text("month")) == "", 1).otherwise(to_integer(_text("month")))
     reason = (
-        F.when(~F.col("is_record"), "shape")
-        .when(_outside("year", _FIRST_YEAR, LAST_COMMON_ERA_YEAR), "year")
-        .when(_outside("month", 1, 12), "month")
+        F.when(F.col("texts").isNull(), "shape")
+        .when(_outside("period_year", _FIRST_YEAR, LAST_COMMON_ERA_YEAR), "year")
+        .when(_outside("period_month", 1, 12), "month")
+    )
+    judged = (
+        lines.join(layouts, "file_id")
+        .withColumn("cells", raw_cells(F.col("line_text")))
+        .withColumn("texts", F.when(F.size(cells) == F.col("cell_count"), texts))
+        .withColumns({"period_year": to_integer(_text("year")), "period_month": month})
+        .withColumn("period_year", common_era_year(F.col("period_year")))
+        .withColumn("reject_reason", reason)
     )
     valid = is_valid()
-    return with_parsed(dated, reject_reason=reason).select(
+    emptied = {name: F.when(valid, F.col(name)) for name in ("texts", "period_year", "period_month")}
+    return with_parsed(judged, **emptied).select(
         *_ORIGIN,
         "reject_reason",
         F.when(~valid, F.col("line_text")).alias("line_text"),
-        *(F.when(valid, value).alias(name) for name, value in _typed_columns().items()),
+        "period_year",
+        "period_month",
+        *(value.alias(name) for name, value in _typed_columns(valid).items()),
     )
 
 
@@ -66,26 +66,31 @@ def commodity_code() -> Column:
     return F.concat("hs_code", "stat_code").alias("hs_11_code")
 
 
-def _typed_columns() -> dict[str, Column]:
+def _typed_columns(valid: Column) -> dict[str, Column]:
+    def or_else(value: Column, default: str | int) -> Column:
+        return F.coalesce(value, F.when(valid, default))
+
     return {
-        "period_date": F.make_date("year", "month", F.lit(1)),
-        "period_year": F.col("year"),
-        "period_month": F.col("month"),
-        "hs_code": padded("hs_text", 8),
-        "stat_code": padded("stat_text", 3),
-        "unit_code": or_empty(cleaned("unit_text", 10)),
-        "quantity": to_decimal(without_commas("quantity_text"), 18, 4),
-        "value_thb": F.coalesce(to_decimal(without_commas("value_text"), 18, 2), F.lit(0)),
-        "country_code": F.coalesce(cleaned("country_text", 10), F.lit(UNKNOWN_COUNTRY)),
-        "desc_th": cleaned("desc_th_text", DESCRIPTION_WIDTH),
-        "desc_en": cleaned("desc_en_text", DESCRIPTION_WIDTH),
-        "transport_code": F.coalesce(to_integer("transport_text"), F.lit(0)),
-        "transport_name": cleaned("transport_name_text", 100),
-        "port_name": F.coalesce(cleaned("port_text", 255), F.lit(NOT_STATED)),
-        "office_short_name": cleaned("office_text", 50),
-        "office_name": F.coalesce(cleaned("office_text", 255), F.lit(NOT_STATED)),
+        "period_date": F.make_date("period_year", "period_month", F.lit(1)),
+        "hs_code": F.when(valid, padded(_text("hs"), 8)),
+        "stat_code": F.when(valid, padded(_text("stat"), 3)),
+        "unit_code": or_else(cleaned(_text("unit"), 10), ""),
+        "quantity": to_decimal(without_commas(_text("quantity")), 18, 4),
+        "value_thb": or_else(to_decimal(without_commas(_text("value")), 18, 2), 0),
+        "country_code": or_else(cleaned(_text("country"), 10), UNKNOWN_COUNTRY),
+        "desc_th": cleaned(_text("desc_th"), DESCRIPTION_WIDTH),
+        "desc_en": cleaned(_text("desc_en"), DESCRIPTION_WIDTH),
+        "transport_code": or_else(to_integer(_text("transport")), 0),
+        "transport_name": cleaned(_text("transport_name"), 100),
+        "port_name": or_else(cleaned(_text("port"), 255), NOT_STATED),
+        "office_short_name": cleaned(_text("office"), 50),
+        "office_name": or_else(cleaned(_text("office"), 255), NOT_STATED),
     }
 
 
+def _text(field_name: str) -> Column:
+    return F.get("texts", [field.name for field in FIELDS].index(field_name))
+
+
 def _outside(column: str, low: int, high: int) -> Column:
     return F.col(column).isNull() | ~F.col(column).between(low, high)

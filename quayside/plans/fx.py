@@ -97,13 +97,18 @@ def accepted_rates(judged: DataFrame) -> DataFrame:
 
 def history_rates(lines: DataFrame) -> DataFrame:
     """The long history, pivoted to each rate's first value, overlaid with the recent file."""
-    return last_per_key(_history_candidates(lines), KEY, VERSION)
+    return _last_loaded(_history_candidates(lines))
 
 
 def all_rates(lines: DataFrame, currencies: DataFrame) -> DataFrame:
     """The daily rates that loading the history and then all monthly files leaves."""
     monthly = _loaded(judge(parse_wide(of_kind(lines, "monthly")), currencies))
-    return last_per_key(union_all([_history_candidates(lines), monthly]), KEY, VERSION)
+    return _last_loaded(union_all([_history_candidates(lines), monthly]))
+
+
+def monthly_file() -> Column:
+    """The name of the file that a rate came from, if that was a monthly one."""
+    return F.when(F.col("is_monthly"), F.col("file_name"))
 
 
 def line_accounting() -> list[Column]:
@@ -141,6 +146,11 @@ def _loaded(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") == "loaded").drop("outcome")
 
 
+def _last_loaded(candidates: DataFrame) -> DataFrame:
+    """Recent lines count as one file here, even if they were landed in several pieces."""
+    return last_per_key(candidates, KEY, ["is_monthly", monthly_file(), "line_id"])
+
+
 def _history_candidates(lines: DataFrame) -> DataFrame:
     pivoted = pivot_first(parse_long(lines).dropna(subset=KEY), KEY, RATES, ["line_id"])
     return union_all([pivoted, parse_wide(of_kind(lines, "recent")).dropna(subset=KEY)])

@@ -84,19 +84,19 @@ def answer_rows(judged: DataFrame) -> DataFrame:
     def text(field: str, width: int | None = None) -> Column:
         return cleaned(f"element.{field}", width, MACHINE_NULL_WORDS)
 
-    def amount(field: str) -> Column:
-        number = to_decimal_half_even(without_commas(f"element.{field}"), 18, 4)
-        return F.coalesce(number, F.lit(0))
-
-    elements = numbered_elements(judged.select(*_SOURCE, "elements"), "elements")
-    keyed = with_parsed(elements, country_code=F.upper(text("country_code", _COUNTRY_CODE_WIDTH)))
-    return keyed.dropna(subset=["country_code"]).select(
-        *_SOURCE,
-        "row_no",
-        "country_code",
-        *(text(field).alias(field) for field in _TEXT_FIELDS),
-        *(amount(field).alias(measure) for measure, field in FIELD_BY_MEASURE.items()),
+    def amount(measure: str) -> Column:
+        number = without_commas(f"element.{FIELD_BY_MEASURE[measure]}")
+        return F.coalesce(to_decimal_half_even(number, 18, 4), F.lit(0))
+
+    # Reading all six measures in one step would generate a method too long for the JIT compiler.
+    filtered_on = with_parsed(
+        numbered_elements(judged.select(*_SOURCE, "elements"), "elements"),
+        country_code=F.upper(text("country_code", _COUNTRY_CODE_WIDTH)),
+        **{measure: amount(measure) for measure in MONTHLY_MEASURES},
     )
+    others = {field: text(field) for field in _TEXT_FIELDS}
+    others |= {measure: amount(measure) for measure in MEASURES if measure not in MONTHLY_MEASURES}
+    return filtered_on.dropna(subset=["country_code"]).withColumns(others).drop("element")
 
 
 def fetch_status(judged: DataFrame) -> DataFrame:

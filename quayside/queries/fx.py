@@ -1,7 +1,6 @@
 """Exchange-rate queries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.jobs import fx as jobs
 from quayside.plans import fx, fx_reports
@@ -29,7 +28,7 @@ def fx_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fx_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rates after the monthly files as well, naming the monthly file that set a row."""
-    source_file = F.when(F.col("is_monthly"), F.col("file_name")).alias("source_file")
+    source_file = fx.monthly_file().alias("source_file")
     return _loaded_mart(spark, data_dir)[RATES].read().select(*fx.KEY, *fx.RATES, source_file)
 
 

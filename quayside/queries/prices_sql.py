@@ -169,13 +169,14 @@ QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY turn DESC) = 1
 """
 
 REQUEST_PLAN = f"""
-WITH asked AS (FROM ({FETCH_STATUS}) WHERE from_date = '2026-08-01' AND to_date = '2026-08-31')
+WITH portal AS ({PORTAL_MAP}),
+asked AS (FROM ({FETCH_STATUS}) WHERE from_date = '2026-08-01' AND to_date = '2026-08-31')
 SELECT product_id, DATE '2026-08-01' AS from_date, DATE '2026-08-31' AS to_date,
        coalesce(m.type_id, if(product_id LIKE 'P%', 1, 2)) AS type_id,
        coalesce(m.group_id, left(product_id, 3) || '000') AS group_id,
        m.group_id IS NOT NULL AS is_mapped, '01/08/2569' AS from_text, '31/08/2569' AS to_text,
        status IS NOT NULL AS failed_before
-FROM ({PRODUCTS}) LEFT JOIN ({PORTAL_MAP}) m USING (product_id) LEFT JOIN asked USING (product_id)
+FROM ({PRODUCTS}) LEFT JOIN portal m USING (product_id) LEFT JOIN asked USING (product_id)
 WHERE coalesce(status, 'FAILED') = 'FAILED'
 """
 

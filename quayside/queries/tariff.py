@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.jobs import export_dimensions
-from quayside.models.chapter_suggestion import suggest_chapters
+from quayside.models.chapter_suggestion import check_new_codes
 from quayside.plans import exports, tariff
 from quayside.queries.trial import open_trial, unstamped
 from quayside.scratch import materialize
@@ -36,9 +36,7 @@ def hs_hierarchy_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hs_chapter_suggest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For codes new in the latest revision, the chapter that their description points to."""
-    codes = materialize(master_codes(Landing(spark, data_dir)))
-    is_new = F.col("first_seen_revision") >= tariff.REVISIONS[-1]
-    return suggest_chapters(codes.where(~is_new), codes.where(is_new))
+    return check_new_codes(materialize(master_codes(Landing(spark, data_dir))))
 
 
 def export_target_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,8 +109,8 @@ def land_csv(spark: SparkSession, path: str, table: str, file_kind: str | None =
     return conform(rows, StructType.fromDDL(SCHEMAS[table]), {"file_kind": F.lit(file_kind)})
 
 
-def read_master_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A dimension's master CSV, matched to `schema` by header. Only its first column is a must."""
+def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A master or list in CSV, matched to `schema` by header. Only its first column is a must."""
     fields = StructType.fromDDL(schema)
     layout = Layout({name: name for name in fields.names}, fields.names[1:], line_breaks=True)
     return conform(read_csv(spark, path, layout), fields)

@@ -1,24 +1,50 @@
 """Exchange rates from a stream of wide rate files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.operators.columns import union_all
 from quayside.plans import fx
+from quayside.sources.raw_files import land_csv
 from quayside.streaming import batches
 from quayside.warehouse import Warehouse
 from quayside.warehouse.audit import Audit
 from quayside.warehouse.schemas import CURRENCIES, FX_LOG, RATES
 
+_FILES_PER_BATCH = 24
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 def upsert_rates(
     warehouse: Warehouse, lines: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the daily rates current. Each batch's log row names its unknown currencies."""
+    """Keep the daily rates current from landed lines. A batch's log row names unknown codes."""
+    store = partial(_store, warehouse)
+    return batches.start(warehouse, "fx_lines", fx.parse_wide(lines), store, interval=interval)
+
+
+def upsert_rate_files(
+    warehouse: Warehouse, folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Like `upsert_rates`, from the monthly CSV files that arrive in `folder`.
+
+    The stream carries only their paths, so that each file is read under its own header.
+    """
+
+    def store(paths: DataFrame, batch: str) -> None:
+        files = (land_csv(warehouse.spark, row.path, "fx_lines", "monthly") for row in paths.collect())
+        _store(warehouse, fx.parse_wide(union_all(files)), batch)
+
+    arrivals = warehouse.spark.readStream.options(
+        pathGlobFilter="*.csv", maxFilesPerTrigger=_FILES_PER_BATCH
+    ).load(folder, "binaryFile", _FILE_LISTING)
+    return batches.start(warehouse, "fx_files", arrivals.select("path"), store, interval=interval)
 
-    def store(parsed: DataFrame, batch: str) -> None:
-        audit = Audit(warehouse[FX_LOG], "rate_stream")
-        judged = fx.judge(parsed, warehouse[CURRENCIES].read())
-        warehouse[RATES].upsert(fx.accepted_rates(judged), version=fx.VERSION)
-        audit.record(judged.agg(*fx.line_accounting()), batch, file_or_source=batch)
 
-    return batches.start(warehouse, "fx_rates", fx.parse_wide(lines), store, interval=interval)
+def _store(warehouse: Warehouse, parsed: DataFrame, batch: str) -> None:
+    audit = Audit(warehouse[FX_LOG], "rate_stream")
+    judged = fx.judge(parsed, warehouse[CURRENCIES].read())
+    warehouse[RATES].upsert(fx.accepted_rates(judged), version=fx.VERSION)
+    audit.record(judged.agg(*fx.line_accounting()), batch, file_or_source=batch)
