@@ -184,14 +184,13 @@ def list_customs_files(warehouse: Warehouse, args: Namespace) -> DataFrame:
 @command("customs", "ingest", raw=PATH)
 def ingest_customs(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load all downloaded files that are not logged yet."""
-    return customs.ingest(warehouse, *customs.land(warehouse, args.raw)).orderBy(F.desc("file_id"))
+    return customs.ingest_folder(warehouse, args.raw).orderBy(F.desc("file_id"))
 
 
-@command("customs", "sync", raw=PATH, years={"type": int, "default": 2})
+@command("customs", "sync", raw=PATH, years={"type": int, "default": customs.ROLLING_YEARS})
 def sync_customs(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Reload the new and restated files of the last years."""
-    files, lines = customs.land(warehouse, args.raw)
-    return customs.sync_restatements(warehouse, files, lines, date.today().year, args.years)
+    return customs.sync_folder(warehouse, args.raw, date.today().year, args.years)
 
 
 @command("customs", "stream", files=PATH, lines=PATH, format=FORMAT, interval=INTERVAL)

@@ -21,6 +21,17 @@ def raw_cells(record: Column) -> Column:
     return plain.when(record.rlike(_RECORD), cell_by_cell)
 
 
+def has_unpaired_quote(line: Column | str) -> Column:
+    """Whether a quoted cell begins or ends outside this line."""
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return quotes % 2 == 1
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line is the start of a record that goes on in a quoted cell."""
+    return has_unpaired_quote(line) & F.concat(line, F.lit('"')).rlike(_RECORD)
+
+
 def unquoted(cell: Column) -> Column:
     """The text of one of `raw_cells`."""
     inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))

@@ -2,18 +2,18 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.concurrency import run_together
 from quayside.functions.dates import names_buddhist_year
 from quayside.jobs import Report
 from quayside.operators.columns import conform, union_all
 from quayside.operators.merge import absent_from
 from quayside.plans import countries, customs_dimensions, customs_loads, customs_reports, quality
-from quayside.plans.customs_catalog import FILE, csv_deliveries, with_dataset_kind
+from quayside.plans.customs_catalog import FILE, csv_deliveries
 from quayside.plans.customs_lines import NOT_STATED, is_valid, parse_lines
 from quayside.scratch import materialize
-from quayside.session import run_together
 from quayside.sources.customs_folder import land_folder
 from quayside.warehouse import Warehouse
 from quayside.warehouse.audit import latest_entries
@@ -31,13 +31,28 @@ from quayside.warehouse.schemas import (
 )
 from quayside.warehouse.tables import utc_now
 
+ROLLING_YEARS = 2
+
 _DELIVERY = [*customs_loads.CONTENT, "landed_at"]
 
 
-def land(warehouse: Warehouse, raw_folder: str) -> tuple[DataFrame, DataFrame]:
+def land(warehouse: Warehouse, raw_folder: str, wanted: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """The deliveries and lines of a folder of downloads, numbered on from the logged ones."""
     (last_file_id,) = warehouse[CUSTOMS_LOG].read().agg(F.max("file_id")).first()
-    return land_folder(warehouse.spark, raw_folder, last_file_id or 0)
+    return land_folder(warehouse.spark, raw_folder, last_file_id or 0, wanted)
+
+
+def ingest_folder(warehouse: Warehouse, raw_folder: str) -> DataFrame:
+    """`ingest` from a folder of downloads."""
+    return ingest(warehouse, *land(warehouse, raw_folder))
+
+
+def sync_folder(
+    warehouse: Warehouse, raw_folder: str, current_year: int, rolling_years: int = ROLLING_YEARS
+) -> DataFrame:
+    """`sync_restatements` from a folder of downloads; files outside the window are not read."""
+    files, lines = land(warehouse, raw_folder, _in_window(current_year, rolling_years))
+    return sync_restatements(warehouse, files, lines, current_year, rolling_years)
 
 
 def ingest(warehouse: Warehouse, files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -45,13 +60,23 @@ def ingest(warehouse: Warehouse, files: DataFrame, lines: DataFrame) -> DataFram
 
     A delivery with the name and content of one that was loaded before is skipped.
     """
-    log = warehouse[CUSTOMS_LOG].read()
-    hashed = customs_loads.with_content_hash(materialize(csv_deliveries(files)), lines)
-    fresh = materialize(absent_from(hashed, log, _DELIVERY))
-    if not fresh.isEmpty():
-        parsed = materialize(parse_lines(fresh, lines))
-        totalled = customs_loads.with_line_totals(fresh, parsed)
-        _store(warehouse, materialize(customs_loads.judge_deliveries(totalled, log)), parsed)
+    log, deliveries = warehouse[CUSTOMS_LOG].read(), materialize(csv_deliveries(files))
+
+    def find_fresh() -> DataFrame:
+        hashed = customs_loads.with_content_hash(deliveries, lines)
+        return materialize(absent_from(hashed, log, _DELIVERY))
+
+    def parse(wanted: DataFrame) -> DataFrame:
+        return materialize(parse_lines(wanted, lines))
+
+    if log.isEmpty():
+        fresh, parsed = run_together(warehouse.spark, find_fresh, partial(parse, deliveries))
+    elif (fresh := find_fresh()).isEmpty():
+        return delivery_log(warehouse)
+    else:
+        parsed = parse(fresh)
+    totalled = customs_loads.with_line_totals(fresh, parsed)
+    _store(warehouse, materialize(customs_loads.judge_deliveries(totalled, log)), parsed)
     return delivery_log(warehouse)
 
 
@@ -60,16 +85,15 @@ def sync_restatements(
     files: DataFrame,
     lines: DataFrame,
     current_year: int,
-    rolling_years: int = 2,
+    rolling_years: int = ROLLING_YEARS,
 ) -> DataFrame:
     """Reload the files of recent years whose content differs from their last load.
 
-    Returns each delivery's `outcome` and the rows it loaded and replaced. Files outside the window
-    are not read, and unchanged ones are hashed but not parsed.
+    Returns each delivery's `outcome` and the rows it loaded and replaced. Unchanged files are
+    hashed but not parsed.
     """
     log, totals_before = warehouse[CUSTOMS_LOG].read(), warehouse[CONTROL_TOTALS].read()
-    years = range(current_year - rolling_years, current_year + 2)
-    in_window = names_buddhist_year("resource_name", years)
+    in_window = _in_window(current_year, rolling_years)
     deliveries = materialize(csv_deliveries(files))
     hashed = customs_loads.with_content_hash(deliveries.where(in_window), lines)
     compared = materialize(customs_loads.with_last_loaded(hashed, log))
@@ -179,32 +203,38 @@ def status(warehouse: Warehouse) -> Report:
     }
 
 
+def _in_window(current_year: int, rolling_years: int) -> Column:
+    return names_buddhist_year("resource_name", range(current_year - rolling_years, current_year + 2))
+
+
 def _store(warehouse: Warehouse, judged: DataFrame, parsed: DataFrame) -> None:
-    """Write members, facts, totals and rejects, then the log. Until then a restart redoes all."""
+    """Commit members, facts, totals and rejects, then the log. Until then a restart redoes all."""
     log = warehouse[CUSTOMS_LOG]
-    owners = materialize(
-        with_dataset_kind(customs_loads.month_owners(customs_loads.covered_months(judged)))
+    owners, breakdowns = run_together(
+        warehouse.spark,
+        lambda: materialize(customs_loads.month_owners(customs_loads.covered_months(judged))),
+        lambda: breakdowns_of(customs_loads.loaded(judged)),
     )
     valid_lines = customs_loads.loaded_lines(judged, parsed)
+    new_content = parsed.join(judged.where(F.col("status") != "SKIPPED"), "file_id", "left_semi")
+    run_together(
+        warehouse.spark,
+        *(partial(add_members, warehouse, name, valid_lines) for name in breakdowns),
+        *(partial(_replace_months, warehouse, name, owners, parsed) for name in breakdowns),
+        lambda: warehouse[CONTROL_TOTALS].upsert(owners),
+        partial(keep_rejected, warehouse, new_content, f"log-{log.version()}"),
+        lambda: log.append(judged.withColumn("ingested_at", utc_now())),
+    )
 
-    def load(breakdown: str) -> None:
-        add_members(warehouse, breakdown, valid_lines)
-        months = owners.where(F.col("breakdown") == breakdown)
-        lines = customs_loads.owned_lines(parsed.where(F.col("breakdown") == breakdown), months)
 
-        def restate(stored: DataFrame) -> DataFrame:
-            kept = stored.join(months, ["trade_type", "period_date"], "left_anti")
-            return kept.unionByName(conform(lines, stored.schema))
+def _replace_months(
+    warehouse: Warehouse, breakdown: str, owners: DataFrame, parsed: DataFrame
+) -> None:
+    months = owners.where(F.col("breakdown") == breakdown)
+    lines = customs_loads.owned_lines(parsed.where(F.col("breakdown") == breakdown), months)
 
-        warehouse[TRADE_BY[breakdown]].rewrite(months, restate)
+    def restate(stored: DataFrame) -> DataFrame:
+        kept = stored.join(months, ["trade_type", "period_date"], "left_anti")
+        return kept.unionByName(conform(lines, stored.schema))
 
-    new_content = judged.where(F.col("status") != "SKIPPED")
-    run_together(
-        warehouse.spark,
-        *(partial(load, breakdown) for breakdown in breakdowns_of(owners)),
-        lambda: keep_rejected(
-            warehouse, parsed.join(new_content, "file_id", "left_semi"), f"log-{log.version()}"
-        ),
-    )
-    warehouse[CONTROL_TOTALS].upsert(owners)
-    log.append(judged.withColumn("ingested_at", utc_now()))
+    warehouse[TRADE_BY[breakdown]].rewrite(months, restate)

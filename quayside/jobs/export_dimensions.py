@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.concurrency import run_together
 from quayside.operators.merge import STAMPS
 from quayside.plans import countries, tariff
 from quayside.scratch import materialize
-from quayside.session import run_together
 from quayside.sources.raw_files import read_typed_csv
 from quayside.warehouse import Warehouse
 from quayside.warehouse.audit import Audit

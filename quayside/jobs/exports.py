@@ -6,18 +6,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.concurrency import run_together
 from quayside.functions.dates import month_of
 from quayside.jobs import Report
 from quayside.jobs.export_dimensions import add_answered_countries, add_late_codes
-from quayside.operators.attempts import ANSWER_ROW_ORDER, has_failed, settle, without_answer
+from quayside.operators.attempts import ANSWER_ROW_ORDER, has_failed, without_answer
 from quayside.operators.columns import union_all
+from quayside.operators.integrity import load_extent
 from quayside.plans import export_reports, exports, tariff, trade_answers
 from quayside.plans.trade_answers import MEASURES, REQUEST
 from quayside.scratch import materialize
-from quayside.session import run_together
 from quayside.sources.csv_files import write_csv
 from quayside.warehouse import Warehouse
-from quayside.warehouse.audit import Audit, latest_entries, load_extent, load_status
+from quayside.warehouse.audit import Audit, latest_entries, load_status, record_failures
 from quayside.warehouse.schemas import (
     COMPLETED_EXPORT_REQUESTS,
     EXPORT_COUNTRIES,
@@ -29,11 +30,8 @@ from quayside.warehouse.schemas import (
 )
 
 _NO_TRADE = dict.fromkeys(MEASURES, 0)
-
-
-def store_answered(warehouse: Warehouse, facts: DataFrame) -> None:
-    """Upsert the measures that `facts` has. An older answer never replaces a newer one."""
-    warehouse[FOOD_EXPORTS].upsert(facts, defaults=_NO_TRADE, version=ANSWER_ROW_ORDER)
+# A new fact has 0 for the measures that its answer lacks, and an older answer never replaces a newer one.
+ANSWER_MERGE = {"defaults": _NO_TRADE, "version": ANSWER_ROW_ORDER}
 
 
 def load_history(
@@ -42,8 +40,11 @@ def load_history(
     """Merge the monthly measures of the long history file; year-to-date figures stay."""
     audit = Audit(warehouse[EXPORT_LOG], "history_load")
     facts = materialize(exports.history_facts(history))
-    late_codes = add_late_codes(warehouse, facts)
-    warehouse[FOOD_EXPORTS].upsert(without_answer(facts), defaults=_NO_TRADE)
+    late_codes, _ = run_together(
+        warehouse.spark,
+        lambda: add_late_codes(warehouse, facts),
+        lambda: warehouse[FOOD_EXPORTS].upsert(without_answer(facts), defaults=_NO_TRADE),
+    )
     audit.record(facts.agg(*load_extent("export_date")), file_or_source=source)
     years = export_reports.yearly_summary(warehouse[FOOD_EXPORTS].read())
     return {"added codes": late_codes, "years": years}
@@ -55,8 +56,7 @@ def load_monthly(
     """Load the monthly answers for the target codes, of one `month` or all, and score the result."""
     targets = _target_codes(warehouse)
     outcomes = _load_months(warehouse, responses, targets, month)
-    months = outcomes.select(F.col("period_date").alias("export_date"))
-    return exports.scorecard(outcomes, targets, warehouse[FOOD_EXPORTS].read_periods(months))
+    return exports.scorecard(outcomes, targets, _stored_in(warehouse, outcomes))
 
 
 def next_month(warehouse: Warehouse) -> date:
@@ -118,14 +118,12 @@ def backfill(
         .where(last_read.isNull() | (F.col("response_id") > last_read))
     )
     answers = materialize(trade_answers.judge(unread))
-    facts, settled = run_together(
+    rows, settled = run_together(
         warehouse.spark,
-        lambda: _store_full_answers(warehouse, answers),
-        lambda: materialize(_settle(answers, completed)),
+        lambda: materialize(trade_answers.answer_rows(answers)),
+        lambda: materialize(exports.newly_settled(answers, completed)),
     )
-    _record_requests(warehouse, settled)
-    outcomes = exports.monthly_outcomes(settled.select("period_date").distinct(), settled, facts)
-    _record_months(audit, outcomes)
+    _store_full_answers(warehouse, audit, rows, settled)
 
 
 def retry_failed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
@@ -133,20 +131,15 @@ def retry_failed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     audit = Audit(warehouse[EXPORT_LOG], "retry")
     judged = trade_answers.judge(trade_answers.of_runs(responses, *trade_answers.EXPORT_RUNS))
     due = materialize(exports.due_retries(judged))
-    before = warehouse[FOOD_EXPORTS].read_periods(due.withColumnRenamed("period_date", "export_date"))
-    retries = trade_answers.of_runs(responses, "retry").join(due, REQUEST, "left_semi")
-    facts = _store_full_answers(warehouse, trade_answers.judge(retries))
-    status = F.when(F.col("outcome") == "RESOLVED", "RECOVERED").otherwise("FAILED")
-    settled = due.withColumn("status", status)
-    run_together(
+    retries = trade_answers.of_runs(judged, "retry").join(due, REQUEST, "left_semi")
+    rows, before = run_together(
         warehouse.spark,
-        lambda: warehouse[COMPLETED_EXPORT_REQUESTS].upsert(settled.where(~has_failed())),
-        lambda: warehouse[FAILED_EXPORT_REQUESTS].replace(settled.where(has_failed())),
-    )
-    _record_months(
-        audit, exports.monthly_outcomes(settled.select("period_date").distinct(), settled, facts)
+        lambda: materialize(trade_answers.answer_rows(retries)),
+        lambda: _stored_in(warehouse, due),
     )
-    return exports.retry_report(due, facts, before)
+    status = F.when(F.col("outcome") == "RESOLVED", "RECOVERED").otherwise("FAILED")
+    _store_full_answers(warehouse, audit, rows, due.withColumn("status", status))
+    return exports.retry_report(due, exports.full_facts(rows), before)
 
 
 def delete_zero_facts(warehouse: Warehouse) -> Report:
@@ -202,52 +195,40 @@ def _load_months(
     warehouse: Warehouse, responses: DataFrame, targets: DataFrame, month: date | None
 ) -> DataFrame:
     audit = Audit(warehouse[EXPORT_LOG], "monthly_load")
-    wanted = trade_answers.of_runs(responses, "monthly")
-    months = wanted.select("period_date").distinct()
+    wanted = months = trade_answers.of_runs(responses, "monthly")
     if month:
         wanted = wanted.where(F.col("period_date") == month)
         months = warehouse.spark.range(1, numPartitions=1).select(F.lit(month).alias("period_date"))
-    answers = materialize(trade_answers.judge(wanted.join(targets, "hs_11_code", "left_semi")))
-    facts = materialize(exports.monthly_facts(trade_answers.answer_rows(answers)))
-    settled = settle(answers, REQUEST)
+    settled, facts = exports.monthly_load(wanted, targets)
     outcomes, *_ = run_together(
         warehouse.spark,
         lambda: materialize(exports.monthly_outcomes(months, settled, facts)),
-        lambda: store_answered(warehouse, facts),
-        lambda: _record_failures(warehouse, settled),
+        lambda: warehouse[FOOD_EXPORTS].upsert(facts, **ANSWER_MERGE),
+        lambda: record_failures(warehouse[FAILED_EXPORT_REQUESTS], settled),
     )
     _record_months(audit, outcomes.where(F.col("status") != "NOT_PUBLISHED"))
     return outcomes
 
 
-def _store_full_answers(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
-    rows = materialize(trade_answers.answer_rows(judged))
-    add_answered_countries(warehouse, rows)
+def _store_full_answers(
+    warehouse: Warehouse, audit: Audit, rows: DataFrame, settled: DataFrame
+) -> None:
+    """Commit countries, then facts, and only then what became of the `settled` requests."""
     facts = exports.full_facts(rows)
-    store_answered(warehouse, facts)
-    return facts
-
-
-def _settle(answers: DataFrame, completed: DataFrame) -> DataFrame:
-    """The requests of `answers`, except `completed` ones that merely failed again later."""
-    last_read = answers.groupBy(REQUEST).agg(F.max("response_id").alias("last_response_id"))
-    settled = settle(answers, REQUEST).join(last_read, REQUEST)
-    newly_failed = settled.where(has_failed()).join(completed, REQUEST, "left_anti")
-    return settled.where(~has_failed()).unionByName(newly_failed)
-
-
-def _record_requests(warehouse: Warehouse, settled: DataFrame) -> None:
-    _record_failures(warehouse, settled)
-    warehouse[COMPLETED_EXPORT_REQUESTS].upsert(settled.where(~has_failed()))
+    outcomes, *_ = run_together(
+        warehouse.spark,
+        lambda: materialize(exports.monthly_outcomes(settled, settled, facts)),
+        lambda: add_answered_countries(warehouse, rows),
+        lambda: warehouse[FOOD_EXPORTS].upsert(facts, **ANSWER_MERGE),
+        lambda: record_failures(warehouse[FAILED_EXPORT_REQUESTS], settled),
+        lambda: warehouse[COMPLETED_EXPORT_REQUESTS].upsert(settled.where(~has_failed())),
+    )
+    _record_months(audit, outcomes)
 
 
-def _record_failures(warehouse: Warehouse, settled: DataFrame) -> None:
-    """Add the failed requests to the failure file, and take answered ones off it."""
-    failure_file = warehouse[FAILED_EXPORT_REQUESTS]
-    on_file = failure_file.read()
-    if failure_file.version() and not on_file.join(settled.where(~has_failed()), REQUEST).isEmpty():
-        failure_file.replace(on_file.join(settled.where(~has_failed()), REQUEST, "left_anti"))
-    failure_file.insert_absent(settled.where(has_failed()))
+def _stored_in(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    months = requests.withColumnRenamed("period_date", "export_date")
+    return warehouse[FOOD_EXPORTS].read_periods(months)
 
 
 def _record_months(audit: Audit, outcomes: DataFrame) -> None:

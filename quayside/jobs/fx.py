@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.concurrency import run_together
 from quayside.jobs import Report
-from quayside.operators.digests import row_digests
+from quayside.operators.digests import landed_digest
 from quayside.plans import fx, fx_reports
 from quayside.scratch import materialize
-from quayside.session import run_together
 from quayside.sources.csv_files import sha256_of_file
 from quayside.sources.raw_files import land_csv
 from quayside.warehouse import Warehouse
-from quayside.warehouse.audit import Audit, load_extent
+from quayside.warehouse.audit import Audit
+from quayside.warehouse.loading import load_facts
 from quayside.warehouse.schemas import CURRENCIES, FX, FX_LOG, RATES
 
 MONTHLY_DATASET = "monthly_batch"
@@ -26,13 +27,12 @@ def load_history(warehouse: Warehouse, lines: DataFrame, source: str = "fx_lines
     """Load the long history file and the wide recent file."""
     audit = Audit(warehouse[FX_LOG], "history_load")
     warehouse.create(FX)
-    rates, _ = run_together(
+    _, extent = run_together(
         warehouse.spark,
-        lambda: materialize(fx.history_rates(lines)),
         lambda: load_currencies(warehouse, lines),
+        lambda: load_facts(warehouse[RATES], fx.history_rates(lines)),
     )
-    warehouse[RATES].upsert(rates)
-    audit.record(rates.agg(*load_extent("rate_date")), file_or_source=source)
+    audit.record(file_or_source=source, **extent)
 
 
 def load_history_files(warehouse: Warehouse, history: str, recent: str) -> None:
@@ -54,8 +54,8 @@ def load_monthly(warehouse: Warehouse, lines: DataFrame, file_hash: str | None =
     if file_hash:
         files = files.withColumn("file_hash", F.lit(file_hash))
     else:
-        cells = ["date_text", "currency_id", *fx.WIDE_CELLS]
-        files = files.join(row_digests(monthly, "file_name", cells), "file_name")
+        digests = monthly.groupBy("file_name").agg(landed_digest(monthly))
+        files = files.join(digests, "file_name")
     accounted, _ = run_together(
         warehouse.spark,
         lambda: materialize(files),

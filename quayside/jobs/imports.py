@@ -5,11 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.concurrency import run_together
 from quayside.operators.attempts import has_failed, settle
 from quayside.plans import imports, tariff, trade_answers
 from quayside.plans.trade_answers import REQUEST
 from quayside.scratch import materialize
-from quayside.session import run_together
 from quayside.sources.raw_files import read_typed_csv
 from quayside.warehouse import Warehouse
 from quayside.warehouse.schemas import (
@@ -44,8 +44,8 @@ def extract(
         output.spark,
         lambda: output[IMPORT_ROWS].append(imports.flat_rows(answers, partners, codes), batch),
         lambda: output[FAILED_IMPORT_REQUESTS].replace(settled.where(has_failed())),
+        lambda: completed.append(settled.where(~has_failed())),
     )
-    completed.append(settled.where(~has_failed()))
 
 
 def read_masters(

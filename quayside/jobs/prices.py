@@ -5,18 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.concurrency import run_together
 from quayside.jobs import Report
 from quayside.operators.attempts import ANSWER_ROW_ORDER, has_failed, without_answer
-from quayside.operators.columns import conform, side_by_side
-from quayside.operators.digests import row_digests
+from quayside.operators.columns import conform
+from quayside.operators.digests import landed_digest
 from quayside.plans import price_answers, price_reports, prices
 from quayside.plans.price_answers import REQUEST
 from quayside.scratch import materialize
-from quayside.session import run_together
 from quayside.sources.csv_files import sha256_of_file
 from quayside.sources.raw_files import land_csv
 from quayside.warehouse import Warehouse
-from quayside.warehouse.audit import Audit, latest_entries, load_extent, load_status
+from quayside.warehouse.audit import Audit, latest_entries, load_status, record_failures
+from quayside.warehouse.loading import load_facts
 from quayside.warehouse.schemas import (
     DAILY_PRICES,
     FAILED_PRICE_REQUESTS,
@@ -46,20 +47,14 @@ def load_history(
     """
     audit = Audit(warehouse[PRICE_LOG], "history_load")
     warehouse.create(PRICES)
-
-    def history_digest() -> str | None:
-        history = lines.where(F.col("file_kind") == "history")
-        cells = [name for name in lines.columns if name != "line_id"]
-        return row_digests(history, "file_kind", cells).agg(F.max("file_hash")).first()[0]
-
-    facts, digest, _ = run_together(
+    history = lines.where(F.col("file_kind") == "history")
+    _, extent, digest = run_together(
         warehouse.spark,
-        lambda: materialize(prices.history_prices(lines)),
-        lambda: file_hash or history_digest(),
         lambda: load_products(warehouse, lines),
+        lambda: load_facts(warehouse[DAILY_PRICES], without_answer(prices.history_prices(lines))),
+        lambda: file_hash or history.agg(landed_digest(history)).first()[0],
     )
-    warehouse[DAILY_PRICES].upsert(without_answer(facts))
-    audit.record(facts.agg(*load_extent("price_date")), file_or_source=source, file_hash=digest)
+    audit.record(file_or_source=source, file_hash=digest, **extent)
 
 
 def load_history_files(warehouse: Warehouse, history: str, master: str | None = None) -> None:
@@ -91,14 +86,6 @@ def plan_requests(
     )
 
 
-def record_failures(warehouse: Warehouse, status: DataFrame) -> None:
-    """Bring the failure file up to date for the requests that `status` settles."""
-    failed = status.where(has_failed()).select(*REQUEST, "error_detail")
-    failure_file = warehouse[FAILED_PRICE_REQUESTS]
-    others = failure_file.read().join(status, REQUEST, "left_anti")
-    failure_file.replace(others.unionByName(failed))
-
-
 def sync_answers(
     warehouse: Warehouse,
     responses: DataFrame,
@@ -125,16 +112,15 @@ def sync_answers(
     def add_to_snapshot(stored: DataFrame) -> DataFrame:
         return stored.union(conform(fetched, stored.schema)).distinct()
 
-    run_together(
+    extent, failures, *_ = run_together(
         warehouse.spark,
-        lambda: warehouse[DAILY_PRICES].upsert(facts, version=ANSWER_ROW_ORDER),
+        lambda: load_facts(warehouse[DAILY_PRICES], facts, version=ANSWER_ROW_ORDER),
+        lambda: status.where(has_failed()).count(),
         lambda: warehouse[FETCHED_PRICES].rewrite(fetched, add_to_snapshot),
-        lambda: record_failures(warehouse, status),
+        lambda: record_failures(warehouse[FAILED_PRICE_REQUESTS], status),
+        lambda: finished.upsert(due),
     )
-    finished.upsert(due)
-    outcome = status.agg(load_status(F.count_if(has_failed())).alias("status"))
-    summary = side_by_side(facts.agg(*load_extent("price_date")), outcome)
-    audit.record(summary, file_or_source="price_responses")
+    audit.record(file_or_source="price_responses", status=load_status(F.lit(failures)), **extent)
 
 
 def verify(warehouse: Warehouse) -> Report:

@@ -2,11 +2,10 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.jobs import Report
-from quayside.operators.columns import union_all
 from quayside.plans import quality
 from quayside.plans.export_reports import GROUP_FACTS
 from quayside.plans.product_groups import STANDARD_GROUPS
@@ -45,23 +44,21 @@ def initialise(warehouse: Warehouse) -> DataFrame:
 
 def register_views(warehouse: Warehouse) -> None:
     """Offer every table as `<mart>_<table>`, and the product-group views, to this session."""
-    for spec in schemas.ALL_MARTS:
-        warehouse[spec].register_view()
-    register_group_views(warehouse)
+    names = {spec: warehouse[spec].register_view() for spec in schemas.ALL_MARTS}
+    register_group_views(warehouse.spark, names[schemas.FOOD_EXPORTS], names[schemas.TARGET_GROUPS])
 
 
-def register_group_views(warehouse: Warehouse, groups: Iterable[str] = GROUPS_WITH_A_VIEW) -> None:
-    """Offer the facts of all active product groups, and of each of `groups` as `<key>_group`."""
-    facts, configuration = (
-        warehouse[spec].register_view() for spec in (schemas.FOOD_EXPORTS, schemas.TARGET_GROUPS)
-    )
+def register_group_views(
+    spark: SparkSession, facts: str, configuration: str, groups: Iterable[str] = GROUPS_WITH_A_VIEW
+) -> None:
+    """Over the two named tables, offer all active groups, and each of `groups` as `<key>_group`."""
     views = {ALL_GROUPS_VIEW: GROUP_FACTS.format(facts=facts, groups=configuration)}
     for key in groups:
         if not key.isidentifier():
             raise ValueError(f"{key!r} cannot be part of a view's name")
         views[f"`{key}_group`"] = f"SELECT * FROM {ALL_GROUPS_VIEW} WHERE group_key = '{key}'"
     for name, query in views.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
 
 
 def check_quality(warehouse: Warehouse) -> Report:

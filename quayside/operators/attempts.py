@@ -20,12 +20,11 @@ def failure_message(unusable_body: Column | str) -> Column:
     return F.coalesce("error_text", by_status)
 
 
-def settle(attempts: DataFrame, request: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+def settle(attempts: DataFrame, request: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per request from attempts that have `is_good` and `error_msg`.
 
     `status` is `OK` if the first attempt was good, `RECOVERED` if only a later one was, and else
-    `FAILED`, with the last attempt's `error_msg`. The columns in `carry` come from the last good
-    attempt.
+    `FAILED`, with the last attempt's `error_msg`. Further `aggregates` are added as given.
     """
     good, order = F.col("is_good"), F.struct(*ATTEMPT_ORDER)
     any_good = F.bool_or(good)
@@ -34,11 +33,16 @@ def settle(attempts: DataFrame, request: Sequence[str], carry: Sequence[str] = (
         F.count("*").alias("attempts"),
         F.count_if(~good).alias("failed_attempts"),
         status.alias("status"),
-        *(F.max_by(name, F.when(good, order)).alias(name) for name in carry),
+        *aggregates,
         F.when(~any_good, F.max_by("error_msg", order)).alias("error_msg"),
     )
 
 
+def last_good(column: str) -> Column:
+    """Aggregate: a column of a request's last good attempt."""
+    return F.max_by(column, F.when(F.col("is_good"), F.struct(*ATTEMPT_ORDER))).alias(column)
+
+
 def without_answer(facts: DataFrame) -> DataFrame:
     """Facts from a file, marked as coming from no answer, so that any answer counts as newer."""
     return facts.withColumns(dict.fromkeys(ANSWER_ROW_ORDER, F.lit(None)))

@@ -16,7 +16,7 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     columns above it, stays inside generated code, and lets all other filters reach the scan.
     """
     others = [name for name in rows.columns if name not in columns]
-    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
+    return rows.withColumns(columns).selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
 
 
 def conform(

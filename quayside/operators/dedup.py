@@ -22,6 +22,14 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame
     return _pick(rows, key, order, F.max_by)
 
 
+def first_occurrences(rows: DataFrame, columns: Sequence[str], ordinal: str) -> DataFrame:
+    """Each distinct combination of `columns` with the lowest `ordinal` that it occurs at.
+
+    Fact files repeat the same description on every line; this shrinks them before any cleaning.
+    """
+    return rows.groupBy(*columns).agg(F.min(ordinal).alias(ordinal))
+
+
 def first_known(value: Column | str, order: Order) -> Column:
     """Aggregate: the first value in `order` that is not null."""
     return F.min_by(value, F.when(F.isnotnull(value), _rank(order)))
@@ -42,6 +50,8 @@ def _rank(order: Order) -> Column:
 def _pick(
     rows: DataFrame, key: Sequence[str], order: Order, choose: Callable[..., Column]
 ) -> DataFrame:
-    rest = F.struct(*(name for name in rows.columns if name not in key))
-    chosen = rows.groupBy(*key).agg(choose(rest, _rank(order)).alias("_row"))
+    rest, rank = [name for name in rows.columns if name not in key], _rank(order)
+    if len(order) == 1:
+        return rows.groupBy(*key).agg(*(choose(name, rank).alias(name) for name in rest)).select(rows.columns)
+    chosen = rows.groupBy(*key).agg(choose(F.struct(*rest), rank).alias("_row"))
     return chosen.select([name if name in key else f"_row.{name}" for name in rows.columns])

@@ -13,34 +13,42 @@ from quayside.operators.ranking import with_position
 _BLOCK_BITS = 12
 _WORD_HEX_DIGITS = 15
 
+Digest = Callable[[Column | str], Column]
 
-def content_digests(
-    lines: DataFrame, file_key: str, digest: Callable[[Column | str], Column]
-) -> DataFrame:
-    """Per file a `file_hash` that depends on nothing but the texts of its lines and their order.
 
-    Every line is hashed together with its position, and the hashes are summed (the incremental
-    scheme of Bellare and Micciancio, 1997). Unlike a plain checksum this spreads one huge file
-    over all tasks, and only a hash per line is shuffled, never the text.
+def sha256(value: Column | str) -> Column:
+    """The SHA-256 digest in lower-case hex."""
+    return F.sha2(value, 256)
+
+
+def summed_digest(placed_line: Column, digest: Digest = sha256) -> Column:
+    """Aggregate: one `file_hash` of lines that each spell out their own place in the file.
+
+    It sums the lines' hashes (the incremental scheme of Bellare and Micciancio, 1997), so unlike a
+    plain checksum it spreads one huge file over all tasks. It detects changes, not forgery.
     """
-    hashed = lines.select(file_key, "line_id", F.unhex(digest("line_text")).alias("_line"))
-    placed = with_position(hashed, [file_key], "line_id").select(
-        file_key,
-        digest(F.concat("_line", F.col("position").cast("string").cast("binary"))).alias("_placed"),
-    )
-    sums = [
-        F.sum(F.conv(F.substring("_placed", start, _WORD_HEX_DIGITS), 16, 10).cast("decimal(28)"))
+    words = (
+        F.conv(F.substring(digest(placed_line), start, _WORD_HEX_DIGITS), 16, 10)
         for start in (1, 1 + _WORD_HEX_DIGITS)
-    ]
-    return placed.groupBy(file_key).agg(
-        digest(F.concat_ws(":", F.count("*"), *sums)).alias("file_hash")
     )
+    sums = (F.sum(word.cast("decimal(28)")) for word in words)
+    return digest(F.concat_ws(":", F.count("*"), *sums)).alias("file_hash")
 
 
-def row_digests(rows: DataFrame, file_key: str, cells: Sequence[str]) -> DataFrame:
-    """SHA-256 `content_digests` of files whose lines are already split into `cells`."""
-    lines = rows.select(file_key, "line_id", F.to_json(F.array(*cells)).alias("line_text"))
-    return content_digests(lines, file_key, lambda value: F.sha2(value, 256))
+def landed_digest(rows: DataFrame) -> Column:
+    """Aggregate: the `summed_digest` of landed rows, whose `line_id` is their place."""
+    return summed_digest(F.struct(*rows.columns).cast("string"))
+
+
+def content_digests(lines: DataFrame, file_key: Sequence[str], digest: Digest) -> DataFrame:
+    """Per file a `file_hash` that depends only on the texts of its lines and on their order.
+
+    Only a hash per line is shuffled to number the lines, never their text.
+    """
+    hashed = lines.select(*file_key, "line_id", F.unhex(digest("line_text")).alias("_line"))
+    placed = F.concat("_line", F.col("position").cast("string").cast("binary"))
+    numbered = with_position(hashed, file_key, "line_id")
+    return numbered.groupBy(*file_key).agg(summed_digest(placed, digest))
 
 
 def file_checksums(headers: DataFrame, lines: DataFrame) -> DataFrame:

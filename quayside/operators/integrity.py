@@ -1,4 +1,4 @@
-"""Membership tests and pass-or-fail checks."""
+"""Membership tests, pass-or-fail checks and the accounting of loads."""
 
 from collections.abc import Mapping, Sequence
 
@@ -16,6 +16,15 @@ def with_membership(
     )
 
 
+def load_extent(day: Column | str) -> list[Column]:
+    """Aggregates for a log row: the first and last date, and the number of dated rows."""
+    return [
+        F.min(day).alias("period_start"),
+        F.max(day).alias("period_end"),
+        F.count(day).alias("total_rows"),
+    ]
+
+
 def run_checks(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     """One row per named fault with the rows checked, the rows that show it, and `passed`.
 

@@ -7,7 +7,7 @@ from quayside.functions.codes import padded
 from quayside.functions.csv_records import raw_cells, unquoted
 from quayside.functions.dates import LAST_COMMON_ERA_YEAR, common_era_year
 from quayside.functions.numbers import to_decimal, to_integer, without_commas
-from quayside.functions.text import cleaned, or_empty, trimmed
+from quayside.functions.text import cleaned, trimmed
 from quayside.operators.columns import with_parsed
 from quayside.plans.customs_catalog import FIELDS
 

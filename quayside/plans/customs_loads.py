@@ -8,16 +8,16 @@ The lines are parsed once, and those that a later delivery replaces are never lo
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.concurrency import run_together
 from quayside.functions.numbers import or_zero
 from quayside.functions.text import or_empty
 from quayside.operators.columns import union_all
 from quayside.operators.dedup import last_per_key
 from quayside.operators.digests import content_digests
 from quayside.operators.integrity import with_membership
-from quayside.plans.customs_catalog import FILE, csv_deliveries
+from quayside.plans.customs_catalog import FILE, csv_deliveries, with_dataset_kind
 from quayside.plans.customs_lines import is_valid, parse_lines
 from quayside.scratch import materialize
-from quayside.session import run_together
 
 MONTH = ["dataset_id", "period_date"]
 CONTENT = [*FILE, "file_hash"]
@@ -25,7 +25,7 @@ CONTENT = [*FILE, "file_hash"]
 
 def with_content_hash(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     """Add an MD5 `file_hash` that is equal for deliveries with the same header and lines."""
-    bodies = content_digests(lines.join(deliveries, "file_id", "left_semi"), "file_id", F.md5)
+    bodies = content_digests(lines.join(deliveries, "file_id", "left_semi"), ["file_id"], F.md5)
     whole = F.md5(F.concat_ws("\n", or_empty("header_line"), "file_hash"))
     return deliveries.join(bodies, "file_id", "left").withColumn("file_hash", whole)
 
@@ -143,7 +143,7 @@ def with_predecessor(covered: DataFrame, stored: DataFrame | None = None) -> Dat
 
 def month_owners(covered: DataFrame) -> DataFrame:
     """For each dataset and month, the last delivery that covers it."""
-    return last_per_key(covered, MONTH, ["file_id"])
+    return with_dataset_kind(last_per_key(covered, MONTH, ["file_id"]))
 
 
 def owned_lines(lines: DataFrame, owners: DataFrame) -> DataFrame:

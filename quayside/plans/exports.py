@@ -10,13 +10,14 @@ from quayside.functions.codes import zero_filled
 from quayside.functions.dates import parse_date
 from quayside.functions.numbers import or_zero, to_decimal
 from quayside.functions.text import blank_to_null, mapped, trimmed
-from quayside.operators.attempts import ANSWER_ROW_ORDER, ATTEMPT_ORDER
+from quayside.operators.attempts import ANSWER_ROW_ORDER, ATTEMPT_ORDER, has_failed, settle
 from quayside.operators.columns import with_parsed
 from quayside.operators.dedup import last_per_key
 from quayside.operators.integrity import with_membership
 from quayside.operators.reshape import pivot_sum
 from quayside.plans import tariff, trade_answers
 from quayside.plans.trade_answers import MEASURES, MONTHLY_MEASURES, REQUEST, records_trade
+from quayside.scratch import materialize
 
 KEY = ["export_date", "country_code", "hs_11_code"]
 TOTAL = "decimal(28,4)"
@@ -89,9 +90,14 @@ def history_profile(history: DataFrame) -> DataFrame:
     )
 
 
-def monthly_facts(answer_rows: DataFrame) -> DataFrame:
-    """The month's own measures per key, from the newest row that records trade."""
-    return _newest_per_key(answer_rows.where(records_trade()), MONTHLY_MEASURES)
+def monthly_load(responses: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The settled requests for the `targets`, and the facts that their answers bring.
+
+    A fact has only the month's own measures, from the newest row that records trade.
+    """
+    answers = materialize(trade_answers.judge(responses.join(targets, "hs_11_code", "left_semi")))
+    trading = trade_answers.answer_rows(answers).where(records_trade())
+    return settle(answers, REQUEST), materialize(_newest_per_key(trading, MONTHLY_MEASURES))
 
 
 def full_facts(answer_rows: DataFrame) -> DataFrame:
@@ -128,6 +134,13 @@ def backfill_plan(
     ).drop("error_msg")
 
 
+def newly_settled(judged: DataFrame, completed: DataFrame) -> DataFrame:
+    """The requests of `judged` answers, except `completed` ones that merely failed again later."""
+    last_read = F.max("response_id").alias("last_response_id")
+    settled = with_membership(settle(judged, REQUEST, last_read), completed, REQUEST, "was_completed")
+    return settled.where(~(has_failed() & F.col("was_completed")))
+
+
 def due_retries(judged: DataFrame) -> DataFrame:
     """The requests that no backfill or monthly pass answered, and how their retries went."""
     is_retry, good = F.col("run_kind") == "retry", F.col("is_good")
@@ -172,7 +185,7 @@ def retry_report(due: DataFrame, recovered: DataFrame, stored: DataFrame) -> Dat
 
 
 def monthly_outcomes(months: DataFrame, settled: DataFrame, loaded: DataFrame) -> DataFrame:
-    """For each `period_date` of `months`: how its requests fared, and what they loaded."""
+    """For each `period_date` that occurs in `months`: how its requests fared, and what they loaded."""
     requests = settled.groupBy("period_date").agg(
         *(F.count_if(F.col("status") == value).alias(name) for name, value in _CODE_CLASSES.items())
     )
@@ -186,8 +199,14 @@ def monthly_outcomes(months: DataFrame, settled: DataFrame, loaded: DataFrame) -
         .when(F.col("rows_loaded") > 0, "SUCCESS")
         .otherwise("NOT_PUBLISHED")
     )
-    joined = months.join(requests, "period_date", "left").join(facts, "period_date", "left")
-    return joined.fillna(0).withColumn("status", status)
+    return (
+        months.select("period_date")
+        .distinct()
+        .join(requests, "period_date", "left")
+        .join(facts, "period_date", "left")
+        .fillna(0)
+        .withColumn("status", status)
+    )
 
 
 def scorecard(outcomes: DataFrame, targets: DataFrame, stored: DataFrame) -> DataFrame:

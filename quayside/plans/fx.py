@@ -7,10 +7,9 @@ from quayside.functions.dates import parse_date
 from quayside.functions.numbers import to_decimal, to_integer, without_commas
 from quayside.functions.text import SPACE, blank_to_null, cleaned, mapped, trimmed
 from quayside.operators.columns import union_all, with_parsed
-from quayside.operators.dedup import first_per_key, last_per_key
-from quayside.operators.integrity import with_membership
+from quayside.operators.dedup import first_occurrences, first_per_key, last_per_key
+from quayside.operators.integrity import load_extent, with_membership
 from quayside.operators.reshape import pivot_first
-from quayside.warehouse.audit import load_extent
 
 KEY = ["rate_date", "currency_code"]
 RATES = ["buying_sight_bill", "buying_transfer", "selling"]
@@ -40,7 +39,7 @@ def of_kind(lines: DataFrame, *kinds: str) -> DataFrame:
 def currency_dim(lines: DataFrame) -> DataFrame:
     """Country, name and quoting unit of each currency, from its first label in the history."""
     labelled = with_parsed(
-        of_kind(lines, "history"),
+        first_occurrences(of_kind(lines, "history"), ["currency_id", "currency_label"], "line_id"),
         currency_code=blank_to_null("currency_id"),
         label=cleaned("currency_label"),
     ).select("currency_code", "label", "line_id")

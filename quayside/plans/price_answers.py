@@ -13,6 +13,7 @@ from quayside.operators.attempts import (
     ANSWER_ROW_ORDER,
     ATTEMPT_ORDER,
     failure_message,
+    last_good,
     pending,
     settle,
 )
@@ -63,7 +64,8 @@ def judge(responses: DataFrame) -> DataFrame:
 
 def fetch_status(judged: DataFrame) -> DataFrame:
     """Each request settled over its retries and its fallback, naming its last good answer."""
-    settled = settle(judged.dropna(subset=REQUEST), REQUEST, carry=["response_id", "endpoint"])
+    answer = map(last_good, ("response_id", "endpoint"))
+    settled = settle(judged.dropna(subset=REQUEST), REQUEST, *answer)
     return settled.withColumnRenamed("error_msg", "error_detail")
 
 

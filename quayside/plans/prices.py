@@ -7,7 +7,7 @@ from quayside.functions.dates import parse_loose_date
 from quayside.functions.numbers import midpoint, ordered_range, to_decimal
 from quayside.functions.text import cleaned
 from quayside.operators.columns import with_parsed
-from quayside.operators.dedup import first_known, last_per_key
+from quayside.operators.dedup import first_known, first_occurrences, last_per_key
 
 KEY = ["price_date", "product_id"]
 PRICES = ["price_min", "price_max", "price_avg"]
@@ -30,8 +30,9 @@ def to_price(text: Column | str) -> Column:
 
 def product_dim(lines: DataFrame) -> DataFrame:
     """Each product as its first named history line describes it, with gaps filled by the master."""
+    descriptions = first_occurrences(lines, ["file_kind", "product_id", *ATTRIBUTE_WIDTHS], "line_id")
     named = with_parsed(
-        lines.where(F.col("file_kind").isin("master", "history")),
+        descriptions.where(F.col("file_kind").isin("master", "history")),
         product_id=product_key("product_id"),
         **{name: cleaned(name, width) for name, width in ATTRIBUTE_WIDTHS.items()},
     ).dropna(subset=["product_id", "product_name"])

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.concurrency import run_together
 from quayside.functions.text import or_empty
 from quayside.jobs import customs as jobs
 from quayside.operators.columns import union_all
@@ -20,7 +21,6 @@ from quayside.plans import (
 from quayside.plans.customs_catalog import of_breakdowns
 from quayside.queries.trial import open_trial, unstamped
 from quayside.scratch import materialize
-from quayside.session import run_together
 from quayside.sources.landing import Landing
 from quayside.streaming.customs import restate_facts
 from quayside.warehouse import Warehouse, schemas

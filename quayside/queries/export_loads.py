@@ -4,21 +4,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.concurrency import run_together
 from quayside.jobs import export_dimensions
 from quayside.jobs import exports as jobs
-from quayside.operators.merge import row_action
-from quayside.plans.exports import KEY
-from quayside.plans.trade_answers import MEASURES
-from quayside.queries.tariff import master_codes
+from quayside.operators.merge import row_action, upsert
+from quayside.plans import exports
+from quayside.plans.trade_answers import MEASURES, of_runs
+from quayside.queries.tariff import export_target_codes, master_codes
 from quayside.queries.trial import open_trial
-from quayside.session import run_together
+from quayside.scratch import materialize
 from quayside.sources.landing import Landing
 from quayside.streaming.trade import upsert_exports
 from quayside.warehouse import TableSpec, Warehouse
 from quayside.warehouse.schemas import FOOD_EXPORTS, TARGET_GROUPS, TARIFF_CODES
 from quayside.warehouse.tables import utc_now
 
-_FACT = [*KEY, *MEASURES, "unit_code"]
+_FACT = [*exports.KEY, *MEASURES, "unit_code"]
 
 
 def export_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +42,14 @@ def export_backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every target code in each monthly load, and the month's stored facts."""
-    landing, warehouse = open_export_mart(spark, data_dir, TARIFF_CODES, TARGET_GROUPS)
-    return jobs.load_monthly(warehouse, landing.read("trade_responses"))
+    landing = Landing(spark, data_dir)
+    responses = of_runs(landing.read("trade_responses"), "monthly")
+    targets = materialize(export_target_codes(spark, data_dir))
+    settled, loaded = exports.monthly_load(responses, targets)
+    outcomes = materialize(exports.monthly_outcomes(responses, settled, loaded))
+    months = outcomes.withColumnRenamed("period_date", "export_date")
+    stored = landing.read("export_facts").join(months, "export_date", "left_semi")
+    return exports.scorecard(outcomes, targets, upsert(stored, loaded, exports.KEY))
 
 
 def export_auto_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:

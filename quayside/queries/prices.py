@@ -4,17 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.concurrency import run_together
 from quayside.functions.dates import month_bounds
 from quayside.jobs import prices as jobs
 from quayside.operators.merge import row_action
 from quayside.plans import price_answers, price_reports, prices
 from quayside.queries.trial import open_trial, unstamped
 from quayside.scratch import materialize
-from quayside.session import run_together
 from quayside.sources.landing import Landing
 from quayside.streaming.prices import upsert_prices
 from quayside.warehouse import Warehouse
-from quayside.warehouse.schemas import DAILY_PRICES, PORTAL_MAP, PRODUCTS
+from quayside.warehouse.audit import record_failures
+from quayside.warehouse.schemas import DAILY_PRICES, FAILED_PRICE_REQUESTS, PORTAL_MAP, PRODUCTS
 from quayside.warehouse.tables import utc_now
 
 _ANSWER_ROW = ["response_id", "row_no", "product_id"]
@@ -52,7 +53,7 @@ def price_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price request settled over its retries and fallback; failed ones go on file."""
     landing, warehouse = open_trial(spark, data_dir)
     status = materialize(price_answers.fetch_status(_judged(landing)))
-    jobs.record_failures(warehouse, status)
+    record_failures(warehouse[FAILED_PRICE_REQUESTS], status)
     return status
 
 

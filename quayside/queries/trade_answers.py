@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.concurrency import run_together
 from quayside.jobs import customs, export_dimensions
 from quayside.jobs.imports import extract
 from quayside.plans import countries, exports, imports, tariff, trade_answers
@@ -9,7 +10,6 @@ from quayside.plans.trade_answers import EXPORT_RUNS, MEASURES, REQUEST, judge,
 from quayside.queries.tariff import master_codes
 from quayside.queries.trial import open_trial, unstamped
 from quayside.scratch import materialize
-from quayside.session import run_together
 from quayside.sources.landing import Landing
 from quayside.streaming.trade import watch_health
 from quayside.warehouse.schemas import EXPORT_COUNTRIES, FETCH_HEALTH, IMPORT_ROWS

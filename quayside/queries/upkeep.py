@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.concurrency import run_together
 from quayside.jobs import upkeep
 from quayside.plans import countries, quality
 from quayside.queries.customs import country_facts_and_codes
@@ -10,7 +11,6 @@ from quayside.queries.fx import rates_and_currencies
 from quayside.queries.prices import prices_and_products
 from quayside.queries.tariff import master_codes
 from quayside.scratch import materialize
-from quayside.session import run_together
 from quayside.sources.landing import Landing
 from quayside.warehouse import schemas
 

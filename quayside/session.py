@@ -1,10 +1,7 @@
-"""Spark session settings, and a way to run independent steps of a job side by side."""
+"""The Spark session settings that the jobs are tuned for. None of them changes a result."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -28,18 +25,3 @@ def build_session(
     """Start or join a session; without `master`, the choice is left to spark-submit."""
     builder = SparkSession.builder.appName("quayside").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run steps that do not depend on each other as concurrent Spark jobs.
-
-    Results come back in the order of the steps. If one fails, the others still run to their end
-    before the error is raised.
-    """
-
-    def run(step: Callable[[], Any]) -> Any:
-        return step()
-
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(run), step) for step in steps]
-    return [future.result() for future in futures]

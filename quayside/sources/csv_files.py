@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.filesystem import Location
+from quayside.functions.csv_records import ends_inside_quotes
 from quayside.functions.text import WHITE_SPACE
+from quayside.operators.digests import content_digests, sha256
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -20,31 +22,27 @@ WRITE_OPTIONS = {
 # With a null marker that no text holds, a bare empty cell is null and a quoted one stays "".
 READ_BACK_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\0"}
 
-_CHECKSUM_LIMIT_BYTES = 256 << 20
 _ROW_IN_TASK_BITS = 33
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The header that a kind of file has for each column.
-
-    Files with `line_breaks` inside cells cannot be split between tasks, so only master files
-    should allow them.
-    """
+    """The header that a kind of file has for each column, and the columns that it may lack."""
 
     headers: Mapping[str, str]
     optional: Sequence[str] = ()
-    line_breaks: bool = False
 
 
 def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The columns of `layout` from one file, plus `file_name` and a `line_id` in file order.
 
-    Headers may come in any order and among others. A missing optional column is null.
+    Headers may come in any order and among others. A missing optional column is null. The file is
+    split between tasks unless it has line breaks inside cells.
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(path)
-    options = {"header": True, "escape": '"', "multiLine": layout.line_breaks}
+    one_line_each = spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty()
+    options = {"header": True, "escape": '"', "multiLine": not one_line_each}
     found = [name.strip(WHITE_SPACE + "\ufeff") for name in spark.read.csv(path, **options).columns]
     missing = [
         header
@@ -60,11 +58,16 @@ def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     schema = ", ".join(f"cell_{position} string" for position in range(len(found)))
     return spark.read.csv(path, schema, **options).select(
         line_order().alias("line_id"),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        scanned_file_name().alias("file_name"),
         *(cell(header).cast("string").alias(column) for column, header in layout.headers.items()),
     )
 
 
+def scanned_file_name() -> Column:
+    """The name of the file that a row is read from, which Spark offers only in URL encoding."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def line_order() -> Column:
     """An id that rises through a text file, for use straight on its scan. It needs no shuffle.
 
@@ -75,12 +78,12 @@ def line_order() -> Column:
     return F.col("_metadata.file_block_start") + row_in_task
 
 
-def sha256_of_file(spark: SparkSession, path: str) -> str | None:
-    """The checksum of a file that is small enough for one task to hold; None for a larger one."""
-    if Location(spark, path).size() > _CHECKSUM_LIMIT_BYTES:
-        return None
-    files = spark.read.format("binaryFile").load(path)
-    return files.agg(F.when(F.count("*") == 1, F.max(F.sha2("content", 256)))).first()[0]
+def sha256_of_file(spark: SparkSession, path: str, max_bytes: int = 256 << 20) -> str:
+    """A file's checksum, or for one too large for a task, a SHA-256 digest of its ordered lines."""
+    if Location(spark, path).size() <= max_bytes:
+        return spark.read.format("binaryFile").load(path).select(sha256("content")).first()[0]
+    lines = spark.read.text(path).select(line_order().alias("line_id"), "value")
+    return content_digests(lines.withColumnRenamed("value", "line_text"), [], sha256).first()[0]
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -3,56 +3,82 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.csv_records import ends_inside_quotes, has_unpaired_quote, raw_cells
 from quayside.scratch import materialize
-from quayside.sources.csv_files import line_order
+from quayside.sources.csv_files import line_order, scanned_file_name
 
 _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
 _DATASET_FOLDER = r".*/(ctm_[0-9]+_[0-9]+)[^/]*/(?:csv/)?[^/]+\z"
+_LINE = ["file_id", "line_id"]
+# A quote that stays open for more lines than this is a stray one, and its line is rejected later.
+_LONGEST_RECORD_LINES = 100
 
 
 def land_folder(
-    spark: SparkSession, folder: str, after_file_id: int = 0
+    spark: SparkSession, folder: str, after_file_id: int = 0, wanted: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """`customs_files` and `customs_lines` for the files in `<dataset id>*/csv/` below `folder`.
 
-    Files are numbered from `after_file_id` + 1 by modification time, then path. They are read as
-    plain lines, so large files split between tasks and each keeps its own header.
+    Files are numbered from `after_file_id` + 1 by modification time, then path. All are listed, but
+    only those whose `resource_name` is `wanted` are read. They are read once and as plain lines, so
+    that large files split between tasks and each keeps its own header.
     """
+    origin = [F.col("_metadata.file_path").alias("resource_url"), scanned_file_name().alias("resource_name")]
     listing = spark.read.format("binaryFile").options(**_CSV_FILES).load(folder)
-    arrival = F.row_number().over(Window.orderBy("modificationTime", "path"))
+    arrival = F.row_number().over(Window.orderBy("landed_at", "resource_url"))
+    files = listing.select(*origin, F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"))
     files = materialize(
-        listing.select(_scanned_path(), "modificationTime").select(
-            (arrival.cast("long") + after_file_id).alias("file_id"),
-            F.regexp_extract("path", _DATASET_FOLDER, 1).alias("dataset_id"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-            "path",
+        files.withColumns(
+            {
+                "file_id": arrival.cast("long") + after_file_id,
+                "dataset_id": F.regexp_extract("resource_url", _DATASET_FOLDER, 1),
+                "resource_format": F.lit("CSV"),
+            }
         )
     )
-    text = (
+    scanned = (
         spark.read.options(**_CSV_FILES)
         .text(folder)
-        .select(_scanned_path(), line_order().alias("line_id"), F.col("value").alias("line_text"))
-        .join(files.select("path", "file_id"), "path")
+        .select(*origin, "_metadata.file_block_start", line_order().alias("line_id"), "value")
+        .where(F.lit(True) if wanted is None else wanted)
+        .join(files, "resource_url")
+        .select(*_LINE, "file_block_start", F.col("value").alias("line_text"))
     )
-    headers = materialize(
-        text.groupBy("file_id").agg(
-            F.min("line_id").alias("header_id"),
-            F.min_by("line_text", "line_id").alias("header_line"),
-        )
-    )
-    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
-    deliveries = files.join(headers, "file_id", "left").select(
-        "file_id",
-        "dataset_id",
-        name.alias("resource_name"),
-        F.lit("CSV").alias("resource_format"),
-        F.col("path").alias("resource_url"),
-        "landed_at",
-        "header_line",
+    lines, is_header = _numbered_from_zero(materialize(scanned)), F.col("line_id") == 0
+    headers = materialize(lines.where(is_header).select("file_id", F.col("line_text").alias("header_line")))
+    records = _rejoined(lines.where(~is_header), headers)
+    return files.join(headers, "file_id", "left"), records.select("line_id", "file_id", "line_text")
+
+
+def _numbered_from_zero(lines: DataFrame) -> DataFrame:
+    """Close the gaps that `line_order` leaves between the splits of a file."""
+    split = ["file_id", "file_block_start"]
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy("file_block_start"))
+    gaps = lines.groupBy(split).agg((F.max("line_id") + 1 - lines_so_far).alias("gap"))
+    return lines.join(materialize(gaps), split).select(
+        "file_id", (F.col("line_id") - F.col("gap")).alias("line_id"), "line_text"
     )
-    lines = text.join(headers, "file_id").where(F.col("line_id") > F.col("header_id"))
-    return deliveries, lines.select("line_id", "file_id", "line_text")
 
 
-def _scanned_path() -> Column:
-    return F.col("_metadata.file_path").alias("path")
+def _rejoined(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Put the lines of a record with line breaks inside a quoted cell together again."""
+    first = F.col("first_id")
+    reach = materialize(
+        lines.where(ends_inside_quotes(F.col("line_text")))
+        .select("file_id", F.col("line_id").alias("first_id"))
+        .withColumn("line_id", F.explode(F.sequence(first, first + _LONGEST_RECORD_LINES - 1)))
+    )
+    if reach.isEmpty():
+        return lines
+    last = F.min(F.when(has_unpaired_quote("line_text") & (F.col("line_id") > first), F.col("line_id")))
+    texts = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
+    record = F.array_join(F.slice(texts, 1, (last - first + 1).cast("int")), "\n")
+    records = materialize(
+        lines.join(reach, _LINE)
+        .groupBy("file_id", "first_id")
+        .agg(last.alias("last_id"), record.alias("line_text"))
+        .join(headers, "file_id")
+        .where(F.array_size(raw_cells(F.col("line_text"))) == F.array_size(raw_cells(F.col("header_line"))))
+    )
+    absorbed = records.select("file_id", F.explode(F.sequence(first, "last_id")).alias("line_id"))
+    return lines.join(absorbed, _LINE, "left_anti").union(records.select("file_id", first, "line_text"))

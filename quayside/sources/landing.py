@@ -49,8 +49,9 @@ SCHEMAS = {
 }
 
 # Tables whose text compresses so well that a single split takes seconds to parse.
-_COSTLY_TO_PARSE = {"customs_lines", "export_history", "price_responses", "trade_responses"}
+_COSTLY_TO_PARSE = {"customs_lines", "export_history", "price_lines", "price_responses", "trade_responses"}
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_SMALLEST_SHARE_BYTES = 64 << 10
 
 
 class Landing:
@@ -61,23 +62,26 @@ class Landing:
         self.folder = str(folder).rstrip("/")
 
     def read(self, table: str) -> DataFrame:
-        """A landed table; a costly one with fewer splits than cores is spread over them first."""
-        path = f"{self.folder}/{table}.parquet"
-        rows = read_landed(self.spark, path, table)
-        if table in _COSTLY_TO_PARSE:
-            cores = self.spark.sparkContext.defaultParallelism
-            if Location(self.spark, path).size() < cores * _SMALLEST_SPLIT_BYTES:
-                return rows.repartition(cores)
-        return rows
+        """A landed table."""
+        return self._spread(table, read_landed(self.spark, f"{self.folder}/{table}.parquet", table))
 
     def stream(self, table: str) -> DataFrame:
         """A landed table as a stream; the glob lets it be one file as well as a folder."""
-        return stream_landed(self.spark, f"{self.folder}/{{{table}.parquet}}", table)
+        return self._spread(table, stream_landed(self.spark, f"{self.folder}/{{{table}.parquet}}", table))
 
     def size(self) -> int:
         """Bytes in all landed tables."""
         return Location(self.spark, self.folder).size()
 
+    def _spread(self, table: str, rows: DataFrame) -> DataFrame:
+        """Deal a costly table out to all cores if it is too small to give each a split."""
+        if table not in _COSTLY_TO_PARSE:
+            return rows
+        cores = self.spark.sparkContext.defaultParallelism
+        size = Location(self.spark, f"{self.folder}/{table}.parquet").size()
+        tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
+        return rows.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else rows
+
 
 def read_landed(
     spark: SparkSession, path: str, table: str, file_format: str = "parquet"

@@ -37,7 +37,6 @@ PRODUCT_MASTER = Layout(
         "unit_name": "unit",
     },
     optional=("category_name", "group_name", "unit_name"),
-    line_breaks=True,
 )
 PRICE_HISTORY = Layout(
     {**PRODUCT_MASTER.headers, "date_text": "date", "min_text": "price_min", "max_text": "price_max"},
@@ -55,8 +54,7 @@ TARIFF_MASTER = Layout(
         "desc_8_en": "HS 8 Digit EN_Des",
         "desc_4_en": "HS 4 Digit EN_Des",
         "desc_2_en": "HS 2 Digit EN_Des",
-    },
-    line_breaks=True,
+    }
 )
 COUNTRY_SHEET = Layout(
     {
@@ -70,8 +68,7 @@ COUNTRY_SHEET = Layout(
         "iso_sub_region": "ISO 3166 Sub Region",
         "iso_intermediate_region": "ISO 3166 Intermediate Region",
         "iso_3166_2": "ISO 3166",
-    },
-    line_breaks=True,
+    }
 )
 EXPORT_HISTORY = Layout(
     {
@@ -82,10 +79,7 @@ EXPORT_HISTORY = Layout(
         "date_text": "Date",
     }
 )
-TARGET_GROUPS = Layout(
-    {name: name for name in ("hs_11_code", "group_key", "group_name", "is_active")},
-    line_breaks=True,
-)
+TARGET_GROUPS = Layout({name: name for name in ("hs_11_code", "group_key", "group_name", "is_active")})
 
 _LAYOUTS = {
     ("fx_lines", "history"): FX_LONG,
@@ -112,5 +106,5 @@ def land_csv(spark: SparkSession, path: str, table: str, file_kind: str | None =
 def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A master or list in CSV, matched to `schema` by header. Only its first column is a must."""
     fields = StructType.fromDDL(schema)
-    layout = Layout({name: name for name in fields.names}, fields.names[1:], line_breaks=True)
+    layout = Layout({name: name for name in fields.names}, fields.names[1:])
     return conform(read_csv(spark, path, layout), fields)

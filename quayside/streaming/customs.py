@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.concurrency import run_together
 from quayside.jobs.customs import breakdowns_of, keep_rejected
 from quayside.operators.columns import conform, union_all
 from quayside.plans import customs_loads
-from quayside.plans.customs_catalog import csv_deliveries, with_dataset_kind
+from quayside.plans.customs_catalog import csv_deliveries
 from quayside.plans.customs_lines import is_valid, parse_lines
 from quayside.scratch import materialize, staged
-from quayside.session import run_together
 from quayside.streaming import batches
 from quayside.warehouse import Warehouse
 from quayside.warehouse.schemas import CONTROL_TOTALS, DELIVERED_MONTHS, TRADE_BY
@@ -65,14 +65,14 @@ def _months_won(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
     )
     claims = union_all([covered, warehouse[CONTROL_TOTALS].read()])
     owners = customs_loads.month_owners(claims.select(*customs_loads.MONTH, "file_id"))
-    return with_dataset_kind(owners.join(arrived, "file_id", "left_semi"))
+    return owners.join(arrived, "file_id", "left_semi")
 
 
 def _restate(warehouse: Warehouse, breakdown: str, won: DataFrame, valid: DataFrame) -> DataFrame:
     """Leave in each won month exactly its owner's lines, and return the partitions written."""
     table = warehouse[TRADE_BY[breakdown]]
     months = won.where(F.col("breakdown") == breakdown)
-    arriving = customs_loads.owned_lines(valid, months)
+    arriving = customs_loads.owned_lines(valid.where(F.col("breakdown") == breakdown), months)
     owners = months.select("trade_type", "period_date", F.col("file_id").alias("owner"))
 
     def change(stored: DataFrame) -> DataFrame:

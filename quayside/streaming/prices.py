@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.attempts import ANSWER_ROW_ORDER
 from quayside.plans import price_answers
-from quayside.scratch import staged
 from quayside.streaming import batches
 from quayside.warehouse import Warehouse
+from quayside.warehouse.loading import load_facts
 from quayside.warehouse.schemas import DAILY_PRICES, FAILED_PRICE_RESPONSES
 
 
@@ -18,9 +18,8 @@ def upsert_prices(
     """Keep the daily prices current, and set failed responses aside."""
 
     def store(judged: DataFrame, batch: str) -> None:
-        newest = price_answers.daily_prices(price_answers.fetched_rows(judged))
-        with staged(warehouse.spark, newest) as facts:
-            warehouse[DAILY_PRICES].upsert(facts, version=ANSWER_ROW_ORDER)
+        facts = price_answers.daily_prices(price_answers.fetched_rows(judged))
+        load_facts(warehouse[DAILY_PRICES], facts, version=ANSWER_ROW_ORDER)
         warehouse[FAILED_PRICE_RESPONSES].append(judged.where(~F.col("is_good")), batch)
 
     answers = price_answers.judge(responses)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.jobs.exports import store_answered
+from quayside.jobs.exports import ANSWER_MERGE
 from quayside.plans import exports, trade_answers
-from quayside.scratch import staged
 from quayside.streaming import batches
 from quayside.warehouse import Warehouse
-from quayside.warehouse.schemas import FAILED_EXPORT_RESPONSES, FETCH_HEALTH
+from quayside.warehouse.loading import load_facts
+from quayside.warehouse.schemas import FAILED_EXPORT_RESPONSES, FETCH_HEALTH, FOOD_EXPORTS
 
 
 def upsert_exports(
@@ -18,9 +18,8 @@ def upsert_exports(
     """Keep the export facts current, and set failed responses aside."""
 
     def store(judged: DataFrame, batch: str) -> None:
-        newest = exports.full_facts(trade_answers.answer_rows(judged))
-        with staged(warehouse.spark, newest) as facts:
-            store_answered(warehouse, facts)
+        facts = exports.full_facts(trade_answers.answer_rows(judged))
+        load_facts(warehouse[FOOD_EXPORTS], facts, **ANSWER_MERGE)
         warehouse[FAILED_EXPORT_RESPONSES].append(judged.where(~F.col("is_good")), batch)
 
     answers = trade_answers.judge(trade_answers.of_runs(responses, *trade_answers.EXPORT_RUNS))

@@ -1,4 +1,4 @@
-"""The ingestion log that each mart keeps."""
+"""The ingestion log and the failure file that a mart keeps."""
 
 import time
 from typing import Any
@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.attempts import has_failed
 from quayside.operators.ranking import top_ranked
 from quayside.warehouse.tables import Table, utc_now
 
@@ -37,15 +38,6 @@ class Audit:
         self._log.append(completed, batch)
 
 
-def load_extent(day: Column | str) -> list[Column]:
-    """Aggregates for a log row: the first and last date, and the number of dated rows."""
-    return [
-        F.min(day).alias("period_start"),
-        F.max(day).alias("period_end"),
-        F.count(day).alias("total_rows"),
-    ]
-
-
 def load_status(failures: Column) -> Column:
     """`PARTIAL` while requests still fail, else `SUCCESS`."""
     return F.when(failures > 0, "PARTIAL").otherwise("SUCCESS")
@@ -54,3 +46,14 @@ def load_status(failures: Column) -> Column:
 def latest_entries(log: Table, tie_break: str = "file_or_source", count: int = 5) -> DataFrame:
     """The newest rows of a log."""
     return top_ranked(log.read(), count, [F.desc("ingested_at"), F.desc(tie_break)])
+
+
+def record_failures(failure_file: Table, settled: DataFrame) -> None:
+    """Put the failed ones of the `settled` requests on file, and take the answered ones off it."""
+    on_file = failure_file.read()
+    failed = settled.where(has_failed()).select(on_file.columns)
+    if failure_file.folders():
+        others = on_file.join(settled, list(failure_file.spec.key), "left_anti")
+        failure_file.replace(others.unionByName(failed))
+    else:
+        failure_file.append(failed)

@@ -249,7 +249,7 @@ COMPLETED_EXPORT_REQUESTS = TableSpec(
 FAILED_EXPORT_REQUESTS = TableSpec(
     "exports",
     "failed_requests",
-    f"{_TRADE_REQUEST}, error_msg string, created_at timestamp_ntz",
+    f"{_TRADE_REQUEST}, error_msg string",
     key=("period_date", "hs_11_code"),
     file_format="csv",
 )

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.concurrency import wait_for_turn
 from quayside.filesystem import Location
 from quayside.operators.columns import conform
 from quayside.operators.merge import absent_from, upsert
@@ -175,6 +176,7 @@ class Table:
     def _commit(self, base: _Version, folders: dict[str, str]) -> None:
         if base.number and folders == base.folders:
             return
+        wait_for_turn()
         content = json.dumps({"grain": base.grain, "folders": folders}, indent=1, sort_keys=True)
         self._version_file(base.number + 1).create_text(content)
         if self._has_view:
@@ -193,7 +195,7 @@ class Table:
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._home.path}/{folder}" for folder in sorted(folders)]
         if not paths:
-            return conform(self.spark.range(0).select(), self.schema).limit(0)
+            return self.spark.sql(f"SELECT inline(NULL::array<{self.schema.simpleString()}>) LIMIT 0")
         options = _READ_OPTIONS.get(self.spec.file_format, {})
         return self.spark.read.load(paths, self.spec.file_format, self.spec.columns, **options)
 

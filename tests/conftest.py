@@ -10,6 +10,8 @@ from quayside.warehouse import Warehouse
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # Tiny tables never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "2",
     }

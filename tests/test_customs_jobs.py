@@ -58,13 +58,12 @@ def test_a_sync_of_a_folder_reloads_only_changed_recent_files(warehouse, tmp_pat
         os.utime(write_csv(tmp_path / f"raw/ctm_06_15_port/csv/{name}.csv", rows), (time, time))
 
     def sync():
-        landed = customs.land(warehouse, str(tmp_path / "raw"))
-        outcomes = customs.sync_restatements(warehouse, *landed, current_year=2026)
+        outcomes = customs.sync_folder(warehouse, str(tmp_path / "raw"), current_year=2026)
         return rows_of(outcomes, "file_name", "outcome", "rows_loaded", "rows_replaced")
 
     for name, lines in FIRST_LOAD.values():
         download(name, lines, time=1)
-    customs.ingest(warehouse, *customs.land(warehouse, str(tmp_path / "raw")))
+    customs.ingest_folder(warehouse, str(tmp_path / "raw"))
     download("2568", [port_line(1, 12), port_line(2, 20)], time=2)
     download("2560", [port_line(1, 6, year=2560)], time=2)
     download("2569", [], time=2, header=PORT_HEADER.replace("มูลค่า", "x"))

@@ -68,6 +68,22 @@ def test_estimated_quantiles_are_real_prices_within_one_percent_in_rank(spark, f
             assert first - 0.01 * count - 1 <= share * count <= last + 0.01 * count + 1
 
 
+def test_forecast_rows_have_the_actual_and_last_year_value(spark, folder):
+    _, sums = run_sql(
+        folder,
+        """SELECT hs_11_code, year(export_date), month(export_date), sum(value_usd)
+           FROM export_facts WHERE value_usd > 0 GROUP BY ALL""",
+    )
+    value = defaultdict(int, {row[:3]: row[3] for row in sums})
+    result = rows_of(export_value_forecast(spark, folder))
+    assert {row[:4] for row in result} == {
+        (code, date(2026, month, 1), value[code, 2026, month], value[code, 2025, month])
+        for code in {code for code, year, *_ in sums if year == 2025}
+        for month in range(1, 8)
+    }
+    assert all(0 <= row[4] < math.inf for row in result)
+
+
 def test_the_forecast_beats_last_year_and_ignores_the_future(spark, data_root):
     folder = f"{data_root}/sf0.1"
     result = export_value_forecast(spark, folder)

@@ -27,7 +27,7 @@ def decimals(expected):
 
 def test_trimming_knows_all_unicode_white_space(check):
     surrounded = {f"{space}a b{space}": "a b" for space in text.WHITE_SPACE}
-    check(text.trimmed, {**surrounded, "​a": "​a", "\x1fa": "\x1fa", None: None})
+    check(text.trimmed, {**surrounded, "\u200ba": "\u200ba", "\x1fa": "\x1fa", None: None})
     check(lambda value: text.captured(value, "(a b)"), {**surrounded, "a b c": None})
 
 
@@ -133,7 +133,7 @@ def test_an_equal_header_beats_one_that_only_contains_a_better_name(check):
             csv_records.header_names(line), F.lit(["value baht", "value"]), F.lit(loose)
         )
 
-    check(position(True), {"﻿Value Baht (x), value ": 2, "x,VALUES,my value": 2, '"x': None})
+    check(position(True), {"\ufeffValue Baht (x), value ": 2, "x,VALUES,my value": 2, '"x': None})
     check(position(False), {"x,VALUES": None, "value,value baht,value baht": 2, None: None})
 
 

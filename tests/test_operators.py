@@ -91,7 +91,7 @@ def test_content_digests_see_text_and_order_but_not_ids(spark):
         for at, line in enumerate(content)
     ]
     rows = frame(spark, "file_id long, line_id long, line_text string", lines)
-    hashes = dict(rows_of(digests.content_digests(rows, "file_id", F.md5)))
+    hashes = dict(rows_of(digests.content_digests(rows, ["file_id"], F.md5)))
     assert hashes[1] == hashes[2]
     assert len(set(hashes.values())) == 4
 
@@ -100,10 +100,10 @@ def test_file_checksums_equal_those_of_the_bytes(spark):
     texts = [f"บรรทัด {number}" * (number % 3) for number in range(10_000)]
     lines = [(1, 3 * at - 5000, text) for at, text in enumerate(texts)][::-1]
     checksums = digests.file_checksums(
-        frame(spark, "file_id long, header_line string", [(1, "﻿head"), (2, None)]),
+        frame(spark, "file_id long, header_line string", [(1, "\ufeffhead"), (2, None)]),
         frame(spark, "file_id long, line_id long, line_text string", lines),
     )
-    contents = {1: "\n".join(["﻿head", *texts, ""]).encode(), 2: b"\n"}
+    contents = {1: "\n".join(["\ufeffhead", *texts, ""]).encode(), 2: b"\n"}
     assert rows_of(checksums) == [
         (file_id, data.count(b"\n") - 1, len(data))
         + (hashlib.md5(data).hexdigest(), hashlib.sha256(data).hexdigest())
@@ -142,7 +142,7 @@ def test_requests_settle_by_fetch_time_not_landing_order(spark):
         for turn, good in enumerate(results)
     ]
     schema = "k string, fetched_at timestamp_ntz, response_id long, is_good boolean, error_msg string"
-    settled = attempts.settle(frame(spark, schema, log), ["k"], carry=["response_id"])
+    settled = attempts.settle(frame(spark, schema, log), ["k"], attempts.last_good("response_id"))
     assert rows_of(settled, "k", "failed_attempts", "status", "response_id", "error_msg") == [
         ("failed", 2, "FAILED", None, "error 1"),
         ("ok", 1, "OK", 10, None),

@@ -7,15 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators.integrity import with_membership
-from quayside.plans import (
-    customs_catalog,
-    customs_lines,
-    export_reports,
-    exports,
-    price_answers,
-    prices,
-    trade_answers,
-)
+from quayside.plans import customs_catalog, customs_lines, exports, price_answers, prices, trade_answers
 from quayside.scratch import materialize
 from quayside.sources.landing import read_landed
 

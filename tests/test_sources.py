@@ -45,6 +45,14 @@ def test_line_ids_follow_the_file_across_splits(tiny_splits, tmp_path):
     assert [int(text) for _, text in sorted(rows_of(lines, "line_id", "date_text"))] == [*range(1000)]
 
 
+def test_the_digest_of_a_large_file_does_not_depend_on_its_splits(spark, tiny_splits, tmp_path):
+    rows = [[number] for number in range(1000)]
+    path, reversed_path = write_csv(tmp_path / "a.csv", rows), write_csv(tmp_path / "b.csv", rows[::-1])
+    digest = sha256_of_file(tiny_splits, path, max_bytes=0)
+    assert digest == sha256_of_file(spark, path, max_bytes=0)
+    assert digest != sha256_of_file(spark, reversed_path, max_bytes=0)
+
+
 def test_a_customs_folder_lands_in_order_of_arrival(tiny_splits, tmp_path):
     contents = {
         "ctm_06_12_export_country/csv/z ปี.csv": [["a"], *([number] for number in range(900))],
@@ -61,3 +69,18 @@ def test_a_customs_folder_lands_in_order_of_arrival(tiny_splits, tmp_path):
         (13, "", "d.csv", "d"),
     ]
     assert [int(text) for _, _, text in sorted(rows_of(lines))] == [*range(900)]
+
+
+def test_line_breaks_inside_cells_do_not_break_records(tiny_splits, tmp_path):
+    # Made-up records; the stray quotes are there on purpose.
+    texts = ['"one\n""two"",\n"', "plain", '"\nlate start"', '5" pipe', "plain"]
+    records = [f"{number},{texts[number % 5]}" for number in range(300)] + ['300,"never closed']
+    path = tmp_path / "ctm_06_11/a.csv"
+    path.parent.mkdir()
+    path.write_text("\n".join(["product_id,product_name", *records]))
+    _, lines = land_folder(tiny_splits, str(tmp_path))
+    assert [text for _, _, text in sorted(rows_of(lines))] == records
+
+    products = land_csv(tiny_splits, str(path), "price_lines", "master")
+    assert products.count() == len(records)
+    assert products.first().product_name == 'one\n"two",\n'

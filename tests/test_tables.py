@@ -1,5 +1,6 @@
 """Stored tables and the scratch folder."""
 
+import time
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -10,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside import scratch
+from quayside.concurrency import run_together
 from quayside.warehouse import TableSpec, Warehouse
-from tests.support import frame, in_order, rows_of, stopped_before_commit_of
+from tests.support import Stopped, frame, in_order, rows_of, stopped_before_commit_of
 
 FACTS = TableSpec("test", "facts", "day date, k int, v int", key=("day", "k"), period="day")
 NOTES = TableSpec("test", "notes", "k int, note string", key=("k",))
@@ -101,3 +103,22 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_concurrent_steps_commit_in_order_and_not_after_a_failure(spark, warehouse, facts):
+    notes = warehouse[NOTES]
+
+    def stop_once_the_next_step_has_written():
+        while not notes.superseded_folders():
+            time.sleep(0.05)
+        raise Stopped
+
+    with pytest.raises(Stopped):
+        run_together(
+            spark,
+            lambda: facts.delete(F.col("v") == 0),
+            stop_once_the_next_step_has_written,
+            lambda: notes.append(frame(spark, NOTES.columns, [(1, "done")])),
+        )
+    assert facts.read().count() == 1
+    assert rows_of(notes) == []
