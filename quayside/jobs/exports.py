@@ -203,8 +203,9 @@ def _load_months(
     outcomes, *_ = run_together(
         warehouse.spark,
         lambda: materialize(exports.monthly_outcomes(months, settled, facts)),
-        lambda: warehouse[FOOD_EXPORTS].upsert(facts, **ANSWER_MERGE),
+        # Failures come first: once the facts are stored, catching up moves on to the next month.
         lambda: record_failures(warehouse[FAILED_EXPORT_REQUESTS], settled),
+        lambda: warehouse[FOOD_EXPORTS].upsert(facts, **ANSWER_MERGE),
     )
     _record_months(audit, outcomes.where(F.col("status") != "NOT_PUBLISHED"))
     return outcomes

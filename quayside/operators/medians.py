@@ -25,16 +25,19 @@ def exact_medians(
         F.percentile_approx(measure, 0.5 - margin, accuracy).alias("_low"),
         (-F.percentile_approx(-measure, 0.5 - margin, accuracy)).alias("_high"),
     )
+    # Grouping by the join keys themselves would tie the counting to the join's partitions, and so keep
+    # adaptive execution from splitting a hot group.
+    whole_group = F.struct(*group, "group_rows").alias("_group")
     counts = (
         known.join(materialize(brackets), list(group))
-        .groupBy(*group, "group_rows", F.least(F.greatest(measure, "_low"), "_high").alias(value))
+        .groupBy(whole_group, F.least(F.greatest(measure, "_low"), "_high").alias(value))
         .agg(F.count("*").alias("_rows"))
-        .withColumn("_rank", F.sum("_rows").over(Window.partitionBy(*group).orderBy(value)))
+        .withColumn("_rank", F.sum("_rows").over(Window.partitionBy("_group").orderBy(value)))
     )
 
     def first_where(reached: Column) -> Column:
         return F.min(F.when(reached, measure))
 
-    lower = first_where(2 * F.col("_rank") >= F.col("group_rows"))
-    upper = first_where(2 * F.col("_rank") > F.col("group_rows"))
-    return counts.groupBy(*group, "group_rows").agg(((lower + upper) / 2).alias("median"))
+    lower = first_where(2 * F.col("_rank") >= F.col("_group.group_rows"))
+    upper = first_where(2 * F.col("_rank") > F.col("_group.group_rows"))
+    return counts.groupBy("_group").agg(((lower + upper) / 2).alias("median")).select("_group.*", "median")

@@ -23,9 +23,13 @@ MONTH = ["dataset_id", "period_date"]
 CONTENT = [*FILE, "file_hash"]
 
 
-def with_content_hash(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add an MD5 `file_hash` that is equal for deliveries with the same header and lines."""
-    bodies = content_digests(lines.join(deliveries, "file_id", "left_semi"), ["file_id"], F.md5)
+def with_content_hash(deliveries: DataFrame, lines: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Add an MD5 `file_hash` that is equal for deliveries with the same header and lines.
+
+    The lines of deliveries that are not `wanted` are left out of it.
+    """
+    hashed = deliveries if wanted is None else deliveries.where(wanted)
+    bodies = content_digests(lines.join(hashed, "file_id", "left_semi"), ["file_id"], F.md5)
     whole = F.md5(F.concat_ws("\n", or_empty("header_line"), "file_hash"))
     return deliveries.join(bodies, "file_id", "left").withColumn("file_hash", whole)
 
@@ -158,10 +162,9 @@ def replay(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     copies = F.count("*").over(Window.partitionBy(*FILE))
     deliveries = materialize(csv_deliveries(files).withColumn("is_redelivered", copies > 1))
-    redelivered_lines = lines.join(deliveries.where("is_redelivered"), "file_id", "left_semi")
     hashed, parsed = run_together(
         files.sparkSession,
-        lambda: materialize(with_content_hash(deliveries, redelivered_lines)),
+        lambda: materialize(with_content_hash(deliveries, lines, F.col("is_redelivered"))),
         lambda: materialize(parse_lines(deliveries, lines)),
     )
     return materialize(judge_deliveries(with_line_totals(hashed, parsed))), parsed

@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load runs more distinct stages than the default cache of compiled classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session brings classes of its own, and isolating them slows down every code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
