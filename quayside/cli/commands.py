@@ -23,7 +23,7 @@ from quayside.jobs import (
     staff,
     upkeep,
 )
-from quayside.plans.customs_catalog import file_inventory
+from quayside.plans.customs_catalog import file_inventory, header_problems
 from quayside.plans.exports import BACKFILL_YEARS, backfill_plan
 from quayside.plans.imports import PERIOD as IMPORT_PERIOD
 from quayside.plans.product_groups import standard_groups
@@ -176,9 +176,10 @@ def price_status(warehouse: Warehouse, args: Namespace) -> Report:
 
 
 @command("customs", "inventory", raw=PATH)
-def list_customs_files(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """List the downloaded files with their checksums."""
-    return file_inventory(*customs.land(warehouse, args.raw))
+def list_customs_files(warehouse: Warehouse, args: Namespace) -> Report:
+    """List the downloaded files with their checksums, and those whose header is unusable."""
+    files, lines = customs.land(warehouse, args.raw)
+    return {"files": file_inventory(files, lines), "header problems": header_problems(files)}
 
 
 @command("customs", "ingest", raw=PATH)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from quayside.operators.ranking import with_position
 
 _BLOCK_BITS = 12
-_WORD_HEX_DIGITS = 15
 
 Digest = Callable[[Column | str], Column]
 
@@ -21,23 +20,19 @@ def sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
-def summed_digest(placed_line: Column, digest: Digest = sha256) -> Column:
-    """Aggregate: one `file_hash` of lines that each spell out their own place in the file.
+def combined_digest(line_hash: Column, place: str, digest: Digest) -> Column:
+    """Aggregate: one `file_hash` from the hash of each line and its unique `place` in the file.
 
-    It sums the lines' hashes (the incremental scheme of Bellare and Micciancio, 1997), so unlike a
-    plain checksum it spreads one huge file over all tasks. It detects changes, not forgery.
+    Placed hashes are combined by XOR (Bellare and Micciancio, 1997), so unlike a plain checksum this
+    spreads one huge file over all tasks. It detects changes, not forgery.
     """
-    words = (
-        F.conv(F.substring(digest(placed_line), start, _WORD_HEX_DIGITS), 16, 10)
-        for start in (1, 1 + _WORD_HEX_DIGITS)
-    )
-    sums = (F.sum(word.cast("decimal(28)")) for word in words)
-    return digest(F.concat_ws(":", F.count("*"), *sums)).alias("file_hash")
+    words = [F.bit_xor(F.xxhash64(F.lit(word), line_hash, place)) for word in range(2)]
+    return digest(F.concat_ws(":", F.count("*"), *words)).alias("file_hash")
 
 
 def landed_digest(rows: DataFrame) -> Column:
-    """Aggregate: the `summed_digest` of landed rows, whose `line_id` is their place."""
-    return summed_digest(F.struct(*rows.columns).cast("string"))
+    """Aggregate: the SHA-256 `combined_digest` of landed rows, whose `line_id` is their place."""
+    return combined_digest(sha256(F.struct(*rows.columns).cast("string")), "line_id", sha256)
 
 
 def content_digests(lines: DataFrame, file_key: Sequence[str], digest: Digest) -> DataFrame:
@@ -45,10 +40,9 @@ def content_digests(lines: DataFrame, file_key: Sequence[str], digest: Digest) -
 
     Only a hash per line is shuffled to number the lines, never their text.
     """
-    hashed = lines.select(*file_key, "line_id", F.unhex(digest("line_text")).alias("_line"))
-    placed = F.concat("_line", F.col("position").cast("string").cast("binary"))
+    hashed = lines.select(*file_key, "line_id", F.unhex(digest("line_text")).alias("line_hash"))
     numbered = with_position(hashed, file_key, "line_id")
-    return numbered.groupBy(*file_key).agg(summed_digest(placed, digest))
+    return numbered.groupBy(*file_key).agg(combined_digest(F.col("line_hash"), "position", digest))
 
 
 def file_checksums(headers: DataFrame, lines: DataFrame) -> DataFrame:

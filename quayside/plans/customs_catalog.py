@@ -159,6 +159,11 @@ def header_resolution(files: DataFrame) -> DataFrame:
     )
 
 
+def header_problems(files: DataFrame) -> DataFrame:
+    """The data files that lack a required field, each with the headers that would be accepted."""
+    return csv_deliveries(files).where(~F.col("header_ok")).select("file_id", *FILE, "message")
+
+
 def file_inventory(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Size and checksums of each data file, and the first delivery of that same content."""
     data_files = _data_files(files).select("file_id", *FILE, "header_line")

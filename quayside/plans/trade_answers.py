@@ -36,10 +36,9 @@ MEASURES = list(FIELD_BY_MEASURE)
 MONTHLY_MEASURES = ["quantity", "value_usd", "value_thb"]
 
 _COUNTRY_CODE_WIDTH = 10
-_TEXT_FIELDS = ["country_name_th", "country_name_en", "unit_code"]
-_ELEMENT = ", ".join(
-    f"{field}: string" for field in ("country_code", *_TEXT_FIELDS, *FIELD_BY_MEASURE.values())
-)
+_COUNTRY_NAMES = ("country_name_th", "country_name_en")
+_COUNTRY_FIELDS = ("country_code", *_COUNTRY_NAMES)
+_ALL_FIELDS = (*_COUNTRY_FIELDS, "unit_code", *FIELD_BY_MEASURE.values())
 _SOURCE = [*ATTEMPT_ORDER, "run_kind", *REQUEST]
 
 
@@ -58,7 +57,7 @@ def records_trade() -> Column:
     return F.greatest(*MONTHLY_MEASURES) > 0
 
 
-def judge(responses: DataFrame) -> DataFrame:
+def judge(responses: DataFrame, fields: Iterable[str] = _ALL_FIELDS) -> DataFrame:
     """Responses with `is_good`, the `error_msg` of failed ones and the `elements` of good ones.
 
     A good response has status 200 and a body that is blank or valid JSON. Its elements come as a
@@ -66,7 +65,8 @@ def judge(responses: DataFrame) -> DataFrame:
     """
     answered = F.col("http_status").eqNullSafe(200)
     body = F.when(answered, F.col("body"))
-    parsed = with_document(responses, body, f"array<struct<{_ELEMENT}>>", envelope="data")
+    element = ", ".join(f"{field}: string" for field in fields)
+    parsed = with_document(responses, body, f"array<struct<{element}>>", envelope="data")
     is_blank = F.ltrim(or_empty("body"), F.lit(WHITE_SPACE)) == ""
     is_good = answered & (F.col("is_json") | is_blank)
     return parsed.select(
@@ -81,22 +81,20 @@ def judge(responses: DataFrame) -> DataFrame:
 def answer_rows(judged: DataFrame) -> DataFrame:
     """A typed row per element that names a country. A measure that is no number is 0."""
 
-    def text(field: str, width: int | None = None) -> Column:
-        return cleaned(f"element.{field}", width, MACHINE_NULL_WORDS)
-
     def amount(measure: str) -> Column:
         number = without_commas(f"element.{FIELD_BY_MEASURE[measure]}")
         return F.coalesce(to_decimal_half_even(number, 18, 4), F.lit(0))
 
     # Reading all six measures in one step would generate a method too long for the JIT compiler.
-    filtered_on = with_parsed(
-        numbered_elements(judged.select(*_SOURCE, "elements"), "elements"),
-        country_code=F.upper(text("country_code", _COUNTRY_CODE_WIDTH)),
-        **{measure: amount(measure) for measure in MONTHLY_MEASURES},
-    )
-    others = {field: text(field) for field in _TEXT_FIELDS}
-    others |= {measure: amount(measure) for measure in MEASURES if measure not in MONTHLY_MEASURES}
-    return filtered_on.dropna(subset=["country_code"]).withColumns(others).drop("element")
+    monthly = {measure: amount(measure) for measure in MONTHLY_MEASURES}
+    others = {measure: amount(measure) for measure in MEASURES if measure not in monthly}
+    rows = _country_elements(judged, **monthly)
+    return rows.withColumns({**others, "unit_code": _text("unit_code")}).drop("element")
+
+
+def country_rows(responses: DataFrame) -> DataFrame:
+    """The countries of `answer_rows` alone, which takes half the time."""
+    return _country_elements(judge(responses, _COUNTRY_FIELDS)).drop("element")
 
 
 def fetch_status(judged: DataFrame) -> DataFrame:
@@ -155,3 +153,14 @@ def hourly_health(judged: DataFrame, alert_failures: int = 10) -> DataFrame:
         .withColumn("failure_share", failed / responses)
         .withColumn("is_alert", (failed >= alert_failures) & (2 * failed > responses))
     )
+
+
+def _country_elements(judged: DataFrame, **parsed: Column) -> DataFrame:
+    elements = numbered_elements(judged.select(*_SOURCE, "elements"), "elements")
+    code = F.upper(_text("country_code", _COUNTRY_CODE_WIDTH))
+    keyed = with_parsed(elements, country_code=code, **parsed).dropna(subset=["country_code"])
+    return keyed.withColumns({name: _text(name) for name in _COUNTRY_NAMES})
+
+
+def _text(field: str, width: int | None = None) -> Column:
+    return cleaned(f"element.{field}", width, MACHINE_NULL_WORDS)

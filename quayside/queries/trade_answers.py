@@ -51,7 +51,7 @@ def country_dim_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, warehouse = open_trial(spark, data_dir)
     run_together(
         spark,
-        lambda: export_dimensions.add_answered_countries(warehouse, _full_answer_rows(landing)),
+        lambda: export_dimensions.add_answered_countries(warehouse, _answered_country_rows(landing)),
         lambda: customs.load_countries(warehouse, landing.read("country_sheet")),
     )
     export_dimensions.sync_countries(warehouse)
@@ -75,7 +75,7 @@ def partners_and_produce(landing: Landing) -> list[DataFrame]:
     """The export mart's countries, and its codes of vegetables, fruit and their preparations."""
 
     def partners() -> DataFrame:
-        answered = countries.answered_countries(_full_answer_rows(landing))
+        answered = countries.answered_countries(_answered_country_rows(landing))
         listed = countries.master_countries(landing.read("country_sheet"))
         return materialize(countries.synchronised(answered, listed))
 
@@ -86,6 +86,6 @@ def _produce_codes(landing: Landing) -> DataFrame:
     return materialize(tariff.in_chapters(master_codes(landing), tariff.PRODUCE_CHAPTERS))
 
 
-def _full_answer_rows(landing: Landing) -> DataFrame:
+def _answered_country_rows(landing: Landing) -> DataFrame:
     responses = of_runs(landing.read("trade_responses"), "backfill", "retry")
-    return trade_answers.answer_rows(judge(responses))
+    return trade_answers.country_rows(responses)

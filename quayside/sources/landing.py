@@ -4,6 +4,7 @@ Nothing in them is cleaned. Ids record the order of arrival and may have gaps.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from quayside.filesystem import Location
 
@@ -49,9 +50,9 @@ SCHEMAS = {
 }
 
 # Tables whose text compresses so well that a single split takes seconds to parse.
-_COSTLY_TO_PARSE = {"customs_lines", "export_history", "price_lines", "price_responses", "trade_responses"}
+_COSTLY_TO_PARSE = {"customs_lines", "export_history", "price_responses", "trade_responses"}
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_SMALLEST_SHARE_BYTES = 64 << 10
+_SMALLEST_SHARE_BYTES = 32 << 10
 
 
 class Landing:
@@ -74,13 +75,13 @@ class Landing:
         return Location(self.spark, self.folder).size()
 
     def _spread(self, table: str, rows: DataFrame) -> DataFrame:
-        """Deal a costly table out to all cores if it is too small to give each a split."""
+        """Deal a costly table out to all cores if its own splits would leave most of them idle."""
         if table not in _COSTLY_TO_PARSE:
             return rows
-        cores = self.spark.sparkContext.defaultParallelism
         size = Location(self.spark, f"{self.folder}/{table}.parquet").size()
-        tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
-        return rows.repartition(tasks) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else rows
+        splits = 1 + size // _SMALLEST_SPLIT_BYTES
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _SMALLEST_SHARE_BYTES)
+        return rows.repartition(tasks) if tasks > 2 * splits else rows
 
 
 def read_landed(
@@ -98,6 +99,9 @@ def stream_landed(
     files_per_batch: int = 10_000,
 ) -> DataFrame:
     """Like `read_landed`, as a stream of the files that arrive in a folder."""
-    return spark.readStream.load(
-        path, file_format, SCHEMAS[table], mode="FAILFAST", maxFilesPerTrigger=files_per_batch
-    )
+    return arriving_files(spark, files_per_batch).load(path, file_format, SCHEMAS[table], mode="FAILFAST")
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A stream reader that also takes files whose timestamp is old, which Spark's default ignores."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

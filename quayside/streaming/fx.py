@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.columns import union_all
 from quayside.plans import fx
+from quayside.sources.landing import arriving_files
 from quayside.sources.raw_files import land_csv
 from quayside.streaming import batches
 from quayside.warehouse import Warehouse
@@ -37,9 +38,8 @@ def upsert_rate_files(
         files = (land_csv(warehouse.spark, row.path, "fx_lines", "monthly") for row in paths.collect())
         _store(warehouse, fx.parse_wide(union_all(files)), batch)
 
-    arrivals = warehouse.spark.readStream.options(
-        pathGlobFilter="*.csv", maxFilesPerTrigger=_FILES_PER_BATCH
-    ).load(folder, "binaryFile", _FILE_LISTING)
+    reader = arriving_files(warehouse.spark, _FILES_PER_BATCH)
+    arrivals = reader.load(folder, "binaryFile", _FILE_LISTING, pathGlobFilter="*.csv")
     return batches.start(warehouse, "fx_files", arrivals.select("path"), store, interval=interval)
 
 

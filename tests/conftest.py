@@ -1,7 +1,9 @@
 import os
+import shlex
 
 import pytest
 
+from quayside.cli import main
 from quayside.session import build_session
 from quayside.warehouse import Warehouse
 
@@ -28,3 +30,14 @@ def data_root():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def run(warehouse, capsys):
+    """Run a command line against the warehouse, and return what it printed."""
+
+    def command(line, status=0):
+        assert main(["--warehouse", warehouse.root.path, "--grain", "year", *shlex.split(line)]) == status
+        return capsys.readouterr().out
+
+    return command

@@ -1,11 +1,11 @@
 """The command line, from files on disk to printed reports. All inputs are made up."""
 
+import hashlib
 import json
-import shlex
 
 import pytest
 
-from quayside.cli import build_parser, main
+from quayside.cli import build_parser
 from quayside.cli.commands import COMMANDS
 from quayside.jobs import analyses
 from quayside.warehouse import schemas
@@ -13,15 +13,6 @@ from tests.answers import AUGUST, price_page, trade_answer
 from tests.support import arrow_table, rows_of, write_csv
 
 
-@pytest.fixture
-def run(warehouse, capsys):
-    def command(line, status=0):
-        assert main(["--warehouse", warehouse.root.path, *shlex.split(line)]) == status
-        return capsys.readouterr().out
-
-    return command
-
-
 def write_json_lines(path, table, rows):
     lines = (json.dumps(row, default=str) for row in arrow_table(table, rows).to_pylist())
     path.write_text("\n".join(lines))
@@ -65,6 +56,19 @@ def test_compacting_keeps_the_log_and_deletes_nothing(run, warehouse, tmp_path):
     assert rows_of(warehouse[schemas.TARIFF_CODES], "hs_11_code") == [("07031000000",)]
 
 
+def test_the_inventory_has_plain_checksums_and_names_accepted_headers(run, tmp_path):
+    write_csv(tmp_path / "raw/ctm_06_13/2568.csv", [["ปีแม่แบบ"], [2568]])
+    shown = run(f"customs inventory --raw {tmp_path / 'raw'}")
+    assert hashlib.md5("ปีแม่แบบ\n2568\n".encode()).hexdigest() in shown
+    assert "no header for month (accepted: เดือนแม่แบบ)" in shown
+
+
+def test_hiring_and_a_raise(run, tmp_path):
+    hires = write_csv(tmp_path / "hires.csv", [["emp_name", "source_key"], ["Ann", 7]])
+    run(f"staff hire --file {hires} --start 2000-05-01 --salary 1000")
+    assert "|1100 " in run("staff raise --hired 2000-01-01 2000-12-31 --effective 2002-01-01 --factor 1.1")
+
+
 @pytest.mark.parametrize("name", analyses.BY_NAME)
 def test_an_analysis_of_an_empty_warehouse_is_empty(warehouse, name):
     assert rows_of(analyses.run(warehouse, name)) == []

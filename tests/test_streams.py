@@ -1,5 +1,6 @@
 """Streams fed out of order, in pieces, and stopped in the middle of a batch."""
 
+import os
 from datetime import date, datetime
 from functools import partial
 
@@ -13,11 +14,13 @@ MONTH, CODE = date(2026, 8, 1), "07031000000"
 
 
 def feed(spark, folder, table, arrivals, start, stop_at):
-    """Land each arrival and resume the stream. The last batch is stopped once and replayed."""
+    """Land each arrival and resume the stream. The last file is backdated, and its batch stopped once."""
     for number, rows in enumerate(arrivals, 1):
-        write_parquet(folder / f"landed/{number}.parquet", table, rows)
+        path = folder / f"landed/{number}.parquet"
+        write_parquet(path, table, rows)
         stream = stream_landed(spark, str(folder / "landed"), table)
         if number == len(arrivals):
+            os.utime(path, (1, 1))
             with stopped_before_commit_of(stop_at):
                 start(stream).awaitTermination()
         start(stream).awaitTermination()
