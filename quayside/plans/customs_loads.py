@@ -64,12 +64,22 @@ def judge_deliveries(totalled: DataFrame, log: DataFrame | None = None) -> DataF
 
 
 def with_last_loaded(deliveries: DataFrame, log: DataFrame) -> DataFrame:
-    """Add `logged_hash`, of the file's latest logged load, and whether it `is_unchanged` since."""
-    latest = last_per_key(loaded(log), FILE, ["ingested_at", "file_id"])
+    """Add `logged_hash`, of the file's latest logged load, and whether it `is_unchanged` since.
+
+    A delivery from before that load has been dealt with, and counts as having its content.
+    """
+    latest = loaded(log).groupBy(FILE).agg(
+        F.max_by("file_hash", F.struct("ingested_at", "file_id")).alias("logged_hash"),
+        F.max("file_id").alias("logged_id"),
+        F.max("landed_at").alias("logged_landing"),
+    )
+    dealt_with = (F.col("file_id") < F.col("logged_id")) & (F.col("landed_at") <= F.col("logged_landing"))
     so_far = Window.partitionBy(*FILE).orderBy("file_id")
-    unchanged = F.bool_and(F.col("file_hash").eqNullSafe(F.col("logged_hash"))).over(so_far)
-    hashes = latest.select(*FILE, F.col("file_hash").alias("logged_hash"))
-    return deliveries.join(hashes, FILE, "left").withColumn("is_unchanged", unchanged)
+    return (
+        deliveries.join(latest, FILE, "left")
+        .withColumn("file_hash", F.when(dealt_with, F.col("logged_hash")).otherwise(F.col("file_hash")))
+        .withColumn("is_unchanged", F.bool_and(F.equal_null("file_hash", "logged_hash")).over(so_far))
+    )
 
 
 def judge_restatements(totalled: DataFrame) -> DataFrame:

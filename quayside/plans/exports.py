@@ -74,7 +74,9 @@ def history_profile(history: DataFrame) -> DataFrame:
     """Per year the rows to load and estimated distinct counts; only sketches are shuffled."""
 
     def distinct(*columns: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS))
+        sketch = F.hll_sketch_agg(F.xxhash64(*columns), _SKETCH_BITS)
+        # An unmerged sketch's estimate depends on the order of its input; a merged one's does not.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     return (
         kept_history(history)

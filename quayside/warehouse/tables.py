@@ -118,9 +118,9 @@ class Table:
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows to an unpartitioned table. Appending a named `batch` again replaces it."""
         current = self._current()
-        name = F.lit(batch or uuid.uuid4().hex)
-        labelled = self._conform(rows).hint("rebalance").withColumn("part", name)
-        self._commit(current, current.folders | self._write_parts(labelled))
+        labelled = self._conform(rows).hint("rebalance").withColumn("part", F.lit(batch or uuid.uuid4().hex))
+        others = {name: path for name, path in current.folders.items() if name != batch}
+        self._commit(current, others | self._write_parts(labelled))
 
     def rewrite(self, dates: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that the period column of `dates` falls in by `change` of them.

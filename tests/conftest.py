@@ -12,8 +12,9 @@ from quayside.warehouse import Warehouse
 def spark():
     settings = {
         "spark.driver.memory": "6g",
-        # Tiny tables never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
+        # Without checksum files beside them, the many small writes take half the system calls.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "2",
     }

@@ -52,6 +52,21 @@ def test_later_runs_replace_one_month_or_a_whole_year(spark, warehouse):
     assert rows_of(customs.status(warehouse)["totals"]) == [(4, 8, 88)]
 
 
+def test_a_return_to_older_content_is_loaded_again_but_only_once(spark, warehouse):
+    contents = enumerate([1, 2, 2, 1], start=1)
+    deliveries = port_frames(spark, {file_id: ("2568", [port_line(1, value)]) for file_id, value in contents})
+
+    def sync():
+        outcomes = customs.sync_restatements(warehouse, *deliveries, current_year=2026)
+        return [outcome for _, outcome in rows_of(outcomes, "file_id", "outcome")]
+
+    assert sync() == ["NEW", "RESTATED", "UP_TO_DATE", "RESTATED"]
+    assert facts(warehouse) == [(2025, 1, 1)]
+    before = versions(warehouse)
+    assert sync() == ["UP_TO_DATE"] * 4
+    assert versions(warehouse) == before
+
+
 def test_a_sync_of_a_folder_reloads_only_changed_recent_files(warehouse, tmp_path):
     def download(name, lines, time, header=PORT_HEADER):
         rows = [line.split(",") for line in [header, *lines]]

@@ -12,6 +12,7 @@ import pytest
 from quayside.models.chapter_suggestion import suggest_chapters
 from quayside.models.export_forecast import forecast
 from quayside.models.season_segments import season_segments
+from quayside.plans.exports import history_profile
 from quayside.queries import prices_sql, tariff_sql
 from quayside.queries.export_reports import (
     export_profile_approx,
@@ -52,6 +53,13 @@ def test_estimated_distinct_counts_are_within_five_percent(spark, folder):
         assert estimated[4:] == pytest.approx(true[4:], rel=0.05, abs=2)
 
 
+def test_estimated_counts_ignore_repeats_order_and_partitioning(spark):
+    rows = [("US", str(code), "quantity", "1", "2020-01-01") for code in range(30_000)]
+    once, twice = (frame(spark, "export_history", history) for history in (rows, 2 * rows[::-1]))
+    layouts = [once.coalesce(1), twice.coalesce(1), twice.repartition(40)]
+    assert len({history_profile(history).first().approx_facts for history in layouts}) == 1
+
+
 def test_estimated_quantiles_are_real_prices_within_one_percent_in_rank(spark, folder):
     _, groups = run_sql(
         folder,
