@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import trimmed
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+# No pattern here searches past the next tag of its kind, so a page with unclosed tags takes linear time.
+_ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _ANY_TAG = rf"</?[A-Za-z]{_ATTRIBUTES}>"
-_COMMENT = r"(?s)<!--.*?-->"
+_COMMENT = r"(?s)<!--.*?(?:-->|\z)"
 _ENTITY = r"\A&(#[0-9]{1,7};?|#[xX][0-9a-fA-F]{1,6};?|[A-Za-z0-9]++;?)"
 _LAST_CODE_POINT = 0x10FFFF
 # Spark searches a map from the front, so the entities that pages really use come first.
@@ -18,7 +19,7 @@ _NAMED_ENTITIES = json.dumps(dict.fromkeys(("amp;", "nbsp;", "lt;", "gt;", "quot
 
 
 def table_rows(page: Column | str) -> Column:
-    """The markup inside each `tr` of a page."""
+    """The markup inside each closed `tr` of a page."""
     return _contents(F.regexp_replace(page, _COMMENT, ""), "tr")
 
 
@@ -35,7 +36,7 @@ def decode_entities(text: Column) -> Column:
 
 
 def _contents(markup: Column | str, tag: str) -> Column:
-    element = rf"(?is)<{tag}(?=[\s/>]){_ATTRIBUTES}>(.*?)</{tag}\s*>"
+    element = rf"(?i)<{tag}(?=[\s/>]){_ATTRIBUTES}>((?:[^<]++|<(?!/?{tag}[\s/>]))*+)</{tag}\s*>"
     return F.regexp_extract_all(markup, F.lit(element))
 
 

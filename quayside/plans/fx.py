@@ -27,8 +27,9 @@ RATE_BY_LABEL = {
 WIDE_CELLS = ["sight_text", "transfer_text", "selling_text"]
 
 # In a label like "country : name (1,000 name) (ABC)": the unit note and the closing code.
-_UNIT_NOTE = r"\(([0-9๐-๙,]++)[^)]+\)"
-_CLOSING_CODE = r"\([A-Z]{3}\)\z"
+_SPACE_BEFORE = f"(?<!{SPACE}){SPACE}*+"
+_UNIT_NOTE = _SPACE_BEFORE + r"\(([0-9๐-๙,]++)[^)]++\)"
+_CLOSING_CODE = _SPACE_BEFORE + r"\([A-Z]{3}\)\z"
 
 
 def of_kind(lines: DataFrame, *kinds: str) -> DataFrame:
@@ -46,8 +47,7 @@ def currency_dim(lines: DataFrame) -> DataFrame:
     pieces = F.split("label", " : ")
     remainder = trimmed(F.coalesce(F.get(pieces, 1), "label"))
     units = to_integer(without_commas(F.regexp_extract(remainder, _UNIT_NOTE, 1)))
-    without_code = F.regexp_replace(remainder, f"{SPACE}*{_CLOSING_CODE}", "")
-    name = F.regexp_replace(without_code, f"{SPACE}*{_UNIT_NOTE}", "")
+    name = F.regexp_replace(F.regexp_replace(remainder, _CLOSING_CODE, ""), _UNIT_NOTE, "")
     return first_per_key(labelled.dropna(), ["currency_code"], ["line_id"]).select(
         "currency_code",
         trimmed(pieces[0]).alias("country_name"),

@@ -142,7 +142,7 @@ def test_html_tables(check):
         <TR title="a>b"><TD class='n'>&nbsp;<b>1</b> &lt;b&gt; </td><td></td><td>2 < 3</td></TR>"""
     check(
         lambda markup: F.transform(html_tables.table_rows(markup), html_tables.cell_texts),
-        {page: [[], ["1 <b>", "", "2 < 3"]]},
+        {page: [[], ["1 <b>", "", "2 < 3"]], "<tr><td>cut off" * 50_000: []},
     )
 
 
