@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -37,7 +38,7 @@ def run_together(spark: SparkSession, *steps: Step) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         for step in steps:
             in_session = inheritable_thread_target(spark)(run)
-            futures.append(pool.submit(in_session, step, (*outer, *futures)))
+            futures.append(pool.submit(copy_context().run, in_session, step, (*outer, *futures)))
     return [future.result() for future in futures]
 
 

@@ -1,13 +1,17 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.filesystem import OwnFolder
 
+_folders_of_job: ContextVar[list[OwnFolder]] = ContextVar("folders_of_job")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may do without one."""
@@ -22,8 +26,44 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> OwnFolder:
-    """A fresh folder in the shared one that lasts until the application ends."""
-    return OwnFolder(spark, shared_folder(spark), "quayside")
+    """A fresh folder in the shared one. It lasts as long as its job, or else the application."""
+    folder = OwnFolder(spark, shared_folder(spark), "quayside")
+    _folders_of_job.get([]).append(folder)
+    return folder
+
+
+def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
+    """Make `job` remove the intermediate tables it wrote when it ends, however it ends.
+
+    Tables that a returned DataFrame still reads are handed to the calling job instead.
+    """
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> R:
+        made, result = [], None
+        outer = _folders_of_job.set(made)
+        try:
+            result = job(*args, **kwargs)
+            return result
+        finally:
+            _folders_of_job.reset(outer)
+            in_use = _folders_read_by(result) if made else set()
+            for folder in made:
+                if folder.name in in_use:
+                    _folders_of_job.get([]).append(folder)
+                else:
+                    folder.remove()
+
+    return run
+
+
+def _folders_read_by(result: object) -> set[str]:
+    """The names of all folders above the files behind a DataFrame, or a tuple that holds some."""
+    if isinstance(result, DataFrame):
+        return {name for path in result.inputFiles() for name in path.split("/")[:-1]}
+    if isinstance(result, tuple):
+        return set().union(*map(_folders_read_by, result))
+    return set()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
