@@ -34,6 +34,11 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def sharded(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus: it is never broadcast, so the plan is one at any size."""
+    return rows.hint("merge")
+
+
 def whole_text() -> Column:
     """The text, with null read as empty."""
     return F.coalesce("text", F.lit(""))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm import corpus
-from quayside.llm.corpus import let, one_to, store
+from quayside.llm.corpus import let, one_to, sharded, store
 from quayside.scratch import frees_scratch
 
 _SYMBOLS = "[#*$%&|<>]"
@@ -50,7 +50,7 @@ def judge_quality(docs: DataFrame, host: str = "source", limits: Limits = Limits
     pages = docs.select("doc_id", "text", F.xxhash64(host).alias("host"), F.xxhash64("text").alias("text_hash"))
     judged = (
         pages.withColumn("measures", _measures(corpus.whole_text(), limits.repeat_window))
-        .join(_boilerplate(pages, limits), ["host", "text_hash"], "left")
+        .join(sharded(_boilerplate(pages, limits)), ["host", "text_hash"], "left")
         .select("*", "measures.*")
     )
     n_words, removed_words = F.col("n_words"), F.coalesce("n_removed_words", F.lit(0))
@@ -121,12 +121,12 @@ def _boilerplate(pages: DataFrame, limits: Limits) -> DataFrame:
     recurring = lines.groupBy("host", "line_hash").agg(documents.alias("with_line"))
     frequent = store(
         store(recurring.where(F.col("with_line") > limits.max_line_documents))
-        .join(hosts, "host")
+        .join(sharded(hosts), "host")
         .where(100 * F.col("with_line") > limits.max_line_percent * F.col("of_host"))
         .select("host", "line_hash")
     )
     return store(
-        lines.join(frequent, ["host", "line_hash"], "left_semi")
+        lines.join(sharded(frequent), ["host", "line_hash"], "left_semi")
         .groupBy("host", "text_hash")
         .agg(F.collect_set(F.struct((F.col("index") + 1).alias("number"), "n_words")).alias("removed"))
         .select(
