@@ -13,21 +13,26 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 
+SliceFunction = Callable[[pa.Array], pa.Array]
 
-def map_texts(
-    function: Callable[[pa.Array], pa.Array], text: Column, result_type: str, slice_bytes: int = SLICE_BYTES
-) -> Column:
-    """Apply `function` to slices of about `slice_bytes` of whole texts, valid UTF-8 and never null.
 
-    Only the text goes to Python, and working memory follows the slice or the longest single text.
+def map_bytes(function: SliceFunction, values: Column, result_type: str, slice_bytes: int = SLICE_BYTES) -> Column:
+    """Apply `function` to slices of about `slice_bytes` of whole, non-null strings or binary values.
+
+    Only that column goes to Python, and working memory follows the slice or the longest single value.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in bounded_slices(byte_lengths(texts), slice_bytes):
-                yield function(texts[rows])
+        for batch in batches:
+            for rows in bounded_slices(byte_lengths(batch), slice_bytes):
+                yield function(batch[rows])
+
+    return F.arrow_udf(apply, result_type)(values)
+
 
-    return F.arrow_udf(apply, result_type)(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+def map_texts(function: SliceFunction, text: Column, result_type: str, slice_bytes: int = SLICE_BYTES) -> Column:
+    """`map_bytes` for texts, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
+    return map_bytes(function, F.make_valid_utf8(F.coalesce(text, F.lit(""))), result_type, slice_bytes)
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -124,6 +129,12 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def row_hashes(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each row of a ragged array of bytes or code points."""
+    places = np.arange(1, len(values) + 1) - np.repeat(offsets[:-1], np.diff(offsets))
+    return row_sums(scrambled((places << 32 | values).view(np.uint64)), offsets)
+
+
 class CharacterMap:
     """A function from a character to a non-negative integer, asked once for each character met."""
 

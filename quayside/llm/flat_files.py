@@ -30,8 +30,8 @@ class SpillFile:
         self._location = f"{folder}/spill-{os.urandom(16).hex()}"
         self._stream = create(self._location)
 
-    def write(self, values: np.ndarray) -> None:
-        self._stream.write(values.tobytes())
+    def write(self, data: bytes | bytearray) -> None:
+        self._stream.write(data)
 
     def into_array(self, dtype: np.dtype) -> np.ndarray:
         self._stream.close()

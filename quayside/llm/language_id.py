@@ -99,7 +99,7 @@ def fit_language_model(
     words = _words(pa.array([passage for _, passage in sample], pa.string()))
     labels = np.repeat([languages.index(language) for language, _ in sample], np.diff(words.offsets))
 
-    hashes = _word_hashes(words.letters, words.letter_offsets)
+    hashes = arrays.row_hashes(words.letters, words.letter_offsets)
     model = LanguageModel(
         languages,
         [hashes[_commonest(words.ids[labels == label])] for label in range(len(languages))],
@@ -212,11 +212,6 @@ def _words(texts: pa.Array) -> Words:
     return Words(letters.view(np.int32), letter_offsets // 4, coded.indices.to_numpy(), starts, ends, offsets)
 
 
-def _word_hashes(letters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    places = np.arange(len(letters)) - np.repeat(offsets[:-1], np.diff(offsets))
-    return arrays.row_sums(arrays.scrambled((places << 32 | letters).view(np.uint64)), offsets)
-
-
 def _features(letters: np.ndarray, offsets: np.ndarray, lexicons: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the weight table that each word switches on, as a ragged array."""
     lengths = np.diff(offsets)
@@ -234,7 +229,7 @@ def _features(letters: np.ndarray, offsets: np.ndarray, lexicons: list[np.ndarra
             owners.append(word_of[starts])
             features.append((gram[starts] >> 20 * kind & _HASHED_FEATURES - 1).astype(np.int32))
 
-    hashes = _word_hashes(letters, offsets)
+    hashes = arrays.row_hashes(letters, offsets)
     for label, lexicon in enumerate(lexicons):
         owners.append(np.flatnonzero(pc.is_in(hashes, pa.array(lexicon))).astype(np.int32))
         features.append(np.full(len(owners[-1]), _HASHED_FEATURES + label, np.int32))

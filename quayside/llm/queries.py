@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from quayside.llm import (
     bpe,
     decontamination,
+    jaccard_join,
     language_id,
     licences,
     line_dedup,
     quality_rules,
+    suffix_dedup,
     token_counts,
     token_files,
 )
@@ -31,6 +33,13 @@ def licence_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return licences.scan_licences(_documents(spark, sf_dir))
 
 
+def repeated_byte_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What removing every repeated string of 400 bytes takes from each document, and a digest of the rest."""
+    return suffix_dedup.remove_repeats(_documents(spark, sf_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of tokens of each document, and digests of its ids and of the text they decode to."""
     path = tokenizer_file(BYTE_BPE)
@@ -42,6 +51,11 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group and the links of each document, at a Jaccard similarity of 0.9 on three-word shingles."""
+    return jaccard_join.jaccard_components(_documents(spark, sf_dir), words=3, percent=90)
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of each document, by a model that has not seen the `held_out` quarter."""
     docs = _documents(spark, sf_dir)
