@@ -31,7 +31,8 @@ _LEXICON_WORDS = 500
 _MEAN_RUN_WORDS = 16
 _SEQUENCE_WORDS = 64
 _BATCH_WORDS = 64 * _SEQUENCE_WORDS
-_LEARNING_RATE = 0.1
+# A word adds up dozens of feature weights but only one transition, which must therefore move faster.
+_LEARNING_RATES = 0.1, 1.0
 _SCORES_AT_ONCE = 16 << 20
 _PREDICTION = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
 _NO_WORD, _MARK_FLAG = 0, 1 << 21
@@ -169,9 +170,9 @@ def _train(model: LanguageModel, words: Words, labels: np.ndarray, updates: int)
             np.stack([np.bincount(active, np.repeat(error, counts), len(model.weights)) for error in errors], 1),
             truth[later - 1].T @ truth[later] - expected_moves,
         )
-        for parameter, square, gradient in zip(parameters, squares, gradients):
+        for parameter, square, gradient, rate in zip(parameters, squares, gradients, _LEARNING_RATES):
             square += gradient**2
-            parameter += _LEARNING_RATE * gradient / np.sqrt(square)
+            parameter += rate * gradient / np.sqrt(square)
 
 
 def _spliced_batches(count: int) -> Iterator[np.ndarray]:
