@@ -173,7 +173,12 @@ def substring_distance(pattern: str, text: str) -> int:
 
 
 def _word_distances(
-    masks: np.ndarray, patterns: np.ndarray, widths: np.ndarray, points: np.ndarray, starts: np.ndarray, spans: np.ndarray
+    masks: np.ndarray,
+    patterns: np.ndarray,
+    widths: np.ndarray,
+    points: np.ndarray,
+    starts: np.ndarray,
+    spans: np.ndarray,
 ) -> np.ndarray:
     """Lower bounds of `substring_distance` for many patterns of one machine word, each in its window."""
     rises, falls = np.full(len(starts), ~np.uint64(0)), np.zeros(len(starts), np.uint64)

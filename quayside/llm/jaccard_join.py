@@ -124,7 +124,8 @@ def _nodes(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFr
     signed = profiles.select("set_hash", F.explode("signatures").alias("signature"))
     holders = signed.groupBy("signature").agg((F.min("set_hash") != F.max("set_hash")).alias("several"))
     shared = store(holders.where("several").select("signature"))
-    sharing = signed.join(sharded(shared), "signature", "left_semi").select("set_hash", F.lit(True).alias("may_link")).distinct()
+    sharers = signed.join(sharded(shared), "signature", "left_semi")
+    sharing = sharers.select("set_hash", F.lit(True).alias("may_link")).distinct()
     nodes = (
         profiles.where(F.col("n_shingles") > 0)
         .groupBy(_SET)
@@ -141,7 +142,8 @@ def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
         return arrays.as_lists(hashes.view(np.int64), offsets)
 
     texts = docs.select(corpus.document_key(), "text").join(sharded(nodes), "document").dropDuplicates(["document"])
-    return store(texts.select("node", "rows", arrays.map_texts(shingled, F.col("text"), "array<long>").alias("shingles")))
+    shingles = arrays.map_texts(shingled, F.col("text"), "array<long>")
+    return store(texts.select("node", "rows", shingles.alias("shingles")))
 
 
 @frees_scratch

@@ -47,7 +47,7 @@ def test_no_match_within_the_budget_is_lost(percent):
         return text
 
     patterns = [noise(length) for length in (5, 20, 41, 64, 65, 140)]
-    texts = [noise(chance.choice([0, 30])) + edited(pattern) + noise(chance.choice([0, 30])) for pattern in patterns * 8]
+    texts = [edited(pattern).join(noise(chance.choice([0, 30])) for _ in "<>") for pattern in patterns * 8]
     found = PigeonholeMatcher(list(enumerate(patterns)), percent, 1).search(pa.array(texts)).to_pylist()
     for text, matches in zip(texts, found):
         distances = {item: table_distance(pattern, text) for item, pattern in enumerate(patterns)}

@@ -19,7 +19,8 @@ def similar(one, other, percent):
 
 def brute_force(rows, width, percent):
     split = [re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()) for _, text in rows]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in split]
+    starts = [range(max(len(words) - width + 1, bool(words))) for words in split]
+    sets = [{tuple(words[at : at + width]) for at in places} for words, places in zip(split, starts)]
     groups, links = [{number} for number in range(len(rows))], [0] * len(rows)
     for one, other in combinations(range(len(rows)), 2):
         if similar(sets[one], sets[other], percent):
@@ -35,7 +36,8 @@ def drifting(seed, count, vocabulary):
     """Lists of tokens, most of them a small edit of an earlier one."""
     chance, lists = random.Random(seed), []
     while len(lists) < count:
-        tokens = list(chance.choice(lists)) if len(lists) > 8 else chance.choices(range(vocabulary), k=1 + 9 * len(lists))
+        is_edit = len(lists) > 8
+        tokens = list(chance.choice(lists)) if is_edit else chance.choices(range(vocabulary), k=1 + 9 * len(lists))
         place = chance.randint(1, len(tokens))
         tokens[place : place + chance.randint(0, 2)] = chance.choices(range(vocabulary), k=chance.randint(0, 2))
         lists.append(tokens)
@@ -69,14 +71,15 @@ def test_the_traversal_prunes_most_pairs_but_no_similar_one(monkeypatch, bits_pe
 
 @pytest.mark.parametrize("width, percent, chunk", [(1, 50, 3000), (3, 90, 10**6), (5, 80, 2000)])
 def test_drifting_texts_equal_brute_force(spark, width, percent, chunk):
-    rows = [(-number, " ".join(f"w{token}" for token in tokens)) for number, tokens in enumerate(drifting(width, 250, 90))]
+    texts = (" ".join(f"w{token}" for token in tokens) for tokens in drifting(width, 250, 90))
+    rows = [(-number, text) for number, text in enumerate(texts)]
     found = jaccard_components(documents(spark, rows), words=width, percent=percent, chunk_shingles=chunk)
     assert_same_rows(rows_of(found), brute_force(rows, width, percent))
 
 
 def test_odd_rows_case_and_the_exact_threshold(spark):
     words = prose("edge", 13).split()
-    texts = [" ".join(words[:12]), " ".join(words[:11]), " ".join(words[1:]), "NO\tID", "É a", "é a", "", f"{LONG} more"]
+    texts = [*map(" ".join, (words[:12], words[:11], words[1:])), "NO\tID", "É a", "é a", "", f"{LONG} more"]
     rows = [*ODD_ROWS, *enumerate(texts, 10), (None, "alone")]
     found = jaccard_components(documents(spark, rows), words=3, percent=90)
     assert_same_rows(rows_of(found), brute_force(rows, 3, 90))

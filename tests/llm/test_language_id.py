@@ -45,7 +45,8 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
 
 def test_unseen_texts_get_their_language(spark, model):
     languages = list(SYLLABLES) * 10
-    result = by_id(identify_languages(documents(spark, [speak(name, 12, -n) for n, name in enumerate(languages, 99)]), model))
+    texts = [speak(language, 12, seed) for seed, language in enumerate(languages, 99)]
+    result = by_id(identify_languages(documents(spark, texts), model))
     assert model.languages == sorted(SYLLABLES)
     assert [row.lang_pred for row in result] == languages and min(row.score for row in result) > 0.9
 

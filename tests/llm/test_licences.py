@@ -38,12 +38,14 @@ def test_notices_are_found_as_lines_and_as_paragraphs(spark):
 
 
 def test_odd_rows_against_a_catalogue_with_ties_and_blanks(spark):
-    entries = [("B", "own", "A row that is there, twice!"), ("A", "own", "a row that is there twice"), ("C", "x", "..."), ("D", "x", None)]
+    ties = [("B", "own", "A row that is there, twice!"), ("A", "own", "a row that is there twice")]
+    entries = [*ties, ("C", "blank", "..."), ("D", "blank", None)]
     catalogue = frame(spark, "licence_id string, category string, text string", entries)
     scanned = scan_licences(documents(spark, ODD_ROWS), catalogue)
     result = by_id(scanned)
     assert [row.doc_id for row in result] == [doc_id for doc_id, _ in ODD_ROWS]
-    assert [(row.doc_id, row.licence_id, row.licence_ids) for row in result if row.licence_ids] == [(4, "A", ["A", "B"])] * 2
+    found = [(row.doc_id, row.licence_id, row.licence_ids) for row in result if row.licence_ids]
+    assert found == [(4, "A", ["A", "B"])] * 2
     assert {row.text_digest for row in result[:3]} == {hashlib.sha256(b"").hexdigest()}
     assert result[-1].text_digest == hashlib.sha256(b"noid").hexdigest()
     assert "Python" not in plan_of(scanned)

@@ -24,7 +24,8 @@ def brute_force(texts, min_run):
 @pytest.mark.parametrize("min_run, gram", [(1, 1), (3, 2), (5, 2)])
 def test_winnowing_finds_every_later_run(spark, min_run, gram):
     chance = random.Random(min_run)
-    texts = ["\n".join(chance.choices(["a", "b", " b\r", "c", "d", "e", ""], k=chance.randint(1, 25))) for _ in range(150)]
+    lines = ["a", "b", " b\r", "c", "d", "e", ""]
+    texts = ["\n".join(chance.choices(lines, k=chance.randint(1, 25))) for _ in range(150)]
     result = by_id(dedup_lines(documents(spark, texts), min_run=min_run, gram=gram))
     assert [(row.text, row.removed_lines) for row in result] == list(brute_force(texts, min_run))
     assert all(row.n_removed_lines == len(row.removed_lines) for row in result)

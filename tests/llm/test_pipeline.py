@@ -20,7 +20,8 @@ def write_tables(folder, rows):
 
 def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
     run = "\n".join(prose(line, 8) for line in "abc")
-    texts = [run, "12345", f"{run}\n{prose(2, 20)}", run, prose(4, 99), f"{prose(4, 99)} more", f"{prose(6, 40)} {ITEM}"]
+    near_copies = [prose(4, 99), f"{prose(4, 99)} more"]
+    texts = [run, "12345", f"{run}\n{prose(2, 20)}", run, *near_copies, f"{prose(6, 40)} {ITEM}"]
     folder = write_tables(tmp_path, list(enumerate(texts)))
 
     docs, kept = read_table(spark, folder, "documents"), []

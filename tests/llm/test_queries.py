@@ -59,7 +59,8 @@ def test_every_verbatim_benchmark_item_is_found_and_little_else(spark, folder, t
 
 def test_licence_lines_are_recognised(spark, folder, table):
     expected = ["Released under the MIT License." in text.split("\n") for text in table["text"]]
-    assert any(expected) and ["MIT" in row.licence_ids for row in by_id(queries.licence_scan(spark, folder))] == expected
+    found = ["MIT" in row.licence_ids for row in by_id(queries.licence_scan(spark, folder))]
+    assert any(expected) and found == expected
 
 
 def test_repeated_bytes_equal_brute_force(spark, folder, table):
