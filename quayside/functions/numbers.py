@@ -1,14 +1,23 @@
 """Exact decimals from text. Bad text gives null, with or without ANSI mode."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.text import captured
+from quayside.functions.text import SPACE, captured, whole_text
 
 # Java's decimal parser reads Thai digits by itself; the pattern keeps other scripts out.
 _DIGIT = "[0-9๐-๙]"
-_NUMBER = rf"([+-]?(?:{_DIGIT}++(?:\.{_DIGIT}*+)?|\.{_DIGIT}++)(?:[eE][+-]?0*{_DIGIT}{{1,4}})?)"
+_NUMBER = rf"([+-]?(?:{_DIGIT}++(?:\.{_DIGIT}*+)?|\.{_DIGIT}++)(?:[eE][+-]?{_DIGIT}++)?)"
 _MAX_PRECISION = 38
+# That parser refuses zero with a large exponent, and would expand a hugely negative one digit by
+# digit. Both are 0 in any decimal type: the exponent outweighs all digits before the point.
+_OUTWEIGHED = (
+    rf"{_DIGIT}{{0,{10**power - _MAX_PRECISION - 2}}}+(?:\.{_DIGIT}*+)?[eE]-[0๐]*+{_DIGIT}{{{power + 1},}}+"
+    for power in range(2, 10)
+)
+_NEGLIGIBLE = rf"\A(?=[^eE]*+[eE])[+-]?(?:[0๐.]++[eE].*|{'|'.join(_OUTWEIGHED)})"
 
 
 def to_decimal(text: Column | str, precision: int, scale: int) -> Column:
@@ -16,22 +25,38 @@ def to_decimal(text: Column | str, precision: int, scale: int) -> Column:
 
     Anything else is null, including commas, `NaN`, `inf` and values too large for the type.
     """
-    return captured(text, _NUMBER).try_cast(f"decimal({precision},{scale})")
+    number = F.regexp_extract(text, whole_text(_NUMBER), 1)
+    return F.nullif(F.regexp_replace(number, _NEGLIGIBLE, "0"), F.lit("")).try_cast(f"decimal({precision},{scale})")
 
 
 def to_decimal_half_even(text: Column | str, precision: int, scale: int) -> Column:
-    """Like `to_decimal`, but halves go to the even neighbour."""
+    """Like `to_decimal`, but exact halves go to the even neighbour."""
     sql_type = f"decimal({precision},{scale})"
-    exact = to_decimal(text, _MAX_PRECISION, _MAX_PRECISION - (precision - scale))
-    # Wide decimals are slow, and most numbers have no digits to lose.
+
+    def exactly(number: Column) -> Column:
+        may_be_half = _decimal_places(number) == scale + 1
+        to_even = F.bround(to_decimal(number, precision + 1, scale + 1), scale).try_cast(sql_type)
+        return F.when(may_be_half, to_even).otherwise(to_decimal(number, precision, scale))
+
     short = captured(text, rf"([0-9]++(?:\.[0-9]{{0,{scale}}})?)")
-    return F.coalesce(short.try_cast(sql_type), F.bround(exact, scale).try_cast(sql_type))
+    return F.coalesce(short.try_cast(sql_type), _rarely(exactly, text))
 
 
 def to_integer(text: Column | str) -> Column:
     """A number cut toward zero, so that the `7.0` of a spreadsheet export is 7."""
+
+    def exactly(number: Column) -> Column:
+        # Rounding to 28 places can reach the whole digits only along a run of nines, so that is broken.
+        value = to_decimal(F.regexp_replace(number, "(?<=[9๙.]{15})[9๙]", "8"), _MAX_PRECISION, 28)
+        return (value - value % 1).try_cast("int")
+
     plain = captured(text, r"([0-9]++)(?:\.[0-9]*+)?")
-    return F.coalesce(plain.try_cast("int"), to_decimal(text, _MAX_PRECISION, 28).try_cast("int"))
+    return F.coalesce(plain.try_cast("int"), _rarely(exactly, text))
+
+
+def is_above_zero(number: Column | str) -> Column:
+    """Whether the text of a number is positive, however little."""
+    return F.regexp_like(number, F.lit(rf"\A{SPACE}*+\+?[0๐.]*+[1-9๑-๙]"))
 
 
 def without_commas(text: Column | str) -> Column:
@@ -58,3 +83,16 @@ def ordered_range(low: Column, high: Column) -> tuple[Column, Column]:
 def midpoint(low: Column, high: Column) -> Column:
     """The mean of the two ends of a range, else the one that is known."""
     return F.coalesce((low + high) / 2, low, high)
+
+
+def _decimal_places(number: Column) -> Column:
+    """How far behind the point the last digit that is not zero stands, once the exponent is applied."""
+    fraction = F.length(F.regexp_extract(number, rf"\.({_DIGIT}*+)", 1))
+    digits = F.regexp_extract(F.replace(number, F.lit(".")), f"{_DIGIT}++", 0)
+    exponent = F.regexp_extract(number, rf"[eE]([+-]?{_DIGIT}++)", 1).try_cast("decimal(18,0)")
+    return fraction - (F.length(digits) - F.length(F.rtrim(digits, F.lit("0๐")))) - F.coalesce(exponent, F.lit(0))
+
+
+def _rarely(parse: Callable[[Column], Column], text: Column | str) -> Column:
+    """`parse(text)` in a lambda, which keeps a long, seldom used expression out of generated code."""
+    return F.transform(F.array(text), parse)[0]

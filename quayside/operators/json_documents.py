@@ -2,10 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from quayside.operators.columns import with_parsed
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Spark reads a number with an exponent or many digits through a double.
+_INEXACT_NUMBER = r"-?(?=[0-9.]{16}|[0-9.]++[eE])(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
 def with_document(
@@ -15,12 +19,14 @@ def with_document(
 
     If the value is an object and `envelope` is given, the document is that field of it. Parts that
     do not fit `schema` are null one by one, so a stray array element does not take its neighbours
-    with it. Numbers read as strings keep all their digits.
+    with it. Numbers in fields that are read as strings keep all their digits.
 
     Spark's parsers stop after the first value and ignore the rest. The text is therefore parsed
     with a seal behind it, which the parser only finds in place if nothing else lies in between.
     """
-    sealed = rows.withColumn("_text", text).withColumn("_seal", F.xxhash64("_text"))
+    quoted_numbers = _replace_values(text, ":", _INEXACT_NUMBER, ",}", '"$2"')
+    exact = F.when(text.rlike("[0-9](?:[eE]|[0-9.]{15})"), quoted_numbers).otherwise(text)
+    sealed = rows.withColumn("_text", exact).withColumn("_seal", F.xxhash64("_text"))
     parsed = with_parsed(sealed, _pair=F.try_parse_json(_filled("[", "_text", ",", "_seal", "]")))
     refused = F.col("_pair").isNull()
 
@@ -32,12 +38,16 @@ def with_document(
     )
     judged = with_parsed(parsed, is_json=seal.eqNullSafe(F.col("_seal")))
 
+    # Without strings among them, the elements that read as an object's text are objects.
+    plain = _replace_values(F.col("_text"), r"\[,", _STRING, r",\]", "null")
+    kind = DataType.fromDDL(schema)
+
     def read(path: str, second_opinion: Column) -> Column:
-        return F.when(refused, second_opinion).otherwise(F.try_variant_get("_pair", path, schema))
+        return F.when(refused, _tightened(second_opinion, kind)).otherwise(F.try_variant_get("_pair", path, schema))
 
-    value = read("$[0]", F.from_json("_text", schema, _STRICT))
+    value = read("$[0]", F.from_json(plain, _loosened(kind), _STRICT))
     if envelope:
-        field = F.from_json("_text", f"{envelope} {schema}", _STRICT)[envelope]
+        field = F.from_json(plain, StructType().add(envelope, _loosened(kind)), _STRICT)[envelope]
         value = F.when(opens_with("_text", "{"), read(f"$[0].{envelope}", field)).otherwise(value)
     document = F.when(F.col("is_json"), value)
     return judged.select(*rows.columns, "is_json", document.alias("document"))
@@ -57,6 +67,29 @@ def opens_with(text: Column | str, bracket: str) -> Column:
     return F.ltrim(text, F.lit(" \t\r\n")).startswith(bracket)
 
 
+def _replace_values(text: Column, after: str, value: str, before: str, replacement: str) -> Column:
+    """Replace each `value` outside strings that stands `after` and `before` one of the given marks."""
+    target = rf"{value}(?=\s*+[{before}])"
+    passed_over = rf'(?:[^"{after}]++|{_STRING}|[{after}](?!\s*+{target}))*+'
+    return F.regexp_replace(text, rf"\G({passed_over}[{after}]\s*+)({target})", f"$1{replacement}")
+
+
+def _loosened(kind: DataType) -> DataType:
+    """With array elements as text, since `from_json` gives up on an array if one of them does not fit."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _loosened(field.dataType)) for field in kind])
+    return ArrayType(StringType()) if isinstance(kind, ArrayType) else kind
+
+
+def _tightened(value: Column, kind: DataType) -> Column:
+    """A value of the `_loosened` kind with each array element parsed on its own, as an object."""
+    if isinstance(kind, StructType):
+        return F.struct(*(_tightened(value[field.name], field.dataType).alias(field.name) for field in kind))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda text: F.when(text.startswith("{"), F.from_json(text, kind.elementType)))
+    return value
+
+
 def _filled(*pieces: str) -> Column:
     """Literal text and columns, named alternately, joined into one string."""
     return F.concat(*(F.col(piece) if at % 2 else F.lit(piece) for at, piece in enumerate(pieces)))

@@ -27,13 +27,14 @@ def pivot_sum(
 ) -> DataFrame:
     """A column per name in `measure`, holding the sum of its `value` as `sql_type`.
 
-    A measure is 0 where it is absent, or where its sum is no number of that type. `source_rows`
-    counts the rows behind each key.
+    A measure is 0 where it is absent, or where its sum is no number of that type. `overflowed_sums`
+    counts the latter, and `source_rows` the rows behind each key.
     """
     zero = F.lit(0).cast(sql_type)
-    totals = {name: F.sum(_value_of(name)).try_cast(sql_type) for name in measures}
+    totals = {name: F.try_sum(F.coalesce(_value_of(name), F.lit(0))).try_cast(sql_type) for name in measures}
     return rows.groupBy(*key).agg(
         *(F.coalesce(total, zero).alias(name) for name, total in totals.items()),
+        sum(total.isNull().cast("int") for total in totals.values()).alias("overflowed_sums"),
         F.count("*").alias("source_rows"),
     )
 
