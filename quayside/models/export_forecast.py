@@ -8,8 +8,7 @@ the rest, and keeps the fit to a single aggregation.
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +18,11 @@ from quayside.plans.exports import TOTAL
 from quayside.scratch import materialize
 
 _MEMORY_YEARS = 5
-_TRAINING_YEARS = 4
 _LEVEL_MONTHS = (3, 12, 24, 12 * _MEMORY_YEARS)
 _SEASON_YEARS = (1, _MEMORY_YEARS)
-# Used without enough history to learn from: last year's level plus the long-run seasonal effect.
+# What the fit is pulled toward: last year's level plus the long-run seasonal effect.
 _PRIOR_WEIGHTS = [0.0, 1.0, 0.0, -1.0, 0.0, 1.0, 0.0]
-_FEWEST_EXAMPLES = 100
+_RIDGE = 1.0
 # Sums depend on task order in their last bits; cutting the weights makes every run agree.
 _WEIGHT_DECIMALS = 6
 
@@ -37,10 +35,10 @@ def forecast(facts: DataFrame, first_month: date, months: int) -> DataFrame:
     if not 1 <= months <= 12:
         raise ValueError("A forecast covers one to twelve months.")
     series = materialize(_monthly_series(facts, first_month, months))
-    weights = _fit(_examples(series, months, range(-12 * _TRAINING_YEARS, 0, 12)))
+    weights = _fit(_examples(series, months, _earlier_origins()))
     log_forecast = sum(F.col("inputs")[at] * weight for at, weight in enumerate(weights))
     step = F.col("step")
-    return _examples(series, months, range(1)).select(
+    return _examples(series, months, F.lit([0])).select(
         "hs_11_code",
         F.add_months(F.lit(first_month), step).alias("month_date"),
         or_zero(F.try_element_at("values", step), TOTAL).alias("actual_usd"),
@@ -56,11 +54,9 @@ def forecast_latest_year(facts: DataFrame) -> DataFrame:
 
 
 def _monthly_series(facts: DataFrame, first_month: date, months: int) -> DataFrame:
-    """Per code a map of value by month, counted from `first_month`; at most ten years of them."""
+    """Per code a map of value by month, counted from `first_month`; the calendar bounds its size."""
     offset = F.months_between(month_of("export_date"), F.lit(first_month)).cast("int")
-    start = F.add_months(F.lit(first_month), -12 * (_MEMORY_YEARS + _TRAINING_YEARS))
-    end = F.add_months(F.lit(first_month), months)
-    in_reach = (F.col("export_date") >= start) & (F.col("export_date") < end)
+    in_reach = F.col("export_date") < F.add_months(F.lit(first_month), months)
     return (
         facts.where(in_reach & (F.col("value_usd") > 0))
         .groupBy("hs_11_code", offset.alias("offset"))
@@ -70,7 +66,13 @@ def _monthly_series(facts: DataFrame, first_month: date, months: int) -> DataFra
     )
 
 
-def _examples(series: DataFrame, months: int, origins: range) -> DataFrame:
+def _earlier_origins() -> Column:
+    """The start of every year before the forecast that follows a year with trade."""
+    following = F.transform(F.map_keys("values"), lambda offset: offset - F.pmod(offset, 12) + 12)
+    return F.filter(F.array_distinct(following), lambda origin: origin < 0)
+
+
+def _examples(series: DataFrame, months: int, origins: Column) -> DataFrame:
     """A row per code, forecast origin and `step` ahead, with the model's `inputs` and `label`."""
     origin, step = F.col("origin"), F.col("step")
 
@@ -91,7 +93,7 @@ def _examples(series: DataFrame, months: int, origins: range) -> DataFrame:
     neighbours = (same_month(-1, _MEMORY_YEARS) + same_month(1, _MEMORY_YEARS)) / 2
     traded_lately = F.exists(F.map_keys("values"), lambda at: at.between(origin - 12, origin - 1))
     return (
-        series.withColumn("origin", F.explode(F.lit(list(origins))))
+        series.withColumn("origin", F.explode(origins))
         .where(traded_lately)
         .withColumn("past", F.transform(newest_first, log_value))
         .withColumn("levels", F.array(*levels))
@@ -102,17 +104,14 @@ def _examples(series: DataFrame, months: int, origins: range) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> list[float]:
-    training = materialize(examples.select("inputs", "label"))
-    if training.count() < _FEWEST_EXAMPLES:
-        return _PRIOR_WEIGHTS
-    # The model learns a correction to the prior, so its penalty pulls toward the prior, not to 0.
-    prior = sum(F.col("inputs")[at] * weight for at, weight in enumerate(_PRIOR_WEIGHTS))
-    errors = training.select(
-        array_to_vector("inputs").alias("features"), (F.col("label") - prior).alias("label")
-    )
-    ridge = LinearRegression(solver="normal", regParam=1e-4, fitIntercept=False)
-    corrections = ridge.fit(errors).coefficients
-    return [
-        round(weight + float(correction), _WEIGHT_DECIMALS)
-        for weight, correction in zip(_PRIOR_WEIGHTS, corrections)
-    ]
+    """Ridge regression toward the prior, from the sums of products of all examples, however few."""
+    row = F.array_append("inputs", F.col("label"))
+    products = F.flatten(F.transform("inputs", lambda one: F.transform(row, lambda other: one * other)))
+    cells = examples.select(F.posexplode(products).alias("cell", "product")).groupBy("cell").sum("product")
+
+    prior = np.array(_PRIOR_WEIGHTS)
+    sums = np.zeros((len(prior), len(prior) + 1))
+    for cell, total in cells.collect():
+        sums.flat[cell] = total
+    weights = np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(prior)), sums[:, -1] + _RIDGE * prior)
+    return weights.round(_WEIGHT_DECIMALS).tolist()
