@@ -1,6 +1,5 @@
 """The results of the customs queries in DuckDB SQL."""
 
-from quayside.plans.customs_catalog import FIELDS
 from quayside.queries.text_sql import SPACE, clean, clean_machine, integer, number, pad, trim
 
 _CELL = '("([^"]|"")*"|[^",]*)'
@@ -63,10 +62,24 @@ SELECT * EXCLUDE (content), strlen(content) AS size_bytes, md5(content) AS md5_h
 FROM contents
 """
 
-_FIELD_ROWS = ", ".join(
-    str((field.name, list(field.accepted), list(field.breakdowns), field.loose, field.required))
-    for field in FIELDS
-)
+# Per field: the published header names, best first; its breakdowns; whether it is loose, and required.
+_EVERY = "['country', 'transport', 'port', 'office']"
+_FIELD_ROWS = f"""
+    ('year', ['ปีแม่แบบ'], {_EVERY}, false, true),
+    ('month', ['เดือนแม่แบบ'], {_EVERY}, false, true),
+    ('hs', ['พิกัดศุลกากร 8 หลัก'], {_EVERY}, false, true),
+    ('stat', ['รหัสสถิติ'], {_EVERY}, false, true),
+    ('unit', ['หน่วยตามรหัสสถิติ', 'หน่วยตามรหัสสถิต', 'หน่วย'], {_EVERY}, true, true),
+    ('quantity', ['น้ำหนัก/ปริมาณสถิติ'], {_EVERY}, false, false),
+    ('value', ['มูลค่านำเข้าเงินบาท', 'มูลค่าส่งออกเงินบาท', 'มูลค่า'], {_EVERY}, true, true),
+    ('country', ['รหัสประเทศกำเนิด', 'รหัสประเทศปลายทาง', 'รหัสประเทศ'], ['country'], true, true),
+    ('desc_th', ['คำอธิบายไทย'], ['country'], false, false),
+    ('desc_en', ['คำอธิบาย'], ['country'], false, false),
+    ('transport', ['ขนส่งโดยทาง', 'ประเภทการขนส่ง'], ['transport'], true, true),
+    ('transport_name', ['คำอธิบายขนส่งโดยทาง', 'คำอธิบายประเภทการขนส่ง', 'คำอธิบาย'], ['transport'], true, true),
+    ('port', ['ด่าน/สถานที่ตรวจปล่อย', 'ด่าน/สถานที่รับบรรทุก', 'ท่า/ด่านศุลกากร', 'ด่านศุลกากร'],
+        ['port'], true, true),
+    ('office', ['สำนัก/สำนักงานศุลกากร', 'สำนักงานศุลกากร'], ['port', 'office'], true, true)"""
 
 HEADER_RESOLUTION = f"""
 WITH fields(field_name, accepted, breakdowns, loose, is_required) AS (VALUES {_FIELD_ROWS}),
@@ -180,6 +193,7 @@ def _facts(breakdown: str, columns: str) -> str:
     """
 
 
+CURRENT_LINES = f"WITH {_LOADS} FROM facts"
 TRADE_BY_COUNTRY = _facts("country", "country_code")
 TRADE_BY_TRANSPORT = _facts("transport", "transport_code")
 TRADE_BY_PORT = _facts("port", "port_name, office_short_name")
