@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.cli.commands import COMMANDS
-from quayside.scratch import materialize
+from quayside.scratch import frees_scratch, materialize
 from quayside.session import build_session
 from quayside.warehouse import Warehouse
 
@@ -16,7 +16,6 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with a sub-command for each of `COMMANDS`."""
     parser = argparse.ArgumentParser(prog="quayside")
     parser.add_argument("--warehouse", required=True, help="root folder of the warehouse")
-    parser.add_argument("--grain", choices=("month", "year"), default="month")
     parser.add_argument("--spark-master", help="leave out under spark-submit")
     parser.add_argument("--show", type=int, default=50, help="rows to print per report section")
     groups = parser.add_subparsers(required=True)
@@ -30,11 +29,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+@frees_scratch
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print its report. The exit status is 1 if a check in it did not pass."""
     arguments = build_parser().parse_args(argv)
     spark = build_session(arguments.spark_master)
-    result = arguments.run(Warehouse(spark, arguments.warehouse, arguments.grain), arguments)
+    result = arguments.run(Warehouse(spark, arguments.warehouse), arguments)
     report = {"result": result} if isinstance(result, DataFrame) else result or {}
     passed = True
     for title, section in report.items():

@@ -14,14 +14,17 @@ from quayside.functions.dates import month_bounds
 from quayside.jobs import (
     Report,
     analyses,
+    catalog,
     customs,
     export_dimensions,
     exports,
     fx,
     imports,
     prices,
+    raw_csv,
     staff,
     upkeep,
+    work_list,
 )
 from quayside.plans.customs_catalog import file_inventory, header_problems
 from quayside.plans.exports import BACKFILL_YEARS, backfill_plan
@@ -29,6 +32,7 @@ from quayside.plans.imports import PERIOD as IMPORT_PERIOD
 from quayside.plans.product_groups import standard_groups
 from quayside.plans.tariff import FOOD_CHAPTERS, PRODUCE_CHAPTERS
 from quayside.sources.csv_files import write_csv
+from quayside.sources.customs_folder import Downloads
 from quayside.sources.landing import read_landed, stream_landed
 from quayside.sources.raw_files import land_csv, read_typed_csv
 from quayside.streaming.customs import restate_facts
@@ -74,10 +78,28 @@ PRICE_REQUESTS = {
 
 @command("warehouse", "init")
 def initialise(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Create the missing tables."""
+    """Create the missing tables and views."""
     return upkeep.initialise(warehouse)
 
 
+@command("warehouse", "publish")
+def publish(warehouse: Warehouse, args: Namespace) -> None:
+    """Store the SQL views, and print the scripts with which any Spark SQL session gets them."""
+    print(*catalog.publish(warehouse), sep="\n")
+
+
+@command("warehouse", "months", month={**MONTH, "required": True}, to_month=MONTH)
+def report_months(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Report what each fact table holds in a month or a range of months."""
+    return upkeep.period_report(warehouse, args.month, args.to_month).orderBy("month_date", "fact_table")
+
+
+@command("warehouse", "land", file=PATH, output=PATH)
+def land_raw_file(warehouse: Warehouse, args: Namespace) -> Report:
+    """Store any CSV file as numbered text records, and set its broken lines aside."""
+    return raw_csv.land_file(Warehouse(warehouse.spark, args.output), args.file)
+
+
 @command("warehouse", "quality")
 def check_quality(warehouse: Warehouse, args: Namespace) -> Report:
     """Run the integrity checks of all marts."""
@@ -87,7 +109,9 @@ def check_quality(warehouse: Warehouse, args: Namespace) -> Report:
 @command("warehouse", "sql", query={"required": True}, output=OPTIONAL_PATH)
 def run_sql(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
     """Run Spark SQL over the tables, named <mart>_<table>, and the group views."""
-    upkeep.register_views(warehouse)
+    catalog.publish(warehouse)
+    catalog.attach(warehouse.spark, warehouse.root.path)
+    catalog.offer_text_tables(warehouse)
     return _shown_or_written(warehouse.spark.sql(args.query), args)
 
 
@@ -178,7 +202,8 @@ def price_status(warehouse: Warehouse, args: Namespace) -> Report:
 @command("customs", "inventory", raw=PATH)
 def list_customs_files(warehouse: Warehouse, args: Namespace) -> Report:
     """List the downloaded files with their checksums, and those whose header is unusable."""
-    files, lines = customs.land(warehouse, args.raw)
+    downloads = Downloads(warehouse.spark, args.raw)
+    files, lines = downloads.landed(downloads.files, downloads.files)
     return {"files": file_inventory(files, lines), "header problems": header_problems(files)}
 
 
@@ -205,13 +230,13 @@ def stream_customs(warehouse: Warehouse, args: Namespace) -> None:
 @command("customs", "countries", sheet=PATH)
 def load_countries(warehouse: Warehouse, args: Namespace) -> None:
     """Load the country master, saved as CSV."""
-    customs.load_countries(warehouse, land_csv(warehouse.spark, args.sheet, "country_sheet"))
+    customs.load_countries(warehouse, raw_csv.receive(warehouse, args.sheet, "country_sheet"))
 
 
 @command("customs", "tariff", master=PATH)
 def rebuild_customs_tariff(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Rebuild the tariff dimension from its master and the traded codes."""
-    return customs.rebuild_codes(warehouse, land_csv(warehouse.spark, args.master, "tariff_master"))
+    return customs.rebuild_codes(warehouse, raw_csv.receive(warehouse, args.master, "tariff_master"))
 
 
 @command("customs", "verify")
@@ -248,15 +273,14 @@ def sync_countries(warehouse: Warehouse, args: Namespace) -> None:
 def configure_groups(warehouse: Warehouse, args: Namespace) -> None:
     """Configure product groups from a CSV file, or the standard ones."""
     spark = warehouse.spark
-    groups = land_csv(spark, args.file, "target_groups") if args.file else standard_groups(spark)
+    groups = land_csv(spark, args.file, "target_groups").whole() if args.file else standard_groups(spark)
     export_dimensions.configure_groups(warehouse, groups)
 
 
 @command("exports", "history", file=PATH)
 def load_export_history(warehouse: Warehouse, args: Namespace) -> Report:
     """Load the long history file."""
-    history = land_csv(warehouse.spark, args.file, "export_history")
-    return exports.load_history(warehouse, history, args.file)
+    return exports.load_history_file(warehouse, args.file)
 
 
 @command("exports", "monthly", **ANSWERS, month={**MONTH, "required": True})
@@ -300,6 +324,12 @@ def retry_failed(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return exports.retry_failed(warehouse, _landed(warehouse, args, "trade_responses"))
 
 
+@command("exports", "refresh", **ANSWERS, history=PATH)
+def refresh_exports(warehouse: Warehouse, args: Namespace) -> Report:
+    """Run monthly load, backfill, retry, history and clean-up in turn, or resume a stopped run."""
+    return exports.refresh(warehouse, _landed(warehouse, args, "trade_responses"), args.history)
+
+
 @command("exports", "stream", **ANSWERS, interval=INTERVAL)
 def stream_exports(warehouse: Warehouse, args: Namespace) -> None:
     """Load answers as they land."""
@@ -329,7 +359,7 @@ def export_chapters(warehouse: Warehouse, args: Namespace) -> None:
 
 @command("exports", "verify")
 def verify_exports(warehouse: Warehouse, args: Namespace) -> Report:
-    """Report the tariff's shape, the stored months, open failures and the latest loads."""
+    """Report the tariff's shape, the stored months, open failures with their tally, and the latest loads."""
     return exports.verify(warehouse)
 
 
@@ -352,6 +382,20 @@ def extract_imports(warehouse: Warehouse, args: Namespace) -> None:
     print(*output[schemas.IMPORT_ROWS].folders(), sep="\n")
 
 
+@command("requests", "record", **ANSWERS)
+def record_attempts(warehouse: Warehouse, args: Namespace) -> None:
+    """Note which of the newly landed export and import answers were good."""
+    exports.record_attempts(warehouse, _landed(warehouse, args, "trade_responses"))
+
+
+@command("requests", "list", output=PATH, kind={"choices": work_list.KINDS})
+def list_requests(warehouse: Warehouse, args: Namespace) -> None:
+    """Write what the fetcher is to ask for next as CSV, and print its folder."""
+    output = Warehouse(warehouse.spark, args.output)
+    work_list.write(warehouse, output, args.kind)
+    print(*output[schemas.WORK_LIST].folders(), sep="\n")
+
+
 @command("staff", "hire", file=PATH, start={**DAY, "required": True}, salary={"type": int})
 def hire(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Hire the people in a CSV file of source_key and emp_name."""

@@ -3,7 +3,10 @@
 They go through the session's Hadoop file systems, so any location Spark can read works.
 """
 
+import os
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -32,33 +35,51 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._fs.getContentSummary(self._hadoop_path).getLength()
-
     def names(self) -> list[str]:
         """Sorted names in the folder; none if it is missing."""
         if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path))
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The URI and modification time in milliseconds of each file below, empty ones too.
+
+        Names that Spark's readers take as hidden are left out.
+        """
+        for entry in self._fs.listStatus(self._hadoop_path):
+            uri = entry.getPath().toString()
+            if uri.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                yield from Location(self.spark, uri).files()
+            else:
+                yield uri, entry.getModificationTime()
+
     def read_text(self) -> str:
-        stream = self._fs.open(self._hadoop_path)
-        try:
+        with closing(self._fs.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create the file in one step, so nobody sees it half written. It must not exist yet."""
-        draft = self._hadoop_path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+    def sha256(self) -> str:
+        """The file's checksum. SHA-256 cannot be split, so the JVM streams it in constant memory."""
+        with closing(self._fs.open(self._hadoop_path)) as stream:
+            return getattr(self.spark._jvm, "org.apache.commons.codec.digest.DigestUtils").sha256Hex(stream)
+
+    def create(self, content: bytes) -> None:
+        """Create the file in one step, so nobody sees it half written. Of two creators, one fails.
+
+        That holds on mounted file systems, where a link cannot replace a file, and on stores such
+        as HDFS, where a rename cannot.
+        """
+        draft = Location(self.spark, f"{self.uri.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        with closing(self._fs.create(draft._hadoop_path, False)) as stream:
+            stream.write(bytearray(content))
         try:
-            stream.write(bytearray(text.encode()))
+            if self.uri.startswith("file:"):
+                os.link(draft.uri.removeprefix("file:"), self.uri.removeprefix("file:"))
+            elif self.exists() or not self._fs.rename(draft._hadoop_path, self._hadoop_path):
+                raise FileExistsError(self.path)
         finally:
-            stream.close()
-        if self.exists() or not self._fs.rename(draft, self._hadoop_path):
-            raise FileExistsError(self.path)
+            self._fs.delete(draft._hadoop_path, False)
 
 
 class OwnFolder(Location):

@@ -11,14 +11,18 @@ from quayside.functions.text import trimmed
 
 # Possessive quantifiers keep matching linear, and the stack flat, on cells of any length.
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
+_LOOSE_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
-def raw_cells(record: Column) -> Column:
-    """A record's cells with their quotes still on; null if the text is not one CSV record."""
-    cell_by_cell = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"))
+def raw_cells(record: Column, loose: bool = False) -> Column:
+    """A record's cells with their quotes still on; null if the text is not one CSV record.
+
+    If `loose`, a cell that does not start with a quote may hold some, as in `5" pipe`.
+    """
+    cell = _LOOSE_CELL if loose else _CELL
+    cell_by_cell = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({cell}),"))
     plain = F.when(~record.contains('"'), F.split(record, ","))
-    return plain.when(record.rlike(_RECORD), cell_by_cell)
+    return plain.when(record.rlike(rf"\A{cell}(?:,{cell})*+\z"), cell_by_cell)
 
 
 def has_unpaired_quote(line: Column | str) -> Column:
@@ -27,9 +31,10 @@ def has_unpaired_quote(line: Column | str) -> Column:
     return quotes % 2 == 1
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line is the start of a record that goes on in a quoted cell."""
-    return has_unpaired_quote(line) & F.concat(line, F.lit('"')).rlike(_RECORD)
+def separators(line: Column | str, *, starts_quoted: bool = False, ends_quoted: bool = False) -> Column:
+    """The commas between cells in a line of a record; null if the line cannot start and end that way."""
+    closed = F.concat(F.lit('"' * starts_quoted), line, F.lit('"' * ends_quoted))
+    return F.array_size(raw_cells(closed)) - 1
 
 
 def unquoted(cell: Column) -> Column:

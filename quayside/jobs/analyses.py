@@ -10,6 +10,7 @@ from quayside.models.export_forecast import forecast_latest_year
 from quayside.models.season_segments import season_segments
 from quayside.operators.columns import union_all
 from quayside.plans import customs_reports, export_checks, export_reports, fx_reports, price_reports
+from quayside.scratch import frees_scratch
 from quayside.warehouse import TableSpec, Warehouse
 from quayside.warehouse.schemas import (
     CURRENCIES,
@@ -60,6 +61,7 @@ BY_NAME: dict[str, tuple[Callable[..., DataFrame], list[TableSpec]]] = {
 }
 
 
+@frees_scratch
 def run(warehouse: Warehouse, name: str) -> DataFrame:
     """The analysis of that name over the stored tables."""
     analysis, inputs = BY_NAME[name]

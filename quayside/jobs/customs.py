@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from quayside.concurrency import run_together
 from quayside.functions.dates import names_buddhist_year
 from quayside.jobs import Report
-from quayside.operators.columns import conform, union_all
+from quayside.operators.columns import union_all
 from quayside.operators.merge import absent_from
 from quayside.plans import countries, customs_dimensions, customs_loads, customs_reports, quality
-from quayside.plans.customs_catalog import FILE, csv_deliveries
+from quayside.plans.customs_catalog import FILE, csv_deliveries, data_files
 from quayside.plans.customs_lines import NOT_STATED, is_valid, parse_lines
-from quayside.scratch import materialize
-from quayside.sources.customs_folder import land_folder
+from quayside.scratch import frees_scratch, materialize
+from quayside.sources.customs_folder import Downloads
 from quayside.warehouse import Warehouse
 from quayside.warehouse.audit import latest_entries
 from quayside.warehouse.schemas import (
@@ -34,27 +34,41 @@ from quayside.warehouse.tables import utc_now
 ROLLING_YEARS = 2
 
 _DELIVERY = [*customs_loads.CONTENT, "landed_at"]
+_SYNC_REPORT = ["file_id", *FILE, "outcome", "rows_loaded", "rows_replaced"]
 
 
-def land(warehouse: Warehouse, raw_folder: str, wanted: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """The deliveries and lines of a folder of downloads, numbered on from the logged ones."""
-    (last_file_id,) = warehouse[CUSTOMS_LOG].read().agg(F.max("file_id")).first()
-    return land_folder(warehouse.spark, raw_folder, last_file_id or 0, wanted)
-
-
+@frees_scratch
 def ingest_folder(warehouse: Warehouse, raw_folder: str) -> DataFrame:
-    """`ingest` from a folder of downloads."""
-    return ingest(warehouse, *land(warehouse, raw_folder))
+    """`ingest` from a folder of downloads. All are hashed in one scan; only new content is read again."""
+    downloads, log = _downloads(warehouse, raw_folder), warehouse[CUSTOMS_LOG].read()
+    files = downloads.hashed(data_files(downloads.files))
+    fresh = absent_from(data_files(files), log, _DELIVERY)
+    if fresh.isEmpty():
+        return delivery_log(warehouse)
+    unseen = absent_from(fresh, customs_loads.loaded(log), customs_loads.CONTENT)
+    return ingest(warehouse, *downloads.landed(files, unseen))
 
 
+@frees_scratch
 def sync_folder(
     warehouse: Warehouse, raw_folder: str, current_year: int, rolling_years: int = ROLLING_YEARS
 ) -> DataFrame:
-    """`sync_restatements` from a folder of downloads; files outside the window are not read."""
-    files, lines = land(warehouse, raw_folder, _in_window(current_year, rolling_years))
-    return sync_restatements(warehouse, files, lines, current_year, rolling_years)
-
+    """`sync_restatements` from a folder of downloads.
 
+    Files outside the window are not opened, and unchanged ones are only hashed.
+    """
+    downloads, in_window = _downloads(warehouse, raw_folder), _in_window(current_year, rolling_years)
+    files = downloads.hashed(data_files(downloads.files).where(in_window))
+    compared = customs_loads.with_last_loaded(data_files(files).where(in_window), warehouse[CUSTOMS_LOG].read())
+    changed = compared.where(~F.col("is_unchanged"))
+    if changed.isEmpty():
+        nothing = dict.fromkeys(("rows_loaded", "rows_replaced"), F.lit(0).cast("long"))
+        outcome = F.when(in_window, "UP_TO_DATE").otherwise("OUT_OF_WINDOW")
+        return data_files(files).withColumns({"outcome": outcome, **nothing}).select(_SYNC_REPORT)
+    return sync_restatements(warehouse, *downloads.landed(files, changed), current_year, rolling_years)
+
+
+@frees_scratch
 def ingest(warehouse: Warehouse, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Load all deliveries that are not logged yet, and return the `delivery_log`.
 
@@ -80,6 +94,7 @@ def ingest(warehouse: Warehouse, files: DataFrame, lines: DataFrame) -> DataFram
     return delivery_log(warehouse)
 
 
+@frees_scratch
 def sync_restatements(
     warehouse: Warehouse,
     files: DataFrame,
@@ -114,7 +129,7 @@ def sync_restatements(
     ignored = deliveries.where(~in_window).withColumn("outcome", F.lit("OUT_OF_WINDOW"))
     return (
         union_all([judged.join(replaced, "file_id", "left"), ignored])
-        .select("file_id", *FILE, "outcome", "rows_loaded", "rows_replaced")
+        .select(_SYNC_REPORT)
         .fillna(0)
     )
 
@@ -154,6 +169,7 @@ def load_countries(warehouse: Warehouse, sheet: DataFrame) -> None:
     warehouse[CUSTOMS_COUNTRIES].upsert(countries.master_countries(sheet))
 
 
+@frees_scratch
 def rebuild_codes(warehouse: Warehouse, master: DataFrame) -> DataFrame:
     """Replace the tariff dimension by the master plus all traded codes.
 
@@ -203,6 +219,12 @@ def status(warehouse: Warehouse) -> Report:
     }
 
 
+def _downloads(warehouse: Warehouse, raw_folder: str) -> Downloads:
+    """The files of a folder, numbered on from the logged ones."""
+    (last_file_id,) = warehouse[CUSTOMS_LOG].read().agg(F.max("file_id")).first()
+    return Downloads(warehouse.spark, raw_folder, last_file_id or 0)
+
+
 def _in_window(current_year: int, rolling_years: int) -> Column:
     return names_buddhist_year("resource_name", range(current_year - rolling_years, current_year + 2))
 
@@ -223,7 +245,7 @@ def _store(warehouse: Warehouse, judged: DataFrame, parsed: DataFrame) -> None:
         *(partial(_replace_months, warehouse, name, owners, parsed) for name in breakdowns),
         lambda: warehouse[CONTROL_TOTALS].upsert(owners),
         partial(keep_rejected, warehouse, new_content, f"log-{log.version()}"),
-        lambda: log.append(judged.withColumn("ingested_at", utc_now())),
+        lambda: log.append(judged.withColumns({"hash_kind": F.lit(customs_loads.HASH_KIND), "ingested_at": utc_now()})),
     )
 
 
@@ -232,9 +254,4 @@ def _replace_months(
 ) -> None:
     months = owners.where(F.col("breakdown") == breakdown)
     lines = customs_loads.owned_lines(parsed.where(F.col("breakdown") == breakdown), months)
-
-    def restate(stored: DataFrame) -> DataFrame:
-        kept = stored.join(months, ["trade_type", "period_date"], "left_anti")
-        return kept.unionByName(conform(lines, stored.schema))
-
-    warehouse[TRADE_BY[breakdown]].rewrite(months, restate)
+    warehouse[TRADE_BY[breakdown]].rewrite(months, lambda _: lines)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.concurrency import run_together
 from quayside.operators.merge import STAMPS
 from quayside.plans import countries, tariff
-from quayside.scratch import materialize
+from quayside.scratch import frees_scratch, materialize
 from quayside.sources.raw_files import read_typed_csv
 from quayside.warehouse import Warehouse
 from quayside.warehouse.audit import Audit
@@ -22,6 +22,7 @@ from quayside.warehouse.schemas import (
 )
 
 
+@frees_scratch
 def build_tariff(warehouse: Warehouse, revisions: DataFrame) -> None:
     """Consolidate the tariff revisions into the master CSV and the tariff dimensions."""
     audit = Audit(warehouse[EXPORT_LOG], "tariff_master")
@@ -36,10 +37,12 @@ def build_tariff(warehouse: Warehouse, revisions: DataFrame) -> None:
     audit.record(_row_count(master), file_or_source="tariff_revisions")
 
 
+@frees_scratch
 def load_tariff_csv(warehouse: Warehouse, path: str) -> None:
-    """Upsert the tariff dimension from an existing master CSV instead of building it anew."""
+    """Upsert the tariff dimensions from an existing master CSV instead of building them anew."""
     audit = Audit(warehouse[EXPORT_LOG], "tariff_master")
-    master = tariff.with_full_codes(read_typed_csv(warehouse.spark, path, TARIFF_MASTER_CSV.columns))
+    master = materialize(tariff.with_full_codes(read_typed_csv(warehouse.spark, path, TARIFF_MASTER_CSV.columns)))
+    warehouse[TARIFF_LEVELS].upsert(tariff.upper_levels(master), keep_known=True)
     warehouse[TARIFF_CODES].upsert(master)
     audit.record(_row_count(master), file_or_source=path)
 

@@ -2,21 +2,25 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.concurrency import run_together
 from quayside.functions.dates import month_of
+from quayside.functions.numbers import or_zero
 from quayside.jobs import Report
 from quayside.jobs.export_dimensions import add_answered_countries, add_late_codes
-from quayside.operators.attempts import ANSWER_ROW_ORDER, has_failed, without_answer
+from quayside.jobs.raw_csv import set_aside
+from quayside.operators.attempts import ANSWER_ROW_ORDER, has_failed, settle, without_answer
 from quayside.operators.columns import union_all
 from quayside.operators.integrity import load_extent
 from quayside.plans import export_reports, exports, tariff, trade_answers
-from quayside.plans.trade_answers import MEASURES, REQUEST
-from quayside.scratch import materialize
+from quayside.plans.trade_answers import EXPORT_RUNS, MEASURES, REQUEST
+from quayside.scratch import frees_scratch, materialize
 from quayside.sources.csv_files import write_csv
+from quayside.sources.raw_files import land_csv
 from quayside.warehouse import Warehouse
 from quayside.warehouse.audit import Audit, latest_entries, load_status, record_failures
 from quayside.warehouse.schemas import (
@@ -25,40 +29,73 @@ from quayside.warehouse.schemas import (
     EXPORT_LOG,
     FAILED_EXPORT_REQUESTS,
     FOOD_EXPORTS,
+    REFRESH_STEPS,
     TARGET_GROUPS,
     TARIFF_CODES,
+    TRADE_ATTEMPTS,
 )
+from quayside.warehouse.tables import utc_now
 
 _NO_TRADE = dict.fromkeys(MEASURES, 0)
-# A new fact has 0 for the measures that its answer lacks, and an older answer never replaces a newer one.
-ANSWER_MERGE = {"defaults": _NO_TRADE, "version": ANSWER_ROW_ORDER}
 
 
+def merge_answers(warehouse: Warehouse, facts: DataFrame, load: str) -> None:
+    """Upsert facts from answers, noting the kind of `load`. A new fact has 0 for what its answer lacks.
+
+    Within one kind of load an older answer never replaces a newer one. Kinds write different
+    columns, so between them the later load wins whatever the fetch times.
+    """
+    marked = facts.withColumn("last_load", F.lit(load))
+    warehouse[FOOD_EXPORTS].upsert(marked, defaults=_NO_TRADE, version=ANSWER_ROW_ORDER, version_scope="last_load")
+
+
+@frees_scratch
 def load_history(
-    warehouse: Warehouse, history: DataFrame, source: str = "export_history"
+    warehouse: Warehouse, history: DataFrame, source: str = "export_history", rejected_lines: int = 0
 ) -> Report:
-    """Merge the monthly measures of the long history file; year-to-date figures stay."""
+    """Merge the monthly measures of the long history; year-to-date figures stay.
+
+    The load is `PARTIAL` if lines were rejected, or sums were too large to store.
+    """
     audit = Audit(warehouse[EXPORT_LOG], "history_load")
-    facts = materialize(exports.history_facts(history))
+    facts = materialize(exports.history_facts(history)).withColumn("last_load", F.lit("history"))
     late_codes, _ = run_together(
         warehouse.spark,
         lambda: add_late_codes(warehouse, facts),
         lambda: warehouse[FOOD_EXPORTS].upsert(without_answer(facts), defaults=_NO_TRADE),
     )
-    audit.record(facts.agg(*load_extent("export_date")), file_or_source=source)
+    audit.record(
+        facts.agg(*load_extent("export_date"), or_zero(F.sum("overflowed_sums")).alias("overflowed_sums")),
+        file_or_source=source,
+        rejected_lines=rejected_lines,
+        status=load_status(F.col("overflowed_sums") + rejected_lines),
+    )
     years = export_reports.yearly_summary(warehouse[FOOD_EXPORTS].read())
     return {"added codes": late_codes, "years": years}
 
 
+@frees_scratch
+def load_history_file(warehouse: Warehouse, path: str) -> Report:
+    """`load_history` from the long CSV file."""
+    file = land_csv(warehouse.spark, path, "export_history")
+    return load_history(warehouse, file.rows, path, set_aside(warehouse, file))
+
+
+@frees_scratch
 def load_monthly(
     warehouse: Warehouse, responses: DataFrame, month: date | None = None
 ) -> DataFrame:
     """Load the monthly answers for the target codes, of one `month` or all, and score the result."""
-    targets = _target_codes(warehouse)
+    targets = materialize(target_codes(warehouse))
     outcomes = _load_months(warehouse, responses, targets, month)
     return exports.scorecard(outcomes, targets, _stored_in(warehouse, outcomes))
 
 
+def target_codes(warehouse: Warehouse) -> DataFrame:
+    """The codes that the monthly load asks for, by the stored tariff and groups."""
+    return tariff.target_codes(warehouse[TARIFF_CODES].read(), warehouse[TARGET_GROUPS].read())
+
+
 def next_month(warehouse: Warehouse) -> date:
     """The month after the latest stored one."""
     following = F.add_months(month_of(F.max("export_date")), 1)
@@ -66,12 +103,16 @@ def next_month(warehouse: Warehouse) -> date:
     return month or exports.FIRST_MONTHLY_LOAD
 
 
+@frees_scratch
 def catch_up(warehouse: Warehouse, responses: DataFrame) -> Report:
     """Load month after month until one brings no fact.
 
-    It takes no period and keeps no state of its own, so a scheduler can simply call it again.
+    It takes no period and keeps no state of its own, so a scheduler can simply call it again. A
+    month that a stopped run stored but did not log is finished first.
     """
-    targets = _target_codes(warehouse)
+    targets = materialize(target_codes(warehouse))
+    if unlogged := _unlogged_month(warehouse):
+        _load_months(warehouse, responses, targets, unlogged)
     runs = []
     while True:
         outcome = _load_months(warehouse, responses, targets, next_month(warehouse))
@@ -92,17 +133,19 @@ def catch_up(warehouse: Warehouse, responses: DataFrame) -> Report:
     return {"runs": union_all(runs), "months": months}
 
 
+@frees_scratch
 def backfill(
     warehouse: Warehouse,
     responses: DataFrame,
     years: Sequence[int] = (),
     months: Sequence[int] = (),
     chapters: Iterable[int | str] = tariff.FOOD_CHAPTERS,
+    resume: bool = True,
 ) -> None:
     """Load backfill answers with their year-to-date figures; no `years` or `months` means all.
 
-    A request counts as completed once its facts are stored. A restart then reads only those of its
-    answers that have landed since.
+    A request counts as completed once its facts are stored and logged. With `resume`, only those
+    of its answers are then read that have landed since.
     """
     audit = Audit(warehouse[EXPORT_LOG], "backfill")
     wanted = trade_answers.of_runs(responses, "backfill")
@@ -111,37 +154,78 @@ def backfill(
             wanted = wanted.where(part("period_date").isin(*values))
     codes = tariff.in_chapters(warehouse[TARIFF_CODES].read(), chapters)
     completed = warehouse[COMPLETED_EXPORT_REQUESTS].read()
-    last_read = F.col("last_response_id")
-    unread = (
-        exports.backfill_scope(wanted, codes)
-        .join(completed, REQUEST, "left")
-        .where(last_read.isNull() | (F.col("response_id") > last_read))
-    )
-    answers = materialize(trade_answers.judge(unread))
+    wanted = exports.backfill_scope(wanted, codes)
+    if resume:
+        is_unread = F.coalesce(F.col("response_id") > F.col("last_response_id"), F.lit(True))
+        wanted = wanted.join(completed, REQUEST, "left").where(is_unread)
+    answers = materialize(trade_answers.judge(wanted))
     rows, settled = run_together(
         warehouse.spark,
         lambda: materialize(trade_answers.answer_rows(answers)),
         lambda: materialize(exports.newly_settled(answers, completed)),
     )
-    _store_full_answers(warehouse, audit, rows, settled)
+    _store_full_answers(warehouse, audit, "backfill", rows, settled, settled)
 
 
+@frees_scratch
 def retry_failed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Load what retries recovered, keep only what still fails on file, and report each request."""
+    """Load what retries recovered, keep only what still fails on file, and report each request.
+
+    Requests are settled from the stored attempts, so only new answers and due retries are parsed.
+    """
     audit = Audit(warehouse[EXPORT_LOG], "retry")
-    judged = trade_answers.judge(trade_answers.of_runs(responses, *trade_answers.EXPORT_RUNS))
-    due = materialize(exports.due_retries(judged))
-    retries = trade_answers.of_runs(judged, "retry").join(due, REQUEST, "left_semi")
+    record_attempts(warehouse, trade_answers.of_runs(responses, *EXPORT_RUNS))
+    attempts = trade_answers.of_runs(warehouse[TRADE_ATTEMPTS].read(), *EXPORT_RUNS)
+    due = materialize(exports.due_retries(attempts))
+    retries = trade_answers.judge(trade_answers.of_runs(responses, "retry").join(due, REQUEST, "left_semi"))
     rows, before = run_together(
         warehouse.spark,
         lambda: materialize(trade_answers.answer_rows(retries)),
         lambda: _stored_in(warehouse, due),
     )
     status = F.when(F.col("outcome") == "RESOLVED", "RECOVERED").otherwise("FAILED")
-    _store_full_answers(warehouse, audit, rows, due.withColumn("status", status))
+    _store_full_answers(warehouse, audit, "retry", rows, due.withColumn("status", status), settle(attempts, REQUEST))
     return exports.retry_report(due, exports.full_facts(rows), before)
 
 
+@frees_scratch
+def record_attempts(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Store whether each export or import answer was good. Those already on record are not parsed."""
+    attempts = warehouse[TRADE_ATTEMPTS]
+    if attempts.folders():
+        new_ids = materialize(responses.select("response_id").join(attempts.read(), "response_id", "left_anti"))
+        # Ids rise as answers land, so this bound lets the scan skip the files of earlier runs.
+        (lowest,) = new_ids.agg(F.min("response_id")).first()
+        responses = responses.where(F.col("response_id") >= lowest).join(new_ids, "response_id", "left_semi")
+    attempts.append(trade_answers.judge(responses))
+
+
+@frees_scratch
+def refresh(warehouse: Warehouse, responses: DataFrame, history: DataFrame | str) -> Report:
+    """The whole operating procedure: monthly load, backfill, retry, history, clean-up, verification.
+
+    `history` is landed rows or the path of the CSV file. A later step wins over an earlier one.
+    Finished steps are noted in the warehouse, so that after a stop the next call takes up the
+    unfinished run at the step where it stopped, and otherwise starts a new one.
+    """
+    steps = {
+        "monthly": partial(load_monthly, warehouse, responses),
+        # The monthly load may just have overwritten what a completed request brought.
+        "backfill": partial(backfill, warehouse, responses, resume=False),
+        "retry": partial(retry_failed, warehouse, responses),
+        "history": partial(load_history_file if isinstance(history, str) else load_history, warehouse, history),
+        "clean_up": partial(delete_zero_facts, warehouse),
+    }
+    journal = warehouse[REFRESH_STEPS]
+    finished = journal.read().count()
+    for step_no, name in enumerate(list(steps)[finished % len(steps) :], finished + 1):
+        steps[name]()
+        entry = {"step_no": F.lit(step_no), "step": F.lit(name), "finished_at": utc_now()}
+        journal.append(warehouse.spark.range(1, numPartitions=1).withColumns(entry))
+    return verify(warehouse)
+
+
+@frees_scratch
 def delete_zero_facts(warehouse: Warehouse) -> Report:
     """Delete the facts that record no trade, and compact the partitions that held any."""
     audit = Audit(warehouse[EXPORT_LOG], "zero_cleanup")
@@ -169,28 +253,38 @@ def export_chapters(
 
 
 def write_dataset(dataset: DataFrame, path: str) -> None:
-    """Write a chapter dataset into a new folder, sorted across its parts."""
-    write_csv(dataset.orderBy(exports.KEY).withColumnRenamed("export_date", "Date"), path)
+    """Write a chapter dataset into a new folder; its parts keep the order."""
+    write_csv(dataset.withColumnRenamed("export_date", "Date"), path)
 
 
 def verify(warehouse: Warehouse) -> Report:
-    """The shape of the tariff, the stored months, open failures and the latest loads."""
+    """The shape of the tariff, the stored months, open failures with their tally, and the latest loads."""
     codes, facts = warehouse[TARIFF_CODES].read(), warehouse[FOOD_EXPORTS].read()
+    failures = warehouse[FAILED_EXPORT_REQUESTS].read()
     return {
         "summary": export_reports.verification(facts, codes),
         "hierarchy preview": tariff.hierarchy_preview(codes),
         "months": export_reports.monthly_breakdown(facts),
-        "open failures": warehouse[FAILED_EXPORT_REQUESTS].read(),
+        "open failures": failures,
+        "failure total": failures.agg(F.count("*").alias("failures")),
+        "failure tally": trade_answers.failure_tally(failures.withColumn("is_good", F.lit(False))),
         "latest loads": latest_entries(warehouse[EXPORT_LOG]),
     }
 
 
-def _target_codes(warehouse: Warehouse) -> DataFrame:
-    return materialize(
-        tariff.target_codes(warehouse[TARIFF_CODES].read(), warehouse[TARGET_GROUPS].read())
-    )
+def _unlogged_month(warehouse: Warehouse) -> date | None:
+    """The latest stored month, if a monthly load delivered it after its last log row."""
+    facts = warehouse[FOOD_EXPORTS].read_last_period().where(F.col("last_load") == "monthly")
+    month, loaded_at = facts.agg(F.max("export_date"), F.max("loaded_at")).first()
+    if not month:
+        return None
+    is_its_entry = (F.col("dataset_name") == "monthly_load") & (F.col("period_start") == month)
+    logged = warehouse[EXPORT_LOG].read().where(is_its_entry)
+    (logged_at,) = logged.agg(F.max("ingested_at")).first()
+    return None if logged_at and logged_at >= loaded_at else month
 
 
+@frees_scratch
 def _load_months(
     warehouse: Warehouse, responses: DataFrame, targets: DataFrame, month: date | None
 ) -> DataFrame:
@@ -200,31 +294,38 @@ def _load_months(
         wanted = wanted.where(F.col("period_date") == month)
         months = warehouse.spark.range(1, numPartitions=1).select(F.lit(month).alias("period_date"))
     settled, facts = exports.monthly_load(wanted, targets)
+    completed = warehouse[COMPLETED_EXPORT_REQUESTS].read_periods(months)
     outcomes, *_ = run_together(
         warehouse.spark,
         lambda: materialize(exports.monthly_outcomes(months, settled, facts)),
         # Failures come first: once the facts are stored, catching up moves on to the next month.
-        lambda: record_failures(warehouse[FAILED_EXPORT_REQUESTS], settled),
-        lambda: warehouse[FOOD_EXPORTS].upsert(facts, **ANSWER_MERGE),
+        lambda: record_failures(warehouse[FAILED_EXPORT_REQUESTS], exports.without_relapses(settled, completed)),
+        lambda: merge_answers(warehouse, facts, "monthly"),
     )
     _record_months(audit, outcomes.where(F.col("status") != "NOT_PUBLISHED"))
     return outcomes
 
 
 def _store_full_answers(
-    warehouse: Warehouse, audit: Audit, rows: DataFrame, settled: DataFrame
+    warehouse: Warehouse, audit: Audit, load: str, rows: DataFrame, settled: DataFrame, known: DataFrame
 ) -> None:
-    """Commit countries, then facts, and only then what became of the `settled` requests."""
+    """Commit countries, facts, failures and log, and only then complete the `settled` requests.
+
+    `known` are all requests whose place on the failure file is decided.
+    """
     facts = exports.full_facts(rows)
     outcomes, *_ = run_together(
         warehouse.spark,
         lambda: materialize(exports.monthly_outcomes(settled, settled, facts)),
         lambda: add_answered_countries(warehouse, rows),
-        lambda: warehouse[FOOD_EXPORTS].upsert(facts, **ANSWER_MERGE),
-        lambda: record_failures(warehouse[FAILED_EXPORT_REQUESTS], settled),
+        lambda: merge_answers(warehouse, facts, load),
+        lambda: record_failures(warehouse[FAILED_EXPORT_REQUESTS], known),
+    )
+    run_together(
+        warehouse.spark,
+        lambda: _record_months(audit, outcomes),
         lambda: warehouse[COMPLETED_EXPORT_REQUESTS].upsert(settled.where(~has_failed())),
     )
-    _record_months(audit, outcomes)
 
 
 def _stored_in(warehouse: Warehouse, requests: DataFrame) -> DataFrame:

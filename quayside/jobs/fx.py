@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.concurrency import run_together
+from quayside.filesystem import Location
 from quayside.jobs import Report
-from quayside.operators.digests import landed_digest
+from quayside.jobs.raw_csv import set_aside
+from quayside.operators.digests import landed_digests
 from quayside.plans import fx, fx_reports
-from quayside.scratch import materialize
-from quayside.sources.csv_files import sha256_of_file
+from quayside.scratch import frees_scratch, materialize
 from quayside.sources.raw_files import land_csv
 from quayside.warehouse import Warehouse
 from quayside.warehouse.audit import Audit
@@ -23,7 +24,8 @@ def load_currencies(warehouse: Warehouse, lines: DataFrame) -> None:
     warehouse[CURRENCIES].upsert(fx.currency_dim(lines))
 
 
-def load_history(warehouse: Warehouse, lines: DataFrame, source: str = "fx_lines") -> None:
+@frees_scratch
+def load_history(warehouse: Warehouse, lines: DataFrame, source: str = "fx_lines", rejected_lines: int = 0) -> None:
     """Load the long history file and the wide recent file."""
     audit = Audit(warehouse[FX_LOG], "history_load")
     warehouse.create(FX)
@@ -32,17 +34,21 @@ def load_history(warehouse: Warehouse, lines: DataFrame, source: str = "fx_lines
         lambda: load_currencies(warehouse, lines),
         lambda: load_facts(warehouse[RATES], fx.history_rates(lines)),
     )
-    audit.record(file_or_source=source, **extent)
+    audit.record(file_or_source=source, rejected_lines=rejected_lines, **extent)
 
 
+@frees_scratch
 def load_history_files(warehouse: Warehouse, history: str, recent: str) -> None:
     """`load_history` from the two CSV files. If one is missing, nothing is written."""
-    long_lines = land_csv(warehouse.spark, history, "fx_lines", "history")
-    wide_lines = land_csv(warehouse.spark, recent, "fx_lines", "recent")
-    load_history(warehouse, long_lines.unionByName(wide_lines), source=history)
+    long = land_csv(warehouse.spark, history, "fx_lines", "history")
+    wide = land_csv(warehouse.spark, recent, "fx_lines", "recent")
+    load_history(warehouse, long.rows.unionByName(wide.rows), history, set_aside(warehouse, long, wide))
 
 
-def load_monthly(warehouse: Warehouse, lines: DataFrame, file_hash: str | None = None) -> Report:
+@frees_scratch
+def load_monthly(
+    warehouse: Warehouse, lines: DataFrame, file_hash: str | None = None, rejected_lines: int = 0
+) -> Report:
     """Upsert the rates of known currencies from monthly files, and log each file.
 
     Without a `file_hash`, each file is logged with a SHA-256 digest of its lines.
@@ -54,21 +60,21 @@ def load_monthly(warehouse: Warehouse, lines: DataFrame, file_hash: str | None =
     if file_hash:
         files = files.withColumn("file_hash", F.lit(file_hash))
     else:
-        digests = monthly.groupBy("file_name").agg(landed_digest(monthly))
-        files = files.join(digests, "file_name")
+        files = files.join(landed_digests(monthly, ["file_name"]), "file_name")
     accounted, _ = run_together(
         warehouse.spark,
         lambda: materialize(files),
         lambda: warehouse[RATES].upsert(fx.accepted_rates(judged)),
     )
-    audit.record(accounted, file_or_source=F.col("file_name"))
+    audit.record(accounted, file_or_source=F.col("file_name"), rejected_lines=rejected_lines)
     return {"files": accounted, "unknown currencies": fx.unknown_currencies(judged)}
 
 
+@frees_scratch
 def load_monthly_file(warehouse: Warehouse, path: str) -> Report:
     """`load_monthly` from one wide CSV file."""
-    lines = land_csv(warehouse.spark, path, "fx_lines", "monthly")
-    return load_monthly(warehouse, lines, sha256_of_file(warehouse.spark, path))
+    file = land_csv(warehouse.spark, path, "fx_lines", "monthly")
+    return load_monthly(warehouse, file.rows, Location(warehouse.spark, path).sha256(), set_aside(warehouse, file))
 
 
 def verify(warehouse: Warehouse) -> Report:

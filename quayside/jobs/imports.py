@@ -9,9 +9,10 @@ from quayside.concurrency import run_together
 from quayside.operators.attempts import has_failed, settle
 from quayside.plans import imports, tariff, trade_answers
 from quayside.plans.trade_answers import REQUEST
-from quayside.scratch import materialize
+from quayside.scratch import frees_scratch, materialize
 from quayside.sources.raw_files import read_typed_csv
 from quayside.warehouse import Warehouse
+from quayside.warehouse.audit import record_failures
 from quayside.warehouse.schemas import (
     COMPLETED_IMPORT_REQUESTS,
     COUNTRY_MASTER_CSV,
@@ -21,6 +22,7 @@ from quayside.warehouse.schemas import (
 )
 
 
+@frees_scratch
 def extract(
     output: Warehouse,
     responses: DataFrame,
@@ -43,7 +45,7 @@ def extract(
     run_together(
         output.spark,
         lambda: output[IMPORT_ROWS].append(imports.flat_rows(answers, partners, codes), batch),
-        lambda: output[FAILED_IMPORT_REQUESTS].replace(settled.where(has_failed())),
+        lambda: record_failures(output[FAILED_IMPORT_REQUESTS], settled),
         lambda: completed.append(settled.where(~has_failed())),
     )
 

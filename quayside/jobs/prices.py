@@ -1,19 +1,22 @@
 """Jobs of the consumer-price mart."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.concurrency import run_together
+from quayside.filesystem import Location
+from quayside.functions.dates import month_of
 from quayside.jobs import Report
-from quayside.operators.attempts import ANSWER_ROW_ORDER, has_failed, without_answer
-from quayside.operators.columns import conform
-from quayside.operators.digests import landed_digest
+from quayside.jobs.raw_csv import set_aside
+from quayside.operators.attempts import ANSWER_ROW_ORDER, has_failed, with_unread_answers, without_answer
+from quayside.operators.columns import conform, union_all
+from quayside.operators.digests import landed_digests
 from quayside.plans import price_answers, price_reports, prices
 from quayside.plans.price_answers import REQUEST
-from quayside.scratch import materialize
-from quayside.sources.csv_files import sha256_of_file
+from quayside.scratch import frees_scratch, materialize
 from quayside.sources.raw_files import land_csv
 from quayside.warehouse import Warehouse
 from quayside.warehouse.audit import Audit, latest_entries, load_status, record_failures
@@ -25,6 +28,7 @@ from quayside.warehouse.schemas import (
     FINISHED_PRICE_REQUESTS,
     PORTAL_MAP,
     PRICE_LOG,
+    PRICE_SNAPSHOTS,
     PRICES,
     PRODUCTS,
 )
@@ -35,36 +39,28 @@ def load_products(warehouse: Warehouse, lines: DataFrame) -> None:
     warehouse[PRODUCTS].upsert(prices.product_dim(lines), keep_known=True)
 
 
-def load_history(
-    warehouse: Warehouse,
-    lines: DataFrame,
-    source: str = "price_lines",
-    file_hash: str | None = None,
-) -> None:
-    """Load the product master and the daily price history.
-
-    Without a `file_hash`, the history is logged with a SHA-256 digest of its lines.
-    """
-    audit = Audit(warehouse[PRICE_LOG], "history_load")
-    warehouse.create(PRICES)
-    history = lines.where(F.col("file_kind") == "history")
-    _, extent, digest = run_together(
-        warehouse.spark,
-        lambda: load_products(warehouse, lines),
-        lambda: load_facts(warehouse[DAILY_PRICES], without_answer(prices.history_prices(lines))),
-        lambda: file_hash or history.agg(landed_digest(history)).first()[0],
-    )
-    audit.record(file_or_source=source, file_hash=digest, **extent)
+@frees_scratch
+def load_history(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Load the landed product master and daily price history, logged with a digest of the history's lines."""
+    digest = landed_digests(lines.where(F.col("file_kind") == "history"), [])
+    _load_history(warehouse, lines, lambda: digest.first().file_hash, file_or_source="price_lines")
 
 
+@frees_scratch
 def load_history_files(warehouse: Warehouse, history: str, master: str | None = None) -> None:
-    """`load_history` from the history CSV file and, if there is one, the master file."""
-    lines = land_csv(warehouse.spark, history, "price_lines", "history")
-    if master:
-        lines = lines.unionByName(land_csv(warehouse.spark, master, "price_lines", "master"))
-    load_history(warehouse, lines, history, sha256_of_file(warehouse.spark, history))
+    """Load the history CSV file and, if there is one, the master file, logged with the history's SHA-256."""
+    paths = {"history": history, "master": master}
+    files = [land_csv(warehouse.spark, path, "price_lines", kind) for kind, path in paths.items() if path]
+    _load_history(
+        warehouse,
+        union_all(file.rows for file in files),
+        Location(warehouse.spark, history).sha256,
+        file_or_source=history,
+        rejected_lines=set_aside(warehouse, *files),
+    )
 
 
+@frees_scratch
 def build_portal_map(warehouse: Warehouse, responses: DataFrame) -> None:
     """Write the catalogue's product map as JSON."""
     warehouse[PORTAL_MAP].replace(price_answers.portal_map(responses))
@@ -86,41 +82,46 @@ def plan_requests(
     )
 
 
+@frees_scratch
 def sync_answers(
     warehouse: Warehouse,
     responses: DataFrame,
     period: tuple[date, date] | None = None,
     products: DataFrame | None = None,
 ) -> None:
-    """Load the last good answer to each request within `period`.
+    """Load the last good answer to each request within `period`. Each body is read once.
 
-    Answers that an earlier run finished are not parsed again, unless their product is among
-    `products`, which may be a list or the failure file and then limits the run.
+    A request that an earlier run finished is skipped unless it has a new answer, or its product is
+    among `products`, which may be a list or the failure file and then limits the run.
     """
     audit = Audit(warehouse[PRICE_LOG], "monthly_sync")
     finished = warehouse[FINISHED_PRICE_REQUESTS]
-    judged = price_answers.judge(_within(responses, period))
-    if products is not None:
-        judged = judged.join(products, "product_id", "left_semi")
-    status = materialize(price_answers.fetch_status(judged))
-    due = status.where(~has_failed())
+    answers = _within(responses, period).withColumn("product_id", F.col("subject_id"))
     if products is None:
-        due = due.join(finished.read(), [*REQUEST, "response_id"], "left_anti")
+        answers = with_unread_answers(answers, finished.read(), REQUEST)
+    else:
+        answers = answers.join(products, "product_id", "left_semi")
+    judged = materialize(price_answers.judge(answers))
+    status = materialize(price_answers.fetch_status(judged, F.max("response_id").alias("last_response_id")))
+    due = status.where(~has_failed())
     fetched = materialize(price_answers.fetched_rows(judged.join(due, "response_id", "left_semi")))
-    facts = price_answers.daily_prices(fetched)
 
-    def add_to_snapshot(stored: DataFrame) -> DataFrame:
-        return stored.union(conform(fetched, stored.schema)).distinct()
+    def with_new_answers(stored: DataFrame) -> DataFrame:
+        requests = due.withColumnRenamed("product_id", "requested_id")
+        others = stored.join(requests, ["requested_id", "from_date", "to_date"], "left_anti")
+        return others.union(conform(fetched, stored.schema))
 
+    of_due_months = with_new_answers(warehouse[FETCHED_PRICES].read_periods(due))
     extent, failures, *_ = run_together(
         warehouse.spark,
-        lambda: load_facts(warehouse[DAILY_PRICES], facts, version=ANSWER_ROW_ORDER),
+        lambda: load_facts(warehouse[DAILY_PRICES], price_answers.daily_prices(fetched), version=ANSWER_ROW_ORDER),
         lambda: status.where(has_failed()).count(),
-        lambda: warehouse[FETCHED_PRICES].rewrite(fetched, add_to_snapshot),
+        lambda: warehouse[FETCHED_PRICES].rewrite(due, with_new_answers),
+        lambda: _replace_snapshots(warehouse, due, of_due_months),
         lambda: record_failures(warehouse[FAILED_PRICE_REQUESTS], status),
         lambda: finished.upsert(due),
     )
-    audit.record(file_or_source="price_responses", status=load_status(F.lit(failures)), **extent)
+    audit.record(file_or_source="price_responses", status=load_status(failures), **extent)
 
 
 def verify(warehouse: Warehouse) -> Report:
@@ -142,6 +143,25 @@ def status(warehouse: Warehouse) -> Report:
     }
 
 
+def _load_history(warehouse: Warehouse, lines: DataFrame, checksum: Callable[[], str], **logged: str | int) -> None:
+    audit = Audit(warehouse[PRICE_LOG], "history_load")
+    warehouse.create(PRICES)
+    _, extent, file_hash = run_together(
+        warehouse.spark,
+        lambda: load_products(warehouse, lines),
+        lambda: load_facts(warehouse[DAILY_PRICES], without_answer(prices.history_prices(lines))),
+        checksum,
+    )
+    audit.record(file_hash=file_hash, **extent, **logged)
+
+
+def _replace_snapshots(warehouse: Warehouse, requests: DataFrame, fetched: DataFrame) -> None:
+    """Make `fetched` the CSV snapshots of the months of the `requests`."""
+    rows = price_answers.snapshot_rows(fetched, warehouse[PORTAL_MAP].read())
+    headed = rows.withColumnsRenamed(price_answers.SNAPSHOT_HEADERS)
+    warehouse[PRICE_SNAPSHOTS].rewrite(requests.select(month_of("from_date").alias("snapshot_month")), lambda _: headed)
+
+
 def _within(responses: DataFrame, period: tuple[date, date] | None) -> DataFrame:
     if period is None:
         return responses

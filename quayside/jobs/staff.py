@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import OPEN_END
 from quayside.operators.history import close_and_open
 from quayside.operators.ranking import with_position
-from quayside.scratch import materialize
+from quayside.scratch import frees_scratch, materialize
 from quayside.warehouse import Warehouse
 from quayside.warehouse.schemas import EMPLOYEES, SALARIES
 
@@ -17,6 +17,7 @@ STARTING_SALARY = 50_000
 RAISE = Decimal("1.15")
 
 
+@frees_scratch
 def hire(
     warehouse: Warehouse, hires: DataFrame, start: date, salary: int = STARTING_SALARY
 ) -> DataFrame:
@@ -53,6 +54,7 @@ def hired_between(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     return warehouse[EMPLOYEES].read().where(F.col("hire_date").between(first, last))
 
 
+@frees_scratch
 def raise_salaries(
     warehouse: Warehouse, employees: DataFrame, effective: date, factor: Decimal = RAISE
 ) -> DataFrame:

@@ -1,28 +1,23 @@
 """Jobs that concern the warehouse as a whole."""
 
-from collections.abc import Iterable
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.jobs import Report
-from quayside.plans import quality
-from quayside.plans.export_reports import GROUP_FACTS
-from quayside.plans.product_groups import STANDARD_GROUPS
-from quayside.scratch import materialize
+from quayside.jobs import Report, catalog
+from quayside.plans import periods, quality
+from quayside.scratch import frees_scratch, materialize
 from quayside.warehouse import TableSpec, Warehouse, schemas
 
-ALL_GROUPS_VIEW = "all_target_groups"
-GROUPS_WITH_A_VIEW = tuple(key for key, _ in STANDARD_GROUPS)
-
 
 def initialise(warehouse: Warehouse) -> DataFrame:
-    """Create the missing tables of all marts and offer tables and views to SQL.
+    """Create the missing tables of all marts and store the SQL views over them.
 
     Stored rows stay as they are. Returns each table with its rows and whether it is new.
     """
     created = warehouse.create(schemas.ALL_MARTS)
-    register_views(warehouse)
+    catalog.publish(warehouse)
 
     def describe(spec: TableSpec) -> Column:
         facts = {
@@ -42,25 +37,13 @@ def initialise(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.range(1, numPartitions=1).select(F.inline(tables))
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Offer every table as `<mart>_<table>`, and the product-group views, to this session."""
-    names = {spec: warehouse[spec].register_view() for spec in schemas.ALL_MARTS}
-    register_group_views(warehouse.spark, names[schemas.FOOD_EXPORTS], names[schemas.TARGET_GROUPS])
-
-
-def register_group_views(
-    spark: SparkSession, facts: str, configuration: str, groups: Iterable[str] = GROUPS_WITH_A_VIEW
-) -> None:
-    """Over the two named tables, offer all active groups, and each of `groups` as `<key>_group`."""
-    views = {ALL_GROUPS_VIEW: GROUP_FACTS.format(facts=facts, groups=configuration)}
-    for key in groups:
-        if not key.isidentifier():
-            raise ValueError(f"{key!r} cannot be part of a view's name")
-        views[f"`{key}_group`"] = f"SELECT * FROM {ALL_GROUPS_VIEW} WHERE group_key = '{key}'"
-    for name, query in views.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+def period_report(warehouse: Warehouse, first: date, last: date | None = None) -> DataFrame:
+    """What each fact table holds in each month from `first` to `last`; no other month is opened."""
+    last = last or first
+    return periods.holdings(lambda spec: warehouse[spec].read_months(first, last), first, last)
 
 
+@frees_scratch
 def check_quality(warehouse: Warehouse) -> Report:
     """All integrity checks of the stored marts, and one verdict over them."""
     checks = materialize(quality.all_checks(lambda spec: warehouse[spec].read()))

@@ -62,3 +62,13 @@ def pending(work: DataFrame, settled: DataFrame, request: Sequence[str]) -> Data
         .select(*work.columns, "failed_attempts", "error_msg")
         .fillna({"failed_attempts": 0})
     )
+
+
+def with_unread_answers(answers: DataFrame, finished: DataFrame, request: Sequence[str]) -> DataFrame:
+    """All `answers` to the requests that are not `finished`, or have one beyond their `last_response_id`.
+
+    Which these are is decided on ids alone, before any body is parsed.
+    """
+    newest = answers.groupBy(*request).agg(F.max("response_id").alias("newest_id"))
+    up_to_date = finished.join(newest, list(request)).where(F.col("newest_id") <= F.col("last_response_id"))
+    return answers.join(up_to_date, list(request), "left_anti")

@@ -27,13 +27,18 @@ def conform(
 
     def column(name: str, sql_type: str) -> Column | str:
         if types.get(name) == sql_type:
-            return name
-        value = F.col(name) if name in types else (defaults or {}).get(name, F.lit(None))
+            return quoted(name)
+        value = F.col(quoted(name)) if name in types else (defaults or {}).get(name, F.lit(None))
         return value.cast(sql_type).alias(name)
 
     return rows.select([column(field.name, field.dataType.simpleString()) for field in schema])
 
 
+def quoted(name: str) -> str:
+    """Any text as one SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name and missing ones null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

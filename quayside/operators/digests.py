@@ -30,9 +30,10 @@ def combined_digest(line_hash: Column, place: str, digest: Digest) -> Column:
     return digest(F.concat_ws(":", F.count("*"), *words)).alias("file_hash")
 
 
-def landed_digest(rows: DataFrame) -> Column:
-    """Aggregate: the SHA-256 `combined_digest` of landed rows, whose `line_id` is their place."""
-    return combined_digest(sha256(F.struct(*rows.columns).cast("string")), "line_id", sha256)
+def landed_digests(rows: DataFrame, file_key: Sequence[str]) -> DataFrame:
+    """The SHA-256 `content_digests` of landed rows: of their cells and order, not of ids or file names."""
+    cells = F.to_json(F.struct(*(name for name in rows.columns if name not in ("line_id", *file_key))))
+    return content_digests(rows.withColumn("line_text", cells), file_key, sha256)
 
 
 def content_digests(lines: DataFrame, file_key: Sequence[str], digest: Digest) -> DataFrame:

@@ -21,6 +21,7 @@ def upsert(
     keep_known: bool = False,
     insert_only: Sequence[str] = (),
     version: Sequence[str] = (),
+    version_scope: str | None = None,
     now: Column | None = None,
 ) -> DataFrame:
     """The stored rows with `incoming` merged in. Each side has one row per key, never null.
@@ -33,6 +34,7 @@ def upsert(
     insert_only: columns that are set for a new key and never changed afterwards.
     version: columns that order the rows of a key. An incoming row older than the stored one is
         ignored, which makes the result independent of arrival order and of repeated delivery.
+    version_scope: a column that must be equal for versions to be compared; else the incoming row wins.
     now: the time for those `STAMPS` that the stored rows have.
     """
     stamps = [name for name in stored.columns if name in STAMPS and now is not None]
@@ -45,6 +47,8 @@ def upsert(
     applies = F.col("_new").isNotNull()
     if version:
         not_older = F.struct(*(f"_new.{name}" for name in version)) >= F.struct(*version)
+        if version_scope:
+            not_older |= ~F.equal_null(f"_new.{version_scope}", version_scope)
         applies = is_insert | (applies & not_older)
 
     def merged(name: str) -> Column:

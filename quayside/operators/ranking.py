@@ -1,4 +1,4 @@
-"""Row numbers that do not need a whole group in one task."""
+"""Row numbers and running values that do not need a whole group in one task."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SPAN_BITS = 24
+_LOOK_BACK_BITS = 20
 
 
 def top_ranked(rows: DataFrame, count: int, order: Sequence[Column | str]) -> DataFrame:
@@ -49,5 +50,22 @@ def with_position(
     )
 
 
+def with_last_before(rows: DataFrame, group: Sequence[str], ordinal: str, name: str, value: Column) -> DataFrame:
+    """Add `name`: the greatest `value` among the group's rows with a smaller `ordinal`, a dense integer.
+
+    Rows look back inside their block of ordinals, and beyond it at one summary per block.
+    """
+
+    def greatest_before(partition: Sequence[str], order: str) -> Column:
+        earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("_value").over(earlier)
+
+    blocked = rows.withColumns({"_block": F.shiftright(ordinal, _LOOK_BACK_BITS), "_value": value})
+    blocks = blocked.groupBy(*group, "_block").agg(F.max("_value").alias("_value"))
+    carried = blocks.select(*group, "_block", greatest_before(group, "_block").alias("_carried"))
+    last = F.greatest(greatest_before([*group, "_block"], ordinal), "_carried")
+    return blocked.join(carried, [*group, "_block"]).select(*rows.columns, last.alias(name))
+
+
 def _rows_before(partition: Sequence[str], order: str) -> Column:
     return F.sum("_rows").over(Window.partitionBy(*partition).orderBy(order)) - F.col("_rows")

@@ -113,8 +113,13 @@ def resource_catalog(files: DataFrame) -> DataFrame:
     )
 
 
+def data_files(files: DataFrame) -> DataFrame:
+    """The `resource_catalog` entries that hold trade lines."""
+    return resource_catalog(files).where(F.col("resource_kind") == "csv")
+
+
 def csv_deliveries(files: DataFrame) -> DataFrame:
-    """The data files, each with what is needed to read its lines.
+    """The data files, each with what is needed to read its lines, and with its `file_hash` if known.
 
     `cell_nos` has the position of every one of `FIELDS` among the `cell_count` cells of a line.
     If a required field is missing, `header_ok` is false and `message` names the accepted headers.
@@ -134,6 +139,7 @@ def csv_deliveries(files: DataFrame) -> DataFrame:
         "resource_name",
         "landed_at",
         "header_line",
+        *{"file_hash"}.intersection(files.columns),
         F.size("headers").alias("cell_count"),
         F.col("fields.cell_no").alias("cell_nos"),
         F.col("message").isNull().alias("header_ok"),
@@ -166,17 +172,13 @@ def header_problems(files: DataFrame) -> DataFrame:
 
 def file_inventory(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Size and checksums of each data file, and the first delivery of that same content."""
-    data_files = _data_files(files).select("file_id", *FILE, "header_line")
-    checksums = file_checksums(data_files, lines.join(data_files, "file_id", "left_semi"))
+    headers = data_files(files).select("file_id", *FILE, "header_line")
+    checksums = file_checksums(headers, lines.join(headers, "file_id", "left_semi"))
     first = F.min("file_id").over(Window.partitionBy(*FILE, "sha256_hex"))
-    listed = data_files.drop("header_line").join(checksums, "file_id")
+    listed = headers.drop("header_line").join(checksums, "file_id")
     return listed.withColumn("first_file_id", first)
 
 
-def _data_files(files: DataFrame) -> DataFrame:
-    return resource_catalog(files).where(F.col("resource_kind") == "csv")
-
-
 def _with_fields(files: DataFrame) -> DataFrame:
     def resolve(rule: Column) -> Column:
         applies = F.array_contains(rule["breakdowns"], F.col("breakdown"))
@@ -190,5 +192,5 @@ def _with_fields(files: DataFrame) -> DataFrame:
         )
 
     rules = json.dumps([asdict(field) for field in FIELDS], ensure_ascii=False)
-    headed = with_parsed(_data_files(files), headers=header_names("header_line"))
+    headed = with_parsed(data_files(files), headers=header_names("header_line"))
     return with_parsed(headed, fields=F.transform(F.from_json(F.lit(rules), _FIELD_RULES), resolve))

@@ -21,13 +21,17 @@ from quayside.scratch import materialize
 
 MONTH = ["dataset_id", "period_date"]
 CONTENT = [*FILE, "file_hash"]
+# A plain checksum would send each file through one task, so the log's hash is not what md5sum prints.
+HASH_KIND = "md5 of ordered line hashes"
 
 
 def with_content_hash(deliveries: DataFrame, lines: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """Add an MD5 `file_hash` that is equal for deliveries with the same header and lines.
+    """Add a `file_hash` that is equal for deliveries with the same header and lines, unless they have one.
 
     The lines of deliveries that are not `wanted` are left out of it.
     """
+    if "file_hash" in deliveries.columns:
+        return deliveries
     hashed = deliveries if wanted is None else deliveries.where(wanted)
     bodies = content_digests(lines.join(hashed, "file_id", "left_semi"), ["file_id"], F.md5)
     whole = F.md5(F.concat_ws("\n", or_empty("header_line"), "file_hash"))
@@ -55,11 +59,11 @@ def with_line_totals(deliveries: DataFrame, parsed: DataFrame) -> DataFrame:
 def judge_deliveries(totalled: DataFrame, log: DataFrame | None = None) -> DataFrame:
     """Add each delivery's `status`. Content that came before, here or in `log`, is `SKIPPED`."""
     seen = F.col("file_id") > F.min("file_id").over(Window.partitionBy(*CONTENT))
+    status = _unusable().when(seen, "SKIPPED").otherwise("SUCCESS")
     if log is not None:
         logged = loaded(log).select(CONTENT).distinct()
         totalled = with_membership(totalled, logged, CONTENT, "was_loaded")
-        seen = seen | F.col("was_loaded")
-    status = _unusable().when(seen, "SKIPPED").otherwise("SUCCESS")
+        status = F.when(F.col("was_loaded"), "SKIPPED").otherwise(status)
     return _with_load_figures(totalled.withColumn("status", status))
 
 

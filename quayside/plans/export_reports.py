@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import month_of, month_sequence
 from quayside.functions.numbers import or_zero, ratio
 from quayside.functions.text import mapped
-from quayside.operators.columns import side_by_side
+from quayside.operators.columns import side_by_side, union_all
 from quayside.plans import countries, tariff
-from quayside.plans.exports import BILLION, TOTAL
+from quayside.plans.exports import BILLION, KEY, TOTAL
 from quayside.plans.trade_answers import MONTHLY_MEASURES, records_trade
 from quayside.scratch import materialize
 
@@ -23,22 +23,29 @@ GROUP_FACTS = """
 _LEVEL_ABOVE = {**tariff.PARENT_LEVEL, 2: 0}
 
 
-def chapter_dataset(facts: DataFrame, partners: DataFrame, codes: DataFrame) -> DataFrame:
-    """The facts with trade in the given master `codes`, fully described."""
+def chapter_dataset(
+    facts: DataFrame, partners: DataFrame, codes: DataFrame, broadcast_bytes: int = 64 << 20
+) -> DataFrame:
+    """The facts with trade in the given master `codes`, fully described and sorted by their key.
+
+    If the descriptions measure at most `broadcast_bytes`, only the narrow facts are shuffled into
+    ranges, and the descriptions are attached afterwards. Otherwise the described rows are shuffled.
+    """
+    traded = facts.where(records_trade()).select(*KEY, *MONTHLY_MEASURES)
+    codes, partners = codes.select(tariff.DESCRIPTION), partners.select("country_code", *countries.DESCRIPTION)
+    columns = ["export_date", _year(), _month(), *partners.columns, *codes.columns, *MONTHLY_MEASURES]
+
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))).alias("bytes")
+    sizes = union_all(side.select(row_bytes) for side in (codes, partners))
+    if (sizes.agg(F.sum("bytes")).first()[0] or 0) > broadcast_bytes:
+        return traded.join(codes, "hs_11_code").join(partners, "country_code").select(columns).orderBy(KEY)
+    wanted = traded.join(F.broadcast(codes), "hs_11_code", "left_semi")
     return (
-        facts.where(records_trade())
-        .select("export_date", "country_code", "hs_11_code", *MONTHLY_MEASURES)
-        .join(codes.select(tariff.DESCRIPTION), "hs_11_code")
-        .join(partners.select("country_code", *countries.DESCRIPTION), "country_code")
-        .select(
-            "export_date",
-            _year(),
-            _month(),
-            "country_code",
-            *countries.DESCRIPTION,
-            *tariff.DESCRIPTION,
-            *MONTHLY_MEASURES,
-        )
+        wanted.repartitionByRange(*KEY)
+        .join(F.broadcast(codes), "hs_11_code")
+        .join(F.broadcast(partners), "country_code")
+        .select(columns)
+        .sortWithinPartitions(KEY)
     )
 
 

@@ -1,6 +1,6 @@
 """Export facts from the long history file and from trade answers."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.codes import zero_filled
 from quayside.functions.dates import parse_date
-from quayside.functions.numbers import or_zero, to_decimal
+from quayside.functions.numbers import is_above_zero, or_zero, to_decimal
 from quayside.functions.text import blank_to_null, mapped, trimmed
 from quayside.operators.attempts import ANSWER_ROW_ORDER, ATTEMPT_ORDER, has_failed, settle
 from quayside.operators.columns import with_parsed
@@ -43,8 +43,9 @@ def parse_history(history: DataFrame) -> DataFrame:
         hs_11_code=zero_filled("hs_11_code", 11),
         measure=mapped(F.lower(trimmed("measure_name")), _MEASURE_BY_NAME),
         # As many whole digits as a stored measure, but many more decimals: only sums are rounded.
-        value=to_decimal("value_text", 32, 18),
-    ).select(*KEY, "measure", "value")
+        value=to_decimal("value_text", 38, 24),
+        is_positive=is_above_zero("value_text"),
+    ).select(*KEY, "measure", "value", "is_positive")
 
 
 def history_faults() -> dict[str, Column]:
@@ -53,7 +54,7 @@ def history_faults() -> dict[str, Column]:
         "bad_date": F.col("export_date").isNull(),
         "no_key": F.col("country_code").isNull() | F.col("hs_11_code").isNull(),
         "out_of_scope": (F.col("export_date") < HISTORY_START) | F.col("measure").isNull(),
-        "bad_value": F.col("value").isNull() | (F.col("value") <= 0),
+        "bad_value": F.col("value").isNull() | ~F.col("is_positive"),
     }
 
 
@@ -120,27 +121,39 @@ def backfill_scope(requests: DataFrame, codes: DataFrame) -> DataFrame:
     return in_force.select(requests.columns)
 
 
-def backfill_plan(
+def backfill_requests(
     codes: DataFrame,
-    responses: DataFrame,
     years: Iterable[int] = BACKFILL_YEARS,
     months: Iterable[int] = range(1, 13),
     chapters: Iterable[int | str] = tariff.FOOD_CHAPTERS,
 ) -> DataFrame:
-    """The requests of a backfill that no export run has completed yet."""
+    """Every request of a backfill: each month with the master `codes` that were in force then."""
     periods = sorted({date(year, month, 1) for year in years for month in months})
-    work = trade_answers.requests_for(tariff.in_chapters(codes, chapters), periods)
-    answers = trade_answers.of_runs(responses, *trade_answers.EXPORT_RUNS)
-    return trade_answers.pending_requests(
-        work.where(_in_force()), answers.where(F.col("period_date").isin(periods))
-    ).drop("error_msg")
+    return trade_answers.requests_for(tariff.in_chapters(codes, chapters), periods).where(_in_force())
+
+
+def backfill_plan(
+    codes: DataFrame,
+    responses: DataFrame,
+    years: Sequence[int] = BACKFILL_YEARS,
+    months: Sequence[int] = range(1, 13),
+    chapters: Iterable[int | str] = tariff.FOOD_CHAPTERS,
+) -> DataFrame:
+    """The `backfill_requests` that no export run has completed yet."""
+    periods = [date(year, month, 1) for year in years for month in months]
+    answers = trade_answers.of_runs(responses, *trade_answers.EXPORT_RUNS).where(F.col("period_date").isin(periods))
+    return trade_answers.pending_requests(backfill_requests(codes, years, months, chapters), answers).drop("error_msg")
 
 
 def newly_settled(judged: DataFrame, completed: DataFrame) -> DataFrame:
-    """The requests of `judged` answers, except `completed` ones that merely failed again later."""
-    last_read = F.max("response_id").alias("last_response_id")
-    settled = with_membership(settle(judged, REQUEST, last_read), completed, REQUEST, "was_completed")
-    return settled.where(~(has_failed() & F.col("was_completed")))
+    """The requests of `judged` answers with the last one read, `without_relapses`."""
+    return without_relapses(settle(judged, REQUEST, F.max("response_id").alias("last_response_id")), completed)
+
+
+def without_relapses(settled: DataFrame, completed: DataFrame) -> DataFrame:
+    """The `settled` requests, except those that fail here but that another answer has `completed`."""
+    marked = with_membership(settled, completed, REQUEST, "was_completed")
+    return marked.where(~(has_failed() & F.col("was_completed")))
 
 
 def due_retries(judged: DataFrame) -> DataFrame:

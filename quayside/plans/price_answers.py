@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import buddhist_date_text, parse_loose_date, parse_thai_date
+from quayside.functions.dates import buddhist_date_text, month_of, parse_loose_date, parse_thai_date
 from quayside.functions.html_tables import cell_texts, table_rows
 from quayside.functions.numbers import midpoint, without_commas
 from quayside.functions.text import mapped, or_empty
@@ -20,20 +20,21 @@ from quayside.operators.attempts import (
 from quayside.operators.columns import union_all, with_parsed
 from quayside.operators.dedup import last_per_key
 from quayside.operators.json_documents import numbered_elements, opens_with, with_document
-from quayside.plans.prices import KEY, PRICE_TYPE, product_key, to_price, with_settled_range
+from quayside.plans.prices import KEY, PRICE_TYPE, PRICES, product_key, to_price, with_settled_range
 from quayside.scratch import materialize
 
 REQUEST = ["product_id", "from_date", "to_date"]
 
 # The catalogue's product types: 1 is retail, 2 wholesale.
 CATEGORY_BY_TYPE = {1: "ขายปลีก", 2: "ขายส่ง"}
+SNAPSHOT_HEADERS = {"price_date": "date", "unit_name": "unit"}
 
 _SHORTEST_PAGE_BYTES = 100
 _PAGE_CELLS = 7
 _API_DOCUMENT = """struct<
     product_id: string, product_name: string, category_name: string, group_name: string,
     unit: string, price_list: array<struct<date: string, price_min: string, price_max: string>>>"""
-_SOURCE = [*ATTEMPT_ORDER, "from_date"]
+_SOURCE = [*ATTEMPT_ORDER, "requested_id", "from_date", "to_date"]
 
 
 def judge(responses: DataFrame) -> DataFrame:
@@ -62,10 +63,10 @@ def judge(responses: DataFrame) -> DataFrame:
     )
 
 
-def fetch_status(judged: DataFrame) -> DataFrame:
+def fetch_status(judged: DataFrame, *aggregates: Column) -> DataFrame:
     """Each request settled over its retries and its fallback, naming its last good answer."""
     answer = map(last_good, ("response_id", "endpoint"))
-    settled = settle(judged.dropna(subset=REQUEST), REQUEST, *answer)
+    settled = settle(judged.dropna(subset=REQUEST), REQUEST, *answer, *aggregates)
     return settled.withColumnRenamed("error_msg", "error_detail")
 
 
@@ -122,8 +123,32 @@ def api_rows(judged: DataFrame) -> DataFrame:
 
 
 def fetched_rows(judged: DataFrame) -> DataFrame:
-    """The rows of pages and documents together."""
-    return union_all([page_rows(judged), api_rows(judged)])
+    """The rows of pages and documents together, told apart by `is_page`."""
+    pages, documents = page_rows(judged), api_rows(judged)
+    return union_all([pages.withColumn("is_page", F.lit(True)), documents.withColumn("is_page", F.lit(False))])
+
+
+def snapshot_rows(fetched: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The distinct `fetched_rows` of each month asked for, as they came, with empty texts as null.
+
+    A page's empty name or category is filled in from the `catalogue`, or the category from the id.
+    """
+    listed = catalogue.select("product_id", F.struct("product_name", "category_name").alias("listed"))
+    stand_ins = {
+        "product_name": F.col("listed.product_name"),
+        "category_name": F.coalesce("listed.category_name", mapped(_guessed_type(), CATEGORY_BY_TYPE)),
+    }
+
+    def text(name: str) -> Column:
+        filled = F.when(F.col("is_page") & (or_empty(name) == ""), stand_ins.get(name)).otherwise(F.col(name))
+        return F.nullif(filled, F.lit("")).alias(name)
+
+    texts = map(text, ("product_id", "product_name", "category_name", "group_name", "unit_name"))
+    return (
+        fetched.join(listed, "product_id", "left")
+        .select(month_of("from_date").alias("snapshot_month"), "price_date", *texts, *PRICES)
+        .distinct()
+    )
 
 
 def daily_prices(fetched: DataFrame) -> DataFrame:
@@ -173,14 +198,13 @@ def request_plan(
     )
     settled = status.withColumnRenamed("error_detail", "error_msg")
     blocking = settled if resume else settled.where(F.col("status") == "FAILED")
-    guessed_type = F.when(F.col("product_id").startswith("P"), 1).otherwise(2)
     guessed_group = F.concat(F.substring("product_id", 1, 3), F.lit("000"))
     return (
         pending(work, blocking, REQUEST)
         .join(catalogue.select("product_id", "type_id", "group_id"), "product_id", "left")
         .select(
             *REQUEST,
-            F.coalesce("type_id", guessed_type).alias("type_id"),
+            F.coalesce("type_id", _guessed_type()).alias("type_id"),
             F.coalesce("group_id", guessed_group).alias("group_id"),
             F.col("type_id").isNotNull().alias("is_mapped"),
             buddhist_date_text("from_date").alias("from_text"),
@@ -190,8 +214,13 @@ def request_plan(
     )
 
 
+def _guessed_type() -> Column:
+    return F.when(F.col("product_id").startswith("P"), 1).otherwise(2)
+
+
 def _good(judged: DataFrame, endpoint: str) -> DataFrame:
-    return judged.where((F.col("endpoint") == endpoint) & F.col("is_good"))
+    good = judged.where((F.col("endpoint") == endpoint) & F.col("is_good"))
+    return good.withColumn("requested_id", F.col("product_id"))
 
 
 def _listings(responses: DataFrame, endpoint: str, item: str) -> DataFrame:

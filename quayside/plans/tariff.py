@@ -71,6 +71,25 @@ def master(code_levels: DataFrame) -> DataFrame:
     return _with_upper_descriptions(commodities, code_levels).select(*DESCRIPTION, *_LIFETIME)
 
 
+def upper_levels(codes: DataFrame) -> DataFrame:
+    """The subheadings, headings and chapters that master `codes` describe, shaped like `levels`."""
+    texts = [f"description_{language}" for language in LANGUAGES]
+    entries = (
+        F.struct(
+            F.lit(level).alias("digits"),
+            F.col(f"hs_{level}_code").alias("hs_code"),
+            *(F.col(f"hs_{level}_{text}").alias(text) for text in texts),
+        )
+        for level in UPPER_LEVELS
+    )
+    return (
+        codes.select("latest_revision", "hs_11_code", F.inline(F.array(*entries)))
+        .dropna(subset=["hs_code"])
+        .groupBy("digits", "hs_code")
+        .agg(*(last_known(text, ["latest_revision", "hs_11_code"]).alias(text) for text in texts))
+    )
+
+
 def late_codes(traded: DataFrame, known: DataFrame, code_levels: DataFrame) -> DataFrame:
     """Members for the `traded` codes that are not `known`, described by their nearest ancestor."""
     missing = traded.join(known, "hs_11_code", "left_anti").withColumns(upper_codes("hs_11_code"))

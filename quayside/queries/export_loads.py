@@ -3,10 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.concurrency import run_together
-from quayside.jobs import export_dimensions
+from quayside.jobs import catalog, export_dimensions
 from quayside.jobs import exports as jobs
+from quayside.operators.columns import union_all
 from quayside.operators.merge import row_action, upsert
 from quayside.plans import exports
 from quayside.plans.trade_answers import MEASURES, of_runs
@@ -71,6 +73,34 @@ def export_zero_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[FOOD_EXPORTS].read().select(*_FACT, "created_at", "updated_at")
 
 
+def export_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after the whole operating procedure, each with the last load that had a row for it."""
+    landing, warehouse = open_export_mart(spark, data_dir, TARGET_GROUPS)
+    export_dimensions.build_tariff(warehouse, landing.read("tariff_revisions"))
+    jobs.refresh(warehouse, landing.read("trade_responses"), landing.read("export_history"))
+    return warehouse[FOOD_EXPORTS].read().select(*_FACT, "last_load").fillna({"last_load": "stored"})
+
+
+def export_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What new sessions see in the stored views: at first, after a monthly load, and after tapioca is retired."""
+    landing, warehouse = open_export_mart(spark, data_dir, TARIFF_CODES, TARGET_GROUPS)
+    other_writer = Warehouse(spark, warehouse.root.path)
+    regrouped = landing.read("target_groups").withColumn("is_active", (F.col("group_key") != "tapioca").cast("int"))
+    stages = (
+        lambda: catalog.publish(warehouse),
+        lambda: jobs.load_monthly(other_writer, landing.read("trade_responses")),
+        lambda: export_dimensions.configure_groups(other_writer, regrouped),
+    )
+    seen = []
+    for stage_no, stage in enumerate(stages, 1):
+        stage()
+        reader = spark.newSession()
+        catalog.attach(reader, warehouse.root.path, [catalog.REPORTING])
+        totals = catalog.reporting_totals(reader).select(F.lit(stage_no).alias("stage_no"), "*")
+        seen.append(materialize(totals, spark))
+    return union_all(seen)
+
+
 def export_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that streaming all export answers into an empty table leaves."""
     landing, warehouse = open_trial(spark, data_dir)

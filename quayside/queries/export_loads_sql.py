@@ -40,11 +40,12 @@ SELECT {_KEY}, {_history_sum("'quantity'")} AS quantity, {_history_sum("'value_u
 FROM ({HISTORY_ROWS}) WHERE outcome = 'loaded' GROUP BY {_KEY}
 """
 
+_MONTHLY_ROWS = _newest(TARGET_CODES, "run_kind = 'monthly' AND trades")
+_BACKFILL_ROWS = _newest(MASTER, f"run_kind = 'backfill' AND {applies_in('year(period_date)')}")
+
 FACTS_AFTER_HISTORY = _merged(_HISTORY_SUMS, _MONTHLY)
-FACTS_AFTER_MONTHLY = _merged(_newest(TARGET_CODES, "run_kind = 'monthly' AND trades"), _MONTHLY)
-FACTS_AFTER_BACKFILL = _merged(
-    _newest(MASTER, f"run_kind = 'backfill' AND {applies_in('year(period_date)')}"), _ALL
-)
+FACTS_AFTER_MONTHLY = _merged(_MONTHLY_ROWS, _MONTHLY)
+FACTS_AFTER_BACKFILL = _merged(_BACKFILL_ROWS, _ALL)
 
 FACTS_WITH_TRADE = "FROM export_facts WHERE quantity <> 0 OR value_usd <> 0 OR value_thb <> 0"
 
@@ -122,3 +123,48 @@ LEFT JOIN (SELECT *, export_date AS period_date FROM export_facts)
     USING (period_date, hs_11_code, country_code)
 GROUP BY ALL
 """
+
+
+def _delivered(step_no: int, load: str, rows: str, columns: tuple[str, ...]) -> str:
+    return f"SELECT {step_no} AS step_no, '{load}' AS load, {_KEY}, {', '.join(columns)} FROM ({rows})"
+
+
+_RETRIED = f"""
+SELECT DISTINCT ON ({_KEY}) period_date AS export_date, *
+FROM ({ORDERED_ROWS}) SEMI JOIN ({RETRY_OUTCOMES}) USING (period_date, hs_11_code)
+WHERE run_kind = 'retry' ORDER BY arrival DESC
+"""
+
+FACTS_AFTER_REFRESH = f"""
+WITH delivered AS (
+    {_delivered(0, "stored", "FROM export_facts", _ALL)}
+    UNION ALL BY NAME {_delivered(1, "monthly", _MONTHLY_ROWS, _MONTHLY)}
+    UNION ALL BY NAME {_delivered(2, "backfill", _BACKFILL_ROWS, _ALL)}
+    UNION ALL BY NAME {_delivered(3, "retry", _RETRIED, _ALL)}
+    UNION ALL BY NAME {_delivered(4, "history", _HISTORY_SUMS, _MONTHLY)}
+), latest AS (
+    SELECT {_KEY},
+        arg_max(quantity, step_no) AS quantity, coalesce(arg_max(acc_quantity, step_no), 0) AS acc_quantity,
+        arg_max(value_usd, step_no) AS value_usd, coalesce(arg_max(acc_value_usd, step_no), 0) AS acc_value_usd,
+        arg_max(value_thb, step_no) AS value_thb, coalesce(arg_max(acc_value_thb, step_no), 0) AS acc_value_thb,
+        arg_max_null(unit_code, step_no) FILTER (acc_quantity IS NOT NULL) AS unit_code,
+        arg_max(load, step_no) AS last_load
+    FROM delivered GROUP BY {_KEY}
+)
+FROM latest WHERE quantity <> 0 OR value_usd <> 0 OR value_thb <> 0
+"""
+
+VIEW_TOTALS_BY_STAGE = f"""
+WITH loaded AS MATERIALIZED ({FACTS_AFTER_MONTHLY}), seen AS (
+    SELECT 1 AS stage_no, * FROM export_facts JOIN target_groups USING (hs_11_code) WHERE is_active = 1
+    UNION ALL BY NAME
+    SELECT 2 AS stage_no, * FROM loaded JOIN target_groups USING (hs_11_code) WHERE is_active = 1
+    UNION ALL BY NAME
+    SELECT 3 AS stage_no, * FROM loaded JOIN target_groups USING (hs_11_code) WHERE group_key <> 'tapioca'
+)
+SELECT stage_no, view_name, export_date, count(*) AS view_rows, count(DISTINCT hs_11_code) AS code_count,
+       sum(value_usd)::DECIMAL(28, 4) AS value_usd, sum(value_thb)::DECIMAL(28, 4) AS value_baht
+FROM seen JOIN (VALUES ('_all_target_groups'), ('_tapioca_group'), ('_coconut_juice_group')) views(view_name)
+    ON view_name IN ('_all_target_groups', '_' || group_key || '_group')
+GROUP BY ALL
+"""

@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.jobs import upkeep
-from quayside.jobs.export_dimensions import configure_groups
+from quayside.jobs import catalog
 from quayside.jobs.exports import write_dataset
 from quayside.models.export_forecast import forecast
 from quayside.models.season_segments import season_segments
@@ -22,10 +21,10 @@ from quayside.plans import (
     trade_answers,
 )
 from quayside.queries.customs import files_and_lines
+from quayside.queries.export_loads import open_export_mart
 from quayside.queries.fx import rates_and_currencies
 from quayside.queries.tariff import master_codes
 from quayside.queries.trade_answers import partners_and_produce
-from quayside.queries.trial import open_trial
 from quayside.scratch import new_folder
 from quayside.sources.csv_files import read_written_csv
 from quayside.sources.landing import Landing
@@ -43,11 +42,10 @@ def export_chapter_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_group_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view of lean facts per configured product group."""
-    landing, warehouse = open_trial(spark, data_dir)
-    configure_groups(warehouse, landing.read("target_groups"))
-    landing.read("export_facts").createOrReplaceTempView("landed_export_facts")
-    upkeep.register_group_views(spark, "landed_export_facts", warehouse[TARGET_GROUPS].register_view())
-    return spark.table(upkeep.ALL_GROUPS_VIEW)
+    _, warehouse = open_export_mart(spark, data_dir, TARGET_GROUPS)
+    catalog.publish(warehouse)
+    catalog.attach(spark, warehouse.root.path, [catalog.REPORTING])
+    return spark.table(catalog.ALL_GROUPS_VIEW)
 
 
 def export_verify_report(spark: SparkSession, data_dir: str) -> DataFrame:

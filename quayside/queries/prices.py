@@ -15,7 +15,7 @@ from quayside.sources.landing import Landing
 from quayside.streaming.prices import upsert_prices
 from quayside.warehouse import Warehouse
 from quayside.warehouse.audit import record_failures
-from quayside.warehouse.schemas import DAILY_PRICES, FAILED_PRICE_REQUESTS, PORTAL_MAP, PRODUCTS
+from quayside.warehouse.schemas import DAILY_PRICES, FAILED_PRICE_REQUESTS, PORTAL_MAP, PRICE_SNAPSHOTS, PRODUCTS
 from quayside.warehouse.tables import utc_now
 
 _ANSWER_ROW = ["response_id", "row_no", "product_id"]
@@ -42,6 +42,15 @@ def price_monthly_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[DAILY_PRICES].read().select(*prices.KEY, *prices.PRICES, action)
 
 
+def price_fetched_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly CSV snapshots of fetched rows that a sync writes, as read back."""
+    landing, warehouse = open_trial(spark, data_dir)
+    jobs.build_portal_map(warehouse, landing.read("price_responses"))
+    jobs.sync_answers(warehouse, landing.read("price_responses"))
+    columns = {header: name for name, header in price_answers.SNAPSHOT_HEADERS.items()}
+    return warehouse[PRICE_SNAPSHOTS].read().withColumnsRenamed(columns)
+
+
 def price_stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily prices that streaming all landed answers into an empty table leaves."""
     landing, warehouse = open_trial(spark, data_dir)

@@ -168,6 +168,23 @@ WHERE endpoint = 'products' AND product_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY turn DESC) = 1
 """
 
+FETCHED_SNAPSHOT = f"""
+WITH pages AS (
+    SELECT p.* REPLACE (
+        coalesce(nullif(p.product_name, ''), m.product_name) AS product_name,
+        coalesce(nullif(p.category_name, ''), m.category_name,
+                 if(p.product_id LIKE 'P%', 'ขายปลีก', 'ขายส่ง')) AS category_name)
+    FROM ({PAGE_ROWS}) p LEFT JOIN ({PORTAL_MAP}) m ON m.product_id = p.product_id
+)
+SELECT DISTINCT date_trunc('month', from_date)::DATE AS snapshot_month, price_date,
+       nullif(product_id, '') AS product_id,
+       nullif(product_name, '') AS product_name, nullif(category_name, '') AS category_name,
+       nullif(group_name, '') AS group_name, nullif(unit_name, '') AS unit_name,
+       price_min, price_max, price_avg
+FROM (FROM pages UNION ALL BY NAME FROM ({API_ROWS}))
+JOIN (SELECT response_id, from_date FROM ({FETCH_STATUS})) USING (response_id)
+"""
+
 REQUEST_PLAN = f"""
 WITH portal AS ({PORTAL_MAP}),
 asked AS (FROM ({FETCH_STATUS}) WHERE from_date = '2026-08-01' AND to_date = '2026-08-31')

@@ -58,4 +58,4 @@ def export_late_hs_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def master_codes(landing: Landing) -> DataFrame:
     """What the tariff dimension holds once it is built, without storing it."""
-    return tariff.master(tariff.levels(landing.read("tariff_revisions")))
+    return tariff.master(materialize(tariff.levels(landing.read("tariff_revisions"))))

@@ -7,14 +7,10 @@ from quayside.scratch import new_folder
 from quayside.sources.landing import Landing
 from quayside.warehouse import Table, Warehouse
 
-_MONTHLY_PARTITIONS_FROM_BYTES = 4 << 30
-
 
 def open_trial(spark: SparkSession, data_dir: str) -> tuple[Landing, Warehouse]:
-    """The landed tables, and an empty warehouse that is partitioned to suit their size."""
-    landing = Landing(spark, data_dir)
-    grain = "month" if landing.size() >= _MONTHLY_PARTITIONS_FROM_BYTES else "year"
-    return landing, Warehouse(spark, new_folder(spark).path, grain)
+    """The landed tables, and an empty warehouse."""
+    return Landing(spark, data_dir), Warehouse(spark, new_folder(spark).path)
 
 
 def unstamped(table: Table) -> DataFrame:

@@ -1,18 +1,21 @@
 """Queries that span all marts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.concurrency import run_together
-from quayside.jobs import upkeep
+from quayside.jobs import customs, exports, fx, prices, upkeep, work_list
 from quayside.plans import countries, quality
-from quayside.queries.customs import country_facts_and_codes
+from quayside.queries.customs import country_facts_and_codes, files_and_lines
 from quayside.queries.export_loads import open_export_mart
 from quayside.queries.fx import rates_and_currencies
 from quayside.queries.prices import prices_and_products
 from quayside.queries.tariff import master_codes
-from quayside.scratch import materialize
+from quayside.queries.trial import open_trial
+from quayside.scratch import materialize, new_folder
 from quayside.sources.landing import Landing
-from quayside.warehouse import schemas
+from quayside.warehouse import Warehouse, schemas
 
 
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +24,33 @@ def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.initialise(warehouse)
 
 
+def warehouse_period_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the seven fact tables, loaded with their whole history, hold for June to August 2026."""
+    landing, warehouse = open_trial(spark, data_dir)
+    run_together(
+        spark,
+        lambda: warehouse[schemas.FOOD_EXPORTS].replace(landing.read("export_facts")),
+        lambda: fx.load_history(warehouse, landing.read("fx_lines")),
+        lambda: prices.load_history(warehouse, landing.read("price_lines")),
+        lambda: customs.ingest(warehouse, *files_and_lines(landing)),
+    )
+    fx.load_monthly(warehouse, landing.read("fx_lines"))
+    return upkeep.period_report(warehouse, date(2026, 6, 1), date(2026, 8, 1))
+
+
+def trade_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetcher's list as read back, once the monthly answers are loaded and all attempts recorded."""
+    landing, warehouse = open_export_mart(spark, data_dir, schemas.TARIFF_CODES, schemas.TARGET_GROUPS)
+    responses, output = landing.read("trade_responses"), Warehouse(spark, new_folder(spark).path)
+    run_together(
+        spark,
+        lambda: exports.record_attempts(warehouse, responses),
+        lambda: exports.load_monthly(warehouse, responses),
+    )
+    work_list.write(warehouse, output)
+    return output[schemas.WORK_LIST].read()
+
+
 def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integrity checks of all four marts, over what their loads would store."""
     landing = Landing(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of the queries that span all marts in DuckDB SQL."""
 
-from quayside.queries import customs_sql, fx_sql, prices_sql, tariff_sql
+from quayside.queries import customs_sql, export_loads_sql, fx_sql, prices_sql, tariff_sql, trade_answers_sql
 
 QUALITY_CHECKS = f"""
 WITH rates AS ({fx_sql.DAILY_RATES}), prices AS ({prices_sql.HISTORY_PRICES}),
@@ -41,3 +41,47 @@ WITH outcomes(source_name, outcome) AS (
 )
 SELECT *, count(*) AS line_count FROM outcomes GROUP BY ALL
 """
+
+MONTHLY_HOLDINGS = f"""
+WITH stored(fact_table, day, item, trade_type, value_thb) AS MATERIALIZED (
+    SELECT 'fact_daily_exchange_rate', rate_date, currency_code, NULL, NULL FROM ({fx_sql.DAILY_RATES})
+    UNION ALL
+    SELECT 'fact_daily_product_price', price_date, product_id, NULL, NULL FROM ({prices_sql.HISTORY_PRICES})
+    UNION ALL SELECT 'fact_food_export', export_date, hs_11_code, 'EXPORT', value_thb FROM export_facts
+    UNION ALL SELECT 'fact_trade_by_' || breakdown, period_date, hs_code || stat_code, trade_type,
+        value_thb::DECIMAL(20, 4)
+    FROM ({customs_sql.CURRENT_LINES})
+), names AS (
+    SELECT 'fact_' || unnest(['daily_exchange_rate', 'daily_product_price', 'food_export', 'trade_by_country',
+        'trade_by_transport', 'trade_by_port', 'trade_by_office']) AS fact_table
+), grid AS (
+    SELECT *, unnest(['2026-06-01', '2026-07-01', '2026-08-01']::DATE[]) AS month_date,
+        if(fact_table LIKE '%daily%', NULL, 0) AS nothing
+    FROM names
+)
+SELECT fact_table, month_date, count(day) AS fact_rows, count(DISTINCT item) AS item_count,
+       min(day) AS first_date, max(day) AS last_date,
+       coalesce(sum(value_thb) FILTER (trade_type = 'IMPORT'), nothing)::DECIMAL(30, 4) AS import_thb,
+       coalesce(sum(value_thb) FILTER (trade_type = 'EXPORT'), nothing)::DECIMAL(30, 4) AS export_thb
+FROM grid LEFT JOIN (SELECT *, date_trunc('month', day)::DATE AS month_date FROM stored)
+    USING (fact_table, month_date)
+GROUP BY fact_table, month_date, nothing
+"""
+
+OPEN_REQUESTS = f"""
+WITH status AS MATERIALIZED ({trade_answers_sql.FETCH_STATUS}),
+work(priority, work_kind, flow, period_date, hs_11_code) AS (
+    SELECT 1, 'monthly', 'export', (
+        SELECT coalesce(last_day(max(export_date)) + 1, DATE '2026-08-01')
+        FROM ({export_loads_sql.FACTS_AFTER_MONTHLY})), hs_11_code
+    FROM ({tariff_sql.TARGET_CODES})
+    UNION ALL SELECT 2, 'retry', flow, period_date, hs_11_code
+    FROM status WHERE flow = 'export' AND status.status = 'FAILED'
+    UNION ALL SELECT 3, 'backfill', 'export', period_date, hs_11_code FROM ({trade_answers_sql.PENDING_BACKFILL})
+    UNION ALL SELECT 4, 'import', 'import', period_date, hs_11_code FROM ({trade_answers_sql.PENDING_IMPORTS})
+)
+SELECT DISTINCT ON (flow, period_date, hs_11_code) flow, period_date, hs_11_code, work_kind,
+       strftime(period_date, '%Y-%m') || '_' || hs_11_code AS query_key,
+       coalesce(failed_attempts, 0) AS failed_attempts, error_msg
+FROM work LEFT JOIN status USING (flow, period_date, hs_11_code) ORDER BY priority
+"""

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,24 +58,16 @@ def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
     return run
 
 
-def _folders_read_by(result: object) -> set[str]:
-    """The names of all folders above the files behind a DataFrame, or a tuple that holds some."""
-    if isinstance(result, DataFrame):
-        return {name for path in result.inputFiles() for name in path.split("/")[:-1]}
-    if isinstance(result, tuple):
-        return set().union(*map(_folders_read_by, result))
-    return set()
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write `rows` to the shared folder and read them back, in their own session or in `spark`.
 
     Work that several steps need is then done once, and survives the loss of executors. Spark also
     plans later joins with the table's measured size: it broadcasts a lookup side that is below
     `spark.sql.autoBroadcastJoinThreshold`, and otherwise shuffles both sides afresh, which is the
     shape in which adaptive execution can split hot keys.
     """
-    return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession))
+    spark = spark or rows.sparkSession
+    return _write_and_read(spark, rows, new_folder(spark))
 
 
 @contextmanager
@@ -90,3 +83,21 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: OwnFolder) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def _folders_read_by(result: object) -> set[str]:
+    """The names in all paths that a DataFrame scans, or the DataFrames in a tuple or report."""
+    if isinstance(result, dict | tuple):
+        return set().union(*map(_folders_read_by, result.values() if isinstance(result, dict) else result))
+    if not isinstance(result, DataFrame):
+        return set()
+    # `inputFiles` would miss the tables behind scalar subqueries.
+    plan = result._jdf.queryExecution().analyzed()
+    leaves = (leaf for part in (plan, *_items(plan.subqueriesAll())) for leaf in _items(part.collectLeaves()))
+    scans = (leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation")
+    of_files = (scan for scan in scans if scan.getClass().getSimpleName() == "HadoopFsRelation")
+    return {name for scan in of_files for name in scan.location().rootPaths().mkString("/").split("/")}
+
+
+def _items(sequence: Any) -> list[Any]:
+    return [sequence.apply(index) for index in range(sequence.size())]

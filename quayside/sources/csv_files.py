@@ -2,15 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.filesystem import Location
-from quayside.functions.csv_records import ends_inside_quotes
-from quayside.functions.text import WHITE_SPACE
-from quayside.operators.digests import content_digests, sha256
+from quayside.functions.csv_records import header_names, raw_cells, unquoted
+from quayside.operators.columns import with_parsed
+from quayside.sources.text_files import csv_records, header_lines, numbered_lines, scan_lines
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -22,8 +23,6 @@ WRITE_OPTIONS = {
 # With a null marker that no text holds, a bare empty cell is null and a quoted one stays "".
 READ_BACK_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\0"}
 
-_ROW_IN_TASK_BITS = 33
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -33,17 +32,46 @@ class Layout:
     optional: Sequence[str] = ()
 
 
-def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """The columns of `layout` from one file, plus `file_name` and a `line_id` in file order.
+class CsvFile(NamedTuple):
+    """The `rows` of a file, and the `line_no` and `raw_text` of its `broken` lines."""
 
-    Headers may come in any order and among others. A missing optional column is null. The file is
-    split between tasks unless it has line breaks inside cells.
-    """
+    path: str
+    rows: DataFrame
+    broken: DataFrame
+
+    def whole(self) -> DataFrame:
+        """The rows of a file of which no line may be lost; raises `ValueError` if one is broken."""
+        (line_no,) = self.broken.agg(F.min("line_no")).first()
+        if line_no:
+            raise ValueError(f"Line {line_no} of {self.path} is not a CSV record.")
+        return self.rows
+
+
+def read_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The names in the first line of one file, and the `csv_records` below it."""
     if not Location(spark, path).exists():
         raise FileNotFoundError(path)
-    one_line_each = spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty()
-    options = {"header": True, "escape": '"', "multiLine": not one_line_each}
-    found = [name.strip(WHITE_SPACE + "\ufeff") for name in spark.read.csv(path, **options).columns]
+    lines = numbered_lines(scan_lines(spark.read.text(path)).withColumn("file_id", F.lit(0)))
+    headers = header_lines(lines)
+    (names,) = headers.select(header_names("header_line")).first() or (None,)
+    if not names:
+        raise ValueError(f"{path} does not start with a header line.")
+    return names, csv_records(lines, headers)
+
+
+def cell_text(cells: Column | str, position: int) -> Column:
+    """The text of one of `raw_cells`, counted from 0; null if it is empty or missing."""
+    return F.nullif(unquoted(F.get(cells, position)), F.lit(""))
+
+
+def read_csv(spark: SparkSession, path: str, layout: Layout) -> CsvFile:
+    """The columns of `layout` from one file, plus `file_name` and the line number as `line_id`.
+
+    Headers may come in any order and among others. A missing optional column is null, as are the
+    missing cells of a short line. Empty lines are skipped. A line is broken, and only that line, if
+    it has too many cells or a quoted cell that is not properly closed.
+    """
+    found, records = read_records(spark, path)
     missing = [
         header
         for column, header in layout.headers.items()
@@ -53,37 +81,16 @@ def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
         raise ValueError(f"{path} lacks the columns {missing}; it has {found}")
 
     def cell(header: str) -> Column:
-        return F.col(f"cell_{found.index(header)}") if header in found else F.lit(None)
-
-    schema = ", ".join(f"cell_{position} string" for position in range(len(found)))
-    return spark.read.csv(path, schema, **options).select(
-        line_order().alias("line_id"),
-        scanned_file_name().alias("file_name"),
-        *(cell(header).cast("string").alias(column) for column, header in layout.headers.items()),
+        return cell_text("cells", found.index(header)) if header in found else F.lit(None).cast("string")
+
+    split = with_parsed(records.where(F.col("line_text") != ""), cells=raw_cells(F.col("line_text"), loose=True))
+    fits = F.coalesce(F.array_size("cells") <= len(found), F.lit(False))
+    rows = split.where(fits).select(
+        F.col("line_no").alias("line_id"),
+        F.lit(Location(spark, path).name).alias("file_name"),
+        *(cell(header).alias(column) for column, header in layout.headers.items()),
     )
-
-
-def scanned_file_name() -> Column:
-    """The name of the file that a row is read from, which Spark offers only in URL encoding."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-
-
-def line_order() -> Column:
-    """An id that rises through a text file, for use straight on its scan. It needs no shuffle.
-
-    A split has fewer lines than bytes, so its byte offset plus a row's number in the task stays
-    below the offset of the next split.
-    """
-    row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_IN_TASK_BITS) - 1)
-    return F.col("_metadata.file_block_start") + row_in_task
-
-
-def sha256_of_file(spark: SparkSession, path: str, max_bytes: int = 256 << 20) -> str:
-    """A file's checksum, or for one too large for a task, a SHA-256 digest of its ordered lines."""
-    if Location(spark, path).size() <= max_bytes:
-        return spark.read.format("binaryFile").load(path).select(sha256("content")).first()[0]
-    lines = spark.read.text(path).select(line_order().alias("line_id"), "value")
-    return content_digests(lines.withColumnRenamed("value", "line_text"), [], sha256).first()[0]
+    return CsvFile(path, rows, split.where(~fits).select("line_no", F.col("line_text").alias("raw_text")))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -1,84 +1,70 @@
 """A folder of downloaded customs files as the landed tables of deliveries and lines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import hashlib
+import re
+from datetime import datetime, timedelta
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from quayside.functions.csv_records import ends_inside_quotes, has_unpaired_quote, raw_cells
+from quayside.filesystem import Location
 from quayside.scratch import materialize
-from quayside.sources.csv_files import line_order, scanned_file_name
+from quayside.sources.landing import SCHEMAS
+from quayside.sources.text_files import (
+    csv_records,
+    file_digests,
+    header_lines,
+    numbered_lines,
+    scan_lines,
+    scanned_path,
+)
 
-_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
-_DATASET_FOLDER = r".*/(ctm_[0-9]+_[0-9]+)[^/]*/(?:csv/)?[^/]+\z"
-_LINE = ["file_id", "line_id"]
-# A quote that stays open for more lines than this is a stray one, and its line is rejected later.
-_LONGEST_RECORD_LINES = 100
+_DATASET_FOLDER = re.compile(r".*/(ctm_[0-9]+_[0-9]+)[^/]*/(?:csv/)?[^/]+")
+_NO_LINES = hashlib.md5(usedforsecurity=False).hexdigest()
 
 
-def land_folder(
-    spark: SparkSession, folder: str, after_file_id: int = 0, wanted: Column | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """`customs_files` and `customs_lines` for the files in `<dataset id>*/csv/` below `folder`.
+class Downloads:
+    """The CSV files in `<dataset id>*/csv/` below a folder.
 
-    Files are numbered from `after_file_id` + 1 by modification time, then path. All are listed, but
-    only those whose `resource_name` is `wanted` are read. They are read once and as plain lines, so
-    that large files split between tasks and each keeps its own header.
+    `files` has a `customs_files` row for each, an empty one too, as yet without its header. They are
+    numbered from `after_file_id` + 1 by modification time, then path.
     """
-    origin = [F.col("_metadata.file_path").alias("resource_url"), scanned_file_name().alias("resource_name")]
-    listing = spark.read.format("binaryFile").options(**_CSV_FILES).load(folder)
-    arrival = F.row_number().over(Window.orderBy("landed_at", "resource_url"))
-    files = listing.select(*origin, F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"))
-    files = materialize(
-        files.withColumns(
+
+    def __init__(self, spark: SparkSession, folder: str, after_file_id: int = 0):
+        self._folder = Location(spark, folder)
+        found = sorted((time, uri) for uri, time in self._folder.files() if uri.lower().endswith(".csv"))
+        rows = [
             {
-                "file_id": arrival.cast("long") + after_file_id,
-                "dataset_id": F.regexp_extract("resource_url", _DATASET_FOLDER, 1),
-                "resource_format": F.lit("CSV"),
+                "file_id": file_id,
+                "dataset_id": match[1] if (match := _DATASET_FOLDER.fullmatch(uri)) else "",
+                "resource_name": uri.rpartition("/")[2],
+                "resource_format": "CSV",
+                "resource_url": uri,
+                "landed_at": datetime(1970, 1, 1) + timedelta(milliseconds=time),
             }
-        )
-    )
-    scanned = (
-        spark.read.options(**_CSV_FILES)
-        .text(folder)
-        .select(*origin, "_metadata.file_block_start", line_order().alias("line_id"), "value")
-        .where(F.lit(True) if wanted is None else wanted)
-        .join(files, "resource_url")
-        .select(*_LINE, "file_block_start", F.col("value").alias("line_text"))
-    )
-    lines, is_header = _numbered_from_zero(materialize(scanned)), F.col("line_id") == 0
-    headers = materialize(lines.where(is_header).select("file_id", F.col("line_text").alias("header_line")))
-    records = _rejoined(lines.where(~is_header), headers)
-    return files.join(headers, "file_id", "left"), records.select("line_id", "file_id", "line_text")
-
+            for file_id, (time, uri) in enumerate(found, after_file_id + 1)
+        ]
+        schema = StructType.fromDDL(SCHEMAS["customs_files"])
+        self.files = spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
-def _numbered_from_zero(lines: DataFrame) -> DataFrame:
-    """Close the gaps that `line_order` leaves between the splits of a file."""
-    split = ["file_id", "file_block_start"]
-    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy("file_block_start"))
-    gaps = lines.groupBy(split).agg((F.max("line_id") + 1 - lines_so_far).alias("gap"))
-    return lines.join(materialize(gaps), split).select(
-        "file_id", (F.col("line_id") - F.col("gap")).alias("line_id"), "line_text"
-    )
+    def hashed(self, wanted: DataFrame) -> DataFrame:
+        """All `files`, with a `file_hash` of the `wanted` ones' lines: one scan, which copies nothing."""
+        digests = file_digests(self._scan(wanted)).withColumnRenamed("path", "resource_url")
+        return materialize(self.files.join(digests, "resource_url", "left").fillna({"file_hash": _NO_LINES}))
 
+    def landed(self, files: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """`files` with the header of each `wanted` one, and the records of those as `customs_lines`."""
+        ids = self.files.select("file_id", F.col("resource_url").alias("path"))
+        lines = numbered_lines(self._scan(wanted).join(ids, "path"))
+        headers = header_lines(lines)
+        records = csv_records(lines, headers).select(F.col("line_no").alias("line_id"), "file_id", "line_text")
+        return files.drop("header_line").join(headers, "file_id", "left"), records
 
-def _rejoined(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Put the lines of a record with line breaks inside a quoted cell together again."""
-    first = F.col("first_id")
-    reach = materialize(
-        lines.where(ends_inside_quotes(F.col("line_text")))
-        .select("file_id", F.col("line_id").alias("first_id"))
-        .withColumn("line_id", F.explode(F.sequence(first, first + _LONGEST_RECORD_LINES - 1)))
-    )
-    if reach.isEmpty():
-        return lines
-    last = F.min(F.when(has_unpaired_quote("line_text") & (F.col("line_id") > first), F.col("line_id")))
-    texts = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
-    record = F.array_join(F.slice(texts, 1, (last - first + 1).cast("int")), "\n")
-    records = materialize(
-        lines.join(reach, _LINE)
-        .groupBy("file_id", "first_id")
-        .agg(last.alias("last_id"), record.alias("line_text"))
-        .join(headers, "file_id")
-        .where(F.array_size(raw_cells(F.col("line_text"))) == F.array_size(raw_cells(F.col("header_line"))))
-    )
-    absorbed = records.select("file_id", F.explode(F.sequence(first, "last_id")).alias("line_id"))
-    return lines.join(absorbed, _LINE, "left_anti").union(records.select("file_id", first, "line_text"))
+    def _scan(self, wanted: DataFrame) -> DataFrame:
+        """The lines of some of the listed files; Spark applies the filter before it opens any."""
+        paths = [path for (path,) in wanted.select("resource_url").collect()]
+        scan = self._folder.spark.read.text(self._folder.path, recursiveFileLookup=True)
+        return scan_lines(scan.where(scanned_path().isin(paths)))

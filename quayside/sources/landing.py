@@ -6,8 +6,6 @@ Nothing in them is cleaned. Ids record the order of arrival and may have gaps.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from quayside.filesystem import Location
-
 SCHEMAS = {
     "fx_lines": """
         line_id bigint, file_kind string, file_name string, date_text string, currency_id string,
@@ -49,11 +47,6 @@ SCHEMAS = {
         created_at timestamp_ntz, updated_at timestamp_ntz""",
 }
 
-# Tables whose text compresses so well that a single split takes seconds to parse.
-_COSTLY_TO_PARSE = {"customs_lines", "export_history", "price_responses", "trade_responses"}
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_SMALLEST_SHARE_BYTES = 32 << 10
-
 
 class Landing:
     """A folder with a `<table>.parquet` file or folder for each landed table."""
@@ -64,24 +57,11 @@ class Landing:
 
     def read(self, table: str) -> DataFrame:
         """A landed table."""
-        return self._spread(table, read_landed(self.spark, f"{self.folder}/{table}.parquet", table))
+        return read_landed(self.spark, f"{self.folder}/{table}.parquet", table)
 
     def stream(self, table: str) -> DataFrame:
         """A landed table as a stream; the glob lets it be one file as well as a folder."""
-        return self._spread(table, stream_landed(self.spark, f"{self.folder}/{{{table}.parquet}}", table))
-
-    def size(self) -> int:
-        """Bytes in all landed tables."""
-        return Location(self.spark, self.folder).size()
-
-    def _spread(self, table: str, rows: DataFrame) -> DataFrame:
-        """Deal a costly table out to all cores if its own splits would leave most of them idle."""
-        if table not in _COSTLY_TO_PARSE:
-            return rows
-        size = Location(self.spark, f"{self.folder}/{table}.parquet").size()
-        splits = 1 + size // _SMALLEST_SPLIT_BYTES
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _SMALLEST_SHARE_BYTES)
-        return rows.repartition(tasks) if tasks > 2 * splits else rows
+        return stream_landed(self.spark, f"{self.folder}/{{{table}.parquet}}", table)
 
 
 def read_landed(

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.columns import conform
-from quayside.sources.csv_files import Layout, read_csv
+from quayside.filesystem import Location
+from quayside.operators.columns import conform, union_all
+from quayside.sources.csv_files import CsvFile, Layout, read_csv
 from quayside.sources.landing import SCHEMAS
 
 # The header under which each landed column is published.
@@ -94,17 +95,21 @@ _LAYOUTS = {
 }
 
 
-def land_csv(spark: SparkSession, path: str, table: str, file_kind: str | None = None) -> DataFrame:
-    """A published CSV file as rows of the landed `table`.
+def land_csv(spark: SparkSession, path: str, table: str, file_kind: str | None = None) -> CsvFile:
+    """A published CSV file with its rows in the shape of the landed `table`.
 
     Raises `FileNotFoundError` for a missing file and `ValueError` for a missing required header.
     """
-    rows = read_csv(spark, path, _LAYOUTS[table, file_kind])
-    return conform(rows, StructType.fromDDL(SCHEMAS[table]), {"file_kind": F.lit(file_kind)})
+    file = read_csv(spark, path, _LAYOUTS[table, file_kind])
+    return file._replace(rows=conform(file.rows, StructType.fromDDL(SCHEMAS[table]), {"file_kind": F.lit(file_kind)}))
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A master or list in CSV, matched to `schema` by header. Only its first column is a must."""
-    fields = StructType.fromDDL(schema)
+    """A master or list in one CSV file or a folder of parts, matched to `schema` by header.
+
+    Only its first column is a must. A broken line raises `ValueError`.
+    """
+    fields, source = StructType.fromDDL(schema), Location(spark, path)
     layout = Layout({name: name for name in fields.names}, fields.names[1:])
-    return conform(read_csv(spark, path, layout), fields)
+    parts = sorted(uri for uri, _ in source.files()) if source.exists() else []
+    return union_all(conform(read_csv(spark, part, layout).whole(), fields) for part in parts or [path])

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.scratch import staged
+from quayside.scratch import frees_scratch, staged
 from quayside.warehouse import Warehouse
 
 
@@ -24,6 +24,7 @@ def start(
     kept in the warehouse under `name`, so starting it again resumes it.
     """
 
+    @frees_scratch
     def handle(batch: DataFrame, batch_id: int) -> None:
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with staged(warehouse.spark, batch) as rows:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.concurrency import run_together
 from quayside.jobs.customs import breakdowns_of, keep_rejected
 from quayside.operators.columns import conform, union_all
+from quayside.operators.integrity import with_membership
 from quayside.plans import customs_loads
 from quayside.plans.customs_catalog import csv_deliveries
 from quayside.plans.customs_lines import is_valid, parse_lines
@@ -54,7 +55,7 @@ def _store(warehouse: Warehouse, parsed: DataFrame, batch: str) -> None:
 
 
 def _months_won(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
-    """The months that now belong to a delivery with lines in this batch."""
+    """The months that now belong to a delivery with lines in this batch, and if it `was_owner` before."""
     covered = (
         warehouse[DELIVERED_MONTHS]
         .read()
@@ -63,25 +64,28 @@ def _months_won(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
         .agg(F.collect_set("period_date").alias("months"))
         .withColumn("period_date", F.explode(customs_loads.replaced_months(F.col("months"))))
     )
-    claims = union_all([covered, warehouse[CONTROL_TOTALS].read()])
-    owners = customs_loads.month_owners(claims.select(*customs_loads.MONTH, "file_id"))
-    return owners.join(arrived, "file_id", "left_semi")
+    claim, stored = [*customs_loads.MONTH, "file_id"], warehouse[CONTROL_TOTALS].read()
+    owners = customs_loads.month_owners(union_all([covered, stored]).select(claim))
+    return with_membership(owners.join(arrived, "file_id", "left_semi"), stored, claim, "was_owner")
 
 
 def _restate(warehouse: Warehouse, breakdown: str, won: DataFrame, valid: DataFrame) -> DataFrame:
-    """Leave in each won month exactly its owner's lines, and return the partitions written."""
+    """Leave in each won month exactly its owner's lines, and return those months' facts.
+
+    Only a month that changes its owner is rewritten; the others get their new lines appended.
+    """
     table = warehouse[TRADE_BY[breakdown]]
     months = won.where(F.col("breakdown") == breakdown)
-    arriving = customs_loads.owned_lines(valid.where(F.col("breakdown") == breakdown), months)
-    owners = months.select("trade_type", "period_date", F.col("file_id").alias("owner"))
-
-    def change(stored: DataFrame) -> DataFrame:
-        kept = (
-            stored.join(owners, ["trade_type", "period_date"], "left")
-            .where(F.col("file_id") == F.coalesce("owner", "file_id"))
-            .join(arriving, _LINE, "left_anti")
-        )
-        return conform(kept, stored.schema).union(conform(arriving, stored.schema))
-
-    table.rewrite(months, change)
+    taken_over, continued = months.where(~F.col("was_owner")), months.where("was_owner")
+
+    def new_lines(owners: DataFrame, stored: DataFrame) -> DataFrame:
+        return conform(customs_loads.owned_lines(valid, owners).join(stored, _LINE, "left_anti"), table.schema)
+
+    def take_over(stored: DataFrame) -> DataFrame:
+        return customs_loads.owned_lines(stored, taken_over).unionByName(new_lines(taken_over, stored))
+
+    if not taken_over.isEmpty():
+        table.rewrite(taken_over, take_over)
+    if not continued.isEmpty():
+        table.append(new_lines(continued, table.read_periods(continued)))
     return table.read_periods(months)

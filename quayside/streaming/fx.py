@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.jobs.raw_csv import set_aside
 from quayside.operators.columns import union_all
 from quayside.plans import fx
 from quayside.sources.landing import arriving_files
@@ -35,16 +36,16 @@ def upsert_rate_files(
     """
 
     def store(paths: DataFrame, batch: str) -> None:
-        files = (land_csv(warehouse.spark, row.path, "fx_lines", "monthly") for row in paths.collect())
-        _store(warehouse, fx.parse_wide(union_all(files)), batch)
+        files = [land_csv(warehouse.spark, row.path, "fx_lines", "monthly") for row in paths.collect()]
+        _store(warehouse, fx.parse_wide(union_all(file.rows for file in files)), batch, set_aside(warehouse, *files))
 
     reader = arriving_files(warehouse.spark, _FILES_PER_BATCH)
     arrivals = reader.load(folder, "binaryFile", _FILE_LISTING, pathGlobFilter="*.csv")
     return batches.start(warehouse, "fx_files", arrivals.select("path"), store, interval=interval)
 
 
-def _store(warehouse: Warehouse, parsed: DataFrame, batch: str) -> None:
+def _store(warehouse: Warehouse, parsed: DataFrame, batch: str, rejected_lines: int = 0) -> None:
     audit = Audit(warehouse[FX_LOG], "rate_stream")
     judged = fx.judge(parsed, warehouse[CURRENCIES].read())
     warehouse[RATES].upsert(fx.accepted_rates(judged), version=fx.VERSION)
-    audit.record(judged.agg(*fx.line_accounting()), batch, file_or_source=batch)
+    audit.record(judged.agg(*fx.line_accounting()), batch, file_or_source=batch, rejected_lines=rejected_lines)

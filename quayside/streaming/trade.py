@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.jobs.exports import ANSWER_MERGE
+from quayside.jobs.exports import merge_answers
 from quayside.plans import exports, trade_answers
+from quayside.scratch import materialize
 from quayside.streaming import batches
 from quayside.warehouse import Warehouse
-from quayside.warehouse.loading import load_facts
-from quayside.warehouse.schemas import FAILED_EXPORT_RESPONSES, FETCH_HEALTH, FOOD_EXPORTS
+from quayside.warehouse.schemas import FAILED_EXPORT_RESPONSES, FETCH_HEALTH
 
 
 def upsert_exports(
@@ -19,7 +19,7 @@ def upsert_exports(
 
     def store(judged: DataFrame, batch: str) -> None:
         facts = exports.full_facts(trade_answers.answer_rows(judged))
-        load_facts(warehouse[FOOD_EXPORTS], facts, **ANSWER_MERGE)
+        merge_answers(warehouse, materialize(facts), "stream")
         warehouse[FAILED_EXPORT_RESPONSES].append(judged.where(~F.col("is_good")), batch)
 
     answers = trade_answers.judge(trade_answers.of_runs(responses, *trade_answers.EXPORT_RUNS))

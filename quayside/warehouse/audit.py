@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.attempts import has_failed
+from quayside.operators.merge import absent_from
 from quayside.operators.ranking import top_ranked
 from quayside.warehouse.tables import Table, utc_now
 
@@ -31,16 +32,16 @@ class Audit:
             "dataset_name": self._dataset_name,
             "duration_seconds": time.monotonic() - self._started,
             "ingested_at": utc_now(),
-            **({} if "status" in entries.columns else {"status": "SUCCESS"}),
+            **({} if "status" in entries.columns else {"status": load_status(values.get("rejected_lines", 0))}),
             **values,
         }
         completed = entries.withColumns({name: F.lit(value) for name, value in constants.items()})
         self._log.append(completed, batch)
 
 
-def load_status(failures: Column) -> Column:
-    """`PARTIAL` while requests still fail, else `SUCCESS`."""
-    return F.when(failures > 0, "PARTIAL").otherwise("SUCCESS")
+def load_status(left_out: Column | int) -> Column:
+    """`PARTIAL` if requests still fail or input had to be set aside, else `SUCCESS`."""
+    return F.when(F.lit(left_out) > 0, "PARTIAL").otherwise("SUCCESS")
 
 
 def latest_entries(log: Table, tie_break: str = "file_or_source", count: int = 5) -> DataFrame:
@@ -49,11 +50,16 @@ def latest_entries(log: Table, tie_break: str = "file_or_source", count: int = 5
 
 
 def record_failures(failure_file: Table, settled: DataFrame) -> None:
-    """Put the failed ones of the `settled` requests on file, and take the answered ones off it."""
+    """Put the failed ones of the `settled` requests on file, and take the answered ones off it.
+
+    A file that would stay the same is not written.
+    """
     on_file = failure_file.read()
     failed = settled.where(has_failed()).select(on_file.columns)
-    if failure_file.folders():
-        others = on_file.join(settled, list(failure_file.spec.key), "left_anti")
-        failure_file.replace(others.unionByName(failed))
-    else:
+    if not failure_file.folders():
         failure_file.append(failed)
+        return
+    updated = absent_from(on_file, settled, failure_file.spec.key).unionByName(failed)
+    on_one_side = updated.union(on_file).groupBy(on_file.columns).count().where(F.col("count") != 2)
+    if not on_one_side.isEmpty():
+        failure_file.replace(updated)

@@ -8,8 +8,13 @@ _ANSWER_LINEAGE = """
     fetched_at timestamp_ntz, response_id bigint, row_no int, loaded_at timestamp_ntz"""
 _LOG = """
     dataset_name string, file_or_source string, period_start date, period_end date,
-    total_rows bigint, file_hash string, status string, duration_seconds decimal(10,2),
-    ingested_at timestamp_ntz"""
+    total_rows bigint, rejected_lines bigint, file_hash string, status string,
+    duration_seconds decimal(10,2), ingested_at timestamp_ntz"""
+
+# Raw CSV files
+
+BROKEN_LINES = TableSpec("landing", "rejected_lines", "file_path string, line_no bigint, raw_text string")
+LANDING_LOG = TableSpec("landing", "data_ingestion_log", _LOG)
 
 # Exchange rates
 
@@ -28,6 +33,7 @@ RATES = TableSpec(
     line_id bigint, {_STAMPS}""",
     key=("rate_date", "currency_code"),
     period="rate_date",
+    daily=True,
 )
 FX_LOG = TableSpec(
     "fx",
@@ -51,6 +57,7 @@ DAILY_PRICES = TableSpec(
     f"price_date date, product_id string, {_PRICE_RANGE}, {_ANSWER_LINEAGE}, {_STAMPS}",
     key=("price_date", "product_id"),
     period="price_date",
+    daily=True,
 )
 PRICE_LOG = TableSpec("prices", "data_ingestion_log", _LOG)
 PORTAL_MAP = TableSpec(
@@ -63,17 +70,25 @@ PORTAL_MAP = TableSpec(
 FETCHED_PRICES = TableSpec(
     "prices",
     "fetched_rows",
-    f"from_date date, price_date date, {_PRODUCT}, {_PRICE_RANGE}",
+    f"requested_id string, from_date date, to_date date, price_date date, {_PRODUCT}, {_PRICE_RANGE}",
     period="from_date",
-    grain="month",
+    daily=True,
+)
+PRICE_SNAPSHOTS = TableSpec(
+    "prices",
+    "fetched_snapshots",
+    f"""snapshot_month date, date date, product_id string, product_name string, category_name string,
+    group_name string, unit string, {_PRICE_RANGE}""",
+    period="snapshot_month",
     file_format="csv",
 )
 FINISHED_PRICE_REQUESTS = TableSpec(
     "prices",
     "finished_requests",
-    f"{_PRICE_REQUEST}, response_id bigint",
+    f"{_PRICE_REQUEST}, response_id bigint, last_response_id bigint",
     key=("product_id", "from_date", "to_date"),
     period="from_date",
+    daily=True,
 )
 FAILED_PRICE_REQUESTS = TableSpec(
     "prices",
@@ -149,6 +164,7 @@ TRADE_BY = {
         trade_type string, {columns}, hs_code string, stat_code string, unit_code string,
         quantity decimal(18,4), value_thb decimal(18,2)""",
         period="period_date",
+        split_by=("trade_type",),
     )
     for breakdown, columns in _BREAKDOWN_COLUMNS.items()
 }
@@ -175,8 +191,8 @@ CUSTOMS_LOG = TableSpec(
     "data_ingestion_log",
     """file_id bigint, dataset_id string, trade_type string, file_name string, status string,
     replace_scope string, period_start date, period_end date, rows_loaded bigint,
-    rows_rejected bigint, total_value_thb decimal(20,2), file_hash string, message string,
-    landed_at timestamp_ntz, ingested_at timestamp_ntz""",
+    rows_rejected bigint, total_value_thb decimal(20,2), file_hash string, hash_kind string,
+    message string, landed_at timestamp_ntz, ingested_at timestamp_ntz""",
 )
 CUSTOMS_DIMENSIONS = (CUSTOMS_CODES, CUSTOMS_COUNTRIES, TRANSPORT_TYPES, PORTS, OFFICES)
 CUSTOMS = (
@@ -233,12 +249,20 @@ FOOD_EXPORTS = TableSpec(
     "fact_food_export",
     f"""export_date date, country_code string, hs_11_code string, quantity decimal(18,4),
     acc_quantity decimal(18,4), value_usd decimal(18,4), acc_value_usd decimal(18,4),
-    value_thb decimal(18,4), acc_value_thb decimal(18,4), unit_code string, {_ANSWER_LINEAGE},
-    {_STAMPS}""",
+    value_thb decimal(18,4), acc_value_thb decimal(18,4), unit_code string, last_load string,
+    {_ANSWER_LINEAGE}, {_STAMPS}""",
     key=("export_date", "country_code", "hs_11_code"),
     period="export_date",
 )
-EXPORT_LOG = TableSpec("exports", "data_ingestion_log", _LOG)
+EXPORT_LOG = TableSpec("exports", "data_ingestion_log", f"{_LOG}, overflowed_sums bigint")
+REFRESH_STEPS = TableSpec("exports", "refresh_steps", "step_no bigint, step string, finished_at timestamp_ntz")
+TRADE_ATTEMPTS = TableSpec(
+    "exports",
+    "request_attempts",
+    f"""response_id bigint, fetched_at timestamp_ntz, run_kind string, {_TRADE_REQUEST},
+    is_good boolean, error_msg string""",
+    key=("response_id",),
+)
 COMPLETED_EXPORT_REQUESTS = TableSpec(
     "exports",
     "completed_requests",
@@ -278,10 +302,22 @@ EXPORTS = (
     COMPLETED_EXPORT_REQUESTS,
     FAILED_EXPORT_REQUESTS,
     FAILED_EXPORT_RESPONSES,
+    TRADE_ATTEMPTS,
+    REFRESH_STEPS,
     FETCH_HEALTH,
 )
 
-ALL_MARTS = (*FX, *PRICES, *CUSTOMS, *EXPORTS)
+ALL_MARTS = (BROKEN_LINES, LANDING_LOG, *FX, *PRICES, *CUSTOMS, *EXPORTS)
+
+# What the fetcher is to ask for, which has an output location of its own
+
+WORK_LIST = TableSpec(
+    "fetcher",
+    "work_list",
+    f"""flow string, {_TRADE_REQUEST}, work_kind string, query_key string, failed_attempts bigint,
+    error_msg string""",
+    file_format="csv",
+)
 
 # The import extract, which has an output location of its own
 
@@ -298,7 +334,11 @@ COMPLETED_IMPORT_REQUESTS = TableSpec(
     "imports", "completed_requests", _TRADE_REQUEST, key=("period_date", "hs_11_code")
 )
 FAILED_IMPORT_REQUESTS = TableSpec(
-    "imports", "failed_requests", f"{_TRADE_REQUEST}, error_msg string", file_format="json"
+    "imports",
+    "failed_requests",
+    f"{_TRADE_REQUEST}, error_msg string",
+    key=("period_date", "hs_11_code"),
+    file_format="json",
 )
 
 # Staff

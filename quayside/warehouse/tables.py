@@ -6,34 +6,39 @@ that stops before that file exists has changed nothing, readers keep the version
 no stored file is ever deleted. A table takes one writer at a time.
 """
 
+import io
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import cached_property
 from typing import Any
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.concurrency import wait_for_turn
 from quayside.filesystem import Location
-from quayside.operators.columns import conform
+from quayside.operators.columns import conform, quoted
 from quayside.operators.merge import absent_from, upsert
 from quayside.sources import csv_files
 
 _READ_OPTIONS = {"csv": csv_files.READ_BACK_OPTIONS}
 _WRITE_OPTIONS = {"csv": csv_files.WRITE_OPTIONS, "json": {"ignoreNullFields": "false"}}
+# Sorts before every real write, and Spark takes a folder's columns from its first file.
+_COLUMNS_ONLY = "write=-"
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's place, columns (as DDL) and key.
 
-    A table with a `period` column is partitioned by that date, at the warehouse's grain unless
-    it fixes its own.
+    A table with a `period` column is partitioned by that date, or if it is `daily` by a derived
+    `month` such as 2026-08, and then by the columns in `split_by`, which hold plain words.
     """
 
     mart: str
@@ -41,15 +46,28 @@ class TableSpec:
     columns: str
     key: Sequence[str] = ()
     period: str | None = None
-    grain: str | None = None
+    daily: bool = False
+    split_by: Sequence[str] = ()
     file_format: str = "parquet"
 
+    @property
+    def sql_name(self) -> str:
+        return f"{self.mart}_{self.name}"
+
+    @property
+    def partition_columns(self) -> dict[str, str]:
+        """The SQL expression of each level of folders."""
+        if not self.period:
+            return {"part": "'all'"}
+        first = {"month": f"left(string({self.period}), 7)"} if self.daily else {self.period: self.period}
+        return first | {name: name for name in self.split_by}
+
 
 @dataclass(frozen=True)
 class _Version:
     number: int
-    grain: str
-    folders: dict[str, str]
+    #: Paths below `data`, like `write=<batch>.<id>/<partition>`.
+    folders: frozenset[str]
 
 
 def utc_now() -> Column:
@@ -61,12 +79,11 @@ def utc_now() -> Column:
 class Table:
     """One stored table. Rows are matched to its columns by name on every write."""
 
-    def __init__(self, root: Location, spec: TableSpec, grain: str):
+    def __init__(self, root: Location, spec: TableSpec):
         self.spark = root.spark
         self.spec = spec
-        self._home = root / f"{spec.mart}/{spec.name}"
-        self._grain = spec.grain or grain
-        self._has_view = False
+        self._data = root / f"{spec.mart}/{spec.name}/data"
+        self._versions = root / f"{spec.mart}/{spec.name}/versions"
 
     @cached_property
     def schema(self) -> StructType:
@@ -86,52 +103,68 @@ class Table:
         """Create the table if it is missing, and tell whether it was."""
         current = self._current()
         if not current.number:
-            self._commit(current, {})
+            self._commit(current, set())
         return not current.number
 
     def read(self) -> DataFrame:
-        """The current rows. Columns that older files lack are null."""
-        return self._scan(self._current().folders.values())
+        """The current rows. Columns that older files lack are null.
+
+        Spark skips the folders that a filter on a partition column rules out.
+        """
+        return self._scan(self._current().folders)
+
+    def read_months(self, first: date, last: date) -> DataFrame:
+        """Only the months from that of `first` to that of `last`; no other folder is even listed."""
+        low, high = first.isoformat()[:7], last.isoformat()[:7]
+        return self._scan(folder for folder in self._current().folders if low <= _month_of(folder) <= high)
 
     def read_periods(self, dates: DataFrame) -> DataFrame:
-        """Only the partitions that the period column of `dates` falls in."""
-        current = self._current()
-        return self._scan(current.folders[name] for name in self._touched(current, dates))
+        """Only the partitions that the rows of `dates` fall in."""
+        return self._scan(self._touched(self._current(), dates))
 
     def read_last_period(self) -> DataFrame:
-        """Only the partition with the latest dates."""
+        """Only the latest month."""
         folders = self._current().folders
-        return self._scan(folders[name] for name in sorted(folders)[-1:])
+        latest = max(map(_month_of, folders), default=None)
+        return self._scan(folder for folder in folders if _month_of(folder) == latest)
 
-    def register_view(self) -> str:
-        """Offer the table to SQL as `<mart>_<name>`; the view follows this object's writes."""
-        name = f"{self.spec.mart}_{self.spec.name}"
-        self.read().createOrReplaceTempView(name)
-        self._has_view = True
-        return name
+    def live_query(self) -> str:
+        """Plain Spark SQL for a Parquet table that looks up the current version each time it runs.
+
+        The table is created if need be, with an empty file that tells SQL its columns.
+        """
+        self.create()
+        levels = self.spec.partition_columns
+        values = {name: "1970-01-01" if name == self.spec.period else "none" for name in levels}
+        sample = self._data / "/".join([_COLUMNS_ONLY, *map("=".join, values.items()), "columns.parquet"])
+        if not sample.exists():
+            content, in_files = io.BytesIO(), StructType([field for field in self.schema if field.name not in levels])
+            pq.write_table(to_arrow_schema(in_files).empty_table(), content)
+            sample.create(content.getvalue())
+
+        columns = ", ".join(map(quoted, [*self.schema.names, *["month"] * self.spec.daily]))
+        newest = f"SELECT from_json(max(value), 'folders array<string>').folders FROM text.{quoted(self._versions.uri)}"
+        folder = _folder_name({name: name for name in ("write", *levels)})
+        return f"SELECT {columns} FROM parquet.{quoted(self._data.uri)} WHERE array_contains(({newest}), {folder})"
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. An unpartitioned table keeps their order."""
-        current = self._current()
-        self._commit(current, self._write(rows, current.grain))
+        self._commit(self._current(), self._write(rows))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows to an unpartitioned table. Appending a named `batch` again replaces it."""
+        """Add rows without touching stored files. Appending a named `batch` again replaces it."""
         current = self._current()
-        labelled = self._conform(rows).hint("rebalance").withColumn("part", F.lit(batch or uuid.uuid4().hex))
-        others = {name: path for name, path in current.folders.items() if name != batch}
-        self._commit(current, others | self._write_parts(labelled))
+        replaced = {folder for folder in current.folders if batch and folder.startswith(f"write={batch}.")}
+        self._commit(current, (current.folders - replaced) | self._write_partitions(rows, batch))
 
     def rewrite(self, dates: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that the period column of `dates` falls in by `change` of them.
+        """Replace the partitions that the rows of `dates` fall in by `change` of them.
 
         Other partitions are neither read nor written. One that ends up empty is gone.
         """
         current = self._current()
         touched = self._touched(current, dates)
-        rows = change(self._scan(current.folders[name] for name in touched))
-        others = {name: path for name, path in current.folders.items() if name not in touched}
-        self._commit(current, others | self._write(rows, current.grain))
+        self._commit(current, (current.folders - touched) | self._write(change(self._scan(touched))))
 
     def upsert(self, rows: DataFrame, **options: Any) -> None:
         """Merge `rows` in on the table's key; see `operators.merge.upsert` for the options."""
@@ -151,99 +184,103 @@ class Table:
         self.rewrite(self.read().where(matches), lambda stored: stored.where(~matches))
 
     def folders(self) -> list[str]:
-        """The folders with the current files, for tools that read them directly."""
-        return [f"{self._home.path}/{path}" for _, path in sorted(self._current().folders.items())]
+        """The folders with the current files, in the order of their partitions."""
+        in_order = sorted(self._current().folders, key=lambda folder: (_partition_of(folder), folder))
+        return [f"{self._data.path}/{folder}" for folder in in_order]
 
     def superseded_folders(self) -> list[str]:
         """Folders that only older versions or stopped writes use; they are safe to expire."""
-        live = set(self._current().folders.values())
-        writes = [f"data/{name}" for name in (self._home / "data").names()]
-        unused = []
-        for write in writes:
-            parts = [f"{write}/{name}" for name in (self._home / write).names() if "=" in name]
-            unused += [path for path in parts or [write] if path not in live]
-        return [f"{self._home.path}/{path}" for path in unused]
+        found = self._partitions_below(set(self._data.names()) - {_COLUMNS_ONLY})
+        return [f"{self._data.path}/{folder}" for folder in sorted(found - self._current().folders)]
 
     def _version_file(self, number: int) -> Location:
-        return self._home / f"versions/{number:010d}.json"
+        return self._versions / f"{number:010d}.json"
 
     def _current(self) -> _Version:
         number = self.version()
-        if not number:
-            return _Version(0, self._grain, {})
-        return _Version(number, **json.loads(self._version_file(number).read_text()))
+        folders = json.loads(self._version_file(number).read_text())["folders"] if number else ()
+        return _Version(number, frozenset(folders))
 
-    def _commit(self, base: _Version, folders: dict[str, str]) -> None:
+    def _commit(self, base: _Version, folders: set[str] | frozenset[str]) -> None:
         if base.number and folders == base.folders:
             return
         wait_for_turn()
-        content = json.dumps({"grain": base.grain, "folders": folders}, indent=1, sort_keys=True)
-        self._version_file(base.number + 1).create_text(content)
-        if self._has_view:
-            self.register_view()
+        # With the padded number in front, the newest version is also the greatest text.
+        content = json.dumps({"version": f"{base.number + 1:010d}", "folders": sorted(folders)})
+        self._version_file(base.number + 1).create(content.encode())
 
-    def _partition(self, grain: str) -> Column:
-        return F.trunc(self.spec.period, grain).cast("string")
-
-    def _touched(self, version: _Version, dates: DataFrame) -> set[str]:
-        """Names of the stored partitions that `dates` falls in: at most one per month."""
+    def _touched(self, version: _Version, dates: DataFrame) -> frozenset[str]:
+        """The stored folders of the partitions that `dates` falls in, whose number the calendar bounds."""
         if not self.spec.period or not version.folders:
-            return set(version.folders)
-        names = dates.select(self._partition(version.grain)).distinct().collect()
-        return {name for (name,) in names} & set(version.folders)
+            return version.folders
+        names = dates.selectExpr(_folder_name(self.spec.partition_columns)).distinct()
+        wanted = {name for (name,) in names.collect()}
+        return frozenset(folder for folder in version.folders if _partition_of(folder) in wanted)
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self._home.path}/{folder}" for folder in sorted(folders)]
+        paths = [f"{self._data.path}/{folder}" for folder in sorted(folders)]
         if not paths:
-            return self.spark.sql(f"SELECT inline(NULL::array<{self.schema.simpleString()}>) LIMIT 0")
-        options = _READ_OPTIONS.get(self.spec.file_format, {})
-        return self.spark.read.load(paths, self.spec.file_format, self.spec.columns, **options)
+            return self.spark.sql(f"SELECT inline(NULL::array<struct<{self.spec.columns}>>) LIMIT 0")
+        options = {"basePath": self._data.path, **_READ_OPTIONS.get(self.spec.file_format, {})}
+        rows = self.spark.read.load(paths, self.spec.file_format, self.spec.columns, **options)
+        return rows.selectExpr(*map(quoted, self.schema.names))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema, dict.fromkeys(("created_at", "updated_at"), utc_now()))
 
-    def _write(self, rows: DataFrame, grain: str) -> dict[str, str]:
-        rows = self._conform(rows)
-        if not self.spec.period:
-            return {"all": self._save(rows)}
-        # Rebalancing gives small periods one file each and splits a large one between tasks.
-        labelled = rows.withColumn("part", self._partition(grain)).hint("rebalance", "part")
-        return self._write_parts(labelled)
-
-    def _write_parts(self, labelled: DataFrame) -> dict[str, str]:
-        folder = self._save(labelled, "part")
-        parts = [name for name in (self._home / folder).names() if name.startswith("part=")]
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in parts}
-
-    def _save(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.save(
-            f"{self._home.path}/{folder}",
-            self.spec.file_format,
-            partitionBy=partition_by,
-            **_WRITE_OPTIONS.get(self.spec.file_format, {}),
-        )
-        return folder
+    def _write(self, rows: DataFrame) -> set[str]:
+        if self.spec.period:
+            return self._write_partitions(rows)
+        folder = f"{_new_write()}/part=all"
+        self._save(self._conform(rows), folder)
+        return {folder}
 
+    def _write_partitions(self, rows: DataFrame, batch: str | None = None) -> set[str]:
+        levels, write = self.spec.partition_columns, _new_write(batch)
+        labelled = self._conform(rows).withColumns({name: F.expr(value) for name, value in levels.items()})
+        # Rebalancing gives small partitions one file each and splits a large one between tasks.
+        self._save(labelled.hint("rebalance", *levels), write, list(levels))
+        return self._partitions_below({write})
 
-class Warehouse:
-    """All marts below one root folder; index it with a `TableSpec` to get that table.
+    def _partitions_below(self, writes: set[str]) -> set[str]:
+        found = writes
+        for _ in self.spec.partition_columns:
+            found = {f"{path}/{name}" for path in found for name in (self._data / path).names() if "=" in name}
+        return found
 
-    `grain` is how new fact tables are partitioned: by `month`, so that a load rewrites only its
-    months, or by `year` where months would make tiny files. A table keeps its first grain.
-    """
+    def _save(self, rows: DataFrame, folder: str, partition_by: list[str] | None = None) -> None:
+        options = _WRITE_OPTIONS.get(self.spec.file_format, {})
+        rows.write.save(f"{self._data.path}/{folder}", self.spec.file_format, partitionBy=partition_by, **options)
+
+
+def _new_write(batch: str | None = None) -> str:
+    return f"write={batch or ''}.x{uuid.uuid4().hex}"
+
+
+def _folder_name(levels: dict[str, str]) -> str:
+    """SQL for the path that partition columns with these expressions have."""
+    return " || '/' || ".join(f"'{name}=' || {value}" for name, value in levels.items())
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _month_of(folder: str) -> str:
+    return _partition_of(folder).partition("=")[2][:7]
+
+
+class Warehouse:
+    """All marts below one root folder; index it with a `TableSpec` to get that table."""
 
-    def __init__(self, spark: SparkSession, root: str, grain: str = "month"):
-        if grain not in ("month", "year"):
-            raise ValueError(f"grain must be 'month' or 'year', not {grain!r}")
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
-        self._grain = grain
         self._tables: dict[TableSpec, Table] = {}
 
     def __getitem__(self, spec: TableSpec) -> Table:
         if spec not in self._tables:
-            self._tables[spec] = Table(self.root, spec, self._grain)
+            self._tables[spec] = Table(self.root, spec)
         return self._tables[spec]
 
     def create(self, specs: Iterable[TableSpec]) -> list[TableSpec]:

@@ -2,6 +2,7 @@
 
 import csv
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -42,6 +43,30 @@ def write_csv(path, rows, encoding="utf-8"):
     return str(path)
 
 
+def read_downwards(lines, width):
+    """Records and rejected lines, numbered from 2, as a reader finds them that takes the fewest lines that fit."""
+    cell = '(?:"(?:[^"]|"")*+"|[^",\\n]*+)'
+    record, records, rejected, first = re.compile(",".join([cell] * width)), [], [], 0
+    while first < len(lines):
+        end = first + 1
+        while end < len(lines) and "".join(lines[first:end]).count('"') % 2:
+            end += 1
+        if record.fullmatch(text := "\n".join(lines[first:end])):
+            records.append((first + 2, end - first, *(value or None for value in next(csv.reader([text])))))
+            first = end
+        else:
+            rejected.append((first + 2, lines[first]))
+            first += 1
+    return records, rejected
+
+
+def files_read(rows):
+    """How many files Spark opens for a plain scan that has not run yet."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    rows.collect()
+    return plan.collectLeaves().apply(0).metrics().apply("numFiles").value()
+
+
 def in_order(rows):
     return sorted(rows, key=lambda row: repr([v for v in row if not isinstance(v, float)]))
 

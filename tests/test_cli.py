@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from datetime import date
 
 import pytest
 
@@ -36,6 +37,27 @@ def test_a_scheduled_load_feeds_the_standard_group_views(run, tmp_path):
     assert "|Tapioca products|1234.0000" in shown
 
 
+def test_the_stored_warehouse_tells_the_fetcher_what_is_open(run, spark, tmp_path):
+    master = [["hs_11_code", "hs_2_code", "is_active_2022"], ["07031000000", "07", 1]]
+    run(f"exports tariff-csv --master {write_csv(tmp_path / 'master.csv', master)}")
+    landed = [
+        trade_answer(1, "monthly", date(2026, 7, 1), "07031000000", {}, 503),
+        trade_answer(2, "import", date(2016, 1, 1), "07031000000", {}),
+    ]
+    for count in (1, 2, 2):
+        answers = write_json_lines(tmp_path / "answers.json", "trade_responses", landed[:count])
+        run(f"requests record --answers {answers}")
+    run(f"exports monthly --answers {answers} --month 2026-07")
+    assert "|reason    |HTTP 503 |1 " in run("exports verify")
+
+    def listed(options=""):
+        return spark.read.csv(run(f"requests list --output {tmp_path / 'work'} {options}").strip(), header=True)
+
+    assert rows_of(listed().groupBy("work_kind").count()) == [("import", 126), ("monthly", 1), ("retry", 1)]
+    assert rows_of(listed("--kind retry"), "query_key", "failed_attempts") == [("2026-07_07031000000", "1")]
+    assert "|fact_food_export        |2026-07-01|0 " in run("warehouse months --month 2026-07")
+
+
 def test_a_failed_check_sets_the_exit_status(run, warehouse, tmp_path):
     pages = [price_page(1, "P1", [(3, 10, 20)]), price_page(2, "P2", [(3, 10, 20)])]
     answers = write_json_lines(tmp_path / "answers.json", "price_responses", pages)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from quayside.jobs import customs
+from quayside.sources.customs_folder import Downloads
 from quayside.warehouse import schemas
 from tests.answers import PORT_HEADER, port_frames, port_line
 from tests.support import frame, rows_of, stopped_before_commit_of, write_csv
@@ -96,13 +97,44 @@ def test_a_sync_of_a_folder_reloads_only_changed_recent_files(warehouse, tmp_pat
     assert versions(warehouse) == before
 
 
+def test_only_new_content_is_read_again_and_only_its_direction_is_rewritten(warehouse, tmp_path, monkeypatch):
+    def download(name, lines, time):
+        os.utime(write_csv(tmp_path / f"raw/{name}.csv", [line.split(",") for line in lines]), (time, time))
+
+    def ingest():
+        read_again.clear()
+        return rows_of(customs.ingest_folder(warehouse, str(tmp_path / "raw")), "file_id", "trade_type", "status")
+
+    def spy(downloads, files, wanted, landed=Downloads.landed):
+        read_again.extend(rows_of(wanted, "dataset_id"))
+        return landed(downloads, files, wanted)
+
+    read_again = []
+    monkeypatch.setattr(Downloads, "landed", spy)
+    download("ctm_06_15/2568", [PORT_HEADER, port_line(1, 10)], time=1)
+    download("ctm_06_16/2568", [PORT_HEADER, port_line(1, 20)], time=2)
+    download("ctm_06_16/empty", [], time=3)
+    assert ingest() == [(1, "IMPORT", "SUCCESS"), (2, "EXPORT", "SUCCESS"), (3, "EXPORT", "FAILED")]
+    exported, imported = warehouse[FACTS].folders()
+    assert len(ingest()) == 3 and read_again == []
+
+    download("ctm_06_15/2568", [PORT_HEADER, port_line(1, 11)], time=4)
+    download("ctm_06_16/2568", [PORT_HEADER, port_line(1, 20)], time=5)
+    assert ingest()[3:] == [(5, "IMPORT", "SUCCESS"), (6, "EXPORT", "SKIPPED")] and read_again == [("ctm_06_15",)]
+    assert warehouse[FACTS].folders()[0] == exported and warehouse[FACTS].superseded_folders() == [imported]
+
+    outcomes = customs.sync_folder(warehouse, str(tmp_path / "raw"), current_year=2026)
+    assert rows_of(outcomes, "outcome") == [("OUT_OF_WINDOW",), ("UP_TO_DATE",), ("UP_TO_DATE",)]
+    assert len(read_again) == 1
+
+
 def test_the_rebuild_reports_facts_that_a_contradictory_master_leaves_without_a_member(
     spark, warehouse
 ):
     traded = [("01061900", "091"), ("02010000", "000")]
     warehouse[schemas.TRADE_BY["country"]].replace(
         frame(spark, "hs_code string, stat_code string", traded).selectExpr(
-            "*", "DATE '2025-01-01' AS period_date"
+            "*", "DATE '2025-01-01' AS period_date", "'EXPORT' AS trade_type"
         )
     )
     master = [

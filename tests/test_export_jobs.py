@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from quayside.jobs import customs, export_dimensions, exports, imports, upkeep
+from quayside.jobs import catalog, customs, export_dimensions, exports, imports, upkeep
 from quayside.warehouse import Warehouse, schemas
 from tests.answers import trade_answer
-from tests.support import frame, rows_of, stopped_before_commit_of
+from tests.support import frame, rows_of, stopped_before_commit_of, write_csv
 
 ONION, MANGO = "07031000000", "08045000000"
 PAST, AUGUST, SEPTEMBER = date(2016, 1, 1), date(2026, 8, 1), date(2026, 9, 1)
@@ -45,6 +45,14 @@ def test_the_master_csv_can_stand_in_for_the_revisions(spark, mart, tmp_path):
     assert copy == original and copy[0][:3] == (ONION, "หอม", AWKWARD_TEXT)
 
 
+def test_late_codes_inherit_their_descriptions_from_a_master_csv(spark, warehouse, tmp_path):
+    master = [["hs_11_code", "hs_4_code", "hs_4_description_en"], [ONION, "703", "Onions and leeks"]]
+    export_dimensions.load_tariff_csv(warehouse, write_csv(tmp_path / "master.csv", master))
+    traded = frame(spark, "hs_11_code string, source_rows int", [("07039000000", 1)])
+    added = export_dimensions.add_late_codes(warehouse, traded)
+    assert rows_of(added, "hs_11_description_en") == [("Onions and leeks",)]
+
+
 def test_a_backfill_survives_a_stop_and_a_retry_resolves_its_failure(spark, mart):
     landed = [(1, "backfill", PAST, ONION, {"US": 5}), (2, "backfill", PAST, MANGO, {}, 503)]
     facts, failures = mart[schemas.FOOD_EXPORTS], mart[schemas.FAILED_EXPORT_REQUESTS]
@@ -91,6 +99,66 @@ def test_catching_up_resumes_from_the_stored_facts_and_stops_at_a_gap(spark, mar
     assert logged(mart, "monthly_load") == [(AUGUST, 1, "SUCCESS"), (SEPTEMBER, 1, "PARTIAL")]
 
 
+def test_a_backfill_completes_a_fact_that_a_newer_monthly_answer_stored(spark, mart):
+    landed = answers(spark, (1, "backfill", AUGUST, ONION, {"US": 5}), (2, "monthly", AUGUST, ONION, {"US": 6}))
+    exports.load_monthly(mart, landed)
+    exports.backfill(mart, landed)
+    assert rows_of(mart[schemas.FOOD_EXPORTS], *FIGURES, "last_load") == [(ONION, "US", 5, 10, "backfill")]
+
+
+def test_a_monthly_rerun_reopens_nothing_and_an_empty_month_writes_nothing(spark, mart):
+    failing = [(1, "monthly", AUGUST, ONION, {}, 503), (2, "monthly", AUGUST, MANGO, {}, 503)]
+    landed = answers(spark, *failing, (3, "retry", AUGUST, ONION, {"US": 5}))
+    failures = mart[schemas.FAILED_EXPORT_REQUESTS]
+    exports.retry_failed(mart, landed)
+    exports.load_monthly(mart, landed, AUGUST)
+    assert rows_of(failures, "hs_11_code") == [(MANGO,)]
+
+    before = [mart[spec].version() for spec in schemas.EXPORTS]
+    exports.load_monthly(mart, landed, SEPTEMBER)
+    assert [mart[spec].version() for spec in schemas.EXPORTS] == before
+
+
+def test_catching_up_logs_the_month_that_a_stopped_run_only_stored(spark, mart):
+    landed = answers(spark, (1, "monthly", AUGUST, ONION, {"US": 5}))
+    with stopped_before_commit_of(mart[schemas.EXPORT_LOG]):
+        exports.catch_up(mart, landed)
+    exports.catch_up(mart, landed)
+    assert logged(mart, "monthly_load") == [(AUGUST, 1, "SUCCESS")]
+
+
+def test_a_stopped_refresh_resumes_and_leaves_only_the_real_failures(spark, mart):
+    landed = answers(
+        spark,
+        (1, "backfill", AUGUST, ONION, {"US": 5, "JP": 0}),
+        (2, "monthly", AUGUST, ONION, {"US": 6, "JP": 1}),
+        (3, "monthly", AUGUST, MANGO, {"US": 7}),
+        (4, "backfill", AUGUST, MANGO, {}, 500),
+        (5, "backfill", PAST, MANGO, {}, 503),
+    )
+    history = frame(spark, "export_history", [("FR", ONION, "quantity", "2", "2026-08-01")])
+    with stopped_before_commit_of(mart[schemas.COMPLETED_EXPORT_REQUESTS]):
+        exports.refresh(mart, landed, history)
+    report = exports.refresh(mart, landed, history)
+    assert rows_of(mart[schemas.FOOD_EXPORTS], *FIGURES, "last_load") == [
+        (ONION, "FR", 2, 0, "history"),
+        (ONION, "US", 5, 10, "backfill"),
+        (MANGO, "US", 7, 0, "monthly"),
+    ]
+    assert logged(mart, "monthly_load") == [(AUGUST, 3, "SUCCESS")]
+    assert set(logged(mart, "backfill")) == {(PAST, 0, "PARTIAL"), (AUGUST, 2, "PARTIAL")}
+    assert rows_of(report["open failures"]) == [(PAST, MANGO, "HTTP 503")]
+    assert rows_of(report["failure tally"]) == [("month", "2016-01", 1, 1), ("reason", "HTTP 503", 1, 1)]
+
+
+def test_the_history_keeps_tiny_values_and_reports_sums_that_overflow(spark, mart):
+    values = [("US", "1e-30"), ("JP", "9e13"), ("JP", "9e13"), ("FR", "-1e-30"), ("DE", "0e39")]
+    history = [(country, ONION, "quantity", value, "2026-08-01") for country, value in values]
+    exports.load_history(mart, frame(spark, "export_history", history))
+    assert rows_of(mart[schemas.FOOD_EXPORTS], "country_code") == [("JP",), ("US",)]
+    assert (1, "PARTIAL") in rows_of(mart[schemas.EXPORT_LOG], "overflowed_sums", "status")
+
+
 def test_the_history_adds_its_codes_and_the_cleanup_counts_what_it_deletes(spark, mart):
     exports.backfill(mart, answers(spark, (1, "backfill", AUGUST, ONION, {"US": 5, "JP": 0})))
     history = [(" us", code, "Quantity", "2", "2026-08-01") for code in (ONION, ONION, "7039000000")]
@@ -121,10 +189,10 @@ def test_the_chapter_dataset_is_sorted_plain_csv(spark, mart, tmp_path):
     assert {(row["hs_11_code"], row["hs_11_description_en"]) for row in rows} == {(ONION, AWKWARD_TEXT)}
 
 
-def test_group_views_follow_the_configuration_and_initialising_keeps_rows(spark, mart):
+def test_stored_views_follow_another_writer_in_a_new_session_and_initialising_keeps_rows(spark, mart):
     def configure(is_active):
         groups = [(ONION, "tapioca", "Tapioca", is_active), (ONION, "other", "Other", 1)]
-        export_dimensions.configure_groups(mart, frame(spark, "target_groups", groups))
+        export_dimensions.configure_groups(Warehouse(spark, mart.root.path), frame(spark, "target_groups", groups))
 
     exports.load_monthly(mart, answers(spark, (1, "monthly", AUGUST, ONION, {"US": 5})))
     tables = upkeep.initialise(mart)
@@ -132,10 +200,14 @@ def test_group_views_follow_the_configuration_and_initialising_keeps_rows(spark,
     assert rows_of(tables.where("table_name = 'fact_food_export'"), "was_created", "row_count") == [
         (False, 1)
     ]
+    reader, scripts = spark.newSession(), catalog.publish(mart)
+    catalog.attach(reader, mart.root.path, [catalog.REPORTING])
     configure(is_active=1)
-    assert [spark.table(view).count() for view in ("all_target_groups", "tapioca_group")] == [2, 1]
+    assert [reader.table(view).count() for view in ("all_target_groups", "_tapioca_group")] == [2, 1]
     configure(is_active=0)
-    assert [spark.table(view).count() for view in ("all_target_groups", "tapioca_group")] == [1, 0]
+    assert [reader.table(view).count() for view in ("all_target_groups", "_tapioca_group")] == [1, 0]
+    assert reader.table("_all_target_groups").columns[:3] == ["Date", "year", "month"]
+    assert catalog.publish(mart) == scripts and all(path.endswith("/0001.sql") for path in scripts)
 
 
 def test_a_restarted_import_extract_neither_loses_nor_repeats_rows(spark, mart, tmp_path):
@@ -150,6 +222,7 @@ def test_a_restarted_import_extract_neither_loses_nor_repeats_rows(spark, mart,
     with stopped_before_commit_of(output[schemas.COMPLETED_IMPORT_REQUESTS]):
         imports.extract(output, answers(spark, *landed), *masters)
     imports.extract(output, answers(spark, *landed), *masters)
+    imports.extract(output, answers(spark, *landed), *masters, chapters=[7])
     (folder,) = output[schemas.FAILED_IMPORT_REQUESTS].folders()
     assert MANGO in "".join(part.read_text() for part in Path(folder).glob("*.json"))
 

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators.integrity import with_membership
-from quayside.plans import customs_catalog, customs_lines, exports, price_answers, prices, trade_answers
+from quayside.plans import customs_catalog, customs_lines, export_reports, exports, price_answers, prices, trade_answers
+from quayside.queries.trade_answers import partners_and_produce
 from quayside.scratch import materialize
-from quayside.sources.landing import read_landed
+from quayside.sources.landing import Landing, read_landed
 
 LONGEST_METHOD_THE_JIT_COMPILES = 8000
 
@@ -54,6 +55,13 @@ def test_answers_are_filtered_at_the_scan_and_unpacked_without_a_shuffle(table,
     assert "Exchange" not in plan and plan.count("parseJson") == 1
 
 
+def test_the_chapter_dataset_shuffles_no_description_that_it_can_broadcast(session, table, explain, data_root):
+    dimensions = partners_and_produce(Landing(session, f"{data_root}/sf0.001"))
+    narrow, wide = (export_reports.chapter_dataset(table("export_facts"), *dimensions, size) for size in (1 << 30, 0))
+    shuffled = explain(narrow, "formatted").split(") Exchange\n")[1].splitlines()[0]
+    assert shuffled.startswith("Input [6]") and narrow.collect() == wide.collect() != []
+
+
 def test_parsers_generate_methods_that_the_jit_compiles(table, explain):
     deliveries = materialize(customs_catalog.csv_deliveries(table("customs_files")))
     for rows in (

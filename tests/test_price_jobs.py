@@ -1,6 +1,8 @@
 """The price mart from files and answers to stored tables. All prices are made up."""
 
+import hashlib
 from datetime import date
+from pathlib import Path
 
 from quayside.jobs import prices
 from quayside.warehouse import schemas
@@ -31,6 +33,19 @@ def test_the_history_completes_the_master_and_never_erases_it(warehouse, tmp_pat
     assert rows_of(status["latest loads"], "rank_no", "total_rows") == [(1, 2), (2, 2)]
 
 
+def test_an_unclosed_quote_costs_only_its_own_line(warehouse, tmp_path):
+    lines = [f"P{number},name,2026-01-01,1,2" for number in range(1000)]
+    # Cut off on purpose.
+    lines[10] = 'P10,"cut off name,2026-01-01,1,2'
+    path = tmp_path / "history.csv"
+    path.write_text("\n".join(["product_id,product_name,date,price_min,price_max", *lines]))
+    prices.load_history_files(warehouse, str(path))
+    assert rows_of(warehouse[schemas.PRICE_LOG], "total_rows", "rejected_lines", "status", "file_hash") == [
+        (999, 1, "PARTIAL", hashlib.sha256(path.read_bytes()).hexdigest())
+    ]
+    assert rows_of(warehouse[schemas.BROKEN_LINES]) == [(str(path), 12, lines[10])]
+
+
 def test_a_sync_resumes_and_a_retry_clears_the_failure_file(spark, warehouse):
     landed = [price_page(1, "P1", [(3, 10, 20), (3, 10, 20)]), price_page(2, "P2", [], status=503)]
     responses = frame(spark, "price_responses", landed)
@@ -39,7 +54,7 @@ def test_a_sync_resumes_and_a_retry_clears_the_failure_file(spark, warehouse):
         prices.sync_answers(warehouse, responses, AUGUST)
     prices.sync_answers(warehouse, responses, AUGUST)
     assert rows_of(facts, *PRICES) == [("P1", 10, 20, 15)]
-    assert rows_of(warehouse[schemas.FETCHED_PRICES], *PRICES) == [("P1", 10, 20, 999)]
+    assert rows_of(warehouse[schemas.PRICE_SNAPSHOTS], *PRICES) == [("P1", 10, 20, 999)]
     assert rows_of(failures, "product_id", "error_detail") == [("P2", "HTTP 503")]
 
     version = facts.version()
@@ -53,6 +68,12 @@ def test_a_sync_resumes_and_a_retry_clears_the_failure_file(spark, warehouse):
     log = sorted(rows_of(warehouse[schemas.PRICE_LOG], "ingested_at", "status"))
     assert [status for _, status in log] == ["PARTIAL", "PARTIAL", "SUCCESS"]
 
+    prices.sync_answers(warehouse, frame(spark, "price_responses", landed), AUGUST)
+    snapshots = warehouse[schemas.PRICE_SNAPSHOTS]
+    assert rows_of(snapshots, *PRICES) == [("P1", 1, 1, 999), ("P2", 2, None, 999)]
+    (part,) = Path(*snapshots.folders()).glob("*.csv")
+    assert "2026-08" in part.parent.name and part.read_text().startswith("date,product_id,")
+
 
 def test_an_explicit_list_is_planned_even_where_it_is_finished(spark, warehouse):
     responses = frame(spark, "price_responses", [price_page(1, "P11001", [])])

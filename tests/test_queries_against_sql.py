@@ -107,6 +107,11 @@ STATEMENTS = {
     export_reports.export_unit_value_outliers: export_reports_sql.UNIT_VALUE_OUTLIERS,
     export_reports.export_customs_reconcile: export_reports_sql.CUSTOMS_RECONCILIATION,
     upkeep.warehouse_quality_report: upkeep_sql.QUALITY_CHECKS,
+    prices.price_fetched_snapshot: prices_sql.FETCHED_SNAPSHOT,
+    export_loads.export_warehouse_refresh: export_loads_sql.FACTS_AFTER_REFRESH,
+    export_loads.export_catalog_publish: export_loads_sql.VIEW_TOTALS_BY_STAGE,
+    upkeep.warehouse_period_report: upkeep_sql.MONTHLY_HOLDINGS,
+    upkeep.trade_work_list: upkeep_sql.OPEN_REQUESTS,
     upkeep.load_row_accounting: upkeep_sql.LINE_ACCOUNTING,
 }
 

@@ -2,14 +2,18 @@
 
 import hashlib
 import os
+import random
 from pathlib import Path
 
 import pytest
 
-from quayside.sources.csv_files import sha256_of_file
-from quayside.sources.customs_folder import land_folder
-from quayside.sources.raw_files import land_csv
-from tests.support import rows_of, write_csv
+from quayside.filesystem import Location
+from quayside.jobs.raw_csv import land_file
+from quayside.operators import ranking
+from quayside.sources.customs_folder import Downloads
+from quayside.sources.raw_files import land_csv, read_typed_csv
+from quayside.warehouse import Warehouse, schemas
+from tests.support import read_downwards, rows_of, write_csv
 
 
 @pytest.fixture
@@ -24,15 +28,15 @@ def test_headers_are_matched_by_name_and_codes_stay_text(spark, tmp_path):
     rows = [["Value", "extra", " HS_11 Digit ", "country_code", "Type", "Date"]]
     rows += [["1,5", "x", "07019000000", "NA", "quantity", ""]]
     path = write_csv(tmp_path / "history.csv", rows, encoding="utf-8-sig")
-    assert rows_of(land_csv(spark, path, "export_history")) == [
+    assert rows_of(land_csv(spark, path, "export_history").whole()) == [
         ("NA", "07019000000", "quantity", "1,5", None)
     ]
-    assert sha256_of_file(spark, path) == hashlib.sha256(Path(path).read_bytes()).hexdigest()
+    assert Location(spark, path).sha256() == hashlib.sha256(Path(path).read_bytes()).hexdigest()
 
 
 def test_only_optional_columns_may_be_missing(spark, tmp_path):
     path = write_csv(tmp_path / "ส.ค. 1+1.csv", [["Date", "สกุลเงิน", "ขาย"], ["1/8/2026", "USD", "33"]])
-    lines = land_csv(spark, path, "fx_lines", "monthly")
+    lines = land_csv(spark, path, "fx_lines", "monthly").whole()
     assert rows_of(lines, "file_name", "sight_text", "selling_text") == [("ส.ค. 1+1.csv", None, "33")]
     with pytest.raises(ValueError, match="Currency_id"):
         land_csv(spark, path, "fx_lines", "history")
@@ -40,20 +44,30 @@ def test_only_optional_columns_may_be_missing(spark, tmp_path):
 
 def test_line_ids_follow_the_file_across_splits(tiny_splits, tmp_path):
     rows = [["Date", "สกุลเงิน"], *([number, "X"] for number in range(1000))]
-    lines = land_csv(tiny_splits, write_csv(tmp_path / "a.csv", rows), "fx_lines", "recent")
+    lines = land_csv(tiny_splits, write_csv(tmp_path / "a.csv", rows), "fx_lines", "recent").whole()
     assert lines.rdd.getNumPartitions() > 5
     assert [int(text) for _, text in sorted(rows_of(lines, "line_id", "date_text"))] == [*range(1000)]
 
 
-def test_the_digest_of_a_large_file_does_not_depend_on_its_splits(spark, tiny_splits, tmp_path):
+def land_folder(spark, folder, after_file_id=0):
+    downloads = Downloads(spark, str(folder), after_file_id)
+    return downloads.landed(downloads.files, downloads.files)
+
+
+def test_a_files_digest_follows_its_lines_and_their_order_but_not_its_splits(spark, tiny_splits, tmp_path):
     rows = [[number] for number in range(1000)]
-    path, reversed_path = write_csv(tmp_path / "a.csv", rows), write_csv(tmp_path / "b.csv", rows[::-1])
-    digest = sha256_of_file(tiny_splits, path, max_bytes=0)
-    assert digest == sha256_of_file(spark, path, max_bytes=0)
-    assert digest != sha256_of_file(spark, reversed_path, max_bytes=0)
+    for name, ending in {"a": "xyyx", "b": "xyyx", "c": "yxxy", "d": "xyy"}.items():
+        write_csv(tmp_path / f"{name} [1]+%.csv", [*rows, *ending])
+
+    def digests(session):
+        downloads = Downloads(session, str(tmp_path))
+        return [digest for _, digest in rows_of(downloads.hashed(downloads.files), "resource_name", "file_hash")]
 
+    found = digests(tiny_splits)
+    assert found == digests(spark) and found[0] == found[1] and len(set(found)) == 3
 
-def test_a_customs_folder_lands_in_order_of_arrival(tiny_splits, tmp_path):
+
+def test_a_customs_folder_lands_in_order_of_arrival_with_its_empty_files(tiny_splits, tmp_path):
     contents = {
         "ctm_06_12_export_country/csv/z ปี.csv": [["a"], *([number] for number in range(900))],
         "ctm_06_11/b.CSV": [["b"]],
@@ -62,25 +76,54 @@ def test_a_customs_folder_lands_in_order_of_arrival(tiny_splits, tmp_path):
     }
     for arrival, (name, rows) in enumerate(contents.items(), 1):
         os.utime(write_csv(tmp_path / name, rows), (arrival, arrival))
-    files, lines = land_folder(tiny_splits, str(tmp_path), after_file_id=10)
+    files, lines = land_folder(tiny_splits, tmp_path, after_file_id=10)
     assert rows_of(files, "file_id", "dataset_id", "resource_name", "header_line") == [
         (11, "ctm_06_12", "z ปี.csv", "a"),
         (12, "ctm_06_11", "b.CSV", "b"),
-        (13, "", "d.csv", "d"),
+        (13, "ctm_06_11", "empty.csv", None),
+        (14, "", "d.csv", "d"),
     ]
     assert [int(text) for _, _, text in sorted(rows_of(lines))] == [*range(900)]
 
 
-def test_line_breaks_inside_cells_do_not_break_records(tiny_splits, tmp_path):
+def test_line_breaks_inside_cells_neither_break_records_nor_keep_a_file_in_one_task(tiny_splits, tmp_path):
     # Made-up records; the stray quotes are there on purpose.
     texts = ['"one\n""two"",\n"', "plain", '"\nlate start"', '5" pipe', "plain"]
-    records = [f"{number},{texts[number % 5]}" for number in range(300)] + ['300,"never closed']
+    records = [f"{number},{texts[number % 5]}" for number in range(300)]
+    records += ['300,"' + "line\n" * 500 + '"', '301,"never closed', "302,after"]
     path = tmp_path / "ctm_06_11/a.csv"
     path.parent.mkdir()
     path.write_text("\n".join(["product_id,product_name", *records]))
-    _, lines = land_folder(tiny_splits, str(tmp_path))
+    _, lines = land_folder(tiny_splits, tmp_path)
     assert [text for _, _, text in sorted(rows_of(lines))] == records
 
     products = land_csv(tiny_splits, str(path), "price_lines", "master")
-    assert products.count() == len(records)
-    assert products.first().product_name == 'one\n"two",\n'
+    names = dict(rows_of(products.rows, "product_id", "product_name"))
+    assert len(names) == len(records) - 1 and products.rows.rdd.getNumPartitions() > 5
+    assert [names[key] for key in ("0", "3", "300", "302")] == ['one\n"two",\n', '5" pipe', "line\n" * 500, "after"]
+    assert rows_of(products.broken) == [(983, '301,"never closed')]
+
+
+def test_a_list_with_a_broken_line_is_refused(spark, tmp_path):
+    (tmp_path / "list.csv").write_text("product_id\nP1\nP2,one cell too many\n")
+    with pytest.raises(ValueError, match="Line 3"):
+        read_typed_csv(spark, str(tmp_path / "list.csv"), "product_id string")
+
+
+def test_landing_accounts_for_every_line_as_a_sequential_reader_would(tiny_splits, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranking, "_LOOK_BACK_BITS", 3)
+    # Deliberately corrupted lines, of which many can both close a record and open one.
+    fragments = ['a,b,c', 'a,b,"c', 'a,"b', '",b,"', '"', '","', 'x",c', '",c', ',"', 'x"', '""', '",b,c', "", "a,b"]
+    lines = random.Random(0).choices(fragments, k=700)
+    path = tmp_path / "raw.csv"
+    path.write_text("\n".join(["line_no,a.b `c`,", *lines, ""]))
+    output = Warehouse(tiny_splits, str(tmp_path / "output"))
+    report = land_file(output, str(path))
+
+    records, rejected = read_downwards(lines, 3)
+    assert report["records"].columns == ["line_no", "line_count", "line_no_1", "a.b `c`", "_3"]
+    assert sorted(rows_of(report["records"])) == records
+    assert sorted(rows_of(output[schemas.BROKEN_LINES], "line_no", "raw_text")) == rejected
+    assert rows_of(output[schemas.LANDING_LOG], "total_rows", "rejected_lines", "file_hash", "status") == [
+        (len(records), len(rejected), hashlib.sha256(path.read_bytes()).hexdigest(), "PARTIAL")
+    ]

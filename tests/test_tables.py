@@ -1,6 +1,7 @@
 """Stored tables and the scratch folder."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 
 from quayside import scratch
 from quayside.concurrency import run_together
-from quayside.warehouse import TableSpec, Warehouse
-from tests.support import Stopped, frame, in_order, rows_of, stopped_before_commit_of
+from quayside.filesystem import Location
+from quayside.warehouse import TableSpec
+from tests.support import Stopped, files_read, frame, in_order, rows_of, stopped_before_commit_of
 
-FACTS = TableSpec("test", "facts", "day date, k int, v int", key=("day", "k"), period="day")
+FACTS = TableSpec("test", "facts", "day date, k int, v int", key=("day", "k"), period="day", daily=True)
+MONTHLY = replace(FACTS, name="monthly", daily=False)
 NOTES = TableSpec("test", "notes", "k int, note string", key=("k",))
 JANUARY, FEBRUARY = date(2026, 1, 9), date(2026, 2, 9)
 
@@ -60,10 +63,30 @@ def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, fac
     assert facts.read().count() == 3
 
 
-def test_a_table_keeps_its_first_grain(spark, warehouse, facts):
-    reopened = Warehouse(spark, warehouse.root.path, grain="year")[FACTS]
-    reopened.upsert(frame(spark, FACTS.columns, [(FEBRUARY, 1, 5)]))
-    assert len(reopened.folders()) == reopened.read().count() == 2
+def test_of_simultaneous_creators_of_a_file_exactly_one_succeeds(spark, tmp_path):
+    target = Location(spark, str(tmp_path / "version.json"))
+    with ThreadPoolExecutor(8) as pool:
+        attempts = [pool.submit(target.create, b"%d" % writer) for writer in range(8)]
+    winners = [str(writer) for writer, attempt in enumerate(attempts) if not attempt.exception()]
+    assert winners == [target.read_text()] and len(list(tmp_path.iterdir())) == 1
+
+
+def test_a_read_of_one_month_opens_only_that_month(spark, warehouse, facts):
+    warehouse[MONTHLY].replace(facts.read())
+    february = warehouse[MONTHLY].read().where(F.col("day") >= date(2026, 2, 1))
+    assert files_read(february) == files_read(facts.read_months(FEBRUARY, FEBRUARY)) == 1
+    assert rows_of(february) == rows_of(facts.read_months(FEBRUARY, FEBRUARY)) == [(FEBRUARY, 1, 0)]
+
+
+def test_the_live_query_sees_each_commit_and_no_unfinished_write(spark, warehouse):
+    table, reader = warehouse[FACTS], spark.newSession()
+    query = table.live_query()
+    assert reader.sql(query).drop("month").dtypes == table.read().dtypes and rows_of(reader.sql(query)) == []
+    for value in (1, 2):
+        table.upsert(frame(spark, FACTS.columns, [(JANUARY, 1, value)]))
+    with stopped_before_commit_of(table):
+        table.upsert(frame(spark, FACTS.columns, [(JANUARY, 1, 3)]))
+    assert rows_of(reader.sql(query)) == [(JANUARY, 1, 2, "2026-01")]
 
 
 def test_a_named_batch_is_appended_once(spark, warehouse):
@@ -99,6 +122,23 @@ def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert all(file.is_relative_to(shared) and not file.exists() for file in files)
 
 
+def test_a_job_frees_its_intermediate_tables_except_those_its_result_reads(spark):
+    shared = Path(urlparse(scratch.shared_folder(spark)).path)
+
+    @scratch.frees_scratch
+    def job(fail):
+        _, counted = run_together(spark, *(lambda: scratch.materialize(spark.range(3)),) * 2)
+        if fail:
+            raise Stopped
+        return {"report": spark.range(1).select(counted.agg(F.count("*")).scalar())}
+
+    before = set(shared.iterdir())
+    with pytest.raises(Stopped):
+        job(fail=True)
+    assert rows_of(job(fail=False)["report"]) == [(3,)]
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
