@@ -70,7 +70,8 @@ PORTAL_MAP = TableSpec(
 FETCHED_PRICES = TableSpec(
     "prices",
     "fetched_rows",
-    f"requested_id string, from_date date, to_date date, price_date date, {_PRODUCT}, {_PRICE_RANGE}",
+    f"""requested_id string, from_date date, to_date date, is_page boolean, price_date date,
+    {_PRODUCT}, {_PRICE_RANGE}""",
     period="from_date",
     daily=True,
 )
