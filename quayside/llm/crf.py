@@ -1,7 +1,5 @@
 """Forward-backward inference for a linear-chain conditional random field (Lafferty et al., 2001)."""
 
-from itertools import pairwise
-
 import numpy as np
 
 from quayside.llm import arrays
@@ -21,13 +19,16 @@ def forward_backward(
     """
     lengths = np.diff(offsets)
     place = np.argsort(np.argsort(-lengths, kind="stable"))
-    time = np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
-    step_offsets = arrays.offsets_of(np.bincount(time))
-    slots = step_offsets[time] + np.repeat(place, lengths)
-    steps = [
-        (slice(before, before + end - start), slice(start, end))
-        for (before, _), (start, end) in pairwise(pairwise(step_offsets.tolist()))
-    ]
+    depth = np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
+    step_offsets = arrays.offsets_of(np.bincount(depth))
+    slots = step_offsets[depth] + np.repeat(place, lengths)
+    bounds = step_offsets.tolist()
+    times = range(1, len(bounds) - 1)
+
+    def step(time: int) -> tuple[slice, slice]:
+        """The slots of the sequences that reach `time`: just before it, and at it."""
+        before, start, end = bounds[time - 1 : time + 2]
+        return slice(before, before + end - start), slice(start, end)
 
     evidence = np.empty(scores.shape, np.float32)
     evidence[slots] = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), _LOWEST_LOG_ODDS))
@@ -35,14 +36,14 @@ def forward_backward(
     summing = np.ones((len(moves), 1), np.float32)
 
     forward, backward = evidence.copy(), np.ones_like(evidence)
-    for before, now in steps:
+    for before, now in map(step, times):
         reached = forward[before].dot(moves) * evidence[now]
         forward[now] = reached / reached.dot(summing)
-    for before, now in reversed(steps):
+    for before, now in map(step, reversed(times)):
         ahead = (backward[now] * evidence[now]).dot(moves.T)
         backward[before] = ahead / ahead.dot(summing)
 
-    later = np.flatnonzero(time > 0)
+    later = np.flatnonzero(depth > 0)
     leaving, arriving = forward[slots[later - 1]], (backward * evidence)[slots[later]]
     expected_moves = moves * leaving.T.dot(arriving / (leaving.dot(moves) * arriving).dot(summing))
     joint = (forward * backward)[slots]

@@ -57,7 +57,10 @@ def similar_document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The language of each document, by a model that has not seen the `held_out` quarter."""
+    """The language of each document, by a model that has not seen the `held_out` quarter.
+
+    A document without an id is predicted but not learned from, and its `held_out` is null.
+    """
     docs = _documents(spark, sf_dir)
     model = language_id.fit_language_model(docs.where(~_held_out()))
     return language_id.identify_languages(docs, model).select(
