@@ -37,7 +37,7 @@ _BASE = 0x9E3779B97F4A7C15
 
 @frees_scratch
 def remove_repeats(
-    docs: DataFrame, *, min_bytes: int = MIN_BYTES, shard_bytes: int = 32 << 20, batch: int = Workspace.batch
+    docs: DataFrame, *, min_bytes: int = MIN_BYTES, shard_bytes: int = 4 << 20, batch: int = Workspace.batch
 ) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` that also starts anywhere else.
 
