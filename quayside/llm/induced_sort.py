@@ -23,6 +23,8 @@ END = 0
 
 _UP, _DOWN = 1, -1
 _UNKNOWN = -1
+# So few pairs are compared so many symbols at a time, since each NumPy call has a fixed cost.
+_FEW_PAIRS, _LONG_STEP = 64, 64
 
 Batch = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -42,7 +44,7 @@ def sorted_suffixes(text: np.ndarray, space: Workspace) -> Iterator[tuple[np.nda
             _seed_reversed(seeds, _UP, text, positions, shared)
     for _, positions in _chunks(valleys, space):
         _seed_unordered(seeds, text, positions[text[positions] == END])
-    for _, positions, shared in _induce(text, seeds, space, with_prefixes=True):
+    for _, positions, shared in _induce(text, seeds, space, complete=True):
         yield positions, shared
 
 
@@ -68,8 +70,8 @@ def _named_stretches(text: np.ndarray, valleys: np.ndarray, space: Workspace) ->
         names.push(ends, np.zeros_like(ends))
 
     distinct, previous = 0, np.empty(0, np.int64)
-    for keys, positions, _ in _induce(text, seeds, space, with_prefixes=False):
-        found = positions[_is_induced(keys) & (text[positions - 1] > text[positions])]
+    for keys, positions, _ in _induce(text, seeds, space, complete=False):
+        found = positions.compress(_is_induced(keys) & (text.take(positions - 1) > text.take(positions)))
         if not len(found):
             continue
         in_text_order, places = np.argsort(found), np.empty_like(found)
@@ -89,17 +91,19 @@ def _named_stretches(text: np.ndarray, valleys: np.ndarray, space: Workspace) ->
     return reduced.finish()
 
 
-def _induce(text: np.ndarray, seeds: SpillingQueue, space: Workspace, with_prefixes: bool) -> Iterator[Batch]:
+def _induce(text: np.ndarray, seeds: SpillingQueue, space: Workspace, complete: bool) -> Iterator[Batch]:
+    """Both sweeps. If `complete` they give all suffixes with their prefixes, else at least the valleys."""
     falling = _queue(text, space)
-    for keys, positions, shared in _sweep(text, seeds, _UP, space, with_prefixes):
-        induced = _is_induced(keys)
-        if induced.any():
-            _seed_reversed(falling, _DOWN, text, positions[induced], shared[induced][1:])
-    yield from _sweep(text, falling, _DOWN, space, with_prefixes)
+    for keys, positions, shared in _sweep(text, seeds, _UP, space, complete):
+        # Naming wants only valleys, so it can forget a suffix that induces nothing.
+        wanted = np.flatnonzero(_is_induced(keys) & (complete or text.take(positions - 1) < keys >> 1))
+        if len(wanted):
+            _seed_reversed(falling, _DOWN, text, positions[wanted], shared[wanted[1:]])
+    yield from _sweep(text, falling, _DOWN, space, complete)
 
 
 def _sweep(
-    text: np.ndarray, queue: SpillingQueue, direction: int, space: Workspace, with_prefixes: bool
+    text: np.ndarray, queue: SpillingQueue, direction: int, space: Workspace, complete: bool
 ) -> Iterator[Batch]:
     """Empty the queue in order. Each tuple induces the suffix before it, if that one comes later."""
     last = np.array([len(text) - 1])
@@ -115,7 +119,7 @@ def _sweep(
         keys, positions, successors = chains
         order = _chain_order(keys, successors, popped.shape[1])
         shared = np.full(len(order), _UNKNOWN)
-        if with_prefixes:
+        if complete:
             shared[:1] = _compare(text, last, positions[:1])
             shared[1:] = _induced_prefixes(text, chains, popped[2], order)
         due = popped.shape[1] + np.count_nonzero(keys[popped.shape[1] :] < horizon)
@@ -134,7 +138,7 @@ def _with_predecessors(text: np.ndarray, popped: np.ndarray, direction: int, hor
     keys, positions, indexes = popped[0], popped[1], np.arange(popped.shape[1])
     generations, total = [(keys, positions, indexes)], len(keys)
     while len(keys):
-        before = text[positions - 1]
+        before = text.take(positions - 1)
         induced_keys = _keys(before, direction)
         later = np.flatnonzero((induced_keys >= keys) & (before != END))
         keys, positions = induced_keys[later], positions[later] - 1
@@ -149,16 +153,17 @@ def _with_predecessors(text: np.ndarray, popped: np.ndarray, direction: int, hor
 def _chain_order(keys: np.ndarray, successors: np.ndarray, popped: int) -> np.ndarray:
     """The order in which a queue would give these tuples one by one: by key, then as their successors."""
     order = np.argsort(keys.astype(np.int16) if np.abs(keys).max() < 1 << 15 else keys, kind="stable")
-    slots, ranks = np.arange(len(keys)), np.empty(len(keys), np.int64)
+    slots, ranks, successors = np.arange(len(keys)), np.empty(len(keys), np.int64), successors.copy()
     starts = run_starts(keys[order], np.minimum(order, popped))
     while len(slots):
         ranks[order[slots]] = np.maximum.accumulate(slots * starts)
-        slots = slots[~(starts & np.append(starts[1:], True))]
+        slots = slots.compress(~(starts & np.append(starts[1:], True)))
         tied = order[slots]
-        codes = ranks[tied] * len(keys) + ranks[successors[tied]]
+        ahead = successors[tied]
+        codes = ranks[tied] * len(keys) + ranks[ahead]
         refined = np.argsort(codes)
         order[slots], starts = tied[refined], run_starts(codes[refined])
-        successors = successors[successors]
+        successors[tied] = successors[ahead]
     return order
 
 
@@ -170,12 +175,11 @@ def _induced_prefixes(text: np.ndarray, chains: Batch, carried: np.ndarray, orde
     carried[seams] = _compare(text, positions[seams - 1], positions[seams])
 
     left, right, shared = order[:-1].copy(), order[1:].copy(), np.zeros(len(order) - 1, np.int64)
-    pairs = np.arange(len(shared))
+    pairs, one, other, length = np.arange(len(shared)), left, right, 0
     while len(pairs):
-        one, other = left[pairs], right[pairs]
-        pairs = pairs[(np.minimum(one, other) >= popped) & (symbols[one] == symbols[other])]
-        left[pairs], right[pairs] = successors[left[pairs]], successors[right[pairs]]
-        shared[pairs] += 1
+        going = np.flatnonzero((one >= popped) & (other >= popped) & (symbols[one] == symbols[other]))
+        pairs, one, other, length = pairs[going], successors[one[going]], successors[other[going]], length + 1
+        left[pairs], right[pairs], shared[pairs] = one, other, length
 
     alike, both_popped = symbols[left] == symbols[right], np.maximum(left, right) < popped
     known, seams = np.flatnonzero(alike & both_popped), np.flatnonzero(alike & ~both_popped)
@@ -185,25 +189,29 @@ def _induced_prefixes(text: np.ndarray, chains: Batch, carried: np.ndarray, orde
 
 
 def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-    minima, pending, width = np.empty(len(firsts), np.int64), np.arange(len(firsts)), 1
+    minima, pending, width = values[lasts], np.flatnonzero(firsts < lasts), 1
+    values = values.astype(np.min_scalar_type(-1 - values.max()))
     while len(pending):
-        first, last = firsts[pending], lasts[pending]
-        minima[pending] = np.minimum(values[first], values[last - width + 1])
-        pending = pending[last - first >= 2 * width]
         values, width = np.minimum(values[:-width], values[width:]), 2 * width
+        first, last = firsts[pending], lasts[pending]
+        minima[pending] = np.minimum(values.take(first), values.take(last - width + 1))
+        pending = pending.compress(last - first >= 2 * width)
     return minima
 
 
 def _compare(text: np.ndarray, left: np.ndarray, right: np.ndarray, most: np.ndarray | None = None) -> np.ndarray:
-    """The length of the common prefix of each pair of suffixes, symbol by symbol, up to `most`."""
+    """The length of the common prefix of each pair of suffixes; counting may stop once it reaches `most`."""
     shared, pairs, length = np.zeros(len(left), np.int64), np.arange(len(left)), 0
     while len(pairs):
-        symbols = text[left[pairs] + length]
-        pairs = pairs[(symbols == text[right[pairs] + length]) & (symbols != END)]
-        length += 1
-        shared[pairs] = length
-        if most is not None:
-            pairs = pairs[most[pairs] > length]
+        if len(pairs) > _FEW_PAIRS:
+            symbols, step = text.take(left[pairs] + length), 1
+            agreed = (symbols == text.take(right[pairs] + length)) & (symbols != END)
+        else:
+            ahead, step = np.arange(length, length + _LONG_STEP), _LONG_STEP
+            ones, others = (text.take(side[pairs, None] + ahead, mode="clip") for side in (left, right))
+            agreed = np.logical_and.accumulate((ones == others) & (ones != END), axis=1).sum(axis=1)
+        shared[pairs], length = length + agreed, length + step
+        pairs = pairs.compress((agreed == step) & (most is None or most[pairs] > length))
     return shared
 
 
