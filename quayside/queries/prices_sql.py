@@ -169,12 +169,12 @@ QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY turn DESC) = 1
 """
 
 FETCHED_SNAPSHOT = f"""
-WITH pages AS (
+WITH portal AS ({PORTAL_MAP}), pages AS (
     SELECT p.* REPLACE (
         coalesce(nullif(p.product_name, ''), m.product_name) AS product_name,
         coalesce(nullif(p.category_name, ''), m.category_name,
                  if(p.product_id LIKE 'P%', 'ขายปลีก', 'ขายส่ง')) AS category_name)
-    FROM ({PAGE_ROWS}) p LEFT JOIN ({PORTAL_MAP}) m ON m.product_id = p.product_id
+    FROM ({PAGE_ROWS}) p LEFT JOIN portal m ON m.product_id = p.product_id
 )
 SELECT DISTINCT date_trunc('month', from_date)::DATE AS snapshot_month, price_date,
        nullif(product_id, '') AS product_id,
