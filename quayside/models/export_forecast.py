@@ -22,7 +22,8 @@ _LEVEL_MONTHS = (3, 12, 24, 12 * _MEMORY_YEARS)
 _SEASON_YEARS = (1, _MEMORY_YEARS)
 # What the fit is pulled toward: last year's level plus the long-run seasonal effect.
 _PRIOR_WEIGHTS = [0.0, 1.0, 0.0, -1.0, 0.0, 1.0, 0.0]
-_RIDGE = 1.0
+# Log values are about 10, so the prior weighs as much as one example of a well-traded code.
+_RIDGE = 10.0**2
 # Sums depend on task order in their last bits; cutting the weights makes every run agree.
 _WEIGHT_DECIMALS = 6
 

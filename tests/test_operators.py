@@ -33,7 +33,7 @@ def test_pivots(spark):
         [(1, "a", None, 1), (1, "a", 5, 2), (1, "a", 7, 3), (2, "b", None, 4)],
     )
     assert rows_of(reshape.pivot_first(long, ["k"], ["a", "b"], ["id"])) == [(1, 5, None)]
-    assert rows_of(reshape.pivot_sum(long, ["k"], ["a", "b"], "int")) == [(1, 12, 0, 3), (2, 0, 0, 1)]
+    assert rows_of(reshape.pivot_sum(long, ["k"], ["a", "b"], "int")) == [(1, 12, 0, 0, 3), (2, 0, 0, 0, 1)]
 
 
 @pytest.mark.parametrize(
