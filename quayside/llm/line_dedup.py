@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm import corpus
-from quayside.llm.corpus import let, one_to, store
+from quayside.llm.corpus import let, one_to, sharded, store
 from quayside.scratch import frees_scratch
 
 MIN_RUN = 3
@@ -84,7 +84,7 @@ def fingerprints(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
 
 
 def _with_removed_lines(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
-    return corpus.keyed_rows(docs).join(_removed_lines(docs, min_run, gram), "document", "left")
+    return corpus.keyed_rows(docs).join(sharded(_removed_lines(docs, min_run, gram)), "document", "left")
 
 
 def _removed_lines(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
@@ -93,7 +93,7 @@ def _removed_lines(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
 
     run = F.slice("around", F.col("lead") - F.col("to_left") + 1, min_run)
     extensions = store(
-        positions.join(shared, "fingerprint", "left_semi")
+        positions.join(sharded(shared), "fingerprint", "left_semi")
         .withColumn("to_left", F.explode(F.sequence(F.lit(0), "lead")))
         .where(F.size(run) == min_run)
         .select(
@@ -107,7 +107,7 @@ def _removed_lines(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
     place = F.struct(F.col("document.doc_id").isNull().alias("unnumbered"), "document", "first")
     earliest = store(extensions.groupBy(content).agg(F.min(place).alias("earliest")))
     return store(
-        extensions.join(earliest, content)
+        extensions.join(sharded(earliest), content)
         .where(place > F.col("earliest"))
         .select("document", F.explode(F.sequence("first", "last")).alias("number"))
         .groupBy("document")
