@@ -7,6 +7,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +18,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -39,7 +40,10 @@ class Location:
         """Sorted names in the folder; none if it is missing."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._hadoop_path))
+        # Joined in the JVM, a listing crosses over to Python in one call instead of three for each entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._hadoop_path))
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def files(self) -> Iterator[tuple[str, int]]:
         """The URI and modification time in milliseconds of each file below, empty ones too.
@@ -62,7 +66,7 @@ class Location:
     def sha256(self) -> str:
         """The file's checksum. SHA-256 cannot be split, so the JVM streams it in constant memory."""
         with closing(self._fs.open(self._hadoop_path)) as stream:
-            return getattr(self.spark._jvm, "org.apache.commons.codec.digest.DigestUtils").sha256Hex(stream)
+            return self._java("org.apache.commons.codec.digest.DigestUtils").sha256Hex(stream)
 
     def create(self, content: bytes) -> None:
         """Create the file in one step, so nobody sees it half written. Of two creators, one fails.
@@ -81,6 +85,9 @@ class Location:
         finally:
             self._fs.delete(draft._hadoop_path, False)
 
+    def _java(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, class_name)
+
 
 class OwnFolder(Location):
     """A new, uniquely named folder. Only such folders can be removed, at the latest on exit."""

@@ -12,6 +12,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listing a table's month folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # A load of many small months is bound by creating files, so it should still use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Landed text is costly to parse, so even small files are worth a task of their own.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load runs more distinct stages than the default cache of compiled classes holds.
