@@ -5,9 +5,9 @@ overlapping pieces whose windows share an anchor, and pieces are sharded by anch
 occurrences of a window meet in one shard. There, a window is repeated if its suffix shares enough
 with a neighbour in the suffix array, which `induced_sort` builds in external memory.
 
-Two steps keep shards small and lose nothing. Identical pieces are counted and go on once, and an
-anchor is sorted only if that leaves a piece whose fate depends on others. An anchor that still has
-more than a shard of pieces is cut again with longer grams, in the end with the window itself.
+Two steps keep shards small and lose nothing. Pieces with the same anchor and digest are counted and go
+on once, and an anchor is sorted only if that leaves a piece whose fate depends on others. An anchor that
+still has more than a shard of pieces is cut again with longer grams, in the end with the window itself.
 """
 
 from collections.abc import Iterator
