@@ -6,10 +6,11 @@ would fill its bitmaps and not fit a task, so Spark first deals the sets into bl
 1. Equal sets become one node, and nodes that share no part signature with another drop out.
 2. Among the rest, similar sets share one of their rarest shingles (prefix filtering). The smallest
    node with such a shingle names a block, and a pair belongs to the first block it has in common.
-3. A large block is cut into chunks, and each task gets the trees of two chunks.
+3. In a crowd of near copies, those close to its consensus are proven to link, and counted in bulk.
+4. A large block is cut into chunks, and each task gets the trees of two chunks.
 
-A task returns a row for each linked set, never pairs. Exact copies cost nothing however many there
-are. Counting the links among n distinct near copies takes n² bit operations, spread over tasks.
+A task returns a row for each linked set, never pairs. Exact copies and tight crowds cost linear work.
+Only n sets that lie near the threshold of one another take n² bit operations, spread over tasks.
 """
 
 from collections.abc import Callable
@@ -81,7 +82,7 @@ def _linked(docs: DataFrame, words: int, percent: int, chunk_shingles: int) -> D
         raise ValueError("words must be positive, and percent from 1 to 100.")
     profiles, nodes = _nodes(docs, words, percent)
     sets = _sets(docs, nodes.where("may_link"), words)
-    links = store(_tiles(sets, _blocks(sets, percent), chunk_shingles).applyInArrow(_tile_linker(percent), _LINKS))
+    links = _links(sets, percent, chunk_shingles)
 
     components = connected_components(links.select("node", "root"))
     partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
@@ -146,6 +147,15 @@ def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     return store(texts.select("node", "rows", shingles.alias("shingles")))
 
 
+@frees_scratch
+def _links(sets: DataFrame, percent: int, chunk_shingles: int) -> DataFrame:
+    """Rows that tie a `node` to a `root` it reaches; their `partners` add up to the rows it links to."""
+    blocks = _blocks(sets, percent)
+    cliques = _cliques(sets, blocks, percent, chunk_shingles)
+    traversed = _tiles(sets, blocks, cliques, chunk_shingles).applyInArrow(_tile_linker(percent), _LINKS)
+    return store(traversed.unionByName(cliques))
+
+
 @frees_scratch
 def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     """The `size` and the sorted `blocks` of each node that has a rare shingle in common with another."""
@@ -170,33 +180,86 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _tiles(sets: DataFrame, blocks: DataFrame, chunk_shingles: int) -> GroupedData:
-    """The sets grouped by block and pair of chunks, each with its `earlier` blocks."""
-    seats = blocks.select("node", "size", "blocks", F.posexplode("blocks").alias("index", "block")).select(
-        "node", "size", "block", F.slice("blocks", 1, F.col("index")).alias("earlier")
+@frees_scratch
+def _cliques(sets: DataFrame, blocks: DataFrame, percent: int, chunk_shingles: int) -> DataFrame:
+    """Nodes that all link with one another: each `node`, its clique's `root`, and its `partners` there.
+
+    A crowd is more than a chunk of nodes with the same first block, and its consensus the shingles
+    that most of them have. Jaccard distance is a metric, so all sets within half the allowed distance
+    of the consensus are within the allowed distance of each other.
+    """
+    homes = blocks.select("node", "size", F.col("blocks")[0].alias("home"))
+    sizes = homes.groupBy("home").agg(F.count("*").alias("members"), _weight(chunk_shingles).alias("weight"))
+    crowds = store(sizes.where(F.col("weight") > chunk_shingles))
+    if crowds.isEmpty():
+        return sets.limit(0).select("node", F.col("node").alias("root"), F.col("rows").alias("partners"))
+
+    members = store(homes.join(sharded(crowds), "home")).join(sharded(sets), "node")
+    held = members.withColumn("shingle", F.explode("shingles"))
+    votes = held.groupBy("home", "members", "shingle").count()
+    consensus = store(votes.where(2 * F.col("count") > F.col("members")).select("home", "shingle"))
+    centres = store(consensus.groupBy("home").agg(F.count("*").alias("centre")))
+    agreeing = held.join(sharded(consensus), ["home", "shingle"], "left_semi").groupBy("home", "node", "size", "rows")
+    union = F.col("size") + F.col("centre") - F.col("count")
+    is_close = 200 * F.col("count") >= (100 + percent) * union
+    close = store(agreeing.count().join(sharded(centres), "home").where(is_close))
+    totals = store(close.groupBy("home").agg(F.min("node").alias("root"), F.sum("rows").alias("total")))
+    partners = (F.col("total") - F.col("rows")).alias("partners")
+    return store(close.join(sharded(totals), "home").select("node", "root", partners))
+
+
+def _tiles(sets: DataFrame, blocks: DataFrame, cliques: DataFrame, chunk_shingles: int) -> GroupedData:
+    """The sets grouped by block and pair of chunks, with where their links are `settled` already.
+
+    A block's largest clique gets chunks of its own, which meet the other chunks but not each other.
+    """
+    earlier_blocks, clique = F.slice("blocks", 1, F.col("index")), -1 - F.col("root")
+    seats = store(
+        blocks.join(sharded(cliques), "node", "left")
+        .select("*", F.posexplode("blocks").alias("index", "block"))
+        .withColumn("settled", F.array_compact(F.array_append(earlier_blocks, clique)))
+        .select("node", "size", "block", "root", "settled")
+    )
+    largest = F.max(F.when(F.col("root").isNotNull(), F.struct("weight", "root")))
+    in_largest = F.coalesce(largest["weight"], F.lit(0))
+    layouts = store(
+        seats.groupBy("block", "root")
+        .agg(_weight(chunk_shingles).alias("weight"))
+        .groupBy("block")
+        .agg(
+            largest["root"].alias("largest"),
+            F.ceil(in_largest / chunk_shingles).alias("clique_chunks"),
+            F.ceil((F.sum("weight") - in_largest) / chunk_shingles).alias("other_chunks"),
+        )
     )
-    needed = F.ceil(F.sum(F.greatest("size", F.lit(_LIGHTEST_SET))) / chunk_shingles)
-    chunks = store(seats.groupBy("block").agg(F.least(needed, F.count("*")).alias("chunks")))
+    is_bulk, draw = F.col("root") == F.col("largest"), F.xxhash64("node")
+    chunk = F.when(is_bulk, -1 - F.pmod(draw, "clique_chunks")).otherwise(F.pmod(draw, "other_chunks"))
+    first_met = F.when(is_bulk, 0).otherwise(-F.col("clique_chunks"))
     return (
-        seats.join(sharded(chunks), "block")
+        seats.join(sharded(layouts.where(F.col("other_chunks") > 0)), "block")
         .join(sharded(sets), "node")
-        .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .withColumn("chunk", chunk)
+        .withColumn("other", F.explode(F.sequence(first_met, F.col("other_chunks") - 1)))
         .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
         .groupBy("block", "low", "high")
     )
 
 
+def _weight(chunk_shingles: int) -> Column:
+    """Aggregate: the room that sets take in chunks. A set larger than a chunk fills just one."""
+    return F.sum(F.least(F.greatest("size", F.lit(_LIGHTEST_SET)), F.lit(chunk_shingles)))
+
+
 def _tile_linker(percent: int) -> Callable[[pa.Table], pa.Table]:
     def link(tile: pa.Table) -> pa.Table:
         """Each linked node with one `root` for its part of the tile, and the rows of its `partners`."""
         nodes, rows, chunk, low, high = (tile[name].to_numpy() for name in ("node", "rows", "chunk", "low", "high"))
-        sets, earlier = (TokenSets(*arrays.flat_lists(tile[name].combine_chunks())) for name in ("shingles", "earlier"))
+        sets, settled = (TokenSets(*arrays.flat_lists(tile[name].combine_chunks())) for name in ("shingles", "settled"))
         left, right = np.flatnonzero(chunk == low), np.flatnonzero(chunk == high)
         roots, partners = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
         if len(left) and len(right):
             for ones, others, proven in sets.similar_pairs(left, None if low[0] == high[0] else right, percent):
-                linked = earlier.overlaps(ones, others) == 0
+                linked = settled.overlaps(ones, others) == 0
                 unsure = np.flatnonzero(linked & ~proven)
                 both_sizes = sets.sizes[ones[unsure]] + sets.sizes[others[unsure]]
                 linked[unsure] = reaches(percent, sets.overlaps(ones[unsure], others[unsure]), both_sizes)

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from quayside.llm import arrays, signature_tree
+from quayside.llm import arrays, jaccard_join, signature_tree
 from quayside.llm.components import connected_components
 from quayside.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from quayside.llm.shingles import part_signatures
@@ -77,6 +77,27 @@ def test_drifting_texts_equal_brute_force(spark, width, percent, chunk):
     assert_same_rows(rows_of(found), brute_force(rows, width, percent))
 
 
+def test_a_crowd_of_near_copies_with_a_frayed_rim_equals_brute_force(spark):
+    chance, base = random.Random(0), prose("base", 150).split()
+
+    def edited(number):
+        changed = chance.sample(range(len(base)), chance.choice([0, 1, 1, 1, 2, 3]))
+        return " ".join(f"x{number}" if place in changed else word for place, word in enumerate(base))
+
+    rows = [(number, edited(number)) for number in range(200)]
+    found = jaccard_components(documents(spark, rows), words=3, percent=90, chunk_shingles=12_000)
+    assert_same_rows(rows_of(found), brute_force(rows, 3, 90))
+
+
+def test_a_tight_crowd_is_linked_without_comparing_its_members(spark, monkeypatch):
+    def refuse(tile):
+        raise AssertionError("No pair should be compared.")
+
+    monkeypatch.setattr(jaccard_join, "_tile_linker", lambda percent: refuse)
+    texts = [f"{prose(0, 60)} visitor{number}" for number in range(3000)]
+    assert {row[2:] for row in jaccard_components(documents(spark, texts)).collect()} == {(0, 2999)}
+
+
 def test_odd_rows_case_and_the_exact_threshold(spark):
     words = prose("edge", 13).split()
     texts = [*map(" ".join, (words[:12], words[:11], words[1:])), "NO\tID", "É a", "é a", "", f"{LONG} more"]
