@@ -59,12 +59,18 @@ def sync_folder(
     """
     downloads, in_window = _downloads(warehouse, raw_folder), _in_window(current_year, rolling_years)
     files = downloads.hashed(data_files(downloads.files).where(in_window))
-    compared = customs_loads.with_last_loaded(data_files(files).where(in_window), warehouse[CUSTOMS_LOG].read())
-    changed = compared.where(~F.col("is_unchanged"))
-    if changed.isEmpty():
+    log = warehouse[CUSTOMS_LOG].read()
+    refused = log.where(F.col("status").isin("FAILED", "EMPTY")).select(*_DELIVERY, "status").distinct()
+    known_outcome = F.when(~in_window, "OUT_OF_WINDOW").when(F.col("is_unchanged"), "UP_TO_DATE")
+    compared = materialize(
+        customs_loads.with_last_loaded(data_files(files), log)
+        .join(refused, _DELIVERY, "left")
+        .withColumn("outcome", known_outcome.otherwise(F.col("status")))
+    )
+    if compared.where(F.col("outcome").isNull()).isEmpty():
         nothing = dict.fromkeys(("rows_loaded", "rows_replaced"), F.lit(0).cast("long"))
-        outcome = F.when(in_window, "UP_TO_DATE").otherwise("OUT_OF_WINDOW")
-        return data_files(files).withColumns({"outcome": outcome, **nothing}).select(_SYNC_REPORT)
+        return compared.withColumns(nothing).select(_SYNC_REPORT)
+    changed = compared.where(in_window & ~F.col("is_unchanged"))
     return sync_restatements(warehouse, *downloads.landed(files, changed), current_year, rolling_years)
 
 
