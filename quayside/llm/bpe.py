@@ -39,22 +39,45 @@ def decode(token_ids: Column, tokenizer_path: str) -> Column:
     A null array gives the empty text. Null and unknown ids are skipped, and bytes that are not
     UTF-8 become U+FFFD.
     """
-    spellings = _spellings(read_definition(tokenizer_path))
-    unknown = max(spellings) + 1
-    table = pa.array([spellings.get(token, b"") for token in range(unknown + 1)], pa.binary())
+    decoder = Decoder(tokenizer_path)
 
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             for rows in arrays.bounded_slices(pc.list_value_length(lists).to_numpy(), arrays.SLICE_BYTES):
-                ids = lists[rows].flatten().fill_null(unknown).to_numpy()
-                pieces = table.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-                offsets = arrays.offsets_of(pc.list_value_length(lists[rows]).to_numpy())
-                joined = pc.binary_join(arrays.as_lists(pieces, offsets), b"")
-                yield pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+                yield decoder.decode(lists[rows])
 
     return F.arrow_udf(spell, "string")(F.coalesce(token_ids, F.array()))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """`encode` with the `decoded` text of the ids, made by one Python worker per task instead of two."""
+    encoder, decoder = SpeculativeEncoder(tokenizer_path), Decoder(tokenizer_path)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        n_tokens = pc.list_value_length(ids).cast(pa.int64())
+        return arrays.as_structs(token_ids=ids, n_tokens=n_tokens, decoded=decoder.decode(ids))
+
+    result = arrays.map_texts(both_ways, F.col("text"), "token_ids array<int>, n_tokens long, decoded string")
+    return docs.select("doc_id", result.alias("result")).select("doc_id", "result.*")
+
+
+class Decoder:
+    """Spells out slices of id lists."""
+
+    def __init__(self, path: str):
+        spellings = _spellings(read_definition(path))
+        self._unknown = max(spellings) + 1
+        self._table = pa.array([spellings.get(token, b"") for token in range(self._unknown + 1)], pa.binary())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(self._unknown).to_numpy()
+        pieces = self._table.take(np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown))
+        offsets = arrays.offsets_of(pc.list_value_length(lists).to_numpy())
+        joined = pc.binary_join(arrays.as_lists(pieces, offsets), b"")
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
+
 class SpeculativeEncoder(ByteLevelEncoder):
     """Proposes, verifies and, where needed, merges. Each token must come from one merge of earlier ones."""
 

@@ -42,12 +42,11 @@ def repeated_byte_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of tokens of each document, and digests of its ids and of the text they decode to."""
-    path = tokenizer_file(BYTE_BPE)
-    return bpe.encode(_documents(spark, sf_dir), path).select(
+    return bpe.round_trip(_documents(spark, sf_dir), tokenizer_file(BYTE_BPE)).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("token_ids"), path), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

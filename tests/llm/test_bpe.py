@@ -49,6 +49,7 @@ def test_odd_rows_make_the_round_trip(spark):
     encoded = bpe.encode(documents(spark, ODD_ROWS), PATH)
     expected = [(doc_id, ids := library_ids(text), len(ids), text or "") for doc_id, text in ODD_ROWS]
     assert_same_rows(rows_of(encoded.withColumn("text", bpe.decode(F.col("token_ids"), PATH))), expected)
+    assert_same_rows(rows_of(bpe.round_trip(documents(spark, ODD_ROWS), PATH)), expected)
 
 
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark):
