@@ -35,8 +35,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`doc_id`, `token_ids` and `n_tokens`, with the SHA-256 of the text that the ids decode to."""
-    path = tokenizer_file(BYTE_BPE)
-    return bpe.encode(docs, path).withColumn("decoded_sha256", F.sha2(bpe.decode(F.col("token_ids"), path), 256))
+    encoded = bpe.round_trip(docs, tokenizer_file(BYTE_BPE))
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
