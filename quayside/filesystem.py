@@ -59,9 +59,12 @@ class Location:
             else:
                 yield uri, entry.getModificationTime()
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         with closing(self._fs.open(self._hadoop_path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
+
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
 
     def sha256(self) -> str:
         """The file's checksum. SHA-256 cannot be split, so the JVM streams it in constant memory."""
