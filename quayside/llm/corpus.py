@@ -10,7 +10,12 @@ from quayside.scratch import materialize
 
 WHITE_SPACE = " \t\n\v\f\r"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SWITCHED_ON_WHILE_STORING = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.skewJoin.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,14 +29,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """`materialize`, and have Spark drop the shuffle files that the written table makes needless."""
+    """`materialize`, with hot join keys split between tasks however the session is set up.
+
+    By default Spark leaves a hot key whole if the next step groups by it. It is also told to drop
+    the shuffle files that the written table makes needless.
+    """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _SWITCHED_ON_WHILE_STORING}
+    for name in before:
+        settings.set(name, "true")
     try:
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def sharded(rows: DataFrame) -> DataFrame:
