@@ -5,7 +5,8 @@ principle). One automaton finds exact hits of all pieces. Each hit is first chec
 neighbouring pieces, which by the same principle loses nothing (Navarro and Baeza-Yates, 1999), and
 then against the whole item, both with the bit-parallel edit distance of Myers (1999).
 
-Documents are never shuffled. Items reach the tasks in blocks of bounded size, one scan for each.
+Items reach the tasks in blocks of bounded size, one scan for each. With one block nothing is shuffled;
+with more, only the hits are written between scans, and joined back once at the end.
 """
 
 from collections import defaultdict
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm import arrays
-from quayside.llm.corpus import store
+from quayside.llm.corpus import document_key, store
+from quayside.operators.columns import union_all
 from quayside.scratch import frees_scratch
 
 ERROR_PERCENT = 10
@@ -68,13 +70,19 @@ def _with_matches(
 ) -> DataFrame:
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be from 0 to 99.")
-    matched = docs.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
+    found, stored_hits = F.array().cast(_MATCHES), []
     for number, block in enumerate(_item_blocks(items, block_chars)):
+        if number:
+            stored_hits.append(store(docs.select(document_key(), F.explode(found).alias("match"))))
         matcher = PigeonholeMatcher(block, error_percent, min_item_chars)
-        found = arrays.map_texts(matcher.search, F.col("row.text"), _MATCHES)
-        so_far = store(matched) if number else matched
-        matched = so_far.withColumn("matches", F.sort_array(F.array_union("matches", found)))
-    return matched
+        found = arrays.map_texts(matcher.search, F.col("text"), _MATCHES)
+
+    matched, matches = docs.select(document_key(), F.struct("*").alias("row"), found.alias("last")), F.col("last")
+    if stored_hits:
+        hits = union_all(stored_hits).groupBy("document").agg(F.collect_set("match").alias("earlier"))
+        matched = matched.join(store(hits), "document", "left")
+        matches = F.concat(F.coalesce("earlier", F.array()), "last")
+    return matched.select("row", F.sort_array(F.array_distinct(matches)).alias("matches"))
 
 
 def _item_blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:

@@ -5,6 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quayside.llm import decontamination
+from quayside.llm.corpus import store
 from quayside.llm.decontamination import PigeonholeMatcher, drop_contaminated, find_contamination, substring_distance
 from tests.llm.support import LONG, ODD_ROWS, by_id, documents
 from tests.support import frame
@@ -76,6 +78,16 @@ def test_clean_and_odd_rows_stay_with_all_their_columns(spark):
     assert by_id(kept) == by_id(documents(spark, ODD_ROWS))
 
 
+def test_no_text_is_written_between_blocks_of_items(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(decontamination, "store", lambda rows: written.append(rows.columns) or store(rows))
+    leaks = [(None, QUESTION), (5, RIDDLE), (9, QUESTION), (9, QUESTION)]
+    benchmark = items(spark, [(None, QUESTION), (2, RIDDLE), (3, "an item that no document holds")])
+    kept = drop_contaminated(documents(spark, [*ODD_ROWS, *leaks]), benchmark, block_chars=1)
+    assert by_id(kept) == by_id(documents(spark, ODD_ROWS))
+    assert written == [["document", "match"], ["document", "match"], ["document", "earlier"]]
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), items(spark, [(1, QUESTION)])).collect() == []
     for nothing in ([], [(1, "?")]):
