@@ -12,6 +12,7 @@ still has more than a shard of pieces is cut again with longer grams, in the end
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ _CUTS = "array<struct<start: int, length: int, anchor: long, digest: long>>"
 # The grams in a window at each level of cutting.
 _GRAMS_PER_WINDOW = (256, 16, 1)
 _CHUNK_BYTES = 1 << 16
+# Small shards sort fastest, but a shuffle into millions of partitions is more than Spark can track.
+_SHARDS_PER_TASK = 32
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -70,14 +73,16 @@ def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int, batch: int)
     spark = texts.sparkSession
     places, pieces, contested = _pieces(texts, window, shard_bytes)
     total_bytes = contested.agg(F.sum("bytes")).first()[0] or 0
-    shards = max(spark.sparkContext.defaultParallelism, -(-total_bytes // shard_bytes))
+    tasks, shards = shard_layout(total_bytes, shard_bytes, spark.sparkContext.defaultParallelism)
     space = Workspace(new_folder(spark).uri, batch)
 
     examples = pieces.join(sharded(contested), "anchor", "left_semi").select(*_PIECE, "example.*", "length")
     sorted_out = (
         store(_with_bytes(examples, texts).select(*_PIECE, "data"))
-        .repartition(shards, "anchor")
-        .mapInArrow(partial(_sort_shard, window, space), "anchor long, digest long, first int, end int")
+        .repartition(tasks, "anchor")
+        .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+        .sortWithinPartitions("shard")
+        .mapInArrow(partial(_sort_shards, window, space), "anchor long, digest long, first int, end int")
     )
     copied = pieces.where(F.col("copies") > 1).select(*_PIECE, F.lit(0).alias("first"), F.col("length").alias("end"))
     repeats = store(store(sorted_out).join(sharded(copied), _PIECE, "left_anti").unionByName(copied))
@@ -87,6 +92,13 @@ def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int, batch: int)
     return store(gathered.select("document", let(F.sort_array("spans"), _merged).alias("spans")))
 
 
+def shard_layout(total_bytes: int, shard_bytes: int, cores: int) -> tuple[int, int]:
+    """How many tasks sort so many bytes, and how many shards each of them takes in turn."""
+    shards = max(1, -(-total_bytes // shard_bytes))
+    tasks = max(cores, -(-shards // _SHARDS_PER_TASK))
+    return tasks, -(-shards // tasks)
+
+
 @frees_scratch
 def _pieces(texts: DataFrame, window: int, shard_bytes: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The places of pieces with a shared anchor, the distinct pieces, and the anchors to be sorted."""
@@ -175,6 +187,17 @@ def _with_bytes(places: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(sharded(store(wanted)), "document").select("document", F.inline(let(F.col("data"), cut)))
 
 
+def _sort_shards(window: int, space: Workspace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`_sort_shard` for each shard of a stream that is ordered by `shard`."""
+    parts = (
+        batch[first:end]
+        for batch in batches
+        for first, end in pairwise([*np.flatnonzero(arrays.run_starts(batch["shard"].to_numpy())), len(batch)])
+    )
+    for _, of_shard in groupby(parts, key=lambda part: part["shard"][0].as_py()):
+        yield from _sort_shard(window, space, of_shard)
+
+
 def _sort_shard(window: int, space: Workspace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The stretches of each piece, from `first` to before `end`, that repeated windows cover."""
     columns = [SpillingArray(space, dtype) for dtype in (np.uint16, np.int64, np.int64, np.int64)]

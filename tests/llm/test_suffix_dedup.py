@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from quayside.llm.suffix_dedup import remove_repeats
+from quayside.llm.suffix_dedup import remove_repeats, shard_layout
 from tests.llm.support import LONG, ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -62,3 +62,9 @@ def test_a_passage_in_every_document_is_cut_finer_instead_of_filling_one_shard(s
 
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_terabytes_keep_small_shards_without_millions_of_tasks():
+    assert shard_layout(0, 4 << 20, cores=8) == (8, 1)
+    assert shard_layout(200 << 20, 4 << 20, cores=8) == (8, 7)
+    assert shard_layout(16 << 40, 4 << 20, cores=4000) == (131_072, 32)
