@@ -6,6 +6,7 @@ documents; feature weights and transitions are learned from it together. The mod
 and labelling is one scan without a shuffle.
 """
 
+import io
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,10 +15,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.filesystem import Location
 from quayside.llm import arrays
 from quayside.llm.crf import forward_backward
 
@@ -125,8 +127,31 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose language scores at least `min_score` > 0."""
-    return docs.where(_prediction(model)["score"] >= min_score)
+    """The rows of `docs`, with all their columns, whose language scores at least `min_score` > 0.
+
+    A model that knows no language has nothing to hold against a text, and keeps all that have a letter.
+    """
+    return docs.where(_prediction(model)["score"] >= min_score if model.languages else _has_letter())
+
+
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write the model as a new NumPy archive, so that it can label corpora that have no labels."""
+    content = io.BytesIO()
+    fields = {"languages": np.array(model.languages, str), "weights": model.weights, "transitions": model.transitions}
+    np.savez_compressed(content, **fields, **{f"lexicon_{label}": words for label, words in enumerate(model.lexicons)})
+    Location(spark, path).create(content.getvalue())
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that `save_language_model` wrote."""
+    with np.load(io.BytesIO(Location(spark, path).read_bytes())) as archive:
+        languages = archive["languages"].tolist()
+        lexicons = [archive[f"lexicon_{label}"] for label in range(len(languages))]
+        return LanguageModel(languages, lexicons, archive["weights"], archive["transitions"])
+
+
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
 
 
 def _prediction(model: LanguageModel) -> Column:
@@ -137,7 +162,7 @@ def _prediction(model: LanguageModel) -> Column:
 
 
 def _sample(labelled: DataFrame, documents: int, passage_chars: int) -> list[tuple[str, str]]:
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     sizes = dict(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} different values of lang.")

@@ -2,10 +2,17 @@ import random
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quayside.llm.crf import forward_backward
-from quayside.llm.language_id import fit_language_model, identify_languages, keep_identified
+from quayside.llm.language_id import (
+    fit_language_model,
+    identify_languages,
+    keep_identified,
+    load_language_model,
+    save_language_model,
+)
 from tests.llm.support import ODD_ROWS, by_id, documents
 
 LABELLED = "doc_id long, text string, lang string"
@@ -80,6 +87,19 @@ def test_a_small_sample_has_every_language_and_ignores_partitioning(spark):
     assert "rare" in one.languages and np.array_equal(one.weights, other.weights)
 
 
+def test_a_saved_model_predicts_the_same_and_is_not_overwritten(spark, model, tmp_path):
+    path, texts = str(tmp_path / "model.npz"), pa.array([f"{speak(language, 9)} na kaki" for language in SYLLABLES])
+    save_language_model(spark, model, path)
+    assert load_language_model(spark, path).predict(texts) == model.predict(texts)
+    with pytest.raises(FileExistsError):
+        save_language_model(spark, model, path)
+
+
+def test_a_corpus_without_labels_keeps_every_text_with_a_letter(spark):
+    docs = documents(spark, [(0, "words", None), (1, "123", None), (2, None, None)], LABELLED)
+    assert [row.doc_id for row in by_id(keep_identified(docs, fit_language_model(docs)))] == [0]
+
+
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
     blank = fit_language_model(documents(spark, [], LABELLED))
