@@ -1,6 +1,6 @@
 """The built-in catalogue: wordings of short public licences and of standard notices, by SPDX id.
 
-Long licences appear with their standard notices only. Pass a fuller list to the scan as a DataFrame.
+Long licences are listed by digest. `licences.read_catalogue` makes a fuller list from a folder of texts.
 """
 
 from collections.abc import Iterator
@@ -99,13 +99,20 @@ _LICENCES = {
         ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
         [_APACHE_OPENING, _APACHE_OPENING + _APACHE_REST],
     ),
+    "Artistic-1.0-Perl": ("permissive", ["Perl Artistic License"], []),
+    "MPL-1.1": ("copyleft", ["Mozilla Public License, Version 1.1", "Mozilla Public License 1.1"], []),
     "MPL-2.0": ("copyleft", ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"], [_MPL_NOTICE]),
+    "GPL-1.0-only": ("copyleft", ["GNU General Public License, version 1", "GPLv1"], []),
     "GPL-2.0-only": ("copyleft", ["GNU General Public License, version 2", "GPLv2"], []),
     "GPL-2.0-or-later": ("copyleft", [], [_GPL_NOTICE.format(2)]),
     "GPL-3.0-only": ("copyleft", ["GNU General Public License, version 3", "GPLv3"], []),
     "GPL-3.0-or-later": ("copyleft", [], [_GPL_NOTICE.format(3)]),
+    "LGPL-2.0-only": ("copyleft", ["GNU Library General Public License, version 2", "LGPLv2"], []),
+    "LGPL-2.1-only": ("copyleft", ["GNU Lesser General Public License, version 2.1", "LGPLv2.1"], []),
     "LGPL-3.0-only": ("copyleft", ["GNU Lesser General Public License, version 3", "LGPLv3"], []),
     "AGPL-3.0-only": ("copyleft", ["GNU Affero General Public License, version 3", "AGPLv3"], []),
+    "GFDL-1.2-only": ("copyleft", ["GNU Free Documentation License, version 1.2"], []),
+    "GFDL-1.3-only": ("copyleft", ["GNU Free Documentation License, version 1.3"], []),
     "CC0-1.0": ("public_domain", ["CC0 1.0 Universal"], []),
     "CC-BY-4.0": ("permissive", ["Creative Commons Attribution 4.0 International License"], []),
     "CC-BY-SA-4.0": ("copyleft", ["Creative Commons Attribution-ShareAlike 4.0 International License"], []),
@@ -113,6 +120,33 @@ _LICENCES = {
     "CC-BY-ND-4.0": ("restricted", ["Creative Commons Attribution-NoDerivatives 4.0 International License"], []),
 }
 
+# `licences.canonical_digest` of the entire texts that Debian ships as its common licences.
+_ENTIRE_DIGESTS = {
+    "Apache-2.0": "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+    "Artistic-1.0-Perl": "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",
+    "CC0-1.0": "6732d34039e50913eef13669b48f1056c8ed6b225729fe13c773598b482b55ea",
+    "GFDL-1.2-only": "addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663",
+    "GFDL-1.3-only": "1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47",
+    "GPL-1.0-only": "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926",
+    "GPL-2.0-only": "5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367",
+    "GPL-3.0-only": "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6",
+    "LGPL-2.0-only": "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+    "LGPL-2.1-only": "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+    "LGPL-3.0-only": "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",
+    "MPL-1.1": "e674dc41ee9954c0ed158db59e09bf76e571077f12ba472c9f24ff0bda4ef152",
+    "MPL-2.0": "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d",
+}
+
+# The same up to "END OF TERMS AND CONDITIONS", since many copies leave out the appendix.
+_TERMS_DIGESTS = {
+    "Apache-2.0": "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+    "GPL-1.0-only": "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911",
+    "GPL-2.0-only": "3f4f55ef8c3c9732171ec35fe19de593a34a9657aabe4e69a32242e85e18b370",
+    "GPL-3.0-only": "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0",
+    "LGPL-2.0-only": "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+    "LGPL-2.1-only": "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+}
+
 # A one-line notice is a subject, a verb, an article and a name or id.
 _SUBJECTS = ("", "This work is", "This project is", "This software is")
 _VERBS = ("licensed under", "released under", "distributed under")
@@ -129,3 +163,10 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
         titles = ["", *names, *(f"The {name}" for name in names)]
         for parts in product(titles, ("", _RESERVED), wordings):
             yield licence_id, category, "\n".join(parts)
+
+
+def known_digests() -> Iterator[tuple[str, str, str]]:
+    """Each `licence_id`, `category` and `digest` of the long licences."""
+    for licence_id, digest in (*_ENTIRE_DIGESTS.items(), *_TERMS_DIGESTS.items()):
+        category, _, _ = _LICENCES[licence_id]
+        yield licence_id, category, digest

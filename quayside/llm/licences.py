@@ -6,6 +6,7 @@ stored catalogue, which Spark broadcasts if its measured size allows. Texts are
 """
 
 import json
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,21 +14,35 @@ from pyspark.sql import functions as F
 
 from quayside.llm import corpus
 from quayside.llm.corpus import store
-from quayside.llm.licence_texts import known_texts
+from quayside.llm.licence_texts import known_digests, known_texts
 from quayside.scratch import frees_scratch
 
 # Equivalent spellings, as they look without spaces and punctuation.
 _SPELLINGS = {
     "acknowledgement": "acknowledgment",
+    "analogue": "analog",
+    "analyse": "analyze",
+    "artefact": "artifact",
     "authoris": "authoriz",
+    "cancelled": "canceled",
+    "catalogue": "catalog",
+    "centre": "center",
     "copyrightowner": "copyrightholder",
     "favour": "favor",
+    "fulfill": "fulfil",
     "https": "http",
     "judgement": "judgment",
+    "labelling": "labeling",
+    "labour": "labor",
     "licenc": "licens",
+    "offence": "offense",
     "organis": "organiz",
+    "practise": "practice",
+    "programme": "program",
     "recognis": "recogniz",
+    "utilis": "utiliz",
     "whilst": "while",
+    "wilful": "willful",
 }
 
 # Lines end at line feeds only. A wrapped line that merely starts with "copyright" is no copyright line.
@@ -39,15 +54,30 @@ _IGNORED = r"[^a-z\n\p{L}\p{N}]+"
 
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
-    """Common short licences and notices: `licence_id`, `category` and `text`."""
-    columns = [F.from_json(F.lit(json.dumps(values)), "array<string>") for values in zip(*known_texts())]
-    return spark.range(0, 1, 1, 1).select(F.inline(F.arrays_zip(*columns))).toDF("licence_id", "category", "text")
+    """Common licences and their notices: `licence_id`, `category` and `digest`."""
+    return _digested(_entries(spark, known_texts(), "text")).union(_entries(spark, known_digests(), "digest"))
+
+
+def read_catalogue(spark: SparkSession, folder: str, category: str = "unclassified") -> DataFrame:
+    """A catalogue from a folder with a file `<licence id>.txt` for each text, as SPDX publishes them."""
+    return spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt").select(
+        F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("licence_id"),
+        F.lit(category).alias("category"),
+        canonical_digest(F.col("value")).alias("digest"),
+    )
+
+
+def canonical_digest(text: Column) -> Column:
+    """The SHA-256 of a text's canonical form."""
+    return _digest(_reduced(text))
 
 
 @frees_scratch
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Look up each entire text in `catalogue`, and each of its paragraphs and lines for notices.
 
+    A catalogue has `licence_id`, `category`, and either the `text` or its canonical `digest`.
+
     Per document: `doc_id`; `text_digest`, the SHA-256 of its canonical form; `licence_id` if the
     entire text is a known one, else null; and the sorted `licence_ids` and `categories` of all that
     was found. Where entries share a wording all are listed, and the lowest id is the `licence_id`.
@@ -57,7 +87,7 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """
     catalogue = built_in_catalogue(docs.sparkSession) if catalogue is None else catalogue
     known = store(
-        catalogue.select(_digest(_reduced(F.col("text"))).alias("digest"), "licence_id", "category")
+        _digested(catalogue)
         .where(F.col("digest") != F.sha2(F.lit(""), 256))
         .groupBy("digest")
         .agg(F.collect_set(F.struct("licence_id", "category")).alias("entries"))
@@ -91,6 +121,16 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
 
 
+def _entries(spark: SparkSession, entries: Iterable[tuple[str, str, str]], content: str) -> DataFrame:
+    columns = [F.from_json(F.lit(json.dumps(values)), "array<string>") for values in zip(*entries)]
+    return spark.range(0, 1, 1, 1).select(F.inline(F.arrays_zip(*columns))).toDF("licence_id", "category", content)
+
+
+def _digested(catalogue: DataFrame) -> DataFrame:
+    digest = canonical_digest(F.col("text")) if "text" in catalogue.columns else F.col("digest")
+    return catalogue.select("licence_id", "category", digest.alias("digest"))
+
+
 def _reduced(text: Column) -> Column:
     """Only the lower-case letters, digits and line feeds of all but copyright lines and bullets."""
     wording = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE_OR_BULLET, "")

@@ -1,11 +1,31 @@
 import hashlib
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from quayside.llm.licence_texts import BSD_3_CLAUSE, MIT
 from quayside.llm.licences import scan_licences
 from tests.llm.support import LONG, ODD_ROWS, by_id, documents, plan_of
 from tests.support import frame
 
+COMMON_LICENCES = Path("/usr/share/common-licenses")
+LONG_LICENCES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0-Perl",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2-only",
+    "GFDL-1.3": "GFDL-1.3-only",
+    "GPL-1": "GPL-1.0-only",
+    "GPL-2": "GPL-2.0-only",
+    "GPL-3": "GPL-3.0-only",
+    "LGPL-2": "LGPL-2.0-only",
+    "LGPL-2.1": "LGPL-2.1-only",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
 
 def test_an_entire_licence_is_known_in_any_dress(spark):
     # The copyright holders are made up.
@@ -22,6 +42,19 @@ def test_an_entire_licence_is_known_in_any_dress(spark):
     assert [row.licence_id for row in by_id(scan_licences(documents(spark, list(cases))))] == list(cases.values())
 
 
+@pytest.mark.skipif(not COMMON_LICENCES.exists(), reason="needs Debian's licence texts")
+def test_long_licences_are_known_with_and_without_their_appendix(spark):
+    cases = []
+    for name, licence_id in LONG_LICENCES.items():
+        text = (COMMON_LICENCES / name).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        british = text.replace("License", "Licence").replace("Program ", "Programme ").replace("fulfill", "fulfil")
+        cases += [(text, licence_id), (terms, licence_id), (textwrap.indent(british, "# "), licence_id)]
+        cases.append((text.replace(" not ", " ", 1), None))
+    result = by_id(scan_licences(documents(spark, [text for text, _ in cases])))
+    assert [row.licence_id for row in result] == [licence_id for _, licence_id in cases]
+
+
 def test_notices_are_found_as_lines_and_as_paragraphs(spark):
     texts = [
         f"{LONG}\nReleased under the MIT licence\nLicensed under CC BY-NC 4.0.",
