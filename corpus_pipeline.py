@@ -1,40 +1,60 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes a session, the documents its predecessor kept, and the folder of input tables. All
-but the last return the columns they were given.
+but the last return the columns they were given, whatever their names, and an empty table stays empty.
+
+As a script, `corpus_pipeline.py --tables FOLDER --output FOLDER` keeps each stage's result, and after
+a stop goes on with the first stage that was not finished.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, decontamination, jaccard_join, language_id, line_dedup
-from quayside.llm.corpus import read_table, store, tokenizer_file
+from quayside.llm import bpe, decontamination, jaccard_join, language_id, line_dedup, stages
+from quayside.llm.corpus import read_table, tokenizer_file
 from quayside.llm.queries import BYTE_BPE
-from quayside.scratch import frees_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages from its labels, and drop documents that are not mostly in one."""
+    """Learn the corpus's languages from its labels, and drop documents that are not mostly in one.
+
+    Null texts and those without a letter go. A row with a null `lang` is judged like any other; if
+    no row has one, all texts with a letter stay. Null ids and repeated rows pass through.
+    """
     return language_id.keep_identified(docs, language_id.fit_language_model(docs))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred before, and the documents that had nothing else."""
+    """Delete runs of lines that occurred before, and the documents that had nothing else.
+
+    Before means in a lower `doc_id`, null ids last, or higher up in the same text. Null and empty
+    texts stay, and repeated rows do not delete each other. `n_chars` is counted anew.
+    """
     return line_dedup.drop_repeated_runs(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near duplicates: five-word shingles, similarity 0.8 or more."""
+    """Keep the first of each group of near duplicates: five-word shingles, similarity 0.8 or more.
+
+    The lowest `doc_id` is first, null ids last. Of repeated rows one stays. Null texts and those
+    without words are similar to nothing, and stay.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the `benchmark` table, exactly or lightly edited."""
+    """Drop documents that hold an item of the `benchmark` table, exactly or lightly edited.
+
+    Null and empty texts are clean. Each row is judged alone, so null ids and repeated rows pass through.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `token_ids` and `n_tokens`, with the SHA-256 of the text that the ids decode to."""
+    """`doc_id`, `token_ids` and `n_tokens`, with the SHA-256 of the text that the ids decode to.
+
+    Every row gets a result, and a null or empty text has no tokens.
+    """
     encoded = bpe.round_trip(docs, tokenizer_file(BYTE_BPE))
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
@@ -48,10 +68,10 @@ STAGES = [
 ]
 
 
-@frees_scratch
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet and reread by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return stages.run_through(spark, STAGES, sf_dir)
+
+
+if __name__ == "__main__":
+    stages.main(STAGES)
