@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from quayside.llm.corpus import read_table, store
-from tests.llm.support import ODD_ROWS, by_id, prose
+from tests.llm.support import ODD_ROWS, by_id, documents, prose
 from tests.support import write_parquet
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -38,3 +38,20 @@ def test_a_whole_run_ends_in_ids_that_decode_to_the_kept_texts(spark, tmp_path,
     result = corpus_pipeline.run(spark, write_tables(tmp_path, rows)).collect()
     expected = {(doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in kept}
     assert len(result) == len(kept) and {(row.doc_id, row.decoded_sha256) for row in result} == expected
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", ODD_ROWS[3:]),
+        ("line_dedup", ODD_ROWS),
+        ("jaccard_join", [*ODD_ROWS[:5], *ODD_ROWS[6:]]),
+        ("decontamination", ODD_ROWS),
+        ("bpe", ODD_ROWS),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows_null_columns_and_clashing_names(spark, tmp_path, name, kept):
+    docs = documents(spark, [(*row, None, None, None) for row in ODD_ROWS], DOCUMENTS)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_tables(tmp_path, []))
+    assert [row.doc_id for row in by_id(result)] == [doc_id for doc_id, _ in kept]
+    assert name == "bpe" or result.dtypes == docs.dtypes
