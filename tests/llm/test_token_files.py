@@ -1,3 +1,6 @@
+import subprocess
+import sys
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -6,7 +9,7 @@ from quayside.llm.byte_level import LibraryEncoder
 from quayside.llm.corpus import tokenizer_file
 from quayside.llm.token_files import read_token_files, write_token_files
 from tests.llm.support import ODD_ROWS, documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_parquet
 
 PATH = tokenizer_file("byte_bpe_50k.json")
 LIBRARY, ENCODER = Tokenizer.from_file(PATH), LibraryEncoder(PATH)
@@ -42,6 +45,18 @@ def test_files_of_a_lost_attempt_are_not_read_and_a_data_set_is_not_overwritten(
         write_token_files(documents(spark, ["b"]), str(tmp_path), ENCODER, end_id=0)
 
 
+def test_a_worker_that_dies_midway_loses_and_repeats_nothing(spark, tmp_path, pytestconfig):
+    rows, folder = [(doc_id, prose(doc_id, 9)) for doc_id in range(40)], tmp_path / "tokens"
+    write_parquet(tmp_path / "documents", "doc_id long, text string", rows)
+    script = [sys.executable, "-m", "tests.llm.losing_workers", tmp_path / "documents", folder, PATH]
+    subprocess.run(script, cwd=pytestconfig.rootpath, check=True, timeout=300)
+
+    read = sorted(read_token_files(spark, str(folder)).collect(), key=lambda row: row.start)
+    expected = [(doc_id, [*LIBRARY.encode(text).ids, 0]) for doc_id, text in rows]
+    assert [(row.doc_id, np.frombuffer(row.packed_ids, "<u4").tolist()) for row in read] == expected
+    assert len(list(folder.glob("shards/*.tokens"))) > spark.read.parquet(str(folder / "manifest")).count()
+
+
 def test_an_empty_table_gives_an_empty_data_set(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), ENCODER, end_id=0)
     assert read_token_files(spark, str(tmp_path)).collect() == []
