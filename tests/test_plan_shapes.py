@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from quayside.operators.integrity import with_membership
 from quayside.plans import customs_catalog, customs_lines, export_reports, exports, price_answers, prices, trade_answers
+from quayside.plans.tariff import levels
+from quayside.queries.tariff import master_codes
 from quayside.queries.trade_answers import partners_and_produce
 from quayside.scratch import materialize
 from quayside.sources.landing import Landing, read_landed
@@ -62,6 +64,11 @@ def test_the_chapter_dataset_shuffles_no_description_that_it_can_broadcast(sessi
     assert shuffled.startswith("Input [6]") and narrow.collect() == wide.collect() != []
 
 
+def test_the_tariff_dimension_scans_the_revisions_once(session, table, explain, data_root):
+    assert explain(levels(table("tariff_revisions"))).count("FileScan") == 1
+    assert "tariff_revisions" not in explain(master_codes(Landing(session, f"{data_root}/sf0.001")))
+
+
 def test_parsers_generate_methods_that_the_jit_compiles(table, explain):
     deliveries = materialize(customs_catalog.csv_deliveries(table("customs_files")))
     for rows in (

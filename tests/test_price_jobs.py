@@ -4,6 +4,8 @@ import hashlib
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from quayside.jobs import prices
 from quayside.warehouse import schemas
 from tests.answers import AUGUST, price_page
@@ -75,6 +77,20 @@ def test_a_sync_resumes_and_a_retry_clears_the_failure_file(spark, warehouse):
     assert "2026-08" in part.parent.name and part.read_text().startswith("date,product_id,")
 
 
+def test_a_sync_reads_each_body_once(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        reads.add(1)
+        return body
+
+    landed = [price_page(1, "P1", [(3, 10, 20)]), price_page(2, "P2", [], status=503)]
+    prices.sync_answers(warehouse, frame(spark, "price_responses", landed).withColumn("body", counted("body")), AUGUST)
+    assert rows_of(warehouse[schemas.DAILY_PRICES], *PRICES) == [("P1", 10, 20, 15)]
+    assert reads.value == len(landed)
+
+
 def test_an_explicit_list_is_planned_even_where_it_is_finished(spark, warehouse):
     responses = frame(spark, "price_responses", [price_page(1, "P11001", [])])
     wanted = frame(spark, "product_id string", [("P11001",), ("W12001",)])
