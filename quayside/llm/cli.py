@@ -77,7 +77,8 @@ def count_tokens(docs: DataFrame, options: Namespace) -> DataFrame:
 def dedup_lines(docs: DataFrame, options: Namespace) -> DataFrame:
     """Delete runs of lines that occurred before."""
     operator = line_dedup.drop_repeated_runs if options.drop else line_dedup.dedup_lines
-    return operator(docs, min_run=options.min_run, gram=min(line_dedup.GRAM, options.min_run))
+    gram = min(line_dedup.GRAM, options.min_run)
+    return operator(docs, min_run=options.min_run, min_words=options.min_words, gram=gram)
 
 
 def write_tokens(docs: DataFrame, options: Namespace) -> None:
@@ -115,7 +116,7 @@ COMMANDS = {
     identify_languages: {"--model": {"required": True, "help": "the file that learn-languages wrote"}, **_DROP},
     judge_quality: {"--host-column": {"default": "source", "help": "default: source"}},
     count_tokens: _TOKENIZER,
-    dedup_lines: {"--min-run": _number(line_dedup.MIN_RUN), **_DROP},
+    dedup_lines: {"--min-run": _number(line_dedup.MIN_RUN), "--min-words": _number(line_dedup.MIN_WORDS), **_DROP},
     write_tokens: {"--end-id": {"type": int, "required": True, "help": "the id that ends a document"}, **_TOKENIZER},
 }
 

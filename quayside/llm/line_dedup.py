@@ -6,6 +6,9 @@ Positions with a shared fingerprint are extended to the left and right until the
 lines, and each extension is joined to the earliest position that has the same one. Longer matches
 follow as chains of overlapping extensions. No pairs of positions are formed: a run that a third of
 the corpus shares costs one pre-aggregated minimum and a join that Spark can split.
+
+A line may be a whole paragraph, so a run too short for a window can still be a long passage or an
+entire text. Every such run is a fingerprint of its own, and is joined to its earliest equal likewise.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,23 +19,25 @@ from quayside.llm.corpus import let, one_to, sharded, store
 from quayside.scratch import frees_scratch
 
 MIN_RUN = 3
+MIN_WORDS = 50
 GRAM = 2
 
 
 @frees_scratch
-def dedup_lines(docs: DataFrame, *, min_run: int = MIN_RUN, gram: int = GRAM) -> DataFrame:
+def dedup_lines(docs: DataFrame, *, min_run: int = MIN_RUN, min_words: int = MIN_WORDS, gram: int = GRAM) -> DataFrame:
     """Per document `doc_id`, the remaining `text`, `n_removed_lines` and `removed_lines` (from 1).
 
-    A line goes if it is in a run of `min_run` or more lines that also starts earlier, by `doc_id`
-    and then position; the same document counts. Lines are compared without the white space at their
-    ends. Blank lines are skipped when comparing, and go if they lie inside a deleted run. Runs are
+    A line goes if it is in a run of at least `min_run` lines or `min_words` words that also starts
+    earlier, by `doc_id` and then position; the same document counts. A copy of an entire earlier text
+    goes however short it is. Lines are compared without the white space at their ends.
+    Blank lines are skipped when comparing, and go if they lie inside a deleted run. Runs are
     judged on the input. `gram` lines make a fingerprint, which changes the cost but no result.
 
     Null and empty texts stay as they are. Null ids come last, and different texts with one id are
     ordered by hash. Repeated rows are one document and each gets its result. Other columns go.
     """
     removed = F.coalesce("removed_lines", F.array())
-    return _with_removed_lines(docs.select("doc_id", "text"), min_run, gram).select(
+    return _with_removed_lines(docs.select("doc_id", "text"), min_run, min_words, gram).select(
         "row.doc_id",
         _remaining_text().alias("text"),
         F.size(removed).cast("long").alias("n_removed_lines"),
@@ -41,10 +46,12 @@ def dedup_lines(docs: DataFrame, *, min_run: int = MIN_RUN, gram: int = GRAM) ->
 
 
 @frees_scratch
-def drop_repeated_runs(docs: DataFrame, *, min_run: int = MIN_RUN, gram: int = GRAM) -> DataFrame:
+def drop_repeated_runs(
+    docs: DataFrame, *, min_run: int = MIN_RUN, min_words: int = MIN_WORDS, gram: int = GRAM
+) -> DataFrame:
     """`docs` with all their columns and the text of `dedup_lines`, less those it leaves blank."""
     return (
-        _with_removed_lines(docs, min_run, gram)
+        _with_removed_lines(docs, min_run, min_words, gram)
         .where(F.col("removed_lines").isNull() | (corpus.stripped(_remaining_text()) != ""))
         .select(F.col("row").withField("text", _remaining_text()).alias("row"))
         .select("row.*")
@@ -83,11 +90,38 @@ def fingerprints(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
     return docs.select(corpus.document_key(), "text").select("document", F.inline(let(filled, winnow)))
 
 
-def _with_removed_lines(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
-    return corpus.keyed_rows(docs).join(sharded(_removed_lines(docs, min_run, gram)), "document", "left")
+def _passages(docs: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """Each run of under `min_run` lines that has `min_words` words or is all of its `document`."""
+
+    def measured(line: Column, index: Column) -> Column:
+        line_hash, n_words = F.xxhash64(corpus.stripped(line)), F.size(corpus.words(line))
+        return F.struct((index + 1).alias("number"), line_hash.alias("hash"), n_words.alias("n_words"))
+
+    def described(run: Column) -> Column:
+        return F.struct(
+            F.xxhash64(run["hash"]).alias("fingerprint"),
+            F.aggregate(run["n_words"], F.lit(0), lambda total, n: total + n).alias("n_words"),
+            run[0]["number"].alias("first"),
+            F.element_at(run, -1)["number"].alias("last"),
+        )
+
+    def select(lines: Column) -> Column:
+        def of_length(length: Column) -> Column:
+            runs = F.transform(one_to(F.size(lines) - length + 1), lambda start: F.slice(lines, start, length))
+            is_whole = length == F.size(lines)
+            return F.filter(F.transform(runs, described), lambda run: is_whole | (run["n_words"] >= min_words))
+
+        return F.flatten(F.transform(one_to(F.lit(min_run - 1)), of_length))
 
+    filled = F.filter(F.transform(corpus.lines(F.col("text")), measured), lambda line: line["n_words"] > 0)
+    return docs.select(corpus.document_key(), "text").select("document", F.inline(let(filled, select)))
 
-def _removed_lines(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
+
+def _with_removed_lines(docs: DataFrame, min_run: int, min_words: int, gram: int) -> DataFrame:
+    return corpus.keyed_rows(docs).join(sharded(_removed_lines(docs, min_run, min_words, gram)), "document", "left")
+
+
+def _removed_lines(docs: DataFrame, min_run: int, min_words: int, gram: int) -> DataFrame:
     positions = store(fingerprints(docs, min_run, gram))
     shared = store(positions.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint"))
 
@@ -103,17 +137,23 @@ def _removed_lines(docs: DataFrame, min_run: int, gram: int) -> DataFrame:
             run[min_run - 1]["number"].alias("last"),
         )
     )
-    content = [f"hash_{line}" for line in range(min_run)]
-    place = F.struct(F.col("document.doc_id").isNull().alias("unnumbered"), "document", "first")
-    earliest = store(extensions.groupBy(content).agg(F.min(place).alias("earliest")))
+    later_runs = _later(extensions, [f"hash_{line}" for line in range(min_run)])
+    later_passages = _later(store(_passages(docs, min_run, min_words)), ["fingerprint", "n_words"])
     return store(
-        extensions.join(sharded(earliest), content)
-        .where(place > F.col("earliest"))
+        later_runs.union(later_passages)
         .select("document", F.explode(F.sequence("first", "last")).alias("number"))
         .groupBy("document")
         .agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
     )
 
 
+def _later(runs: DataFrame, content: list[str]) -> DataFrame:
+    """The `document`, `first` and `last` line of the runs whose `content` also starts earlier."""
+    place = F.struct(F.col("document.doc_id").isNull().alias("unnumbered"), "document", "first")
+    counted = runs.groupBy(content).agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
+    earliest = store(counted.where(F.col("count") > 1).drop("count"))
+    return runs.join(sharded(earliest), content).where(place > F.col("earliest")).select("document", "first", "last")
+
+
 def _remaining_text() -> Column:
     return corpus.without_lines(F.col("row.text"), F.col("removed_lines"))

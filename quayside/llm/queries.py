@@ -79,7 +79,7 @@ def unigram_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occurred before."""
+    """Each document without what occurred before: runs of three lines or 50 words, or its entire text."""
     return line_dedup.dedup_lines(_documents(spark, sf_dir))
 
 

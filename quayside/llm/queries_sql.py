@@ -74,14 +74,18 @@ FROM worded LEFT JOIN repeats USING (doc_id) LEFT JOIN by_line USING (doc_id)
 DEDUPLICATED_LINES = f"""
 WITH lines AS (
     SELECT doc_id, number, line, trim(line, {_WHITE_SPACE}) AS content FROM ({_LINES})
-), runs AS (
-    SELECT doc_id, number AS first, lead(number, 2) OVER in_order AS last,
-        [content, lead(content) OVER in_order, lead(content, 2) OVER in_order] AS run
+), ahead AS (
+    SELECT doc_id, list(number) OVER next_three AS numbers, list(content) OVER next_three AS contents,
+        count(*) OVER (PARTITION BY doc_id) AS n_lines
     FROM lines WHERE content <> ''
-    WINDOW in_order AS (PARTITION BY doc_id ORDER BY number)
+    WINDOW next_three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), runs AS (
+    SELECT doc_id, numbers[1] AS first, numbers[size] AS last, contents[1:size] AS run, n_lines
+    FROM ahead, range(1, 4) AS sizes(size) WHERE size <= len(numbers)
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(first, last + 1)) AS number, true AS goes
-    FROM (FROM runs WHERE last IS NOT NULL
+    FROM (FROM runs
+          WHERE len(run) IN (3, n_lines) OR len(regexp_extract_all(array_to_string(run, ' '), {_WORD})) >= 50
           QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first) > 1)
 ), rejoined AS (
     SELECT doc_id, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (goes IS NULL), '') AS text,

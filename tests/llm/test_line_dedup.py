@@ -1,20 +1,24 @@
 import random
+from itertools import combinations
 
 import pytest
 
 from quayside.llm.line_dedup import dedup_lines, drop_repeated_runs, fingerprints
-from tests.llm.support import LONG, ODD_ROWS, by_id, documents
+from tests.llm.support import LONG, ODD_ROWS, by_id, documents, prose
 from tests.support import assert_same_rows, rows_of
 
 
-def brute_force(texts, min_run):
+def brute_force(texts, min_run, min_words=50):
     seen = set()
     for text in texts:
         lines, gone = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
-        for first in range(len(filled) - min_run + 1):
-            numbers = filled[first : first + min_run]
+        for first, end in combinations(range(len(filled) + 1), 2):
+            numbers = filled[first:end]
             run = tuple(lines[number].strip() for number in numbers)
+            enough = len(run) == min_run or len(" ".join(run).split()) >= min_words or numbers == filled
+            if len(run) > min_run or not enough:
+                continue
             if run in seen:
                 gone.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
@@ -31,6 +35,23 @@ def test_winnowing_finds_every_later_run(spark, min_run, gram):
     assert all(row.n_removed_lines == len(row.removed_lines) for row in result)
 
 
+@pytest.mark.parametrize("min_run", [3, 5])
+def test_every_later_passage_is_found_among_lines_of_any_length(spark, min_run):
+    chance = random.Random(min_run)
+    lines = [prose(words, words) for words in (0, 1, 2, 4, 9, 10, 11, 19, 20)]
+    texts = ["\n".join(chance.choices(lines, k=chance.randint(1, 7))) for _ in range(150)]
+    result = by_id(dedup_lines(documents(spark, texts), min_run=min_run, min_words=20))
+    assert [(row.text, row.removed_lines) for row in result] == list(brute_force(texts, min_run, 20))
+
+
+def test_long_passages_and_whole_copies_go_even_with_one_or_two_lines(spark):
+    one, two, brief = prose(1, 50), f"{prose(2, 25)}\n\n{prose(3, 25)}", prose(4, 49)
+    firsts = [one, f"a\n{two}\nb", f"c\n{brief}", "just this"]
+    repeats = [f"d\n{one}\ne", f"{two}\nf", f"{brief}\ng", "just this", one, "just this\nh"]
+    result = by_id(dedup_lines(documents(spark, firsts + repeats)))
+    assert [row.text for row in result] == [*firsts, "d\ne", "f", f"{brief}\ng", "", "", "just this\nh"]
+
+
 def test_only_a_fraction_of_the_grams_become_fingerprints(spark):
     assert fingerprints(documents(spark, [LONG]), 10, 2).count() == pytest.approx(3000 * 2 / 10, rel=0.1)
 
