@@ -29,6 +29,8 @@ class Limits:
     max_line_percent: float = 0.5
     #: A document is depleted if boilerplate held more than this share of its words.
     max_removed_percent: int = 50
+    #: Above this count of its host's documents a line is boilerplate, however small their share.
+    max_line_documents_at_any_share: int = 50
 
 
 @frees_scratch
@@ -119,10 +121,11 @@ def _boilerplate(pages: DataFrame, limits: Limits) -> DataFrame:
     documents = F.count_distinct("text_hash")
     hosts = store(lines.groupBy("host").agg(documents.alias("of_host")))
     recurring = lines.groupBy("host", "line_hash").agg(documents.alias("with_line"))
+    large_share = 100 * F.col("with_line") > limits.max_line_percent * F.col("of_host")
     frequent = store(
         store(recurring.where(F.col("with_line") > limits.max_line_documents))
         .join(sharded(hosts), "host")
-        .where(100 * F.col("with_line") > limits.max_line_percent * F.col("of_host"))
+        .where(large_share | (F.col("with_line") > limits.max_line_documents_at_any_share))
         .select("host", "line_hash")
     )
     return store(

@@ -54,7 +54,7 @@ WITH worded AS (
     FROM ({_LINES}) WHERE len(form) > 0
 ), counted AS (
     SELECT *, count(DISTINCT page) OVER (PARTITION BY source, form) AS with_line,
-        with_line > 5 AND 200 * with_line > count(DISTINCT page) OVER (PARTITION BY source) AS goes
+        with_line > 5 AND (with_line > 50 OR 200 * with_line > count(DISTINCT page) OVER (PARTITION BY source)) AS goes
     FROM lines
 ), by_line AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS dups, count(*) FILTER (goes) AS gone_lines,

@@ -60,5 +60,12 @@ def test_a_line_on_a_small_share_of_a_large_host_stays(spark):
     assert [row.n_removed_lines for row in result] == [0] * 4 + [1] * 6
 
 
+def test_a_line_on_many_pages_goes_however_large_its_host(spark):
+    footers = ["frequent"] * 51 + ["on the limit"] * 50 + [""] * 11_000
+    rows = [(number, f"{number}\n{footer}", "host") for number, footer in enumerate(footers)]
+    result = judge_quality(documents(spark, rows, PAGES)).select("clean_text").collect()
+    assert Counter(row.clean_text for row in result if row.clean_text) == {"on the limit": 50}
+
+
 def test_an_empty_table(spark):
     assert judge_quality(documents(spark, [], PAGES)).collect() == []
