@@ -9,6 +9,7 @@ Items reach the tasks in blocks of bounded size, one scan for each. With one blo
 with more, only the hits are written between scans, and joined back once at the end.
 """
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import batched, pairwise
@@ -35,6 +36,7 @@ _PIECES_PER_GROUP = 4
 # The first check merges characters modulo this. Merging can only lower a distance.
 _SYMBOLS = 64
 _HITS_AT_ONCE = 1 << 14
+_UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
 
 
 @frees_scratch
@@ -43,8 +45,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, **options: int) -> Dat
 
     Both sides are lower-cased, and each run of anything but letters and digits becomes one space. An
     item of `items` (`item_id`, `text`) matches if some part of the whole text is within
-    `error_percent` of its length in character edits. Items under `min_item_chars`, null and empty
-    ones included, would match by chance and are not looked for. `block_chars` bounds the item text
+    `error_percent` of its length in character edits. Items under `min_item_chars` would match by
+    chance that way, so they must occur without edits, and as whole words in scripts that have spaces.
+    Null items and those without a letter or digit match nothing. `block_chars` bounds the item text
     held at once and changes no result.
 
     Null and empty documents are clean, as are all if there are no items. A repeated item is listed
@@ -110,6 +113,9 @@ class PigeonholeMatcher:
             for (item_id, _), text in zip(items, texts)
             if len(text) >= max(min_item_chars, 1)
         ]
+        self._short_items = _WholeWordMatcher(
+            (item_id, text) for (item_id, _), text in zip(items, texts) if 0 < len(text) < min_item_chars
+        )
 
         groups, masks, uses = [], [], defaultdict(list)
         for item, (_, text, budget) in enumerate(self._items):
@@ -149,6 +155,8 @@ class PigeonholeMatcher:
             if (distance := substring_distance(pattern, joined[start:end])) <= found[row].get(item, budget):
                 found[row][item] = distance
         listed = [[(self._items[item][0], distance) for item, distance in best.items()] for best in found]
+        for matches, (start, end) in zip(listed, pairwise(offsets)):
+            matches.extend((item_id, 0) for item_id in self._short_items.search(joined[start:end]))
         return pa.array(listed, _MATCH_LISTS)
 
     def _normalised(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -168,6 +176,25 @@ class PigeonholeMatcher:
                 yield groups, hit_ends + 1 - reach, hit_ends
 
 
+class _WholeWordMatcher:
+    """Searches a folded text for exact copies of folded items that start and end with its words."""
+
+    def __init__(self, items: Iterable[tuple[int, str]]):
+        ids = defaultdict(list)
+        for item_id, text in items:
+            ids[f"{_word_boundary(text[0])}{text}{_word_boundary(text[-1])}"].append(item_id)
+        self._ids = list(ids.values())
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number, pattern in enumerate(ids):
+            self._automaton.add_word(pattern, number)
+        self._automaton.make_automaton()
+
+    def search(self, text: str) -> list[int]:
+        """The ids of the items in the text."""
+        found = {number for _, number in self._automaton.iter(f" {text} ")} if self._ids else ()
+        return [item_id for number in found for item_id in self._ids[number]]
+
+
 def substring_distance(pattern: str, text: str) -> int:
     """The fewest edits that make a non-empty `pattern` of any length a substring of `text`."""
     masks, ones, last = _position_masks(pattern), (1 << len(pattern)) - 1, len(pattern) - 1
@@ -223,5 +250,9 @@ def _piece_groups(length: int, pieces: int) -> list[list[int]]:
     return [cuts[first : last + 1] for first, last in pairwise(bounds)]
 
 
+def _word_boundary(character: str) -> str:
+    return "" if unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS) else " "
+
+
 def _folded(character: str) -> int:
     return ord(character.lower()[0] if character.isalnum() else " ")

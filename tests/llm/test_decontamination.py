@@ -73,6 +73,15 @@ def test_leaks_are_found_despite_case_punctuation_and_edits(spark, block_chars):
     assert [row.contaminated for row in result] == [True] * 4 + [False] * 2
 
 
+@pytest.mark.parametrize("block_chars", [30, 10_000])
+def test_short_items_are_found_as_whole_words_without_edits(spark, block_chars):
+    # Short test questions made up for this test.
+    benchmark = items(spark, [(1, "Seven mills?"), (2, "seven mills"), (3, "灯台は何歳"), (4, QUESTION)])
+    texts = ["SEVEN, mills", QUESTION, "この灯台は何歳ですか", "seven millstones", "seven hills", "seven", " mills"]
+    result = by_id(find_contamination(documents(spark, texts).coalesce(1), benchmark, block_chars=block_chars))
+    assert [row.matches for row in result] == [[(1, 0), (2, 0)], [(1, 0), (2, 0), (4, 0)], [(3, 0)], [], [], [], []]
+
+
 def test_clean_and_odd_rows_stay_with_all_their_columns(spark):
     kept = drop_contaminated(documents(spark, [*ODD_ROWS, (9, QUESTION)]), items(spark, [(None, QUESTION)]))
     assert by_id(kept) == by_id(documents(spark, ODD_ROWS))
