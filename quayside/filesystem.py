@@ -59,6 +59,12 @@ class Location:
             else:
                 yield uri, entry.getModificationTime()
 
+    def parts(self) -> list[str]:
+        """The URI of this file, or those of a folder's files: by length and then name, so 9 precedes 10."""
+        if not self._fs.isDirectory(self._hadoop_path):
+            return [self.uri]
+        return sorted((uri for uri, _ in self.files()), key=lambda uri: (len(uri), uri))
+
     def read_bytes(self) -> bytes:
         with closing(self._fs.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes())
@@ -67,9 +73,13 @@ class Location:
         return self.read_bytes().decode()
 
     def sha256(self) -> str:
-        """The file's checksum. SHA-256 cannot be split, so the JVM streams it in constant memory."""
-        with closing(self._fs.open(self._hadoop_path)) as stream:
-            return self._java("org.apache.commons.codec.digest.DigestUtils").sha256Hex(stream)
+        """The checksum of the `parts` end to end. SHA-256 cannot be split, so they are streamed in constant memory."""
+        digests = self._java("org.apache.commons.codec.digest.DigestUtils")
+        digest = digests.getSha256Digest()
+        for uri in self.parts():
+            with closing(self._fs.open(self._java("org.apache.hadoop.fs.Path")(uri))) as stream:
+                digests.updateDigest(digest, stream)
+        return digests.digest(digest, bytearray()).hex()
 
     def create(self, content: bytes) -> None:
         """Create the file in one step, so nobody sees it half written. Of two creators, one fails.

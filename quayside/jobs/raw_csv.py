@@ -28,6 +28,8 @@ def land_file(output: Warehouse, path: str) -> Report:
     Every line below the header ends up in one record or is rejected on its own. A record has as
     many cells as the header, and quotes only in wholly quoted cells; empty cells are null. A header
     that is blank or taken gets its position appended. Landing a file again replaces its rows.
+
+    `path` may be a folder that holds the file as `Location.parts` of whole lines, with one header.
     """
     audit, source = Audit(output[LANDING_LOG], "raw_csv"), Location(output.spark, path)
     headers, records = read_records(output.spark, path)

@@ -48,10 +48,12 @@ class CsvFile(NamedTuple):
 
 
 def read_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The names in the first line of one file, and the `csv_records` below it."""
+    """The names in the first line of one file, whole or in `Location.parts`, and the `csv_records` below it."""
     if not Location(spark, path).exists():
         raise FileNotFoundError(path)
-    lines = numbered_lines(scan_lines(spark.read.text(path)).withColumn("file_id", F.lit(0)))
+    scanned = scan_lines(spark.read.text(path, recursiveFileLookup=True))
+    across_parts = F.struct(F.length("path").alias("path_length"), "path", "split_start")
+    lines = numbered_lines(scanned.withColumns({"file_id": F.lit(0), "split_start": across_parts}))
     headers = header_lines(lines)
     (names,) = headers.select(header_names("header_line")).first() or (None,)
     if not names:

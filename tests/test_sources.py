@@ -104,6 +104,18 @@ def test_line_breaks_inside_cells_neither_break_records_nor_keep_a_file_in_one_t
     assert rows_of(products.broken) == [(983, '301,"never closed')]
 
 
+def test_the_parts_in_a_folder_land_as_one_file(spark, warehouse, tmp_path):
+    parts = {"part-8": "id,name\n1,a\n", "part-9": '2,"b\n', "part-10": "", "part-11": 'c"\n3\n4,d\n'}
+    (tmp_path / "raw").mkdir()
+    for name, text in parts.items():
+        (tmp_path / "raw" / name).write_text(text)
+    report = land_file(warehouse, str(tmp_path / "raw"))
+    assert sorted(rows_of(report["records"])) == [(2, 1, "1", "a"), (3, 2, "2", "b\nc"), (6, 1, "4", "d")]
+    assert rows_of(report["rejected"]) == [(5, "3")]
+    whole = "".join(parts.values()).encode()
+    assert rows_of(warehouse[schemas.LANDING_LOG], "file_hash") == [(hashlib.sha256(whole).hexdigest(),)]
+
+
 def test_a_list_with_a_broken_line_is_refused(spark, tmp_path):
     (tmp_path / "list.csv").write_text("product_id\nP1\nP2,one cell too many\n")
     with pytest.raises(ValueError, match="Line 3"):
