@@ -3,6 +3,7 @@
 They go through the session's Hadoop file systems, so any location Spark can read works.
 """
 
+import hashlib
 import os
 import uuid
 from collections.abc import Iterator
@@ -73,7 +74,26 @@ class Location:
         return self.read_bytes().decode()
 
     def sha256(self) -> str:
-        """The checksum of the `parts` end to end. SHA-256 cannot be split, so they are streamed in constant memory."""
+        """The checksum of the `parts` end to end. SHA-256 cannot be split, so they are streamed in constant memory.
+
+        A task does that for mounted files. Python workers cannot open the other Hadoop file systems,
+        so those are streamed by the session's own JVM.
+        """
+
+        def checksum(paths: list[str]) -> str:
+            digest = hashlib.sha256()
+            for path in paths:
+                with open(path, "rb") as stream:
+                    while block := stream.read(1 << 20):
+                        digest.update(block)
+            return digest.hexdigest()
+
+        if not self.uri.startswith("file:"):
+            return self._sha256_in_jvm()
+        mounted = [uri.removeprefix("file:") for uri in self.parts()]
+        return self.spark.sparkContext.parallelize([mounted], 1).map(checksum).collect()[0]
+
+    def _sha256_in_jvm(self) -> str:
         digests = self._java("org.apache.commons.codec.digest.DigestUtils")
         digest = digests.getSha256Digest()
         for uri in self.parts():

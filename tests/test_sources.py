@@ -34,6 +34,17 @@ def test_headers_are_matched_by_name_and_codes_stay_text(spark, tmp_path):
     assert Location(spark, path).sha256() == hashlib.sha256(Path(path).read_bytes()).hexdigest()
 
 
+def test_a_mounted_file_is_checksummed_in_a_task(spark, tmp_path, monkeypatch):
+    content = random.Random(0).randbytes(3_000_000)
+    (tmp_path / "ส 1+9").write_bytes(content[:100])
+    (tmp_path / "ส 1+10").write_bytes(content[100:])
+    file, expected = Location(spark, str(tmp_path)), hashlib.sha256(content).hexdigest()
+    assert file._sha256_in_jvm() == expected
+    monkeypatch.delattr(Location, "_sha256_in_jvm")
+    monkeypatch.delattr(hashlib, "sha256")
+    assert file.sha256() == expected
+
+
 def test_only_optional_columns_may_be_missing(spark, tmp_path):
     path = write_csv(tmp_path / "ส.ค. 1+1.csv", [["Date", "สกุลเงิน", "ขาย"], ["1/8/2026", "USD", "33"]])
     lines = land_csv(spark, path, "fx_lines", "monthly").whole()
