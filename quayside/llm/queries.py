@@ -34,9 +34,12 @@ def licence_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_byte_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What removing every repeated string of 400 bytes takes from each document, and a digest of the rest."""
-    return suffix_dedup.remove_repeats(_documents(spark, sf_dir)).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    """What removing every repeated string of 400 bytes takes from each document, and a digest of the rest.
+
+    `shares_passage` marks the documents that have over 50 words in a row in common with another, removed or not.
+    """
+    return suffix_dedup.remove_repeats(_documents(spark, sf_dir), passage_words=51).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "shares_passage"
     )
 
 

@@ -8,9 +8,12 @@ with a neighbour in the suffix array, which `induced_sort` builds in external me
 Two steps keep shards small and lose nothing. Pieces with the same anchor and digest are counted and go
 on once, and an anchor is sorted only if that leaves a piece whose fate depends on others. An anchor that
 still has more than a shard of pieces is cut again with longer grams, in the end with the window itself.
+
+A passage of many short words can be under the length that is removed. To report those too, texts are cut
+in the same way into windows of words, which are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
 
@@ -40,7 +43,12 @@ _BASE = 0x9E3779B97F4A7C15
 
 @frees_scratch
 def remove_repeats(
-    docs: DataFrame, *, min_bytes: int = MIN_BYTES, shard_bytes: int = 4 << 20, batch: int = Workspace.batch
+    docs: DataFrame,
+    *,
+    min_bytes: int = MIN_BYTES,
+    passage_words: int | None = None,
+    shard_bytes: int = 4 << 20,
+    batch: int = Workspace.batch,
 ) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` that also starts anywhere else.
 
@@ -49,23 +57,35 @@ def remove_repeats(
     `n_bytes`, `n_removed`, `n_spans`, the maximal `spans` from `start` to before `end`, and `kept`,
     the remaining bytes, in which a character may be cut.
 
+    With `passage_words`, `shares_passage` follows: whether so many words in a row are also in another
+    document, one with another id or text, however few bytes they have. Words lie between ASCII white
+    space, and their case counts. This changes nothing in what is removed.
+
     Null and empty texts have no bytes. Null ids pass through. Repeated rows are copies like any
     others, and each gets a row. Other columns go. `shard_bytes` and `batch`, the suffixes a task
     holds at once, change no result. Tasks spill to the shared folder.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be positive.")
     texts = docs.select(document_key(), whole_text().cast("binary").alias("data"))
     spans = F.coalesce("spans", F.array())
     removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     repeated = _repeated_spans(texts, min_bytes, shard_bytes, batch)
-    return texts.join(sharded(repeated), "document", "left").select(
+    judged, reports = texts.join(sharded(repeated), "document", "left"), []
+    if passage_words is not None:
+        sharing = _passage_sharers(texts, passage_words).withColumn("shares", F.lit(True))
+        judged = judged.join(sharded(sharing), "document", "left")
+        reports = [F.col("shares").isNotNull().alias("shares_passage")]
+    return judged.select(
         "document.doc_id",
         F.length("data").cast("long").alias("n_bytes"),
         removed.alias("n_removed"),
         F.size(spans).cast("long").alias("n_spans"),
         spans.alias("spans"),
         F.when(F.size(spans) > 0, _outside(F.col("data"), spans)).otherwise(F.col("data")).alias("kept"),
+        *reports,
     )
 
 
@@ -103,7 +123,7 @@ def shard_layout(total_bytes: int, shard_bytes: int, cores: int) -> tuple[int, i
 def _pieces(texts: DataFrame, window: int, shard_bytes: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The places of pieces with a shared anchor, the distinct pieces, and the anchors to be sorted."""
     first_level, *finer_levels = (min(grams, -(-2 * window // 3)) for grams in _GRAMS_PER_WINDOW)
-    places = _shared_cuts(texts.withColumn("start", F.lit(0)), window, first_level)
+    places = _shared_cuts(texts.withColumn("start", F.lit(0)), cut_pieces, window, first_level)
     while True:
         pieces = store(
             places.groupBy(*_PIECE, "length").agg(
@@ -117,14 +137,14 @@ def _pieces(texts: DataFrame, window: int, shard_bytes: int) -> tuple[DataFrame,
         if not finer_levels or crowded.isEmpty():
             return places, pieces, contested
         again = _with_bytes(places.join(sharded(crowded), "anchor", "left_semi"), texts)
-        finer = _shared_cuts(again, window, finer_levels.pop(0))
+        finer = _shared_cuts(again, cut_pieces, window, finer_levels.pop(0))
         places = store(places.join(sharded(crowded), "anchor", "left_anti").unionByName(finer))
 
 
 @frees_scratch
-def _shared_cuts(sources: DataFrame, window: int, grams: int) -> DataFrame:
+def _shared_cuts(sources: DataFrame, cut: Callable[..., pa.Array], window: int, grams: int) -> DataFrame:
     """Cut `data`, which lies at `start` of its `document`, and keep the pieces whose anchor recurs."""
-    cuts = arrays.map_bytes(partial(cut_pieces, window=window, grams=grams), F.col("data"), _CUTS)
+    cuts = arrays.map_bytes(partial(cut, window=window, grams=grams), F.col("data"), _CUTS)
     places = store(
         sources.select("document", F.col("start").alias("origin"), F.inline(cuts)).select(
             "document", (F.col("origin") + F.col("start")).alias("start"), "length", *_PIECE
@@ -247,3 +267,86 @@ def _outside(data: Column, spans: Column) -> Column:
 
     # Casts between binary and string keep the bytes, and only strings can be joined in linear time.
     return F.concat_ws("", let(data, gaps)).cast("binary")
+
+
+@frees_scratch
+def _passage_sharers(texts: DataFrame, window: int) -> DataFrame:
+    """Each `document` with `window` words in a row that another one has too.
+
+    A whole piece in common settles most. For the rest, the distinct pieces of their anchors are compared
+    window by window.
+    """
+    places = _shared_cuts(texts.withColumn("start", F.lit(0)), _cut_passages, window, -(-3 * window // 4))
+    settled = store(_sharers(places, _PIECE))
+    undecided = store(places.join(sharded(settled), "document", "left_anti").select("anchor").distinct())
+    examples = (
+        places.join(sharded(undecided), "anchor", "left_semi")
+        .groupBy(*_PIECE)
+        .agg(F.min(F.struct("document", "start", "length")).alias("example"))
+        .select(*_PIECE, "example.*")
+    )
+    hashes = arrays.map_bytes(partial(_passage_hashes, window=window), F.col("data"), "array<long>")
+    passages = store(_with_bytes(examples, texts).select("document", F.explode(hashes).alias("passage")))
+    return store(settled.union(_sharers(passages, ["passage"])).distinct())
+
+
+def _sharers(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Each `document` with a `key` that another one has too."""
+    owners = rows.groupBy(*key).agg((F.min("document") != F.max("document")).alias("several"))
+    shared = store(owners.where("several").select(*key))
+    return rows.join(sharded(shared), key, "left_semi").select("document").distinct()
+
+
+def _cut_passages(values: pa.Array, window: int, grams: int) -> pa.Array:
+    """`cut_pieces` for windows of words. Starts and lengths are still in bytes."""
+    words, gram = _Words(values), window - grams + 1
+    firsts, offsets = words.windows(window)
+    hashes = words.run_hashes(np.arange(len(words.starts) - gram + 1), gram)
+    anchors = _sliding_minima(hashes, grams)[firsts]
+    cuts = arrays.run_starts(anchors, arrays.row_numbers(np.diff(offsets)))
+    cuts[1:] |= hashes[firsts[:-1]] == anchors[:-1]
+    opening = np.flatnonzero(cuts)
+    firsts, counts = firsts[opening], np.diff(opening, append=len(cuts)) + window - 1
+    described = arrays.as_structs(
+        start=words.starts[firsts].astype(np.int32),
+        length=(words.ends[firsts + counts - 1] - words.starts[firsts]).astype(np.int32),
+        anchor=anchors[opening],
+        digest=words.run_hashes(firsts, counts),
+    )
+    return arrays.as_lists(described, np.searchsorted(opening, offsets))
+
+
+def _passage_hashes(values: pa.Array, window: int) -> pa.Array:
+    """For each value, the hash of each run of `window` words."""
+    words = _Words(values)
+    firsts, offsets = words.windows(window)
+    return arrays.as_lists(words.run_hashes(firsts, window), offsets)
+
+
+class _Words:
+    """The words of binary values, numbered through, with their `starts` and `ends` in their own value."""
+
+    def __init__(self, values: pa.Array):
+        data, offsets = arrays.flat_bytes(values)
+        blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+        changes = np.append(arrays.run_starts(blank), True)
+        changes[offsets] = True
+        starts, ends = np.flatnonzero(changes[:-1] & ~blank), np.flatnonzero(changes[1:] & ~blank) + 1
+        self._offsets = np.searchsorted(starts, offsets)
+        origins = np.repeat(offsets[:-1], np.diff(self._offsets))
+        self.starts, self.ends = starts - origins, ends - origins
+
+        coded = arrays.as_binary(data[~blank], arrays.offsets_of(ends - starts)).dictionary_encode()
+        hashes = arrays.scrambled(arrays.row_hashes(*arrays.flat_bytes(coded.dictionary)))[coded.indices.to_numpy()]
+        powers = np.cumprod(np.full(len(hashes), _BASE, np.uint64))
+        self._inverses = np.cumprod(np.full(len(hashes), pow(_BASE, -1, 1 << 64), np.uint64))
+        self._sums = np.cumulative_sum(hashes * powers, include_initial=True)
+
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of each run of `width` words in each value, as a ragged array."""
+        counts = np.maximum(np.diff(self._offsets) - width + 1, 0)
+        return arrays.ranges(self._offsets[:-1], counts), arrays.offsets_of(counts)
+
+    def run_hashes(self, firsts: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+        """A 64-bit hash of so many words from each of `firsts`."""
+        return ((self._sums[firsts + counts] - self._sums[firsts]) * self._inverses[firsts]).view(np.int64)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from quayside.llm import queries, queries_sql
 from quayside.llm.corpus import tokenizer_file
 from tests.llm.support import by_id
-from tests.llm.test_suffix_dedup import brute_force
+from tests.llm.test_suffix_dedup import brute_force, sharing_by_brute_force
 from tests.support import assert_same_rows, rows_of, run_sql
 
 STATEMENTS = {
@@ -64,8 +64,11 @@ def test_licence_lines_are_recognised(spark, folder, table):
 
 
 def test_repeated_bytes_equal_brute_force(spark, folder, table):
-    expected = brute_force(list(zip(table["doc_id"], table["text"])), 400)
-    assert by_id(queries.repeated_byte_spans(spark, folder)) == [(*row[:4], sha256(row[5])) for row in expected]
+    rows = list(zip(table["doc_id"], table["text"]))
+    expected = zip(brute_force(rows, 400), sharing_by_brute_force(rows, 51))
+    assert by_id(queries.repeated_byte_spans(spark, folder)) == [
+        (*row[:4], sha256(row[5]), shares) for row, shares in expected
+    ]
 
 
 def test_token_digests_equal_the_librarys(spark, folder, table, token_ids):

@@ -4,9 +4,10 @@ from collections import Counter
 
 import pytest
 
+from quayside.llm.queries import repeated_byte_spans
 from quayside.llm.suffix_dedup import remove_repeats, shard_layout
-from tests.llm.support import LONG, ODD_ROWS, documents, prose
-from tests.support import assert_same_rows, rows_of
+from tests.llm.support import LONG, ODD_ROWS, by_id, documents, prose
+from tests.support import assert_same_rows, rows_of, write_parquet
 
 
 def brute_force(rows, window):
@@ -22,6 +23,15 @@ def brute_force(rows, window):
         yield doc_id, len(data), len(data) - len(kept), len(spans), spans, kept
 
 
+def sharing_by_brute_force(rows, window):
+    runs = {}
+    for row in rows:
+        words = tuple((row[1] or "").encode().split())
+        runs[row] = {hash(words[at : at + window]) for at in range(len(words) - window + 1)}
+    counts = Counter(run for own in runs.values() for run in own)
+    return [any(counts[run] > 1 for run in runs[row]) for row in rows]
+
+
 @pytest.mark.parametrize("window, options", [(1, {}), (12, {"batch": 64}), (40, {"shard_bytes": 400})])
 def test_random_overlapping_texts_equal_brute_force(spark, window, options):
     chance = random.Random(window)
@@ -60,6 +70,29 @@ def test_a_passage_in_every_document_is_cut_finer_instead_of_filling_one_shard(s
     assert_same_rows(rows_of(remove_repeats(documents(spark, rows), shard_bytes=9000)), brute_force(rows, 400))
 
 
+def test_over_fifty_shared_words_are_reported_even_if_too_short_to_be_removed(spark, tmp_path):
+    over, fifty, own = prose(1, 51, 4096), prose(2, 50, 4096), prose(3, 51, 4096)
+    sharing = [f"{prose(4, 90)} {over} {prose(5, 90)}", f"{over} {prose(6, 90)}", over.replace(" ", "\r\n")]
+    others = [f"a {fifty} b", f"c {fifty} d", f"{own} and {own}", over.upper(), over[:100], over[100:], "", None]
+    write_parquet(tmp_path / "documents.parquet", "doc_id long, text string", list(enumerate(sharing + others)))
+    found = [(row.n_removed, row.shares_passage) for row in by_id(repeated_byte_spans(spark, str(tmp_path)))]
+    assert found == [(0, True)] * len(sharing) + [(0, False)] * len(others)
+
+
+@pytest.mark.parametrize("window", [1, 13])
+def test_shared_passages_equal_brute_force_and_change_no_removal(spark, window):
+    chance = random.Random(window)
+    texts = [*(prose(number, chance.randint(0, 90), 3) for number in range(120)), "ab cd " * 40, "cd ab " * 7]
+    rows = [*ODD_ROWS, *enumerate(texts, 10), (None, prose("x", 14)), (None, prose("x", 13))]
+    expected = [(*row, shares) for row, shares in zip(brute_force(rows, 400), sharing_by_brute_force(rows, window))]
+    assert_same_rows(rows_of(remove_repeats(documents(spark, rows), passage_words=window)), expected)
+
+
+def test_texts_without_words_share_no_passage(spark):
+    found = remove_repeats(documents(spark, [None, "", " \n", " \n"]), passage_words=2)
+    assert [row.shares_passage for row in found.collect()] == [False] * 4
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
