@@ -24,8 +24,10 @@ def map_bytes(function: SliceFunction, values: Column, result_type: str, slice_b
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
+            release_freed_memory()
             for rows in bounded_slices(byte_lengths(batch), slice_bytes):
                 yield function(batch[rows])
+        release_freed_memory()
 
     return F.arrow_udf(apply, result_type)(values)
 
@@ -35,6 +37,16 @@ def map_texts(function: SliceFunction, text: Column, result_type: str, slice_byt
     return map_bytes(function, F.make_valid_utf8(F.coalesce(text, F.lit(""))), result_type, slice_bytes)
 
 
+def release_freed_memory() -> None:
+    """Give back to the system what Arrow and NumPy have freed.
+
+    They have separate allocators, which both keep freed pages. Spark reuses a worker for later tasks,
+    so what one operator left in one allocator would add to the peak of the next in the other.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to `limit` at most, or that hold one larger row."""
     offsets, start = offsets_of(sizes), 0

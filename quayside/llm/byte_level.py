@@ -87,7 +87,10 @@ class ByteLevelEncoder(ABC):
     def _remembered(self, distinct: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget_words()
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        # The slice's words are hashed: a table of all remembered words would be several times their size.
+        in_slice = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[in_slice.drop_null().to_numpy()] = pc.indices_nonzero(in_slice.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)
         if len(new):
             places[new] = len(self._words) + np.arange(len(new))

@@ -17,34 +17,77 @@ def forward_backward(
     and `transitions[a, b]` is the log-potential of label b after a. All sequences advance together:
     positions are laid out by time step, longest sequence first, so that a step is one matrix product.
     """
+    slots, bounds = _layout(offsets)
+    evidence, moves = np.empty(scores.shape, np.float32), _potentials(transitions)
+    evidence[slots] = _potentials(scores, axis=1)
+    forward = _forward(evidence, moves, bounds)
+    joint = forward.copy()
+    _multiply_by_backward(joint, evidence, moves, bounds)
+
+    later = np.setdiff1d(np.arange(len(slots)), offsets)
+    leaving, arriving = forward[slots[later - 1]], evidence[slots[later]]
+    summing = _summing(moves)
+    expected_moves = moves * leaving.T.dot(arriving / (leaving.dot(moves) * arriving).dot(summing))
+    joint = joint[slots]
+    return joint / joint.dot(summing), expected_moves
+
+
+def label_posteriors(scores: np.ndarray, ids: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The posteriors of `forward_backward` for `scores[ids]`, with two tables of that size held at most.
+
+    Transitions are not counted, which only training needs.
+    """
+    slots, bounds = _layout(offsets)
+    id_in_slot = np.empty_like(ids)
+    id_in_slot[slots] = ids
+    evidence, moves = _potentials(scores, axis=1)[id_in_slot], _potentials(transitions)
+    joint = _forward(evidence, moves, bounds)
+    _multiply_by_backward(joint, evidence, moves, bounds)
+    del evidence
+    joint = joint[slots]
+    joint /= joint.dot(_summing(moves))
+    return joint
+
+
+def _layout(offsets: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """The slot of each position when laid out by time step, and the bounds of the steps."""
     lengths = np.diff(offsets)
     place = np.argsort(np.argsort(-lengths, kind="stable"))
     depth = np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
     step_offsets = arrays.offsets_of(np.bincount(depth))
-    slots = step_offsets[depth] + np.repeat(place, lengths)
-    bounds = step_offsets.tolist()
-    times = range(1, len(bounds) - 1)
-
-    def step(time: int) -> tuple[slice, slice]:
-        """The slots of the sequences that reach `time`: just before it, and at it."""
-        before, start, end = bounds[time - 1 : time + 2]
-        return slice(before, before + end - start), slice(start, end)
-
-    evidence = np.empty(scores.shape, np.float32)
-    evidence[slots] = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), _LOWEST_LOG_ODDS))
-    moves = np.exp(np.maximum(transitions - transitions.max(), _LOWEST_LOG_ODDS)).astype(np.float32)
-    summing = np.ones((len(moves), 1), np.float32)
-
-    forward, backward = evidence.copy(), np.ones_like(evidence)
-    for before, now in map(step, times):
+    return step_offsets[depth] + np.repeat(place, lengths), step_offsets.tolist()
+
+
+def _step(bounds: list[int], time: int) -> tuple[slice, slice]:
+    """The slots of the sequences that reach `time`: just before it, and at it."""
+    before, start, end = bounds[time - 1 : time + 2]
+    return slice(before, before + end - start), slice(start, end)
+
+
+def _potentials(scores: np.ndarray, axis: int | None = None) -> np.ndarray:
+    odds = np.exp(np.maximum(scores - scores.max(axis=axis, keepdims=True), _LOWEST_LOG_ODDS))
+    return odds.astype(np.float32, copy=False)
+
+
+def _summing(moves: np.ndarray) -> np.ndarray:
+    return np.ones((len(moves), 1), np.float32)
+
+
+def _forward(evidence: np.ndarray, moves: np.ndarray, bounds: list[int]) -> np.ndarray:
+    forward, summing = evidence.copy(), _summing(moves)
+    for time in range(1, len(bounds) - 1):
+        before, now = _step(bounds, time)
         reached = forward[before].dot(moves) * evidence[now]
         forward[now] = reached / reached.dot(summing)
-    for before, now in map(step, reversed(times)):
-        ahead = (backward[now] * evidence[now]).dot(moves.T)
-        backward[before] = ahead / ahead.dot(summing)
+    return forward
 
-    later = np.flatnonzero(depth > 0)
-    leaving, arriving = forward[slots[later - 1]], (backward * evidence)[slots[later]]
-    expected_moves = moves * leaving.T.dot(arriving / (leaving.dot(moves) * arriving).dot(summing))
-    joint = (forward * backward)[slots]
-    return joint / joint.dot(summing), expected_moves
+
+def _multiply_by_backward(forward: np.ndarray, evidence: np.ndarray, moves: np.ndarray, bounds: list[int]) -> None:
+    """Multiply both tables in place by the backward messages, which then need no table of their own."""
+    summing = _summing(moves)
+    for time in reversed(range(1, len(bounds) - 1)):
+        before, now = _step(bounds, time)
+        backward = evidence[now].dot(moves.T)
+        backward /= backward.dot(summing)
+        forward[before] *= backward
+        evidence[before] *= backward

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from quayside.filesystem import Location
 from quayside.llm import arrays
-from quayside.llm.crf import forward_backward
+from quayside.llm.crf import forward_backward, label_posteriors
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -36,6 +36,8 @@ _BATCH_WORDS = 64 * _SEQUENCE_WORDS
 # A word adds up dozens of feature weights but only one transition, which must therefore move faster.
 _LEARNING_RATES = 0.1, 1.0
 _SCORES_AT_ONCE = 16 << 20
+# Finding words and their features takes up to 150 bytes a character, so it goes through a slice in parts.
+_CHARACTERS_AT_ONCE = 1 << 17
 _PREDICTION = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
 _NO_WORD, _MARK_FLAG = 0, 1 << 21
 
@@ -66,17 +68,15 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.Array:
         """`lang_pred`, `score` and `spans` of each text."""
         words = _words(texts)
-        features, feature_offsets = _features(words.letters, words.letter_offsets, self.lexicons)
-        scores = arrays.row_sums(self.weights.take(features, axis=0), feature_offsets)
-        posteriors, _ = forward_backward(scores[words.ids], words.offsets, self.transitions)
+        posteriors = label_posteriors(self._scores(words), words.ids, words.offsets, self.transitions)
 
         lengths, names = np.diff(words.offsets), pa.array([*self.languages, UNDETERMINED])
         shares = arrays.row_sums(posteriors, words.offsets, np.float64) / np.maximum(lengths, 1)[:, None]
         labels = posteriors.argmax(axis=1)
         firsts = np.flatnonzero(arrays.run_starts(arrays.row_numbers(lengths), labels))
         spans = arrays.as_structs(
-            start=words.starts[firsts].astype(np.int32),
-            end=words.ends[np.append(firsts, len(labels))[1:] - 1].astype(np.int32),
+            start=words.starts[firsts],
+            end=words.ends[np.append(firsts, len(labels))[1:] - 1],
             lang=names.take(labels[firsts]),
         )
         return arrays.as_structs(
@@ -85,6 +85,16 @@ class LanguageModel:
             spans=arrays.as_lists(spans, np.searchsorted(firsts, words.offsets)),
         )
 
+    def _scores(self, words: Words) -> np.ndarray:
+        """The summed feature weights of each distinct word."""
+        lengths = np.diff(words.letter_offsets)
+        scores = np.empty((len(lengths), len(self.languages)), self.weights.dtype)
+        for part in arrays.bounded_slices(lengths, _CHARACTERS_AT_ONCE):
+            letters = words.letters[words.letter_offsets[part.start] : words.letter_offsets[part.stop]]
+            features, feature_offsets = _features(letters, arrays.offsets_of(lengths[part]), self.lexicons)
+            scores[part] = arrays.row_sums(self.weights.take(features, axis=0), feature_offsets)
+        return scores
+
 
 def fit_language_model(
     labelled: DataFrame, *, sample_documents: int = 4000, passage_chars: int = 600, updates: int = 150
@@ -223,19 +233,31 @@ def _word_character(character: str) -> int:
 
 
 def _words(texts: pa.Array) -> Words:
+    fold = arrays.CharacterMap(_word_character)
+    parts = list(arrays.bounded_slices(arrays.byte_lengths(texts), _CHARACTERS_AT_ONCE)) or [slice(0)]
+    spelled, *places = zip(*(_running_words(texts[part], fold) for part in parts))
+    starts, ends, counts = map(np.concatenate, places)
+    # Concatenating merges the parts' dictionaries, in the order in which words first occur.
+    coded = pa.concat_arrays(spelled)
+    letters, letter_offsets = arrays.flat_bytes(coded.dictionary)
+    offsets = arrays.offsets_of(counts)
+    return Words(letters.view(np.int32), letter_offsets // 4, coded.indices.to_numpy(), starts, ends, offsets)
+
+
+def _running_words(texts: pa.Array, fold: arrays.CharacterMap) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The words as a dictionary array, where each starts and ends in its text, and how many each text has."""
     points, text_offsets = arrays.flat_code_points(texts)
-    folded = arrays.CharacterMap(_word_character)(points)
+    folded = fold(points)
     cuts = np.append(arrays.run_starts(folded != _NO_WORD), True)
     cuts[text_offsets] = True
     bounds = np.flatnonzero(cuts)
     lettered = np.flatnonzero(np.logical_or.reduceat((folded != _NO_WORD) & (folded < _MARK_FLAG), bounds[:-1]))
 
     coded = arrays.as_binary(folded.view(np.uint8), 4 * bounds).take(lettered).dictionary_encode()
-    letters, letter_offsets = arrays.flat_bytes(coded.dictionary)
-    offsets = np.searchsorted(bounds[lettered], text_offsets)
-    origins = np.repeat(text_offsets[:-1], np.diff(offsets))
+    counts = np.diff(np.searchsorted(bounds[lettered], text_offsets))
+    origins = np.repeat(text_offsets[:-1], counts)
     starts, ends = bounds[lettered] - origins, bounds[lettered + 1] - origins
-    return Words(letters.view(np.int32), letter_offsets // 4, coded.indices.to_numpy(), starts, ends, offsets)
+    return coded, starts.astype(np.int32), ends.astype(np.int32), counts
 
 
 def _features(letters: np.ndarray, offsets: np.ndarray, lexicons: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
