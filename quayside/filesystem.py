@@ -99,7 +99,7 @@ class Location:
         for uri in self.parts():
             with closing(self._fs.open(self._java("org.apache.hadoop.fs.Path")(uri))) as stream:
                 digests.updateDigest(digest, stream)
-        return digests.digest(digest, bytearray()).hex()
+        return digest.digest().hex()
 
     def create(self, content: bytes) -> None:
         """Create the file in one step, so nobody sees it half written. Of two creators, one fails.
