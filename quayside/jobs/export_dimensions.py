@@ -48,7 +48,7 @@ def load_tariff_csv(warehouse: Warehouse, path: str) -> None:
 
 
 def add_late_codes(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    """Add the codes of history `facts` that the dimension lacks, and return the new members."""
+    """Add the codes of history `facts`, or of their totals, that the dimension lacks, and return the new members."""
     dimension = warehouse[TARIFF_CODES]
     traded = facts.groupBy("hs_11_code").agg(F.sum("source_rows").alias("history_rows"))
     late = materialize(tariff.late_codes(traded, dimension.read(), warehouse[TARIFF_LEVELS].read()))

@@ -15,7 +15,7 @@ from quayside.jobs.export_dimensions import add_answered_countries, add_late_cod
 from quayside.jobs.raw_csv import set_aside
 from quayside.operators.attempts import ANSWER_ROW_ORDER, has_failed, settle, without_answer
 from quayside.operators.columns import union_all
-from quayside.operators.integrity import load_extent
+from quayside.operators.integrity import load_extent, total_extent
 from quayside.plans import export_reports, exports, tariff, trade_answers
 from quayside.plans.trade_answers import EXPORT_RUNS, MEASURES, REQUEST
 from quayside.scratch import frees_scratch, materialize
@@ -39,14 +39,16 @@ from quayside.warehouse.tables import utc_now
 _NO_TRADE = dict.fromkeys(MEASURES, 0)
 
 
-def merge_answers(warehouse: Warehouse, facts: DataFrame, load: str) -> None:
+def merge_answers(warehouse: Warehouse, facts: DataFrame, load: str, dates: DataFrame | None = None) -> None:
     """Upsert facts from answers, noting the kind of `load`. A new fact has 0 for what its answer lacks.
 
     Within one kind of load an older answer never replaces a newer one. Kinds write different
-    columns, so between them the later load wins whatever the fetch times.
+    columns, so between them the later load wins whatever the fetch times. For `dates`, see `Table.upsert`.
     """
     marked = facts.withColumn("last_load", F.lit(load))
-    warehouse[FOOD_EXPORTS].upsert(marked, defaults=_NO_TRADE, version=ANSWER_ROW_ORDER, version_scope="last_load")
+    warehouse[FOOD_EXPORTS].upsert(
+        marked, dates, defaults=_NO_TRADE, version=ANSWER_ROW_ORDER, version_scope="last_load"
+    )
 
 
 @frees_scratch
@@ -59,13 +61,14 @@ def load_history(
     """
     audit = Audit(warehouse[EXPORT_LOG], "history_load")
     facts = materialize(exports.history_facts(history)).withColumn("last_load", F.lit("history"))
+    by_date, by_code = exports.history_totals(facts)
     late_codes, _ = run_together(
         warehouse.spark,
-        lambda: add_late_codes(warehouse, facts),
-        lambda: warehouse[FOOD_EXPORTS].upsert(without_answer(facts), defaults=_NO_TRADE),
+        lambda: add_late_codes(warehouse, by_code),
+        lambda: warehouse[FOOD_EXPORTS].upsert(without_answer(facts), by_date, defaults=_NO_TRADE),
     )
     audit.record(
-        facts.agg(*load_extent("export_date"), or_zero(F.sum("overflowed_sums")).alias("overflowed_sums")),
+        by_date.agg(*total_extent(), or_zero(F.sum("overflowed_sums")).alias("overflowed_sums")),
         file_or_source=source,
         rejected_lines=rejected_lines,
         status=load_status(F.col("overflowed_sums") + rejected_lines),
@@ -230,12 +233,13 @@ def delete_zero_facts(warehouse: Warehouse) -> Report:
     """Delete the facts that record no trade, and compact the partitions that held any."""
     audit = Audit(warehouse[EXPORT_LOG], "zero_cleanup")
     table, is_zero = warehouse[FOOD_EXPORTS], exports.is_zero_fact()
-    counts = materialize(
-        table.read().agg(
-            F.count("*").alias("rows_before"), *load_extent(F.when(is_zero, F.col("export_date")))
-        )
+    by_date = materialize(
+        table.read()
+        .groupBy("export_date")
+        .agg(F.count("*").alias("rows_before"), *load_extent(F.when(is_zero, F.col("export_date"))))
     )
-    table.delete(is_zero)
+    table.delete(is_zero, by_date.where(F.col("total_rows") > 0))
+    counts = by_date.agg(or_zero(F.sum("rows_before")).alias("rows_before"), *total_extent())
     audit.record(counts, file_or_source=FOOD_EXPORTS.name)
     return {
         "deleted": counts.withColumnRenamed("total_rows", "rows_deleted"),
@@ -295,12 +299,12 @@ def _load_months(
         months = warehouse.spark.range(1, numPartitions=1).select(F.lit(month).alias("period_date"))
     settled, facts = exports.monthly_load(wanted, targets)
     completed = warehouse[COMPLETED_EXPORT_REQUESTS].read_periods(months)
-    outcomes, *_ = run_together(
+    outcomes = materialize(exports.monthly_outcomes(months, settled, facts))
+    run_together(
         warehouse.spark,
-        lambda: materialize(exports.monthly_outcomes(months, settled, facts)),
         # Failures come first: once the facts are stored, catching up moves on to the next month.
         lambda: record_failures(warehouse[FAILED_EXPORT_REQUESTS], exports.without_relapses(settled, completed)),
-        lambda: merge_answers(warehouse, facts, "monthly"),
+        lambda: merge_answers(warehouse, facts, "monthly", _loaded_dates(outcomes)),
     )
     _record_months(audit, outcomes.where(F.col("status") != "NOT_PUBLISHED"))
     return outcomes
@@ -314,11 +318,11 @@ def _store_full_answers(
     `known` are all requests whose place on the failure file is decided.
     """
     facts = exports.full_facts(rows)
-    outcomes, *_ = run_together(
+    outcomes = materialize(exports.monthly_outcomes(settled, settled, facts))
+    run_together(
         warehouse.spark,
-        lambda: materialize(exports.monthly_outcomes(settled, settled, facts)),
         lambda: add_answered_countries(warehouse, rows),
-        lambda: merge_answers(warehouse, facts, load),
+        lambda: merge_answers(warehouse, facts, load, _loaded_dates(outcomes)),
         lambda: record_failures(warehouse[FAILED_EXPORT_REQUESTS], known),
     )
     run_together(
@@ -328,6 +332,10 @@ def _store_full_answers(
     )
 
 
+def _loaded_dates(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col("rows_loaded") > 0).select(F.col("period_date").alias("export_date"))
+
+
 def _stored_in(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     months = requests.withColumnRenamed("period_date", "export_date")
     return warehouse[FOOD_EXPORTS].read_periods(months)

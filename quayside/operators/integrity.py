@@ -25,6 +25,15 @@ def load_extent(day: Column | str) -> list[Column]:
     ]
 
 
+def total_extent() -> list[Column]:
+    """Aggregates: the `load_extent` of a whole load, from those of its parts."""
+    return [
+        F.min("period_start").alias("period_start"),
+        F.max("period_end").alias("period_end"),
+        F.coalesce(F.sum("total_rows"), F.lit(0)).alias("total_rows"),
+    ]
+
+
 def run_checks(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     """One row per named fault with the rows checked, the rows that show it, and `passed`.
 

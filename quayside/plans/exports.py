@@ -13,7 +13,7 @@ from quayside.functions.text import blank_to_null, mapped, trimmed
 from quayside.operators.attempts import ANSWER_ROW_ORDER, ATTEMPT_ORDER, has_failed, settle
 from quayside.operators.columns import with_parsed
 from quayside.operators.dedup import last_per_key
-from quayside.operators.integrity import with_membership
+from quayside.operators.integrity import load_extent, with_membership
 from quayside.operators.reshape import pivot_sum
 from quayside.plans import tariff, trade_answers
 from quayside.plans.trade_answers import MEASURES, MONTHLY_MEASURES, REQUEST, records_trade
@@ -71,6 +71,16 @@ def history_facts(history: DataFrame) -> DataFrame:
     return pivot_sum(kept_history(history), KEY, MONTHLY_MEASURES, "decimal(18,4)")
 
 
+def history_totals(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `load_extent` and the counts of `history_facts` per date, and per code, from one pass over them."""
+    totals = materialize(
+        facts.groupingSets([["export_date"], ["hs_11_code"]], "export_date", "hs_11_code").agg(
+            *load_extent("export_date"), *(F.sum(name).alias(name) for name in ("source_rows", "overflowed_sums"))
+        )
+    )
+    return totals.dropna(subset=["export_date"]), totals.dropna(subset=["hs_11_code"])
+
+
 def history_profile(history: DataFrame) -> DataFrame:
     """Per year the rows to load and estimated distinct counts; only sketches are shuffled."""
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quayside.operators.attempts import has_failed
 from quayside.operators.merge import absent_from
 from quayside.operators.ranking import top_ranked
+from quayside.scratch import staged
 from quayside.warehouse.tables import Table, utc_now
 
 
@@ -59,7 +60,8 @@ def record_failures(failure_file: Table, settled: DataFrame) -> None:
     if not failure_file.folders():
         failure_file.append(failed)
         return
-    updated = absent_from(on_file, settled, failure_file.spec.key).unionByName(failed)
-    on_one_side = updated.union(on_file).groupBy(on_file.columns).count().where(F.col("count") != 2)
-    if not on_one_side.isEmpty():
-        failure_file.replace(updated)
+    undecided = absent_from(on_file, settled, failure_file.spec.key)
+    with staged(failure_file.spark, undecided.unionByName(failed)) as updated:
+        on_one_side = updated.union(on_file).groupBy(on_file.columns).count().where(F.col("count") != 2)
+        if not on_one_side.isEmpty():
+            failure_file.replace(updated)

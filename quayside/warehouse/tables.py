@@ -166,10 +166,13 @@ class Table:
         touched = self._touched(current, dates)
         self._commit(current, (current.folders - touched) | self._write(change(self._scan(touched))))
 
-    def upsert(self, rows: DataFrame, **options: Any) -> None:
-        """Merge `rows` in on the table's key; see `operators.merge.upsert` for the options."""
-        now = utc_now()
-        self.rewrite(rows, lambda stored: upsert(stored, rows, self.spec.key, now=now, **options))
+    def upsert(self, rows: DataFrame, dates: DataFrame | None = None, **options: Any) -> None:
+        """Merge `rows` in on the table's key; see `operators.merge.upsert` for the options.
+
+        `dates` spares the pass over `rows` that finds their partitions. It must name all of them.
+        """
+        now, dates = utc_now(), rows if dates is None else dates
+        self.rewrite(dates, lambda stored: upsert(stored, rows, self.spec.key, now=now, **options))
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet; stored rows never change."""
@@ -178,10 +181,14 @@ class Table:
         else:
             self.append(absent_from(rows, self.read(), self.spec.key))
 
-    def delete(self, condition: Column) -> None:
-        """Remove the rows for which `condition` is true, compacting the partitions it hits."""
+    def delete(self, condition: Column, dates: DataFrame | None = None) -> None:
+        """Remove the rows for which `condition` is true, compacting the partitions it hits.
+
+        With `dates`, only their partitions are cleared, and the table is not searched for others.
+        """
         matches = F.coalesce(condition, F.lit(False))
-        self.rewrite(self.read().where(matches), lambda stored: stored.where(~matches))
+        dates = self.read().where(matches) if dates is None else dates
+        self.rewrite(dates, lambda stored: stored.where(~matches))
 
     def folders(self) -> list[str]:
         """The folders with the current files, in the order of their partitions."""

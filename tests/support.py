@@ -67,6 +67,17 @@ def files_read(rows):
     return plan.collectLeaves().apply(0).metrics().apply("numFiles").value()
 
 
+@contextmanager
+def stages_run(spark):
+    """Yields a list that, once the block has ended, holds Spark's metrics of each stage that ran in it."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().numTotalJobs()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages += map(context.statusStore().lastStageAttempt, sorted({stage for job in jobs for stage in job.stageIds}))
+
+
 def in_order(rows):
     return sorted(rows, key=lambda row: repr([v for v in row if not isinstance(v, float)]))
 

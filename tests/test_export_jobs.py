@@ -5,11 +5,13 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.jobs import catalog, customs, export_dimensions, exports, imports, upkeep
 from quayside.warehouse import Warehouse, schemas
+from quayside.warehouse.audit import record_failures
 from tests.answers import trade_answer
-from tests.support import frame, rows_of, stopped_before_commit_of, write_csv
+from tests.support import frame, rows_of, stages_run, stopped_before_commit_of, write_csv
 
 ONION, MANGO = "07031000000", "08045000000"
 PAST, AUGUST, SEPTEMBER = date(2016, 1, 1), date(2026, 8, 1), date(2026, 9, 1)
@@ -173,6 +175,61 @@ def test_the_history_adds_its_codes_and_the_cleanup_counts_what_it_deletes(spark
     assert remaining == [(ONION, "US", 4, 10), ("07039000000", "US", 2, 0)]
 
 
+def passes_over(rows, stages):
+    return sum(stage.inputRecords() for stage in stages) // rows
+
+
+def test_the_history_facts_are_read_twice_and_the_cleanup_searches_the_table_once(spark, mart):
+    history = [(f"C{number}", ONION, "quantity", "2", "2026-08-01") for number in range(1000)]
+    with stages_run(spark) as loading:
+        exports.load_history(mart, frame(spark, "export_history", history))
+    with stages_run(spark) as cleaning:
+        exports.delete_zero_facts(mart)
+    assert (passes_over(1000, loading), passes_over(1000, cleaning)) == (2, 1)
+
+
+def test_a_backfill_makes_no_pass_to_find_its_months_and_rewrites_none_without_facts(spark, mart):
+    exports.load_history(mart, frame(spark, "export_history", [("US", ONION, "quantity", "2", "2026-08-01")]))
+    (august_folder,) = mart[schemas.FOOD_EXPORTS].folders()
+    countries = {f"C{number}": 1 for number in range(1000)}
+    landed = answers(spark, (1, "backfill", PAST, ONION, countries), (2, "backfill", AUGUST, ONION, {}))
+    with stages_run(spark) as stages:
+        exports.backfill(mart, landed)
+    assert passes_over(1000, stages) == 3
+    assert august_folder in mart[schemas.FOOD_EXPORTS].folders()
+
+
+def test_the_failure_list_is_worked_out_once_and_matches_null_keys(spark, warehouse):
+    failures = warehouse[schemas.FAILED_EXPORT_REQUESTS]
+    failures.append(frame(spark, failures.spec.columns, [(None, "1", "HTTP 500"), (PAST, None, "HTTP 429")]))
+    settled = spark.range(1000).select(
+        F.lit(None).cast("date").alias("period_date"),
+        F.col("id").cast("string").alias("hs_11_code"),
+        F.when(F.col("id") == 0, "FAILED").otherwise("OK").alias("status"),
+        F.lit("HTTP 503").alias("error_msg"),
+    )
+    with stages_run(spark) as stages:
+        record_failures(failures, settled)
+    assert set(rows_of(failures)) == {(None, "0", "HTTP 503"), (PAST, None, "HTTP 429")}
+    assert passes_over(1000, stages) == 2
+
+
+def test_empty_keyless_and_repeated_history_rows_are_logged_and_cleaned_up(spark, mart):
+    keyless = [(None, ONION, "quantity", "2", "2026-08-01"), ("US", None, "quantity", "2", "2026-08-01"), (None,) * 5]
+    exports.load_history(mart, frame(spark, "export_history", keyless))
+    assert rows_of(exports.delete_zero_facts(mart)["deleted"]) == [(0, None, None, 0)]
+    assert logged(mart, "history_load") == logged(mart, "zero_cleanup") == [(None, 0, "SUCCESS")]
+
+    values = [("1e-30", "2026-07-01"), ("2", "2026-08-01"), ("1e-30", "2026-09-01")]
+    twice = 2 * [("US", "07039000000", "quantity", *value) for value in values]
+    report = exports.load_history(mart, frame(spark, "export_history", keyless + twice))
+    assert rows_of(report["added codes"], "history_rows") == [(6,)]
+    assert (date(2026, 7, 1), 3, "SUCCESS") in logged(mart, "history_load")
+    _, august_folder, _ = mart[schemas.FOOD_EXPORTS].folders()
+    assert rows_of(exports.delete_zero_facts(mart)["deleted"]) == [(3, date(2026, 7, 1), SEPTEMBER, 2)]
+    assert mart[schemas.FOOD_EXPORTS].folders() == [august_folder]
+
+
 def test_the_chapter_dataset_is_sorted_plain_csv(spark, mart, tmp_path):
     countries = dict.fromkeys(["US", "NA", "JP"], 1)
     landed = [(1, "backfill", AUGUST, ONION, countries), (2, "backfill", PAST, ONION, {"US": 1})]
