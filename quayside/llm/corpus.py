@@ -1,7 +1,7 @@
 """DataFrame and column helpers that the corpus operators share. All of them stay in the JVM."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,19 @@ _SWITCHED_ON_WHILE_STORING = (
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
 )
 
+# Has Spark thin out one side of a join before its shuffle, by a Bloom filter of the keys that a
+# comparison selects on the other. The filter is 8 MB at any input size, so beyond eight million keys
+# it lets more and more rows through, and it is not built from a table that would only fill it up.
+BLOOM_FILTERED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "8g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "8000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "8000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "64000000",
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder `<name>.parquet` in `folder`."""
@@ -28,16 +41,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, more_settings: Mapping[str, str] | None = None) -> DataFrame:
     """`materialize`, with hot join keys split between tasks however the session is set up.
 
     By default Spark leaves a hot key whole if the next step groups by it. It is also told to drop
-    the shuffle files that the written table makes needless.
+    the shuffle files that the written table makes needless. `more_settings` hold for the write too.
     """
     settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _SWITCHED_ON_WHILE_STORING}
-    for name in before:
-        settings.set(name, "true")
+    wanted = {**dict.fromkeys(_SWITCHED_ON_WHILE_STORING, "true"), **(more_settings or {})}
+    before = {name: settings.get(name) for name in wanted}
+    for name, value in wanted.items():
+        settings.set(name, value)
     try:
         return materialize(rows)
     finally:

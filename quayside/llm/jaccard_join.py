@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quayside.llm import arrays, corpus
 from quayside.llm.components import connected_components
 from quayside.llm.corpus import sharded, store
-from quayside.llm.shingles import part_signatures, shingle_sets
+from quayside.llm.shingles import match_signatures, part_signatures, shingle_sets
 from quayside.llm.signature_tree import TokenSets, reaches
 from quayside.scratch import frees_scratch
 
@@ -81,7 +81,7 @@ def _linked(docs: DataFrame, words: int, percent: int, chunk_shingles: int) -> D
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive, and percent from 1 to 100.")
     profiles, nodes = _nodes(docs, words, percent)
-    sets = _sets(docs, nodes.where("may_link"), words)
+    sets = _sets(docs, nodes.where(F.col("matches") > 0), words)
     links = _links(sets, percent, chunk_shingles)
 
     components = connected_components(links.select("node", "root"))
@@ -106,27 +106,30 @@ def _linked(docs: DataFrame, words: int, percent: int, chunk_shingles: int) -> D
 
 @frees_scratch
 def _nodes(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's set digest; and each distinct set as a `node`, with whether it `may_link` to another."""
+    """Each row's set digest; and each distinct set as a `node`, which has `matches` if it may link to another."""
 
     def profile(texts: pa.Array) -> pa.Array:
         hashes, offsets = shingle_sets(texts, words)
-        signatures, signature_offsets = part_signatures(hashes, offsets, percent)
+        digests = arrays.row_sums(hashes, offsets)
+        shares, signatures, signature_offsets = match_signatures(*part_signatures(hashes, offsets, percent), digests)
         return arrays.as_structs(
             n_shingles=np.diff(offsets),
-            set_hash=arrays.row_sums(hashes, offsets).view(np.int64),
+            set_hash=digests.view(np.int64),
             set_check=arrays.row_sums(arrays.scrambled(hashes), offsets).view(np.int64),
+            shares=shares,
             signatures=arrays.as_lists(signatures.view(np.int64), signature_offsets),
         )
 
-    fields = "n_shingles long, set_hash long, set_check long, signatures array<long>"
+    fields = "n_shingles long, set_hash long, set_check long, shares boolean, signatures array<long>"
     profiled = docs.select(corpus.document_key(), arrays.map_texts(profile, F.col("text"), fields).alias("profile"))
     profiles = store(profiled.select("document", "profile.*"))
 
     signed = profiles.select("set_hash", F.explode("signatures").alias("signature"))
-    holders = signed.groupBy("signature").agg((F.min("set_hash") != F.max("set_hash")).alias("several"))
-    shared = store(holders.where("several").select("signature"))
-    sharers = signed.join(sharded(shared), "signature", "left_semi")
-    sharing = sharers.select("set_hash", F.lit(True).alias("may_link")).distinct()
+    # However many sets hold a signature, its window gets only one row from each batch of texts.
+    holders = Window.partitionBy("signature")
+    several = F.min("set_hash").over(holders) != F.max("set_hash").over(holders)
+    sharers = profiles.select("set_hash", "shares").union(signed.select("set_hash", several)).where("shares")
+    sharing = sharers.groupBy("set_hash").agg(F.count("*").alias("matches"))
     nodes = (
         profiles.where(F.col("n_shingles") > 0)
         .groupBy(_SET)
@@ -134,7 +137,7 @@ def _nodes(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFr
         .join(sharded(sharing), "set_hash", "left")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    return store(profiles.drop("signatures")), store(nodes)
+    return store(profiles.drop("shares", "signatures")), store(nodes)
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -142,9 +145,10 @@ def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
         hashes, offsets = shingle_sets(texts, words)
         return arrays.as_lists(hashes.view(np.int64), offsets)
 
-    texts = docs.select(corpus.document_key(), "text").join(sharded(nodes), "document").dropDuplicates(["document"])
+    # The key of `nodes` is the one that Spark need not cast, so dropping repeats by it takes no new shuffle.
+    texts = sharded(nodes).join(docs.select(corpus.document_key(), "text"), "document").dropDuplicates(["document"])
     shingles = arrays.map_texts(shingled, F.col("text"), "array<long>")
-    return store(texts.select("node", "rows", shingles.alias("shingles")))
+    return store(texts.select("node", "rows", shingles.alias("shingles")), corpus.BLOOM_FILTERED_JOINS)
 
 
 @frees_scratch

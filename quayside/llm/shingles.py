@@ -62,3 +62,21 @@ def part_signatures(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> tu
     signed = np.minimum(differences(sizes[owners]) + 1, parts)
     chosen = fullest_first[arrays.ranges(first_part[:-1], signed)]
     return signatures[chosen], arrays.offsets_of(signed)[arrays.offsets_of(levels)]
+
+
+def match_signatures(
+    signatures: np.ndarray, offsets: np.ndarray, digests: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each set shares a signature with one of another digest; and the signatures it is first to hold.
+
+    Those are enough to go on with against other batches: a later holder either equals the first, or is
+    known to share already.
+    """
+    holders = arrays.row_numbers(np.diff(offsets))
+    _, firsts, kinds = np.unique(signatures, return_index=True, return_inverse=True)
+    first_holders = holders[firsts[kinds]]
+    differs = digests[holders] != digests[first_holders]
+    shares = np.zeros(len(digests), bool)
+    shares[holders[differs]] = shares[first_holders[differs]] = True
+    kept = np.sort(firsts)
+    return shares, signatures[kept], np.searchsorted(kept, offsets)

@@ -8,9 +8,10 @@ import pytest
 from quayside.llm import arrays, jaccard_join, signature_tree
 from quayside.llm.components import connected_components
 from quayside.llm.jaccard_join import drop_near_duplicates, jaccard_components
-from quayside.llm.shingles import part_signatures
+from quayside.llm.shingles import match_signatures, part_signatures
+from quayside.scratch import materialize
 from tests.llm.support import LONG, ODD_ROWS, by_id, documents, prose
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, stages_run
 
 
 def similar(one, other, percent):
@@ -58,6 +59,13 @@ def test_similar_sets_always_share_a_part_signature(percent):
     assert pairs and all(signed[one] & signed[other] for one, other in pairs)
 
 
+def test_a_batch_passes_each_signature_on_once_and_copies_do_not_match_each_other():
+    signatures, offsets = np.array([7, 1, 7, 2, 3, 4, 3, 4, 7]), np.array([0, 2, 4, 4, 6, 8, 9])
+    shares, kept, kept_offsets = match_signatures(signatures, offsets, np.array([10, 20, 0, 30, 30, 40]))
+    assert shares.tolist() == [True, True, False, False, False, True]
+    assert [part.tolist() for part in np.split(kept, kept_offsets[1:-1])] == [[7, 1], [2], [], [3, 4], [], []]
+
+
 @pytest.mark.parametrize("bits_per_token", [1, 1000])
 def test_the_traversal_prunes_most_pairs_but_no_similar_one(monkeypatch, bits_per_token):
     monkeypatch.setattr(signature_tree, "_BITS_PER_TOKEN", bits_per_token)
@@ -106,6 +114,26 @@ def test_odd_rows_case_and_the_exact_threshold(spark):
     assert_same_rows(rows_of(found), brute_force(rows, 3, 90))
 
 
+@pytest.mark.parametrize("batch_rows", [1, 2, 100])
+def test_null_ids_and_repeated_rows_link_within_and_across_batches(spark, batch_rows):
+    session, text = spark.newSession(), prose("odd", 60)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    rows = 2 * [(None, text), (1, f"{text} a"), (1, f"{text} b"), (2, None), (None, None), (3, ""), (4, "alone")]
+    found = jaccard_components(materialize(documents(session, rows)), words=3, percent=90)
+    assert_same_rows(rows_of(found), brute_force(rows, 3, 90))
+
+
+def test_signatures_are_shuffled_once_and_texts_that_cannot_link_never(spark):
+    texts = [prose(number, 2000) for number in range(200)]
+    docs = materialize(documents(spark, [*texts, prose("pair", 50), prose("pair", 51)]))
+    with stages_run(spark) as stages:
+        linked = rows_of(jaccard_components(docs, words=3, percent=90).where("n_links > 0"), "doc_id")
+    signatures, _ = part_signatures(*ragged(len(texts) * [range(1998)]), 90)
+    assert linked == [(200,), (201,)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.5 * len(signatures)
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, texts)) / 2
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(0, 100)
     staying = [(1, f"{text} end"), (4, "twice"), (5, None), (6, None), (None, "no id")]
