similar_document_groups: skip shingle counting for small groups

Symptom: Grouping near duplicates in 0.10 GB of documents shuffled 259 MB.
Evidence: 131 MB of that was the prefix filter, which counted, joined and regrouped every shingle of all 6,045 candidate sets, although most of them share signatures only within one small group.
Fix: Such a group now goes to the signature trees as a block of its own. Only sets in crowded or overlapping groups (1,008 here) still pass through the prefix filter; no link is lost.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 658 -> 583 s, shuffle 2.65 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 1.96 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 203 -> 168 MB; at 6 GB of input CPU 3600 -> 2222 s, shuffle 30.83 -> 13.10 GB, spill 6.15 -> 0.00 GB, read 23.96 -> 22.67 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 1174 -> 304 MB; with hot keys, at 0.6 GB of input CPU 517 -> 568 s, shuffle 1.03 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.81 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -4,10 +4,12 @@ Links are found by dual traversal of signature trees (`signature_tree`). One tre
 would fill its bitmaps and not fit a task, so Spark first deals the sets into blocks, losing no link:
 
 1. Equal sets become one node, and nodes that share no part signature with another drop out.
-2. Among the rest, similar sets share one of their rarest shingles (prefix filtering). The smallest
-   node with such a shingle names a block, and a pair belongs to the first block it has in common.
-3. In a crowd of near copies, those close to its consensus are proven to link, and counted in bulk.
-4. A large block is cut into chunks, and each task gets the trees of two chunks.
+2. A small group of nodes that share signatures is a block as it stands.
+3. For nodes whose signatures reach beyond such a group, shingles are counted: similar sets share one
+   of their rarest (prefix filtering), and the smallest node with such a shingle names a block. A pair
+   belongs to the first block it has in common.
+4. In a crowd of near copies, those close to its consensus are proven to link, and counted in bulk.
+5. A large block is cut into chunks, and each task gets the trees of two chunks.
 
 A task returns a row for each linked set, never pairs. Exact copies and tight crowds cost linear work.
 Only n sets that lie near the threshold of one another take n² bit operations, spread over tasks.
@@ -81,7 +83,7 @@ def _linked(docs: DataFrame, words: int, percent: int, chunk_shingles: int) -> D
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive, and percent from 1 to 100.")
     profiles, nodes = _nodes(docs, words, percent)
-    sets = _sets(docs, nodes.where(F.col("matches") > 0), words)
+    sets = _sets(docs, nodes.where(F.col("matches") > 0), words, percent)
     links = _links(sets, percent, chunk_shingles)
 
     components = connected_components(links.select("node", "root"))
@@ -140,48 +142,94 @@ def _nodes(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFr
     return store(profiles.drop("shares", "signatures")), store(nodes)
 
 
-def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+def _sets(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     def shingled(texts: pa.Array) -> pa.Array:
         hashes, offsets = shingle_sets(texts, words)
-        return arrays.as_lists(hashes.view(np.int64), offsets)
+        signatures, signature_offsets = part_signatures(hashes, offsets, percent)
+        return arrays.as_structs(
+            shingles=arrays.as_lists(hashes.view(np.int64), offsets),
+            signatures=arrays.as_lists(signatures.view(np.int64), signature_offsets),
+        )
 
     # The key of `nodes` is the one that Spark need not cast, so dropping repeats by it takes no new shuffle.
     texts = sharded(nodes).join(docs.select(corpus.document_key(), "text"), "document").dropDuplicates(["document"])
-    shingles = arrays.map_texts(shingled, F.col("text"), "array<long>")
-    return store(texts.select("node", "rows", shingles.alias("shingles")), corpus.BLOOM_FILTERED_JOINS)
+    hashed = arrays.map_texts(shingled, F.col("text"), "shingles array<long>, signatures array<long>")
+    return store(texts.withColumn("hashed", hashed).select("node", "rows", "hashed.*"), corpus.BLOOM_FILTERED_JOINS)
 
 
 @frees_scratch
 def _links(sets: DataFrame, percent: int, chunk_shingles: int) -> DataFrame:
     """Rows that tie a `node` to a `root` it reaches; their `partners` add up to the rows it links to."""
-    blocks = _blocks(sets, percent)
+    blocks = _blocks(sets, percent, chunk_shingles)
+    sets = sets.drop("signatures")
     cliques = _cliques(sets, blocks, percent, chunk_shingles)
     traversed = _tiles(sets, blocks, cliques, chunk_shingles).applyInArrow(_tile_linker(percent), _LINKS)
     return store(traversed.unionByName(cliques))
 
 
 @frees_scratch
-def _blocks(sets: DataFrame, percent: int) -> DataFrame:
-    """The `size` and the sorted `blocks` of each node that has a rare shingle in common with another."""
-    held = sets.select("node", F.size("shingles").alias("size"), "shingles").select(
-        "node", "size", F.explode("shingles").alias("shingle")
+def _blocks(sets: DataFrame, percent: int, chunk_shingles: int) -> DataFrame:
+    """The `size` and the sorted `blocks` of nodes, such that any two that link have a block in common."""
+    homes = _homes(sets, chunk_shingles)
+    reaching = sharded(homes.where(F.col("open_blocks") > 0)).join(sets, "node").select("node", "shingles")
+    by_prefix = _shared_blocks(_prefixes(store(reaching, corpus.BLOOM_FILTERED_JOINS), percent), "shingle")
+    return store(
+        by_prefix.unionByName(homes.dropna(subset=["block"]).drop("open_blocks"))
+        .groupBy("node", "size")
+        .agg(F.sort_array(F.collect_set("block")).alias("blocks"))
     )
+
+
+@frees_scratch
+def _homes(sets: DataFrame, chunk_shingles: int) -> DataFrame:
+    """Per node its `size`, its home as `block` if that is closed, and its number of `open_blocks`.
+
+    Shared signatures name blocks, and a node's first is its home. A block is closed if it fits a chunk
+    and its nodes have one home. Similar sets share a signature, so either they have the same closed
+    home, or both are in an open block.
+    """
+    seats = store(
+        _shared_blocks(_held(sets, "signatures", "signature"), "signature")
+        .groupBy("node", "size")
+        .agg(F.collect_set("block").alias("blocks"))
+        .select("node", "size", F.array_min("blocks").alias("home"), "blocks")
+        .select("node", "size", "home", F.explode("blocks").alias("block"))
+    )
+    is_open = (F.min("home") != F.max("home")) | (_weight(chunk_shingles) > chunk_shingles)
+    closed_home = F.when((F.col("block") == F.col("home")) & ~F.col("is_open"), F.col("home"))
+    return store(
+        seats.join(sharded(store(seats.groupBy("block").agg(is_open.alias("is_open")))), "block")
+        .groupBy("node", "size")
+        .agg(F.max(closed_home).alias("block"), F.count_if("is_open").alias("open_blocks"))
+    )
+
+
+@frees_scratch
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """A row for each of a node's rarest shingles; two similar sets have one of these in common."""
+    held = _held(sets, "shingles", "shingle")
     counts = store(held.groupBy("shingle").count().where(F.col("count") > 1))
     # The prefix is all but the commonest `needed` - 1 shingles. Those of one set alone are left out.
     needed = F.ceil(F.col("size").cast("long") * percent / 100)
     prefix = F.slice(F.sort_array("shared"), 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int"))
-    prefixes = store(
+    return store(
         held.join(sharded(counts), "shingle")
         .groupBy("node", "size")
         .agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
         .select("node", "size", F.explode(prefix["shingle"]).alias("shingle"))
     )
-    holders = prefixes.groupBy("shingle").agg(F.min("node").alias("block"), F.count("*").alias("nodes"))
-    return store(
-        prefixes.join(sharded(store(holders.where(F.col("nodes") > 1))), "shingle")
-        .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_set("block")).alias("blocks"))
-    )
+
+
+def _held(sets: DataFrame, array: str, item: str) -> DataFrame:
+    """A row for each `item` in a node's `array`, with the `size` of its set."""
+    sized = sets.select("node", F.size("shingles").alias("size"), array)
+    return sized.select("node", "size", F.explode(array).alias(item))
+
+
+def _shared_blocks(held: DataFrame, item: str) -> DataFrame:
+    """A row for each `item` that a node shares with others; its smallest holder names the `block`."""
+    holders = held.groupBy(item).agg(F.min("node").alias("block"), F.count("*").alias("nodes"))
+    return held.join(sharded(store(holders.where(F.col("nodes") > 1))), item).select("node", "size", "block")
 
 
 @frees_scratch

@@ -134,6 +134,25 @@ def test_signatures_are_shuffled_once_and_texts_that_cannot_link_never(spark):
     assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, texts)) / 2
 
 
+def test_small_groups_of_near_copies_link_without_shuffling_single_shingles(spark):
+    texts = [f"{prose(number, 1000)} {ending}" for number in range(40) for ending in "abc"]
+    docs = materialize(documents(spark, texts))
+    with stages_run(spark) as stages:
+        found = rows_of(jaccard_components(docs, words=3, percent=90))
+    assert_same_rows(found, brute_force(list(enumerate(texts)), 3, 90))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < sum(row[1] for row in found)
+
+
+@pytest.mark.parametrize("chunk", [2000, 10**6])
+def test_a_chain_of_overlapping_texts_links_across_groups_beside_odd_rows(spark, chunk):
+    words = prose("chain", 400).split()
+    chain = [" ".join(words[start : start + 100]) for start in range(0, 300, 5)]
+    pair = [(None, f"{prose('pair', 80)} a"), (0, f"{prose('pair', 80)} b")]
+    rows = [*enumerate(chain), *pair, *pair, (1, None), (None, None), (2, "")]
+    found = jaccard_components(documents(spark, rows), words=3, percent=90, chunk_shingles=chunk)
+    assert_same_rows(rows_of(found), brute_force(rows, 3, 90))
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(0, 100)
     staying = [(1, f"{text} end"), (4, "twice"), (5, None), (6, None), (None, "no id")]
