@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -161,13 +161,13 @@ def backfill(
     if resume:
         is_unread = F.coalesce(F.col("response_id") > F.col("last_response_id"), F.lit(True))
         wanted = wanted.join(completed, REQUEST, "left").where(is_unread)
-    answers = materialize(trade_answers.judge(wanted))
-    rows, settled = run_together(
+    answers = materialize(trade_answers.ensure_judged(wanted))
+    facts, settled = run_together(
         warehouse.spark,
-        lambda: materialize(trade_answers.answer_rows(answers)),
+        lambda: materialize(exports.full_facts(trade_answers.answer_rows(answers))),
         lambda: materialize(exports.newly_settled(answers, completed)),
     )
-    _store_full_answers(warehouse, audit, "backfill", rows, settled, settled)
+    _store_full_answers(warehouse, audit, "backfill", answers, facts, settled, settled)
 
 
 @frees_scratch
@@ -180,15 +180,16 @@ def retry_failed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     record_attempts(warehouse, trade_answers.of_runs(responses, *EXPORT_RUNS))
     attempts = trade_answers.of_runs(warehouse[TRADE_ATTEMPTS].read(), *EXPORT_RUNS)
     due = materialize(exports.due_retries(attempts))
-    retries = trade_answers.judge(trade_answers.of_runs(responses, "retry").join(due, REQUEST, "left_semi"))
-    rows, before = run_together(
+    retries = trade_answers.of_runs(responses, "retry").join(due, REQUEST, "left_semi")
+    answers = materialize(trade_answers.ensure_judged(retries))
+    facts, before = run_together(
         warehouse.spark,
-        lambda: materialize(trade_answers.answer_rows(retries)),
+        lambda: materialize(exports.full_facts(trade_answers.answer_rows(answers))),
         lambda: _stored_in(warehouse, due),
     )
-    status = F.when(F.col("outcome") == "RESOLVED", "RECOVERED").otherwise("FAILED")
-    _store_full_answers(warehouse, audit, "retry", rows, due.withColumn("status", status), settle(attempts, REQUEST))
-    return exports.retry_report(due, exports.full_facts(rows), before)
+    settled = due.withColumn("status", F.when(F.col("outcome") == "RESOLVED", "RECOVERED").otherwise("FAILED"))
+    _store_full_answers(warehouse, audit, "retry", answers, facts, settled, settle(attempts, REQUEST))
+    return exports.retry_report(due, facts, before)
 
 
 @frees_scratch
@@ -200,7 +201,7 @@ def record_attempts(warehouse: Warehouse, responses: DataFrame) -> None:
         # Ids rise as answers land, so this bound lets the scan skip the files of earlier runs.
         (lowest,) = new_ids.agg(F.min("response_id")).first()
         responses = responses.where(F.col("response_id") >= lowest).join(new_ids, "response_id", "left_semi")
-    attempts.append(trade_answers.judge(responses))
+    attempts.append(trade_answers.ensure_judged(responses))
 
 
 @frees_scratch
@@ -211,11 +212,17 @@ def refresh(warehouse: Warehouse, responses: DataFrame, history: DataFrame | str
     Finished steps are noted in the warehouse, so that after a stop the next call takes up the
     unfinished run at the step where it stopped, and otherwise starts a new one.
     """
+
+    @cache
+    def answers() -> DataFrame:
+        """The export answers, parsed once for the three loads, and not at all if these are finished."""
+        return materialize(trade_answers.judge(trade_answers.of_runs(responses, *EXPORT_RUNS)))
+
     steps = {
-        "monthly": partial(load_monthly, warehouse, responses),
+        "monthly": lambda: load_monthly(warehouse, answers()),
         # The monthly load may just have overwritten what a completed request brought.
-        "backfill": partial(backfill, warehouse, responses, resume=False),
-        "retry": partial(retry_failed, warehouse, responses),
+        "backfill": lambda: backfill(warehouse, answers(), resume=False),
+        "retry": lambda: retry_failed(warehouse, answers()),
         "history": partial(load_history_file if isinstance(history, str) else load_history, warehouse, history),
         "clean_up": partial(delete_zero_facts, warehouse),
     }
@@ -311,17 +318,22 @@ def _load_months(
 
 
 def _store_full_answers(
-    warehouse: Warehouse, audit: Audit, load: str, rows: DataFrame, settled: DataFrame, known: DataFrame
+    warehouse: Warehouse,
+    audit: Audit,
+    load: str,
+    answers: DataFrame,
+    facts: DataFrame,
+    settled: DataFrame,
+    known: DataFrame,
 ) -> None:
     """Commit countries, facts, failures and log, and only then complete the `settled` requests.
 
     `known` are all requests whose place on the failure file is decided.
     """
-    facts = exports.full_facts(rows)
     outcomes = materialize(exports.monthly_outcomes(settled, settled, facts))
     run_together(
         warehouse.spark,
-        lambda: add_answered_countries(warehouse, rows),
+        lambda: add_answered_countries(warehouse, trade_answers.answer_countries(answers)),
         lambda: merge_answers(warehouse, facts, load, _loaded_dates(outcomes)),
         lambda: record_failures(warehouse[FAILED_EXPORT_REQUESTS], known),
     )

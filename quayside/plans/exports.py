@@ -11,7 +11,7 @@ from quayside.functions.dates import parse_date
 from quayside.functions.numbers import is_above_zero, or_zero, to_decimal
 from quayside.functions.text import blank_to_null, mapped, trimmed
 from quayside.operators.attempts import ANSWER_ROW_ORDER, ATTEMPT_ORDER, has_failed, settle
-from quayside.operators.columns import with_parsed
+from quayside.operators.columns import union_all, with_parsed
 from quayside.operators.dedup import last_per_key
 from quayside.operators.integrity import load_extent, with_membership
 from quayside.operators.reshape import pivot_sum
@@ -108,7 +108,7 @@ def monthly_load(responses: DataFrame, targets: DataFrame) -> tuple[DataFrame, D
 
     A fact has only the month's own measures, from the newest row that records trade.
     """
-    answers = materialize(trade_answers.judge(responses.join(targets, "hs_11_code", "left_semi")))
+    answers = materialize(trade_answers.ensure_judged(responses.join(targets, "hs_11_code", "left_semi")))
     trading = trade_answers.answer_rows(answers).where(records_trade())
     return settle(answers, REQUEST), materialize(_newest_per_key(trading, MONTHLY_MEASURES))
 
@@ -211,13 +211,10 @@ def retry_report(due: DataFrame, recovered: DataFrame, stored: DataFrame) -> Dat
 
 def monthly_outcomes(months: DataFrame, settled: DataFrame, loaded: DataFrame) -> DataFrame:
     """For each `period_date` that occurs in `months`: how its requests fared, and what they loaded."""
-    requests = settled.groupBy("period_date").agg(
-        *(F.count_if(F.col("status") == value).alias(name) for name, value in _CODE_CLASSES.items())
-    )
-    facts = loaded.groupBy(F.col("export_date").alias("period_date")).agg(
-        F.count_distinct("hs_11_code").alias("trading_codes"),
-        F.count("*").alias("rows_loaded"),
-        F.sum("value_thb").alias("value_thb"),
+    asked = months.select("period_date", F.lit(True).alias("is_asked"))
+    requests = settled.select("period_date", "status")
+    facts = loaded.select(
+        F.col("export_date").alias("period_date"), "hs_11_code", "value_thb", F.lit(True).alias("is_fact")
     )
     status = (
         F.when(F.col("failed_codes") > 0, "PARTIAL")
@@ -225,10 +222,17 @@ def monthly_outcomes(months: DataFrame, settled: DataFrame, loaded: DataFrame) -
         .otherwise("NOT_PUBLISHED")
     )
     return (
-        months.select("period_date")
-        .distinct()
-        .join(requests, "period_date", "left")
-        .join(facts, "period_date", "left")
+        union_all([asked, union_all([requests, facts]).dropna(subset=["period_date"])])
+        .groupBy("period_date")
+        .agg(
+            F.bool_or("is_asked").alias("is_asked"),
+            *(F.count_if(F.col("status") == value).alias(name) for name, value in _CODE_CLASSES.items()),
+            F.count_distinct("hs_11_code").alias("trading_codes"),
+            F.count_if("is_fact").alias("rows_loaded"),
+            F.sum("value_thb").alias("value_thb"),
+        )
+        .where("is_asked")
+        .drop("is_asked")
         .fillna(0)
         .withColumn("status", status)
     )

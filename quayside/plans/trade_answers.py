@@ -78,6 +78,11 @@ def judge(responses: DataFrame, fields: Iterable[str] = _ALL_FIELDS) -> DataFram
     )
 
 
+def ensure_judged(responses: DataFrame) -> DataFrame:
+    """`judge` landed responses; those that have been through it already are not parsed again."""
+    return judge(responses) if "body" in responses.columns else responses
+
+
 def answer_rows(judged: DataFrame) -> DataFrame:
     """A typed row per element that names a country. A measure that is no number is 0."""
 
@@ -97,6 +102,11 @@ def country_rows(responses: DataFrame) -> DataFrame:
     return _country_elements(judge(responses, _COUNTRY_FIELDS)).drop("element")
 
 
+def answer_countries(judged: DataFrame) -> DataFrame:
+    """`country_rows` of responses that are judged already."""
+    return _country_elements(judged).drop("element")
+
+
 def fetch_status(judged: DataFrame) -> DataFrame:
     """Each export and import request settled over all its passes and retries."""
     flows = judged.withColumn("flow", mapped("run_kind", FLOW_BY_RUN_KIND)).dropna(subset=["flow"])

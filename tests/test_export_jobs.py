@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.jobs import catalog, customs, export_dimensions, exports, imports, upkeep
+from quayside.scratch import materialize
 from quayside.warehouse import Warehouse, schemas
 from quayside.warehouse.audit import record_failures
 from tests.answers import trade_answer
@@ -195,10 +196,28 @@ def test_a_backfill_makes_no_pass_to_find_its_months_and_rewrites_none_without_f
     landed = answers(spark, (1, "backfill", PAST, ONION, countries), (2, "backfill", AUGUST, ONION, {}))
     with stages_run(spark) as stages:
         exports.backfill(mart, landed)
-    assert passes_over(1000, stages) == 3
+    assert passes_over(1000, stages) == 2
     assert august_folder in mart[schemas.FOOD_EXPORTS].folders()
 
 
+def test_a_refresh_reads_the_landed_answers_once_with_repeated_and_keyless_ones(spark, mart):
+    twice = 2 * [(1, "monthly", AUGUST, ONION, {"US": 6}), (2, "backfill", PAST, ONION, {"FR": 5, "": 1})]
+    retried = [(3, "backfill", PAST, MANGO, {}, 503), (4, "retry", PAST, MANGO, {"JP": 7})]
+    keyless = [(5, None, PAST, ONION, {"DE": 1}), (6, "backfill", PAST, None, {"DE": 1})]
+    others = [(number, "import", PAST, ONION, {"DE": 1}) for number in range(10, 2010)]
+    landed = materialize(answers(spark, *twice, *retried, *keyless, *others).coalesce(1))
+    with stages_run(spark) as stages:
+        report = exports.refresh(mart, landed, frame(spark, "export_history", []))
+    assert set(rows_of(mart[schemas.FOOD_EXPORTS], *FIGURES, "last_load")) == {
+        (ONION, "US", 6, 0, "monthly"),
+        (ONION, "FR", 5, 10, "backfill"),
+        (MANGO, "JP", 7, 14, "retry"),
+    }
+    assert rows_of(mart[schemas.EXPORT_COUNTRIES], "country_code") == [("FR",), ("JP",)]
+    assert rows_of(report["open failures"]) == []
+    assert passes_over(2000, stages) == 1
+
+
 def test_the_failure_list_is_worked_out_once_and_matches_null_keys(spark, warehouse):
     failures = warehouse[schemas.FAILED_EXPORT_REQUESTS]
     failures.append(frame(spark, failures.spec.columns, [(None, "1", "HTTP 500"), (PAST, None, "HTTP 429")]))

@@ -62,6 +62,19 @@ def test_the_scorecard_puts_each_target_code_in_one_class(spark):
     ]
 
 
+def test_monthly_outcomes_cover_the_months_asked_for_and_count_nothing_undated(spark):
+    months = frame(spark, "period_date date", [(month(1),), (month(1),), (month(2),), (None,)])
+    requests = [(month(1), "OK"), (month(1), None), (month(3), "OK"), (None, "FAILED")]
+    facts = [(month(1), "a", 1), (month(1), "a", 1), (month(1), None, None), (month(3), "a", 5), (None, "a", 7)]
+    settled = frame(spark, "period_date date, status string", requests)
+    loaded = frame(spark, "export_date date, hs_11_code string, value_thb decimal(18,4)", facts)
+    assert set(rows_of(exports.monthly_outcomes(months, settled, loaded))) == {
+        (month(1), 1, 0, 0, 1, 3, 2, "SUCCESS"),
+        (month(2), 0, 0, 0, 0, 0, 0, "NOT_PUBLISHED"),
+        (None, 0, 0, 0, 0, 0, 0, "NOT_PUBLISHED"),
+    }
+
+
 def test_group_growth_fills_gaps_and_divides_only_by_a_positive_prior_year(spark):
     values = [(month(11, 2024), 10), (month(12, 2024), -4), (month(11), 5), (month(11), 20), (month(1, 2026), 1)]
     grouped = frame(spark, "export_date date, value_usd decimal(18,4)", values).selectExpr("*", "'g' AS group_key")
