@@ -17,6 +17,7 @@ from quayside.plans.prices import ATTRIBUTE_WIDTHS, PRICES
 GROUP = ["category_name", "group_name"]
 UNNAMED_GROUP = "Other"
 
+_SATANG_PER_BAHT = 100
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
@@ -80,10 +81,12 @@ def group_index(prices: DataFrame, products: DataFrame) -> DataFrame:
     Each link is the geometric mean of the price changes of the products priced in both months, so
     products that come and go do not move the index.
     """
+    # Whole satang add up exactly, in partial sums a quarter the size of those of a decimal.
+    satang = (F.col("price_avg") * _SATANG_PER_BAHT).cast("long")
     monthly = (
         prices.where(F.col("price_avg") > 0)
         .groupBy("product_id", month_of("price_date").alias("month_date"))
-        .agg(ratio(F.sum("price_avg"), F.count("*")).alias("price"))
+        .agg(ratio(F.sum(satang) / _SATANG_PER_BAHT, F.count("*")).alias("price"))
     )
     by_month = Window.partitionBy("product_id").orderBy("month_date")
     follows_on = F.lag("month_date").over(by_month) == F.add_months("month_date", -1)

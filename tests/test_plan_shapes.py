@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.integrity import with_membership
 from quayside.plans import customs_catalog, customs_lines, export_reports, exports, price_answers, prices, trade_answers
+from quayside.plans.price_reports import group_index
 from quayside.plans.tariff import levels
 from quayside.queries.tariff import master_codes
 from quayside.queries.trade_answers import partners_and_produce
@@ -45,6 +46,13 @@ def test_the_price_history_is_pruned_and_reduced_before_its_one_shuffle(table, e
     assert "EqualTo(file_kind,history)" in plan and "product_name" not in plan
 
 
+def test_the_price_index_shuffles_no_wide_decimal_sum(table, explain):
+    lines = table("price_lines")
+    plan = explain(group_index(prices.history_prices(lines), prices.product_dim(lines)), "formatted")
+    # Only the partial sum of a decimal carries this flag.
+    assert "partial_sum" in plan and "isEmpty#" not in plan
+
+
 def test_the_export_history_is_parsed_once_and_shuffled_once(table, explain):
     plan = explain(exports.history_facts(table("export_history")))
     assert plan.count("Exchange") == plan.count("regexp_extract(value_text") == 1
